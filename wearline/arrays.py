@@ -31,9 +31,9 @@ def list_column(rows: np.ndarray) -> pa.Array:
 
 
 def list_rows(column: pa.Array, width: int) -> np.ndarray:
-    """A matrix with one row for each list of an Arrow column. Null lists and null items read as zeros."""
+    """A matrix with one row for each list of an Arrow column. Empty lists and null items read as zeros."""
     rows = np.zeros((len(column), width))
-    present = column.is_valid().to_numpy(zero_copy_only=False)
+    present = column.value_lengths().to_numpy() > 0
     rows[present] = column.flatten().fill_null(0.0).to_numpy().reshape(-1, width)
     return rows
 

@@ -19,7 +19,7 @@ from wearline.models.recurrent import RecurrentAutoencoder
 from wearline.models.scaler import Scaler
 from wearline.models.trees import LEAF, Ensemble, Forest, Node, Regressor
 from wearline.recipes import EXPANDING
-from wearline.sources.folders import Folder, small_table, store
+from wearline.sources.folders import Folder, small_table, write
 from wearline.sources.locations import Data, Locations
 
 Model = Regressor | Forest | RecurrentAutoencoder | LinearAutoencoder
@@ -172,7 +172,7 @@ def _model_rows(model: Model) -> tuple[str, list[dict]]:
 
 
 def _write(spark: SparkSession, folder: str, table: str, rows: list[dict]) -> None:
-    store(small_table(spark, rows, MODEL_TABLES[table]), Locations(folder).path(table))
+    write(small_table(spark, rows, MODEL_TABLES[table]), Locations(folder).path(table))
 
 
 def save_scalers(spark: SparkSession, folder: str, *scalers: Scaler) -> None:

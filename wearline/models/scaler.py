@@ -1,6 +1,6 @@
 """Min-max scaling with ranges that are fitted once and saved with the feature order."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,14 +34,13 @@ class Scaler:
         """Scale a (features, rows) matrix inside a task."""
         return (values - self.low[:, None]) / self.span[:, None]
 
-    def scaling_sql(self) -> dict[str, str]:
-        """The same arithmetic as SQL, per feature."""
-        ranges = zip(self.features, self.low, self.span)
-        return {name: f"({name} - {double_sql(low)}) / {double_sql(span)}" for name, low, span in ranges}
+    @classmethod
+    def identity_for(cls, recipe: str, features: tuple[str, ...]) -> "Scaler":
+        return cls(recipe, features, np.zeros(len(features)), np.ones(len(features)))
 
     def identity(self) -> "Scaler":
         """A scaler of the same features for rows that are scaled already."""
-        return replace(self, low=np.zeros_like(self.low), high=np.ones_like(self.high))
+        return self.identity_for(self.recipe, self.features)
 
 
 def fit_scaler(features: DataFrame, recipe: Recipe) -> Scaler:
@@ -53,4 +52,5 @@ def fit_scaler(features: DataFrame, recipe: Recipe) -> Scaler:
 
 def scale_features(features: DataFrame, scaler: Scaler) -> DataFrame:
     """Scale the feature columns in place."""
-    return with_sql(features, scaler.scaling_sql())
+    ranges = zip(scaler.features, map(double_sql, scaler.low), map(double_sql, scaler.span))
+    return with_sql(features, {name: f"({name} - {low}) / {span}" for name, low, span in ranges})

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wearline.functions.text import CHANNEL_SPELLING
-from wearline.schema import NON_FEATURES
 
 
 def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -20,11 +19,6 @@ def with_canonical_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(re.sub(CHANNEL_SPELLING, r"\1\2_", name) for name in rows.columns))
 
 
-def feature_names(rows: DataFrame) -> list[str]:
-    """The columns of an exported feature table that are model input."""
-    return [name for name in rows.columns if name not in NON_FEATURES]
-
-
 def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """Keep the `keep` columns, then the features in the given order.
 
@@ -38,5 +32,5 @@ def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
 
 
 def fill_missing(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace null and NaN features by 0."""
-    return rows.fillna(0.0, subset=list(features))
+    """Replace null features by 0."""
+    return with_sql(rows, {name: f"nvl({name}, 0D)" for name in features})

@@ -14,12 +14,22 @@ from wearline.functions.numbers import finite_sql
 from wearline.operators.columns import with_sql
 from wearline.operators.moments import backfill, running_totals, sliding_moments
 from wearline.operators.series import Series, own_rows
+from wearline.operators.skew import broadcast_if_small
 from wearline.recipes import BACKFILLED_STD, LIFE_MEAN, WINDOW_MEAN, WINDOW_ROWS, WINDOW_STD, ZEROED_STD, Recipe
 from wearline.schema import CHANNELS, SENSORS
+from wearline.sources.folders import materialize
 
 # What a segment's first row may say about the rest of its unit: the sums and counts of all earlier
 # values, the first standard deviations defined after the segment, and the unit's highest cycle.
-_CONTEXT = {"totals": "array<double>", "next_std": "array<double>", "last_cycle": "int"}
+# Other rows hold these blanks: Spark's Arrow writer takes quadratic time over a run of null arrays.
+_CONTEXT = {
+    "totals": "cast(array() AS array<double>)",
+    "next_std": "cast(array() AS array<double>)",
+    "last_cycle": "int(null)",
+}
+
+_SEGMENTS = "PARTITION BY unit_number ORDER BY segment"
+_EARLIER_SEGMENTS = f"{_SEGMENTS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def usable_readings(readings: DataFrame, *recipes: Recipe) -> DataFrame:
@@ -67,40 +77,53 @@ def _context_rows(series: Series, derived: Mapping[str, tuple[str, str]], reach:
     """One row per segment of a long unit that holds only context. Having no cycle, it sorts first."""
     sensors, statistics = _sensors_of(derived), {statistic for _, statistic in derived.values()}
     rows = series.long_segments(reach)
-    by_segment = "PARTITION BY unit_number ORDER BY segment"
     summary = ["max(cycle) AS last_cycle"]
     context = ["max(last_cycle) OVER (PARTITION BY unit_number) AS last_cycle"]
 
     if LIFE_MEAN in statistics:
         # Rows that the next segment borrows are left for it to add up.
-        kept = f"FILTER (WHERE position < (segment + 1) * {series.segment_rows} - {reach})"
-        parts = [f"{total}({sensor}) {kept}" for total in ("sum", "count") for sensor in sensors]
-        opening = "max(if(position = 0, totals, null))" if "totals" in rows.columns else "array(double(null))"
-        summary += [f"array({', '.join(parts)}) AS parts", f"{opening} AS opening"]
-        totals = (
-            f"nvl(sum(parts[{index}]) OVER ({by_segment} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-            f" + nvl(get(first(opening) OVER ({by_segment}), {index}), 0)"
-            for index in range(len(parts))
-        )
+        rows = rows.selectExpr("*", f"position < (segment + 1) * {series.segment_rows} - {reach} AS is_counted")
+        parts = [f"{total}({sensor}) FILTER (WHERE is_counted)" for total in ("sum", "count") for sensor in sensors]
+        summary.append(f"array({', '.join(parts)}) AS parts")
+        totals = [f"nvl(sum(parts[{index}]) OVER ({_EARLIER_SEGMENTS}), 0)" for index in range(len(parts))]
+        if "totals" in rows.columns:
+            summary.append("max(totals) FILTER (WHERE position = 0) AS opening")
+            opening = f"first(opening) OVER ({_SEGMENTS})"
+            totals = [f"{total} + nvl(get({opening}, {index}), 0)" for index, total in enumerate(totals)]
         context.append(f"array({', '.join(totals)}) AS totals")
 
-    if BACKFILLED_STD in statistics:
-        spreads = {f"{sensor}_spread": (sensor, WINDOW_STD) for sensor in sensors}
-        rows = _with_statistics(series.in_order(rows), spreads, rows.columns)
-        firsts = (f"min_by({name}, position) FILTER (WHERE {name} IS NOT NULL AND NOT borrowed)" for name in spreads)
-        summary += [f"{first} AS {name}" for first, name in zip(firsts, spreads)]
-        following = (f"lead({name}) IGNORE NULLS OVER ({by_segment})" for name in spreads)
+    summaries = rows.groupBy("unit_number", "segment").agg(*map(F.expr, summary))
+    if BACKFILLED_STD in statistics and (first_stds := _first_stds(series, sensors)) is not None:
+        summaries = summaries.join(first_stds, ["unit_number", "segment"], "left")
+        following = (f"lead({sensor}_first_std) IGNORE NULLS OVER ({_SEGMENTS})" for sensor in sensors)
         context.append(f"array({', '.join(following)}) AS next_std")
+    return materialize(summaries.selectExpr("unit_number", "segment", "true AS borrowed", *context))
 
-    summaries = rows.groupBy("unit_number", "segment").agg(*map(F.expr, summary))
-    return summaries.selectExpr("unit_number", "segment", "true AS borrowed", *context)
+
+def _first_stds(series: Series, sensors: list[str]) -> DataFrame | None:
+    """The first defined standard deviations of the segments that begin during a sensor outage, if any do.
+
+    Only then can rows at the end of the segment before be waiting for a value to be filled back.
+    """
+    size, segment = series.segment_rows, ["unit_number", "segment"]
+    frames_before = series.long.where(f"position % {size} >= {size - WINDOW_ROWS}")
+    fewest_values = f"least({WINDOW_ROWS}, {', '.join(f'count({sensor})' for sensor in sensors)}) AS fewest_values"
+    frames = frames_before.groupBy("unit_number", F.expr(f"position div {size} + 1 AS segment")).agg(F.expr(fewest_values))
+    in_outage = frames.where("fewest_values < 2").select(*segment)
+    if not (count := in_outage.count()):
+        return None
+    rows = series.long_segments(WINDOW_ROWS - 1).join(broadcast_if_small(in_outage, count), segment, "left_semi")
+    stds = {f"{sensor}_first_std": (sensor, WINDOW_STD) for sensor in sensors}
+    rows = _with_statistics(series.in_order(rows), stds, [*segment, "position", "borrowed"]).where("NOT borrowed")
+    firsts = (f"min_by({name}, position) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in stds)
+    return rows.groupBy(*segment).agg(*map(F.expr, firsts))
 
 
 def _with_statistics(segments: DataFrame, derived: Mapping[str, tuple[str, str]], keep: list[str]) -> DataFrame:
     """Append the derived features to the `keep` columns of rows that are in segment order."""
     sensors, wanted = _sensors_of(derived), {statistic for _, statistic in derived.values()}
-    absent = {name: f"cast(null AS {kind})" for name, kind in _CONTEXT.items() if name not in segments.columns}
-    segments = with_sql(segments, absent)
+    blanks = {name: f"nvl({name}, {blank})" if name in segments.columns else blank for name, blank in _CONTEXT.items()}
+    segments = with_sql(segments, blanks)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, lengths in whole_segments(batches):

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from wearline.session import SORT_ROWS, limit
 
-_SKETCH_ACCURACY = 2_000
+# Pivots are estimated from about this many values, and lie this share of the values to either side of a rank.
+_PIVOT_SAMPLE = 500_000
+_PIVOT_MARGIN = 0.003
 
 
 def values_at(values: DataFrame, count: int, ranks: Collection[int]) -> dict[int, float]:
     """The values at these ranks (from 0, rising) of a one-column table of `count` non-null numbers.
 
     A quantile sketch proposes pivots on either side of each rank, and exact counts tell which pivots
-    the rank lies between. Each step keeps about a thousandth of the values, until few enough are left
+    the rank lies between. Each step keeps a few thousandths of the values, until few enough are left
     to sort. The sketch affects only the number of steps, never the answer.
     """
     values = values.toDF("value")
@@ -25,8 +27,9 @@ def values_at(values: DataFrame, count: int, ranks: Collection[int]) -> dict[int
         ordered = values.agg(F.sort_array(F.collect_list(value)).alias("ordered"))
         return dict(zip(ranks, ordered.selectExpr(*(f"ordered[{rank}]" for rank in ranks)).first()))
 
-    shares = [min(1.0, max(0.0, rank / count + side / _SKETCH_ACCURACY)) for rank in ranks for side in (-2, 0, 2)]
-    pivots = sorted(set(values.agg(F.percentile_approx(value, shares, _SKETCH_ACCURACY)).first()[0]))
+    shares = [min(1.0, max(0.0, rank / count + side * _PIVOT_MARGIN)) for rank in ranks for side in (-1, 0, 1)]
+    sample = values.sample(min(1.0, _PIVOT_SAMPLE / count))
+    pivots = sorted(set(sample.agg(F.percentile_approx(value, shares, round(5 / _PIVOT_MARGIN))).first()[0]))
     counts = values.agg(*(F.count_if(test) for pivot in pivots for test in (value < pivot, value <= pivot))).first()
 
     # These edges alternate between the gaps around the pivots and the runs of values equal to one.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearline.operators.skew import MAX_HOT_KEYS, broadcast_if_small, hot_keys
+from wearline.operators.skew import MAX_HOT_KEYS, hot_keys
 from wearline.session import LONG_SERIES_ROWS, limit
 from wearline.sources.folders import materialize
 
@@ -45,6 +45,10 @@ class Series:
         segment_rows = max(MAX_LEAD_IN, largest // 16, min(largest, max(hot.values()) // 256))
         return cls(key, order, rows.where(~is_long), _with_position(rows.where(is_long), key, order), segment_rows)
 
+    def of_subset(self, rows: DataFrame, *order: str) -> "Series":
+        """A series of some of these rows. If no key was long before, there is no need to look again."""
+        return Series(self.key, order, rows) if self.long is None else Series.of(rows, self.key, *order)
+
     def long_segments(self, lead_in: int = 0) -> DataFrame:
         """Rows of the long keys with their `segment`, after `borrowed` copies of the lead_in rows before it."""
         if lead_in > MAX_LEAD_IN:
@@ -110,6 +114,6 @@ def _with_position(rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFra
     ordered = materialize(ordered.withColumns({"part": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}))
     parts = ordered.groupBy(key, "part").agg(F.min("slot").alias("first_slot"), F.count("*").alias("size"))
     rows_before = F.sum("size").over(Window.partitionBy(key).orderBy("part")) - F.col("size")
-    shifts = parts.select(key, "part", (rows_before - F.col("first_slot")).alias("shift"))
-    numbered = ordered.join(broadcast_if_small(shifts, parts.count()), [key, "part"])
-    return numbered.selectExpr(*rows.columns, "slot + shift AS position")
+    # Once the shifts are stored their size is known, and Spark broadcasts them only if they are small.
+    shifts = materialize(parts.select(key, "part", (rows_before - F.col("first_slot")).alias("shift")))
+    return ordered.join(shifts, [key, "part"]).selectExpr(*rows.columns, "slot + shift AS position")

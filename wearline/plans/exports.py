@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numbers import parse_decimal
 from wearline.functions.text import is_blank
-from wearline.models.bundle import SavedModels
+from wearline.models.bundle import SavedModels, save_scalers
+from wearline.models.scaler import Scaler
+from wearline.operators.columns import align_features
+from wearline.operators.scoring import HealthScorer
 from wearline.operators.series import Series
 from wearline.operators.skew import attach, spread
-from wearline.recipes import ROLLING
-from wearline.schema import NON_FEATURES
-from wearline.sources.exports import aligned_records, file_headers, file_records
-from wearline.sources.folders import cached, job_folder, store
+from wearline.recipes import EXPANDING, ROLLING, Recipe
+from wearline.schema import HEALTH_FIELDS, NON_FEATURES, ROW_KEYS
+from wearline.sources.exports import aligned_records, file_headers, file_records, read_csv
+from wearline.sources.folders import cached, job_folder, store, write
 from wearline.sources.locations import Data
 from wearline.sources.logs import parse_log_lines
 from wearline.sources.tables import read_table
@@ -30,7 +33,7 @@ def import_feature_csv(
     records = aligned_records(read_table(spark, data, "feature_csv_lines"), features)
     with cached(records.withColumn("line", F.expr("if(is_whole, null, line)"))) as records:
         rejected = records.where("NOT is_whole").selectExpr("line_id", "file_name", "line_no", "'wrong_length' AS reason", "line")
-        store(rejected, f"{folder}/rejected_records")
+        write(rejected, f"{folder}/rejected_records")
         return store(records.where("is_whole").selectExpr("line_id", "file_name", *features), f"{folder}/features")
 
 
@@ -54,6 +57,33 @@ def feature_schema_check(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def score_feature_exports(spark: SparkSession, data: Data) -> DataFrame:
+    """Judge other sites' records with the live models. Their values are scaled already, and are taken as written.
+
+    Only files with every feature that the models read are scored: zeros in place of a missing feature
+    would give confident but wrong answers. The records of other files, and broken ones, get nulls.
+    """
+    live = HealthScorer.load(spark, data)
+    records = aligned_records(read_table(spark, data, "feature_csv_lines"), live.regressor.scaler.features)
+    scored = HealthScorer(live.regressor.for_scaled_rows(), live.forest.for_scaled_rows()).score(records)
+    outcome = "CASE WHEN NOT is_whole THEN 'wrong_length' WHEN NOT is_compatible THEN 'missing_features' ELSE 'scored' END"
+    verdicts = (f"if(is_whole AND is_compatible, {name}, null) AS {name}" for name in HEALTH_FIELDS[2:])
+    return scored.selectExpr("line_id", "file_name", f"{outcome} AS outcome", *verdicts)
+
+
+def adopt_prepared_csv(spark: SparkSession, path: str, output_dir: str, recipe: Recipe = EXPANDING) -> DataFrame:
+    """Take over a training table that was prepared elsewhere, with keys and RUL, as `features` in output_dir.
+
+    Training stages then run on it as on a table of our own. The ranges that scaled it are unknown, so
+    the saved scaler changes nothing, and the models must be given rows that are scaled the same way.
+    """
+    table = read_csv(spark, path).withColumnRenamed("time", "cycle")
+    keys = ("monotonically_increasing_id() AS line_no", "bigint(unit_number) AS unit_number", "int(cycle) AS cycle")
+    features = align_features(table, recipe.features, keep=(*keys, "int(RUL) AS rul"))
+    save_scalers(spark, output_dir, Scaler.identity_for(recipe.name, recipe.features))
+    return store(features.selectExpr(*ROW_KEYS, *recipe.features, "rul"), f"{output_dir}/features")
+
+
 def feature_export_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Each export's shape, its missing feature cells and its range of values, which scaling should keep in [0, 1]."""
     lines = read_table(spark, data, "feature_csv_lines")
@@ -101,6 +131,6 @@ def attach_keys_by_position(spark: SparkSession, data: Data, output_dir: str | N
     ):
         sizes = files.join(counted(labels, "export_rows"), "file_name", "left")
         sizes = sizes.join(counted(keys, "log_rows"), "file_name", "left").fillna(0)
-        store(sizes.where("export_rows != log_rows"), f"{folder}/count_mismatches")
+        write(sizes.where("export_rows != log_rows"), f"{folder}/count_mismatches")
         paired = numbered(labels).join(numbered(keys), ["file_name", "row_no"], "left")
         return store(paired.select("line_id", "file_name", "row_no", "unit_number", "cycle", "rul"), f"{folder}/keys")

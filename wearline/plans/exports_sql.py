@@ -1,10 +1,11 @@
 """The jobs on exported feature files in DuckDB's SQL."""
 
-from wearline.plans.fragments_sql import WORD, each, number
+from wearline.plans.fragments_sql import WORD, each, number, with_life, with_verdict
 from wearline.plans.ingestion_sql import PARSED_LINES
 from wearline.recipes import ROLLING
 
 _NON_FEATURES = "('unit_number', 'time', 'cycle', 'RUL', 'raw_RUL', 'anomaly_score')"
+_ROLLING_NAMES = f"[{each("'{0}'", ROLLING.features)}]"
 
 _FILES = rf"""
 WITH split AS (
@@ -29,6 +30,17 @@ SELECT line_id, file_name,
 FROM records WHERE is_whole
 """
 
+SCORED_EXPORTS = f"""{_FILES},
+aligned AS (SELECT *, line_id AS line_no FROM ({ALIGNED_EXPORTS})),
+saved_scalers AS (SELECT '{ROLLING.name}' AS recipe,
+                         [struct_pack(feature, low := 0, high := 1) FOR feature IN {_ROLLING_NAMES}] AS features)
+SELECT line_id, file_name, CASE WHEN NOT is_whole THEN 'wrong_length'
+                                WHEN NOT list_has_all(names, {_ROLLING_NAMES}) THEN 'missing_features'
+                                ELSE 'scored' END AS outcome,
+       {each("CASE WHEN outcome = 'scored' THEN {0} END AS {0}", ("predicted_rul", "anomaly_score", "is_anomaly"))}
+FROM records LEFT JOIN {with_verdict(with_life("aligned", ROLLING), ROLLING)} USING (line_id, file_name)
+"""
+
 RECIPE_FIT = f"""{_FILES}
 SELECT file_name, recipe, len(missing)::INT AS missing_count,
        coalesce(array_to_string(missing, ','), '') AS missing_features,

@@ -9,6 +9,7 @@ from wearline.operators.fleet import (
     FLEET_STATE,
     board_rows,
     first_rows,
+    fleet_counts,
     highest_cycles,
     history_points,
     last_arrivals,
@@ -46,6 +47,11 @@ def status_board(spark: SparkSession, data: Data) -> DataFrame:
     return board_rows(fleet_snapshot(spark, data))
 
 
+def fleet_kpis(spark: SparkSession, data: Data) -> DataFrame:
+    """The dashboard's counts as of now: units seen, and those whose latest record is anomalous or low on life."""
+    return fleet_counts(fleet_snapshot(spark, data))
+
+
 def recent_history(spark: SparkSession, data: Data) -> DataFrame:
     """The fleet's last 20 records, as points for the dashboard's chart."""
     return history_points(newest_records(_records(spark, data)))

@@ -20,6 +20,12 @@ SELECT unit_number, cycle, round(predicted_rul, 2) AS display_rul, predicted_rul
 FROM ({LATEST_RECORDS})
 """
 
+FLEET_COUNTS = f"""
+SELECT count(*) AS active_units, count(*) FILTER (is_anomaly) AS anomalous_units,
+       count(*) FILTER (predicted_rul < 30) AS low_life_units
+FROM ({LATEST_RECORDS})
+"""
+
 NEWEST_POINTS = f"""
 SELECT row_number() OVER (ORDER BY seq)::INT AS point_no, seq, strftime(utc_time, '%H:%M:%S') AS time_label, {HEALTH}
 FROM (SELECT * FROM {VALID_RECORDS} ORDER BY seq DESC LIMIT 20)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearline.operators.skew import spread
 from wearline.schema import CHANNELS, HEALTH_FIELDS, READING_FIELDS
-from wearline.sources.folders import cached, job_folder, store
+from wearline.sources.folders import cached, job_folder, store, write
 from wearline.sources.locations import Data
 from wearline.sources.logs import BAD_VALUE, BLANK, GOOD, WRONG_LENGTH, parse_log_lines, parse_truth_lines, truth_by_unit
 from wearline.sources.messages import ACCEPTED, decode_readings, encode_readings, validate_posts
@@ -23,7 +23,7 @@ def _parsed_logs(spark: SparkSession, data: Data) -> DataFrame:
 
 def _quarantine(parsed: DataFrame, folder: str) -> None:
     rejected = parsed.where(F.col("outcome").isin(WRONG_LENGTH, BAD_VALUE))
-    store(rejected.selectExpr(*_LINE_KEYS, "outcome AS reason", "line"), f"{folder}/rejected_lines")
+    write(rejected.selectExpr(*_LINE_KEYS, "outcome AS reason", "line"), f"{folder}/rejected_lines")
 
 
 def load_telemetry_text(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def load_truth(spark: SparkSession, data: Data, output_dir: str | None = None) -
     """Each test unit's true remaining life, capped. Lines without a number are listed in `unreadable_lines`."""
     lines = read_table(spark, data, "rul_lines")
     unreadable = parse_truth_lines(lines).where("is_unreadable").select("line_no", "line")
-    store(unreadable, f"{job_folder(spark, output_dir, 'load_truth')}/unreadable_lines")
+    write(unreadable, f"{job_folder(spark, output_dir, 'load_truth')}/unreadable_lines")
     return truth_by_unit(lines)
 
 

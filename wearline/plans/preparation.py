@@ -18,7 +18,7 @@ from wearline.operators.skew import broadcast_if_small
 from wearline.recipes import EXPANDING, ROLLING, Recipe
 from wearline.schema import ROW_KEYS, doubles
 from wearline.sources.exports import store_csv
-from wearline.sources.folders import job_folder, store
+from wearline.sources.folders import job_folder, store, write
 from wearline.sources.locations import Data
 from wearline.sources.tables import read_table
 
@@ -87,7 +87,7 @@ def prepare_rolling_features(spark: SparkSession, data: Data, output_dir: str |
     """The rolling recipe's null-free, scaled, labelled training table, with its scaler and an `audit` of the result."""
     folder = job_folder(spark, output_dir, "prepare_rolling_features")
     features = prepare(spark, data, ROLLING, folder)
-    store(audit_features(features, ROLLING.features), f"{folder}/audit")
+    write(audit_features(features, ROLLING.features), f"{folder}/audit")
     return features
 
 

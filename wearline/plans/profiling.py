@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.numbers import finite_sql, is_finite
+from wearline.functions.numbers import double_sql, finite_sql, is_finite
 from wearline.models.bundle import SavedModels
 from wearline.operators.features import unit_series, usable_readings, window_features
 from wearline.operators.labels import with_cohorts, with_last_cycle, with_rul
@@ -53,6 +53,12 @@ def sensor_variance_profile(spark: SparkSession, data: Data, flat_std: float = F
     )
 
 
+def drop_flat_sensors(spark: SparkSession, data: Data, flat_std: float = FLAT_STD) -> DataFrame:
+    """The usable training readings without the sensors that are flat in this fleet, rather than by a fixed list."""
+    flat = sensor_variance_profile(spark, data, flat_std).where("is_flat").select("sensor").collect()
+    return usable_readings(read_table(spark, data, "train_readings").drop(*(row.sensor for row in flat)))
+
+
 def sensor_wear_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the sensors by how strongly they correlate with remaining life, with their early and late means."""
     rows = with_cohorts(with_rul(with_last_cycle(usable_readings(read_table(spark, data, "train_readings")))))
@@ -118,15 +124,22 @@ def scaler_range_drift(spark: SparkSession, data: Data) -> DataFrame:
     scalers = SavedModels(spark, data).scalers()
     recipes = [RECIPES[scaler.recipe] for scaler in scalers]
     features = window_features(unit_series(read_table(spark, data, "test_readings"), *recipes), *recipes)
-    scaled = {(scaler.recipe, name): sql for scaler in scalers for name, sql in scaler.scaling_sql().items()}
-    counts = {
-        "value_count": F.count("value"),
-        "null_count": F.count_if(F.isnull("value")),
-        "below_count": F.count_if(F.col("value") < -DRIFT_MARGIN),
-        "above_count": F.count_if(F.col("value") > 1 + DRIFT_MARGIN),
-    }
-    measures = counts | {"min_scaled": F.min("value"), "max_scaled": F.max("value")}
-    drift = _by_column(features, list(scaled.values())).groupBy("column_no").agg(*(measure.alias(name) for name, measure in measures.items()))
-    names = [{"column_no": number, "recipe": recipe, "feature": name} for number, (recipe, name) in enumerate(scaled)]
+    ranges = [
+        {"recipe": scaler.recipe, "feature": name, "low": low, "span": span}
+        for scaler in scalers
+        for name, low, span in zip(scaler.features, scaler.low, scaler.span)
+    ]
+    low, span = (f"array({', '.join(double_sql(entry[part]) for entry in ranges)})[column_no]" for part in ("low", "span"))
+    cells = _by_column(features, [entry["feature"] for entry in ranges])
+    scaled = cells.selectExpr("column_no", f"(value - {low}) / {span} AS value")
+    drift = scaled.groupBy("column_no").agg(
+        F.count("value").alias("value_count"),
+        F.count_if(F.isnull("value")).alias("null_count"),
+        F.count_if(F.col("value") < -DRIFT_MARGIN).alias("below_count"),
+        F.count_if(F.col("value") > 1 + DRIFT_MARGIN).alias("above_count"),
+        F.min("value").alias("min_scaled"),
+        F.max("value").alias("max_scaled"),
+    )
+    names = [entry | {"column_no": number} for number, entry in enumerate(ranges)]
     named = small_table(spark, names, "column_no int, recipe string, feature string").join(drift, "column_no", "left")
-    return named.drop("column_no").fillna(0, subset=list(counts))
+    return named.drop("column_no").fillna(0, subset=["value_count", "null_count", "below_count", "above_count"])

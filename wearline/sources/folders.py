@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Computed features rarely repeat a value. A small dictionary makes Parquet give up on one early.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 32 * 1024}
+
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -36,8 +39,8 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
-    def size_of(self, name: str) -> int:
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
 
     def touch(self, name: str) -> None:
         self._files.create(self._child(name)).close()
@@ -66,9 +69,14 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared_folder(spark)}/wearline/{job}-{uuid.uuid4().hex}"
 
 
+def write(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the Parquet table at path with the rows."""
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table at path with the rows, and return a reader of what was written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Write the rows, and return a reader of what was written."""
+    write(rows, path, partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored
 

@@ -30,7 +30,8 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "unparsed"}
     quick = messages.withColumn("quick", F.from_json(payload, f"{READING}, unparsed string", options))
-    is_plain = F.isnull("quick.unparsed") & payload.rlike(r"\A\{[^}]*+\}\z")
+    ends_at_first_brace = F.octet_length(F.substring_index(payload, "}", 1)) + 1 == F.octet_length(payload)
+    is_plain = F.isnull("quick.unparsed") & ends_at_first_brace
     careful = json_literals(payload, READING_FIELDS).try_cast(f"struct<{READING}>")
     reading = F.when(is_plain, F.col("quick").dropFields("unparsed")).otherwise(careful)
     # A filter on a generated column is not pushed below it, where it would parse the payload over again.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.session import REWRITE_BYTES, limit
-from wearline.sources.folders import Folder
+from wearline.sources.folders import Folder, write
 
 # A keyed table is rewritten, whatever its size, once this many batches of changes lie beside it.
 _MAX_PENDING_CHANGES = 64
@@ -30,7 +30,7 @@ class _NumberedFolders:
         return [part for part in parts if before is None or part[0] < before]
 
     def _write(self, number: int, kind: str, rows: DataFrame) -> None:
-        rows.selectExpr(*self.schema.names).write.parquet(f"{self.path}/{kind}={number}", mode="overwrite")
+        write(rows.selectExpr(*self.schema.names), f"{self.path}/{kind}={number}")
         self._folder.touch(f"_{kind}_{number}.done")
 
     def _read(self, parts: list[tuple[int, str]]) -> DataFrame:
@@ -97,17 +97,31 @@ class KeyedTable(_NumberedFolders):
         if version < self.next_number():
             return
         changes, parts = changes.selectExpr(*self.schema.names), self._current()
-        size, *pending = [self._folder.size_of(f"{kind}={number}") for number, kind in parts] or [0]
-        if size > max(limit(self.spark, REWRITE_BYTES), sum(pending)) and len(pending) < _MAX_PENDING_CHANGES:
-            self._write(version, "changes", self._merge(changes))
-            self._written_here.append((version, "changes"))
+        if parts and self._size(parts[0]) > limit(self.spark, REWRITE_BYTES):
+            self.upsert_merged(version, self._merge(changes))
         else:
             self.replace(version, self._merge(changes.unionByName(self._read(parts)) if parts else changes))
 
+    def upsert_merged(self, version: int, changes: DataFrame) -> None:
+        """As upsert, for changes with one entry per key. They are computed once and stored beside the table."""
+        if version < self.next_number() or not self._current():
+            self.replace(version, changes)
+            return
+        self._write(version, "changes", changes)
+        self._written_here.append((version, "changes"))
+        size, *pending = map(self._size, self._current())
+        if len(pending) >= _MAX_PENDING_CHANGES or (len(pending) > 1 and sum(pending) > size):
+            self._write_snapshot(version, self.read())
+
+    def _size(self, part: tuple[int, str]) -> int:
+        return Folder(self.spark, f"{self.path}/{part[1]}={part[0]}").size()
+
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make these rows the whole table as of this version."""
-        if version < self.next_number():
-            return
+        if version >= self.next_number():
+            self._write_snapshot(version, rows)
+
+    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
         previous = self._current()
         self._write(version, "snapshot", rows)
         # Readers and a redone batch may still need the previous version. What this object itself wrote

@@ -1,6 +1,6 @@
 """The final results of the health consumers in DuckDB's SQL."""
 
-from wearline.plans.fleet_sql import HEALTH, LATEST_RECORDS, VALID_RECORDS
+from wearline.plans.fleet_sql import FLEET_COUNTS, HEALTH, VALID_RECORDS
 from wearline.plans.ingestion_sql import JUDGED_POSTS
 
 LATEST_ACCEPTED_POSTS = f"""
@@ -9,11 +9,7 @@ FROM ({JUDGED_POSTS}) JOIN health_posts USING (seq) WHERE outcome = 'accepted'
 WINDOW unit AS (PARTITION BY unit_number) QUALIFY seq = max(seq) OVER unit
 """
 
-FLEET_COUNTS = f"""
-SELECT count(*) AS active_units, count(*) FILTER (is_anomaly) AS anomalous_units,
-       count(*) FILTER (predicted_rul < 30) AS low_life_units
-FROM ({LATEST_RECORDS})
-"""
+DASHBOARD_COUNTS = FLEET_COUNTS
 
 SUBSCRIBER_FEED = f"""
 SELECT seq, CASE WHEN 2 * seq <= (SELECT min(seq) + max(seq) FROM health_log) THEN 'snapshot' ELSE 'update' END AS kind,

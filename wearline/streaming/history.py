@@ -44,7 +44,7 @@ class FeatureHistory:
         marked = by_arrival.with_earlier_max("cycle", "earlier_cycle")
         marked = marked.selectExpr("* EXCEPT (earlier_cycle)", "nvl(is_new AND cycle <= earlier_cycle, false) AS is_late")
         with cached(marked):
-            timely = Series.of(marked.where("NOT is_late"), "unit_number", "cycle")
+            timely = by_arrival.of_subset(marked.where("NOT is_late"), "cycle")
             with cached(segment_features(timely, self._recipe, lead_in=self._lead_in)) as features:
                 yield features.withColumn("borrowed", F.expr("borrowed OR NOT is_new")), marked.where("is_late")
                 self._state.replace(batch_id, last_rows(own_rows(features), WINDOW_ROWS - 1 + self._lead_in, "cycle"))

@@ -1,5 +1,6 @@
 """Running a stream into a batch handler, and replaying a stored log as a stream in arrival order."""
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearline.schema import TABLES
+from wearline.session import BATCH_BYTES, limit
+from wearline.sources.folders import Folder, materialize
 from wearline.sources.locations import Data, Locations
 from wearline.sources.stored import BatchTable
 from wearline.sources.topics import is_kafka, read_topic
 
 Handler = Callable[[DataFrame, int], None]
 
-# A stored log is replayed in this many deliveries of about equal size.
-DELIVERIES = 2
+# A stored log is replayed in deliveries of about one batch's size, and in at least this many.
+MIN_DELIVERIES = 2
 
 
 def table_stream(spark: SparkSession, data: Data, table: str) -> DataFrame:
@@ -51,13 +54,27 @@ def in_arrival_order(
         yield read_topic(spark, source, TABLES[table], whole_backlog=True)
         return
     topic, log = BatchTable(spark, f"{folder}/replay", schema), spark.read.schema(schema).parquet(source)
-    published = topic.read().agg(F.max("seq")).first()[0] if topic.next_number() else None
+
+    def published() -> DataFrame:
+        return read_topic(spark, f"{topic.path}/batch={{{topic.next_number() - 1}}}", schema, whole_backlog=True)
+
+    if topic.next_number():
+        yield published()
+        log = log.where(F.col("seq") > topic.read().agg(F.max("seq")).first()[0])
+    batches = math.ceil(Folder(spark, source).size() / limit(spark, BATCH_BYTES))
+    for delivery in _seq_ranges(log, max(MIN_DELIVERIES, batches)):
+        topic.append(topic.next_number(), delivery)
+        yield published()
+
+
+def _seq_ranges(log: DataFrame, count: int) -> list[DataFrame]:
+    """The log in up to this many ranges of seq, of about equal size and in rising order."""
     seq = F.col("seq")
-    pending = log if published is None else log.where(seq > published)
-    shares = [step / DELIVERIES for step in range(1, DELIVERIES)]
-    cuts, last = pending.agg(F.percentile_approx(seq, shares, 100), F.max(seq)).first()
-    for low, high in pairwise([None, *sorted({*cuts, last})] if cuts else [None, None]):
-        if high is not None:
-            topic.append(topic.next_number(), pending.where(seq <= high if low is None else (seq > low) & (seq <= high)))
-        if topic.next_number():
-            yield read_topic(spark, f"{topic.path}/batch=*", schema, whole_backlog=True)
+    cuts, last = log.agg(F.percentile_approx(seq, [step / count for step in range(1, count)], 50 * count), F.max(seq)).first()
+    if last is None:
+        return []
+    if count > MIN_DELIVERIES:
+        # Clustered by seq, the log is read once over all ranges rather than once for each.
+        log = materialize(log.repartitionByRange("seq"))
+    bounds = pairwise([None, *sorted({*cuts, last})])
+    return [log.where(seq <= high if low is None else (seq > low) & (seq <= high)) for low, high in bounds]
