@@ -2,34 +2,38 @@
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.session import SORT_ROWS, limit
 
-# Pivots are estimated from about this many values, and lie this share of the values to either side of a rank.
-_PIVOT_SAMPLE = 500_000
-_PIVOT_MARGIN = 0.003
+# Pivots are taken from a sample of about this many values, this share of it to either side of a rank.
+_PIVOT_SAMPLE = 100_000
+_PIVOT_MARGIN = 0.005
+
+
+def _pick_sorted(few_values: DataFrame, places: Iterable[str | int]) -> list:
+    ordered = few_values.agg(F.sort_array(F.collect_list("value")).alias("ordered"))
+    return list(ordered.selectExpr(*(f"ordered[{place}]" for place in places)).first())
 
 
 def values_at(values: DataFrame, count: int, ranks: Collection[int]) -> dict[int, float]:
     """The values at these ranks (from 0, rising) of a one-column table of `count` non-null numbers.
 
-    A quantile sketch proposes pivots on either side of each rank, and exact counts tell which pivots
-    the rank lies between. Each step keeps a few thousandths of the values, until few enough are left
-    to sort. The sketch affects only the number of steps, never the answer.
+    A sample proposes pivots on either side of each rank, and exact counts tell which pivots the rank
+    lies between. Each step keeps about half a percent of the values, until few enough are left to
+    sort. The sample affects only the number of steps, never the answer.
     """
     values = values.toDF("value")
     value = F.col("value")
     if count <= limit(values.sparkSession, SORT_ROWS):
-        ordered = values.agg(F.sort_array(F.collect_list(value)).alias("ordered"))
-        return dict(zip(ranks, ordered.selectExpr(*(f"ordered[{rank}]" for rank in ranks)).first()))
+        return dict(zip(ranks, _pick_sorted(values, ranks)))
 
-    shares = [min(1.0, max(0.0, rank / count + side * _PIVOT_MARGIN)) for rank in ranks for side in (-1, 0, 1)]
+    shares = {min(1.0, max(0.0, rank / count + side * _PIVOT_MARGIN)) for rank in ranks for side in (-1, 0, 1)}
     sample = values.sample(min(1.0, _PIVOT_SAMPLE / count))
-    pivots = sorted(set(sample.agg(F.percentile_approx(value, shares, round(5 / _PIVOT_MARGIN))).first()[0]))
+    pivots = sorted(set(_pick_sorted(sample, (f"int((size(ordered) - 1) * {share}D)" for share in shares))))
     counts = values.agg(*(F.count_if(test) for pivot in pivots for test in (value < pivot, value <= pivot))).first()
 
     # These edges alternate between the gaps around the pivots and the runs of values equal to one.
