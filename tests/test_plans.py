@@ -34,8 +34,13 @@ def test_scoring_reads_only_the_recipes_channels_and_walks_the_forest_once(plan_
 
 
 def test_last_rows_are_cut_down_before_the_shuffle(plan_of):
-    for job in (evaluation.unit_prediction_errors, fleet.recent_history):
-        assert re.search(r", 20, Partial$", plan_of(job), re.MULTILINE)
+    assert re.search(r", 20, Partial$", plan_of(evaluation.unit_prediction_errors), re.MULTILINE)
+
+
+def test_recent_history_reads_only_the_end_of_the_log(plan_of):
+    plan = plan_of(fleet.recent_history)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(seq,", plan)
+    assert count("Sort", plan) == 0
 
 
 def test_the_fleet_snapshot_is_one_partial_aggregation(plan_of):

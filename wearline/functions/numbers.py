@@ -39,8 +39,9 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_whole(text: Column, integer_type: str) -> Column:
     """The whole number that the text spells ("7", "7.0" or "7e0") if it fits the type, else null."""
-    value = text.try_cast("decimal(38, 18)")
-    return F.when(is_decimal(text) & (value % 1 == 0), value.try_cast(integer_type))
+    digits, value = F.regexp_extract(text, rf"\A\s*+({INTEGER})(\.0*+)?\s*+\z", 1), text.try_cast("double")
+    by_value = F.when(is_decimal(text) & (value % 1 == 0), value.try_cast(integer_type))
+    return F.when(digits != "", digits.try_cast(integer_type)).otherwise(by_value)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

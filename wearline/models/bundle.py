@@ -19,7 +19,7 @@ from wearline.models.recurrent import RecurrentAutoencoder
 from wearline.models.scaler import Scaler
 from wearline.models.trees import LEAF, Ensemble, Forest, Node, Regressor
 from wearline.recipes import EXPANDING
-from wearline.sources.folders import Folder, small_table, write
+from wearline.sources.folders import SharedPath, small_table, write
 from wearline.sources.locations import Data, Locations
 
 Model = Regressor | Forest | RecurrentAutoencoder | LinearAutoencoder
@@ -188,7 +188,7 @@ def save_bundle(spark: SparkSession, folder: str, *models: Model) -> None:
     tables: dict[str, list[dict]] = {}
     for table, rows in map(_model_rows, models):
         tables.setdefault(table, []).extend(rows)
-    if Folder(spark, folder).has("saved_manifest.parquet"):
+    if SharedPath(spark, Locations(folder).path("saved_manifest")).exists():
         _write(spark, folder, "saved_manifest", [])
     save_scalers(spark, folder, *scalers.values())
     for table, rows in tables.items():

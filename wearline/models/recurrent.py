@@ -7,18 +7,21 @@ results are averaged by sequence count (McDonald, Hall and Mann, 2010). An epoch
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from wearline.arrays import map_to_arrays, tree_sum
 from wearline.models.scaler import Scaler
-from wearline.operators.sequences import sequence_batches, sequence_blocks
+from wearline.operators.sequences import LEAD_IN, sequence_batches, sequence_blocks
 
 # Adam's usual decay rates and floor (Kingma and Ba, 2015).
 _MOMENTUM, _SMOOTHING, _FLOOR = 0.9, 0.999, 1e-8
+# Sequences are shared among tasks, and shuffled, in chunks of this many.
+_CHUNK_SEQUENCES = 1_280
 
 
 @dataclass(frozen=True)
@@ -133,6 +136,19 @@ def _train_partition(
     yield np.concatenate([[sequences, total_loss, updates * sequences], state.ravel() * float(sequences)])
 
 
+def _dealt_evenly(chunks: RDD) -> RDD:
+    """Deal (name, chunk) pairs out in turn, since an epoch lasts as long as its fullest task.
+
+    Each task orders its chunks by name, so one that is rerun trains in the same order.
+    """
+    tasks = chunks.getNumPartitions()
+
+    def deal(source: int, pairs: Iterable[tuple]) -> Iterator[tuple]:
+        return (((source + turn, name), chunk) for turn, (name, chunk) in enumerate(pairs))
+
+    return chunks.mapPartitionsWithIndex(deal).repartitionAndSortWithinPartitions(tasks, itemgetter(0)).values()
+
+
 def fit_recurrent_autoencoder(
     segments: DataFrame, scaler: Scaler, settings: RecurrentSettings = RecurrentSettings()
 ) -> tuple[RecurrentAutoencoder, list[tuple[int, float]]]:
@@ -143,9 +159,12 @@ def fit_recurrent_autoencoder(
     state, updates, history = np.array([weights, 0 * weights, 0 * weights], dtype=np.float32), 0.0, []
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        return ((steps.astype(np.float32), ends) for _, steps, ends in sequence_batches(batches, unscaled))
+        for batch, steps, ends in sequence_batches(batches, unscaled):
+            for chunk in np.split(ends, range(_CHUNK_SEQUENCES, len(ends), _CHUNK_SEQUENCES)):
+                start = chunk[0] - LEAD_IN
+                yield batch["line_no"][start].as_py(), (steps[:, start : chunk[-1] + 1].astype(np.float32), chunk - start)
 
-    blocks = map_to_arrays(segments, convert).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _dealt_evenly(map_to_arrays(segments, convert)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for epoch in range(settings.epochs):
             train = partial(_train_partition, state=state, updates=updates, epoch=epoch, settings=settings)

@@ -61,14 +61,14 @@ def fleet_counts(fleet: DataFrame) -> DataFrame:
 
 
 def newest_records(records: DataFrame, count: int = RECENT_RECORDS) -> DataFrame:
-    """The distinct records with the highest `seq`, without deduplicating the whole log first.
+    """The distinct records with the highest `seq`, without sorting or deduplicating the whole log.
 
-    Spark applies a limit on dense rank before the shuffle, so each task passes on only the copies of
-    its own newest records.
+    Records are dealt into lanes by a hash of seq. The newest records of `count` lanes are that many
+    distinct records, so nothing older than all of them is needed, and that bound reaches the scan.
     """
-    lane = F.pmod(F.xxhash64("seq"), F.lit(16))
-    rank = F.dense_rank().over(Window.partitionBy(lane).orderBy(F.desc("seq")))
-    candidates = records.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+    lanes = records.groupBy(F.expr(f"pmod(xxhash64(seq), {16 * count})")).agg(F.max("seq").alias("seq"))
+    leaders = lanes.orderBy(F.desc("seq")).take(count)
+    candidates = records.where(F.col("seq") >= leaders[-1].seq) if len(leaders) == count else records
     return candidates.distinct().orderBy(F.desc("seq")).limit(count)
 
 

@@ -35,15 +35,20 @@ class Series:
     segment_rows: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, *order: str) -> "Series":
-        """Find the long keys and number their rows. Keys must be non-null, and only copies may tie in order."""
+    def of(cls, rows: DataFrame, key: str, *order: str, has_copies: bool = False) -> "Series":
+        """Find the long keys and number their rows. Keys must be non-null.
+
+        Rows may tie in order only if they are whole copies and has_copies is set. A sort cannot share
+        copies among tasks, so long keys then keep one of each; short keys keep them all.
+        """
         hot = hot_keys(rows, key)
         if not hot:
             return cls(key, order, rows)
         is_long = F.col(key).isin(list(hot)) if len(hot) < MAX_HOT_KEYS else F.lit(True)
         largest = limit(rows.sparkSession, LONG_SERIES_ROWS)
         segment_rows = max(MAX_LEAD_IN, largest // 16, min(largest, max(hot.values()) // 256))
-        return cls(key, order, rows.where(~is_long), _with_position(rows.where(is_long), key, order), segment_rows)
+        long = rows.where(is_long).distinct() if has_copies else rows.where(is_long)
+        return cls(key, order, rows.where(~is_long), _with_position(long, key, order), segment_rows)
 
     def of_subset(self, rows: DataFrame, *order: str) -> "Series":
         """A series of some of these rows. If no key was long before, there is no need to look again."""

@@ -87,9 +87,9 @@ def adopt_prepared_csv(spark: SparkSession, path: str, output_dir: str, recipe:
 def feature_export_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Each export's shape, its missing feature cells and its range of values, which scaling should keep in [0, 1]."""
     lines = read_table(spark, data, "feature_csv_lines")
-    is_feature = F.transform("names", lambda name: ~name.isin(*NON_FEATURES))
+    headers = file_headers(lines).withColumn("is_feature", F.transform("names", lambda name: ~name.isin(*NON_FEATURES)))
     cells = F.filter("fields", lambda _, index: F.col("is_whole") & F.get("is_feature", index))
-    records = file_records(lines, is_feature=is_feature).withColumn("cells", F.transform(cells, parse_decimal))
+    records = file_records(lines, headers).withColumn("cells", F.transform(cells, parse_decimal))
     counts = {
         "row_count": "count_if(is_whole)",
         "rejected_rows": "count_if(NOT is_whole)",
@@ -98,10 +98,8 @@ def feature_export_audit(spark: SparkSession, data: Data) -> DataFrame:
     }
     extremes = {"min_value": "min(array_min(cells))", "max_value": "max(array_max(cells))"}
     contents = records.groupBy("file_name").agg(*(F.expr(f"{sql} AS {name}") for name, sql in (counts | extremes).items()))
-    shapes = file_headers(lines).select(
-        "file_name",
-        F.size("names").alias("column_count"),
-        F.size(F.array_remove(is_feature, False)).alias("feature_count"),
+    shapes = headers.selectExpr(
+        "file_name", "size(names) AS column_count", "size(array_remove(is_feature, false)) AS feature_count"
     )
     return shapes.join(contents, "file_name", "left").fillna(0, subset=list(counts))
 
@@ -114,9 +112,10 @@ def attach_keys_by_position(spark: SparkSession, data: Data, output_dir: str | N
     """
     folder = job_folder(spark, output_dir, "attach_keys_by_position")
     exports = read_table(spark, data, "feature_csv_lines")
-    files = exports.select("file_name").distinct()
+    headers = file_headers(exports).withColumn("label_place", F.array_position("names", "RUL").cast("int") - 1)
+    files = headers.select("file_name")
     label = F.when(F.col("is_whole"), parse_decimal(F.get("fields", F.col("label_place"))))
-    records = file_records(exports, label_place=F.array_position("names", "RUL").cast("int") - 1)
+    records = file_records(exports, headers)
     logs = attach(spread(read_table(spark, data, "telemetry_lines")), files, "file_name").where(~is_blank(F.col("line")))
 
     def numbered(rows: DataFrame) -> DataFrame:

@@ -37,6 +37,10 @@ def _dated_records(spark: SparkSession, data: Data) -> DataFrame:
     return _records(spark, data).withColumn("report_date", utc_date(F.col("ts")))
 
 
+def _by_arrival(records: DataFrame) -> Series:
+    return Series.of(records, "unit_number", "seq", has_copies=True)
+
+
 def fleet_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """Each unit's last valid record to arrive, even if an earlier one had a higher cycle."""
     return last_arrivals(_records(spark, data), "unit_number")
@@ -137,8 +141,8 @@ def stale_overwrites(spark: SparkSession, data: Data) -> DataFrame:
     """Records that arrived after a higher cycle of their unit, and so set the fleet snapshot back."""
     records = _records(spark, data).select("seq", "unit_number", "cycle", "is_anomaly")
     # A replayed copy follows its original, whose cycle it equals, so copies need not be removed first.
-    stale = Series.of(records, "unit_number", "seq").with_previous("seq", "cycle", "is_anomaly").where("cycle < previous.cycle")
-    stale = stale.selectExpr(
+    arrivals = _by_arrival(records).with_previous("seq", "cycle", "is_anomaly")
+    stale = arrivals.where("cycle < previous.cycle").selectExpr(
         "seq",
         "unit_number",
         "cycle",
@@ -154,7 +158,7 @@ def anomaly_episodes(spark: SparkSession, data: Data) -> DataFrame:
     records = _records(spark, data)
     # The last normal record before an anomalous one names its episode.
     marked = records.drop("cycle").withColumn("normal_seq", F.when(~F.col("is_anomaly"), F.col("seq")))
-    anomalous = Series.of(marked, "unit_number", "seq").with_earlier_max("normal_seq", "episode").where("is_anomaly")
+    anomalous = _by_arrival(marked).with_earlier_max("normal_seq", "episode").where("is_anomaly")
     episodes = anomalous.groupBy("unit_number", "episode").agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.operators.skew import spread
-from wearline.schema import CHANNELS, HEALTH_FIELDS, READING_FIELDS
+from wearline.schema import CHANNELS, HEALTH_FIELDS, MESSAGES, READING_FIELDS
 from wearline.sources.folders import cached, job_folder, store, write
 from wearline.sources.locations import Data
 from wearline.sources.logs import BAD_VALUE, BLANK, GOOD, WRONG_LENGTH, parse_log_lines, parse_truth_lines, truth_by_unit
 from wearline.sources.messages import ACCEPTED, decode_readings, encode_readings, validate_posts
+from wearline.sources.stored import BatchTable
 from wearline.sources.tables import read_table
 from wearline.sources.topics import is_kafka, send_to_kafka
 
@@ -48,16 +49,20 @@ def publish_telemetry(
 ) -> DataFrame:
     """Publish each good log line as a JSON message keyed by unit, and return the written messages decoded.
 
-    The destination is a folder, by default `messages`, or a Kafka topic; then `messages` keeps a copy
-    of what was sent. A message's `seq` is its line's line_id. Bad lines go to `rejected_lines`.
+    The destination is a topic folder, by default `messages`, to which each run adds a batch. If it is a
+    Kafka topic, `messages` keeps a copy of what was sent. A message's `seq` is its line's line_id. Bad
+    lines go to `rejected_lines`.
     """
     folder = job_folder(spark, output_dir, "publish_telemetry")
     to_broker = destination is not None and is_kafka(destination)
+    path = f"{folder}/messages" if destination is None or to_broker else destination
+    topic = BatchTable(spark, path, f"{MESSAGES}, message_key string")
+    batch_id = topic.next_number()
     with cached(_parsed_logs(spark, data)) as parsed:
         _quarantine(parsed, folder)
         messages = encode_readings(parsed.where(F.col("outcome") == GOOD))
-        messages = messages.selectExpr("line_id AS seq", "current_timestamp() AS ts", "message_key", "payload")
-        written = store(messages, destination if destination and not to_broker else f"{folder}/messages")
+        topic.append(batch_id, messages.selectExpr("*", "line_id AS seq", "current_timestamp() AS ts"))
+    written = topic.read_batch(batch_id)
     if to_broker:
         send_to_kafka(written, destination)
     return decode_readings(written).selectExpr("seq AS line_id", "message_key", "payload", *READING_FIELDS)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,42 +17,40 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 _PARQUET_OPTIONS = {"parquet.dictionary.page.size": 32 * 1024}
 
 
-class Folder:
-    """A folder on any file system that Spark can write to."""
+class SharedPath:
+    """A file or folder on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._path.suffix(f"/{name}")
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._child(name))
-
     def names(self) -> list[str]:
-        """The entries directly inside the folder; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        """The entries directly inside a folder; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def touch(self, name: str) -> None:
-        self._files.create(self._child(name)).close()
+    def touch(self) -> None:
+        self._files.create(self._path).close()
 
-    def remove(self, name: str) -> None:
-        self._files.delete(self._child(name), True)
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
 
+_temporary_tables: ContextVar[list[SharedPath] | None] = ContextVar("temporary_tables", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -82,13 +81,32 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute rows once into a temporary shared table, which cuts their lineage and outlives any executor."""
+    """Compute rows once into a new table in the shared folder, which cuts their lineage and outlives any executor.
+
+    The table is removed at the end of the enclosing temporary_tables block, or else when the application ends.
+    """
     path = job_folder(rows.sparkSession, None, "stage")
     staged = store(rows, path, partition_by)
-    Folder(rows.sparkSession, path).remove_on_exit()
+    if (made := _temporary_tables.get()) is not None:
+        made.append(SharedPath(rows.sparkSession, path))
+    else:
+        SharedPath(rows.sparkSession, path).remove_on_exit()
     return staged
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside the block, so that an endless stream piles none up."""
+    made: list[SharedPath] = []
+    token = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for table in made:
+            table.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows while several writes read them. Lineage stays, so a lost partition is recomputed."""

@@ -1,60 +1,84 @@
 """Parquet tables that are written batch by batch and stay right when a batch is interrupted or redone.
 
 Every write goes to a new numbered folder and counts only once its marker file exists, so readers
-never see half a batch, and a batch that is already there is not written again.
+never see half a batch, and a batch that is already there is not written again. A table has one writer
+at a time. An object lists the folder once; open a new one to see what another has written since.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.session import REWRITE_BYTES, limit
-from wearline.sources.folders import Folder, write
+from wearline.sources.folders import SharedPath, write
+
+_BATCH, _CHANGES, _SNAPSHOT = "batch", "changes", "snapshot"
 
 # A keyed table is rewritten, whatever its size, once this many batches of changes lie beside it.
 _MAX_PENDING_CHANGES = 64
 
 
+class _Part(NamedTuple):
+    number: int
+    kind: str
+
+
 class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
-        self._folder = Folder(spark, path)
+        self.schema = StructType.fromDDL(schema)
+        self._spark, self._path = spark, path
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self._path}/{part.kind}={part.number}"
+
+    def _marker(self, part: _Part) -> SharedPath:
+        return SharedPath(self._spark, f"{self._path}/_{part.kind}_{part.number}.done")
 
-    def _committed(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The (number, kind) of each complete folder, oldest first."""
-        markers = (re.fullmatch(r"_([a-z]+)_(-?[0-9]+)\.done", name) for name in self._folder.names())
-        parts = sorted((int(marker[2]), marker[1]) for marker in markers if marker)
-        return [part for part in parts if before is None or part[0] < before]
+    @cached_property
+    def _parts(self) -> set[_Part]:
+        names = SharedPath(self._spark, self._path).names()
+        markers = (re.fullmatch(r"_([a-z]+)_(-?[0-9]+)\.done", name) for name in names)
+        return {_Part(int(marker[2]), marker[1]) for marker in markers if marker}
 
-    def _write(self, number: int, kind: str, rows: DataFrame) -> None:
-        write(rows.selectExpr(*self.schema.names), f"{self.path}/{kind}={number}")
-        self._folder.touch(f"_{kind}_{number}.done")
+    def _committed(self, before: int | None = None) -> list[_Part]:
+        return sorted(part for part in self._parts if before is None or part.number < before)
 
-    def _read(self, parts: list[tuple[int, str]]) -> DataFrame:
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        write(rows.selectExpr(*self.schema.names), self._folder(part))
+        self._marker(part).touch()
+        self._parts.add(part)
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             nulls = (f"cast(null AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{kind}={number}" for number, kind in parts))
-
-    def has(self, number: int) -> bool:
-        return number in dict(self._committed())
+            return self._spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return self._spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
     def next_number(self) -> int:
-        return max(dict(self._committed()), default=-1) + 1
+        return max((part.number for part in self._parts), default=-1) + 1
 
 
 class BatchTable(_NumberedFolders):
     """An append-only table with one folder per batch."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        if not self.has(batch_id):
-            self._write(batch_id, "batch", rows)
+        if (part := _Part(batch_id, _BATCH)) not in self._parts:
+            self._write(part, rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._read(self._committed(before))
+    def read(self) -> DataFrame:
+        return self._read(self._committed())
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._read([_Part(batch_id, _BATCH)])
+
+    def pattern_of(self, batch_id: int) -> str:
+        """A path pattern under which a file stream finds just this batch."""
+        return f"{self._path}/{_BATCH}={{{batch_id}}}"
 
     def unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """One copy of each row whose `seq` no earlier batch holds.
@@ -69,64 +93,71 @@ class BatchTable(_NumberedFolders):
         return distinct.join(self._read(earlier).where(in_range).select("seq"), "seq", "left_anti")
 
 
-class KeyedTable(_NumberedFolders):
-    """A table that `merge` keeps at one entry per key. Merging merged rows again must change nothing.
+class VersionedTable(_NumberedFolders):
+    """A table that each version replaces whole. Versions rise; one that was applied before is skipped."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._written_here: set[_Part] = set()
+
+    def _current(self, before: int | None = None) -> list[_Part]:
+        """The newest snapshot and whatever was written after it."""
+        parts = self._committed(before)
+        return parts[max((index for index, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0) :]
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        previous = self._current()
+        super()._write(part, rows)
+        # Readers and a redone batch may still need the previous version. What this object itself wrote
+        # before that is removed; folders from other runs are never touched.
+        for outdated in self._written_here.difference(previous):
+            self._marker(outdated).remove()
+            SharedPath(self._spark, self._folder(outdated)).remove()
+            self._parts.remove(outdated)
+        self._written_here = self._written_here.intersection(previous) | {part}
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the given version."""
+        return self._read(self._current(before))
+
+    def replace(self, version: int, rows: DataFrame) -> None:
+        if version >= self.next_number():
+            self._write(_Part(version, _SNAPSHOT), rows)
+
+
+class KeyedTable(VersionedTable):
+    """A versioned table that `merge` keeps at one entry per key. Merging merged rows must change nothing.
 
     A small table is rewritten by every upsert. A large one stores each batch's changes beside itself,
     merges them on reading, and is rewritten once they rival it in size, so that an upsert costs in
     proportion to its batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path, schema)
         self._merge = merge
-        self._written_here: list[tuple[int, str]] = []
 
-    def _current(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The newest snapshot and the changes after it."""
-        parts = self._committed(before)
-        return parts[max((index for index, (_, kind) in enumerate(parts) if kind == "snapshot"), default=0) :]
+    def _size(self, part: _Part) -> int:
+        return SharedPath(self._spark, self._folder(part)).size()
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a version."""
-        parts = self._current(before)
-        return self._merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
+        stored = super().read(before)
+        return self._merge(stored) if len(self._current(before)) > 1 else stored
 
     def upsert(self, version: int, changes: DataFrame) -> None:
-        """Merge changes in as this version. Versions rise; one that was applied before is skipped."""
-        if version < self.next_number():
-            return
+        """Merge changes in as this version."""
         changes, parts = changes.selectExpr(*self.schema.names), self._current()
-        if parts and self._size(parts[0]) > limit(self.spark, REWRITE_BYTES):
-            self.upsert_merged(version, self._merge(changes))
+        if parts and self._size(parts[0]) <= limit(self._spark, REWRITE_BYTES):
+            self.replace(version, self._merge(changes.unionByName(self._read(parts))))
         else:
-            self.replace(version, self._merge(changes.unionByName(self._read(parts)) if parts else changes))
+            self.upsert_merged(version, self._merge(changes))
 
     def upsert_merged(self, version: int, changes: DataFrame) -> None:
         """As upsert, for changes with one entry per key. They are computed once and stored beside the table."""
-        if version < self.next_number() or not self._current():
+        if not self._current():
             self.replace(version, changes)
-            return
-        self._write(version, "changes", changes)
-        self._written_here.append((version, "changes"))
-        size, *pending = map(self._size, self._current())
-        if len(pending) >= _MAX_PENDING_CHANGES or (len(pending) > 1 and sum(pending) > size):
-            self._write_snapshot(version, self.read())
-
-    def _size(self, part: tuple[int, str]) -> int:
-        return Folder(self.spark, f"{self.path}/{part[1]}={part[0]}").size()
-
-    def replace(self, version: int, rows: DataFrame) -> None:
-        """Make these rows the whole table as of this version."""
-        if version >= self.next_number():
-            self._write_snapshot(version, rows)
-
-    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
-        previous = self._current()
-        self._write(version, "snapshot", rows)
-        # Readers and a redone batch may still need the previous version. What this object itself wrote
-        # before that is removed; folders from other runs are never touched.
-        for number, kind in (part for part in self._written_here if part not in previous):
-            self._folder.remove(f"_{kind}_{number}.done")
-            self._folder.remove(f"{kind}={number}")
-        self._written_here = [part for part in self._written_here if part in previous] + [(version, "snapshot")]
+        elif version >= self.next_number():
+            self._write(_Part(version, _CHANGES), changes)
+            size, *pending = map(self._size, self._current())
+            if len(pending) >= _MAX_PENDING_CHANGES or (len(pending) > 1 and sum(pending) > size):
+                self._write(_Part(version, _SNAPSHOT), self.read())

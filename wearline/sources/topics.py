@@ -6,10 +6,11 @@ Kafka needs Spark's spark-sql-kafka connector on the class path.
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wearline.schema import MESSAGES
 from wearline.session import BATCH_BYTES, limit
-from wearline.sources.folders import Folder
+from wearline.sources.folders import SharedPath
 
 # Offsets order only one Kafka partition. Messages are keyed by unit, so offset * this + partition is
 # unique over the topic and rises with each unit's messages.
@@ -43,12 +44,14 @@ def read_topic(spark: SparkSession, topic: str, schema: str = MESSAGES, whole_ba
     """
     if is_kafka(topic):
         options = {"startingOffsets": "latest"} | kafka_options(topic, "subscribe")
-        text_column = schema.rpartition(",")[2].split()[0]
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), text_column)
-    reader = spark.readStream.schema(schema)
+        fields = StructType.fromDDL(schema).names
+        if len(fields) != 3:
+            raise ValueError(f"A Kafka topic gives (seq, ts, text) rows, not ({schema}).")
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), fields[2])
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", limit(spark, BATCH_BYTES))
-    if Folder(spark, topic).is_file():
+    if SharedPath(spark, topic).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
         parent, slash, name = topic.rpartition("/")
         topic = f"{parent}{slash}{{{name}}}"

@@ -21,7 +21,7 @@ from wearline.schema import ARRIVAL, HEALTH_RECORD, TABLES
 from wearline.sources.folders import cached, job_folder
 from wearline.sources.locations import Data
 from wearline.sources.messages import ACCEPTED, validate_posts
-from wearline.sources.stored import BatchTable, KeyedTable
+from wearline.sources.stored import BatchTable, KeyedTable, VersionedTable
 from wearline.sources.tables import read_table
 from wearline.streaming.runner import consume, in_arrival_order, table_stream
 
@@ -67,15 +67,15 @@ class Dashboard:
     def __init__(self, spark: SparkSession, folder: str):
         self._fleet = KeyedTable(spark, f"{folder}/fleet", FLEET_STATE, _latest_per_unit)
         self._newest = KeyedTable(spark, f"{folder}/newest", FLEET_STATE, newest_records)
-        self.counts = KeyedTable(
+        self.counts = VersionedTable(
             spark, f"{folder}/counts", "active_units bigint, anomalous_units bigint, low_life_units bigint"
         )
-        self.status_board = KeyedTable(
+        self.status_board = VersionedTable(
             spark,
             f"{folder}/status_board",
             "unit_number bigint, cycle int, display_rul double, is_low_life boolean, status string",
         )
-        self.recent_history = KeyedTable(
+        self.recent_history = VersionedTable(
             spark, f"{folder}/recent_history", f"point_no int, seq bigint, time_label string, {HEALTH_RECORD}"
         )
 
@@ -118,7 +118,7 @@ def stream_change_feed(
     feed = BatchTable(spark, f"{folder}/feed", f"seq bigint, kind string, {HEALTH_RECORD}")
     subscription = BatchTable(spark, f"{folder}/checkpoint/subscription", "join_at bigint")
     log = read_table(spark, data, "health_log")
-    if subscription.has(0):
+    if subscription.next_number():
         join_at = subscription.read().first().join_at
     else:
         join_at = middle_seq(log) if join_at is None else join_at
@@ -185,7 +185,7 @@ def stream_status_changes(
         rows = records.selectExpr(*state.schema.names, "true AS is_new").unionByName(known)
         rows = rows.withColumn("marks", F.struct("seq", "is_anomaly", "is_low_life"))
         # Comparing with the highest earlier seq finds the previous record and exposes replays at once.
-        rows = Series.of(rows, "unit_number", "is_new", "seq").with_earlier_max("marks", "before")
+        rows = Series.of(rows, "unit_number", "is_new", "seq", has_copies=True).with_earlier_max("marks", "before")
         differs = "is_anomaly != before.is_anomaly OR is_low_life != before.is_low_life"
         changes = rows.where(f"is_new AND (before IS NULL OR (seq > before.seq AND ({differs})))").withColumns(
             {

@@ -16,7 +16,7 @@ from wearline.operators.series import Series, own_rows
 from wearline.recipes import WINDOW_ROWS, Recipe
 from wearline.schema import doubles
 from wearline.sources.folders import cached
-from wearline.sources.stored import KeyedTable
+from wearline.sources.stored import VersionedTable
 
 
 class FeatureHistory:
@@ -29,7 +29,7 @@ class FeatureHistory:
     def __init__(self, spark: SparkSession, folder: str, recipe: Recipe, lead_in: int = 0):
         self._recipe, self._lead_in = recipe.without_lookahead(), lead_in
         schema = f"seq bigint, unit_number bigint, cycle int, {doubles(recipe.channels)}, totals array<double>"
-        self._state = KeyedTable(spark, f"{folder}/checkpoint/history", schema)
+        self._state = VersionedTable(spark, f"{folder}/checkpoint/history", schema)
 
     @contextmanager
     def advance(self, batch_id: int, readings: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:

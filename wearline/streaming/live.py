@@ -1,7 +1,5 @@
 """The whole live path, from raw log lines to each unit's latest health."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,17 +9,13 @@ from wearline.operators.features import history_free_features
 from wearline.operators.fleet import last_arrivals
 from wearline.operators.scoring import HealthScorer
 from wearline.recipes import ROLLING
-from wearline.schema import HEALTH_RECORD, MESSAGES
+from wearline.schema import HEALTH_FIELDS, HEALTH_RECORD, MESSAGES
 from wearline.sources.folders import job_folder
 from wearline.sources.locations import Data
 from wearline.sources.logs import BLANK, GOOD, parse_log_lines
-from wearline.sources.messages import encode_readings
+from wearline.sources.messages import decode_readings, encode_readings
 from wearline.sources.stored import KeyedTable
-from wearline.sources.topics import read_topic
-from wearline.streaming.runner import checkpointed, table_stream
-from wearline.streaming.telemetry import on_readings
-
-_POLL_SECONDS = 5
+from wearline.streaming.runner import checkpointed, start_consumer, table_stream, wait_for
 
 
 def start_publisher(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -29,13 +23,26 @@ def start_publisher(lines: DataFrame, folder: str, interval: str | None = None)
 
     Good lines become JSON messages whose seq is their line_id. A rejected line keeps its text as the payload.
     """
-    encoded = encode_readings(parse_log_lines(lines).where(F.col("outcome") != BLANK))
-    messages = encoded.selectExpr(
-        "line_id AS seq", "current_timestamp() AS ts", "message_key", f"if(outcome = '{GOOD}', payload, line) AS payload", "outcome"
+    messages = encode_readings(parse_log_lines(lines).where(F.col("outcome") != BLANK)).selectExpr(
+        "line_id AS seq",
+        "current_timestamp() AS ts",
+        "message_key",
+        f"if(outcome = '{GOOD}', payload, line) AS payload",
+        "outcome",
     )
     return checkpointed(messages, folder, interval).partitionBy("outcome").format("parquet").start(f"{folder}/topic")
 
 
+def latest_health(messages: DataFrame, scorer: HealthScorer) -> DataFrame:
+    """Per unit, the valid health record of its last message and the number of its `scored_lines`.
+
+    On a stream this is an aggregation whose state is one row per unit.
+    """
+    records = scorer.score(history_free_features(decode_readings(messages), ROLLING)).where(is_valid_record())
+    counted = records.selectExpr(*HEALTH_FIELDS, "seq AS line_id", "1L AS scored_lines")
+    return last_arrivals(counted, "unit_number", order="line_id", counted="scored_lines")
+
+
 def stream_logs_to_fleet_state(
     spark: SparkSession, data: Data, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -45,26 +52,23 @@ def stream_logs_to_fleet_state(
     """
     folder = job_folder(spark, output_dir, "stream_logs_to_fleet_state")
     scorer = HealthScorer.load(spark, data)
+    # Every update of a unit has seen more lines than the one before.
     fleet = KeyedTable(
         spark,
         f"{folder}/fleet",
         f"{HEALTH_RECORD}, line_id bigint, scored_lines bigint",
-        lambda rows: last_arrivals(rows, "unit_number", order="line_id", counted="scored_lines"),
+        lambda rows: last_arrivals(rows, "unit_number", order="scored_lines"),
     )
 
-    def keep_latest(readings: DataFrame, batch_id: int) -> None:
-        records = scorer.score(history_free_features(readings, ROLLING)).where(is_valid_record())
-        fleet.upsert(batch_id, records.selectExpr("*", "seq AS line_id", "1L AS scored_lines"))
+    def start_scorer() -> StreamingQuery:
+        topic = spark.readStream.schema(f"{MESSAGES}, outcome string").parquet(f"{folder}/publisher/topic")
+        updates = latest_health(topic.where(F.col("outcome") == GOOD), scorer)
+        return start_consumer(updates, folder, lambda units, batch_id: fleet.upsert(batch_id, units), interval, "update")
 
-    with ExitStack() as running:
-        publisher = start_publisher(table_stream(spark, data, "telemetry_lines"), f"{folder}/publisher", interval)
-        running.callback(publisher.stop)
-        if not interval:
-            publisher.awaitTermination()
-        topic = read_topic(spark, f"{folder}/publisher/topic", f"{MESSAGES}, outcome string").where(F.col("outcome") == GOOD)
-        consumer = checkpointed(topic, folder, interval).foreachBatch(on_readings(spark, folder, keep_latest)).start()
-        running.callback(consumer.stop)
-        while not consumer.awaitTermination(_POLL_SECONDS):
-            if failure := publisher.exception():
-                raise failure
+    publisher = start_publisher(table_stream(spark, data, "telemetry_lines"), f"{folder}/publisher", interval)
+    if interval:
+        wait_for(publisher, start_scorer())
+    else:
+        wait_for(publisher)
+        wait_for(start_scorer())
     return fleet.read().withColumn("status", status(F.col("is_anomaly")))

@@ -6,11 +6,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearline.schema import TABLES
 from wearline.session import BATCH_BYTES, limit
-from wearline.sources.folders import Folder, materialize
+from wearline.sources.folders import SharedPath, materialize, temporary_tables
 from wearline.sources.locations import Data, Locations
 from wearline.sources.stored import BatchTable
 from wearline.sources.topics import is_kafka, read_topic
@@ -20,6 +20,8 @@ Handler = Callable[[DataFrame, int], None]
 # A stored log is replayed in deliveries of about one batch's size, and in at least this many.
 MIN_DELIVERIES = 2
 
+_POLL_SECONDS = 5
+
 
 def table_stream(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """An input table as a stream, read where it lies, for consumers to which the order of batches is all the same."""
@@ -31,13 +33,31 @@ def checkpointed(stream: DataFrame, folder: str, interval: str | None) -> DataSt
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
-def consume(stream: DataFrame, folder: str, handle: Handler, interval: str | None = None, mode: str = "append") -> None:
-    """Pass each batch to `handle`. After a failure the last batch comes again, under the same id."""
-    query = checkpointed(stream, folder, interval).outputMode(mode).foreachBatch(handle).start()
+def start_consumer(
+    stream: DataFrame, folder: str, handle: Handler, interval: str | None = None, mode: str = "append"
+) -> StreamingQuery:
+    """Start passing each batch to `handle`. After a failure the last batch comes again, under the same id."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            handle(batch, batch_id)
+
+    return checkpointed(stream, folder, interval).outputMode(mode).foreachBatch(handle_and_tidy).start()
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until one of the queries ends or fails, and stop the others with it."""
     try:
-        query.awaitTermination()
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+            continue
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def consume(stream: DataFrame, folder: str, handle: Handler, interval: str | None = None, mode: str = "append") -> None:
+    """Run a consumer to its end."""
+    wait_for(start_consumer(stream, folder, handle, interval, mode))
 
 
 def in_arrival_order(
@@ -56,12 +76,12 @@ def in_arrival_order(
     topic, log = BatchTable(spark, f"{folder}/replay", schema), spark.read.schema(schema).parquet(source)
 
     def published() -> DataFrame:
-        return read_topic(spark, f"{topic.path}/batch={{{topic.next_number() - 1}}}", schema, whole_backlog=True)
+        return read_topic(spark, topic.pattern_of(topic.next_number() - 1), schema, whole_backlog=True)
 
     if topic.next_number():
         yield published()
         log = log.where(F.col("seq") > topic.read().agg(F.max("seq")).first()[0])
-    batches = math.ceil(Folder(spark, source).size() / limit(spark, BATCH_BYTES))
+    batches = math.ceil(SharedPath(spark, source).size() / limit(spark, BATCH_BYTES))
     for delivery in _seq_ranges(log, max(MIN_DELIVERIES, batches)):
         topic.append(topic.next_number(), delivery)
         yield published()
