@@ -54,7 +54,7 @@ def _log_lines(good: str) -> dict[str, list[str]]:
     values = ["NaN", "-nan", "inf", "1e999", "1e-999", "1d", "0x10", ".5", "5.", ".", "1_0", "12,5", "٣", "1 "]
     return {
         "spellings": [changed(*key) for key in keys] + [changed(25, value) for value in values],
-        "spacing": ["\t " + "\t".join(fields) + " \r", "\v\f".join(fields), good + " " + good, " ".join(fields[1:]), " "],
+        "spacing": ["\t " + "\t".join(fields) + " \r", "\v\f".join(fields), f"{good} {good}", good[2:], " "],
         "blank": ["", " \t\r"],
         "quoted": ["", good, "cut", *[good] * 90],
     }

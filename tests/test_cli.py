@@ -16,12 +16,14 @@ def shared_session(spark, monkeypatch):
 
 def test_a_result_is_stored_and_shown(small_data, out, capsys):
     cli.main(["maintenance_watchlist", "--data", small_data, "--output", out, "--set", "size=2"])
-    assert_same_rows(pq.read_table(f"{out}/result"), run_sql(small_data, f"FROM ({MOST_URGENT_UNITS}) WHERE priority <= 2"))
+    expected = run_sql(small_data, f"SELECT * FROM ({MOST_URGENT_UNITS}) WHERE priority <= 2")
+    assert_same_rows(pq.read_table(f"{out}/result"), expected)
     assert "predicted_rul" in capsys.readouterr().out
 
 
 def test_options_reach_single_settings():
-    options = cli.job_options(train_and_evaluate, [("stages", '["train"]'), ("settings.trees", "9"), ("settings.rate", "0.5")])
+    given = [("stages", '["train"]'), ("settings.trees", "9"), ("settings.rate", "0.5")]
+    options = cli.job_options(train_and_evaluate, given)
     assert options["stages"] == ["train"]
     assert (options["settings"].trees, options["settings"].rate, options["settings"].depth) == (9, 0.5, 3)
 

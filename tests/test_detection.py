@@ -39,7 +39,8 @@ def test_planted_outliers_score_highest(spark, points):
 
 def test_partitioning_does_not_change_the_forest(spark, points):
     rows, settings = spark.createDataFrame(points), ForestSettings(trees=4)
-    assert grow_forest(rows.coalesce(1), PLANE, settings).trees == grow_forest(rows.repartition(7), PLANE, settings).trees
+    whole, scattered = (grow_forest(rows.repartition(parts), PLANE, settings) for parts in (1, 7))
+    assert whole.trees == scattered.trees
 
 
 @pytest.mark.parametrize("count", [1, 40])
@@ -55,7 +56,8 @@ def test_trained_forest_flags_a_twentieth_and_reloads_unchanged(spark, medium_da
     assert rows.is_anomaly.mean() == pytest.approx(0.05, abs=0.001)
     assert rows.decision[rows.rul < 15].mean() < rows.decision[rows.rul == 125].mean()
     again = Locations(medium_data, f"{out}/model", {"test_readings": f"{medium_data}/train_readings.parquet"})
-    assert_same_rows(score_anomalies_batch(spark, again, "forest_expanding").drop("anomaly_score"), verdicts.drop("rul"))
+    reloaded = score_anomalies_batch(spark, again, "forest_expanding")
+    assert_same_rows(reloaded.drop("anomaly_score"), verdicts.drop("rul"))
 
 
 def test_early_life_forest_finds_late_life_strange(spark, medium_data, out):
@@ -72,7 +74,8 @@ def test_early_life_forest_finds_late_life_strange(spark, medium_data, out):
 def test_recalibration_changes_only_the_threshold(spark, small_data, out):
     result = detection.recalibrate_forest_threshold(spark, small_data, out).first()
     copy = load_bundle(spark, f"{out}/model")["forest_rolling"]
-    assert (copy.base, copy.trees) == (result.new_threshold, SavedModels(spark, small_data).forest("forest_rolling").trees)
+    assert copy.base == result.new_threshold
+    assert copy.trees == SavedModels(spark, small_data).forest("forest_rolling").trees
 
 
 def test_incomplete_or_mismatched_bundles_are_refused(spark, small_data, out):

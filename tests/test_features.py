@@ -15,7 +15,7 @@ from wearline.operators.features import final_features, unit_series, window_feat
 from wearline.operators.moments import backfill, running_totals, sliding_moments
 from wearline.operators.sequences import sequence_table
 from wearline.plans.exports import adopt_prepared_csv
-from wearline.plans.feature_store import FeatureStore
+from wearline.plans.feature_store import FeatureStore, merge_feature_load
 from wearline.plans.preparation import (
     holdout_scaled_features,
     labelled_features,
@@ -46,7 +46,8 @@ def test_recipes_list_the_features_of_the_deployed_scalers(spark, small_data):
         assert scaler.features == RECIPES[scaler.recipe].features
 
 
-stretches = st.one_of(st.lists(st.floats(-1e4, 1e4), min_size=1, max_size=25), st.integers(1, 25).map(lambda n: [None] * n))
+outages = st.integers(1, 25).map(lambda length: [None] * length)
+stretches = st.one_of(st.lists(st.floats(-1e4, 1e4), min_size=1, max_size=25), outages)
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -62,7 +63,8 @@ def test_running_statistics_equal_exact_arithmetic(units):
     }
     expected = [running_statistics(unit) for unit in units]
     for suffix, column in found.items():
-        np.testing.assert_allclose(column, np.array(sum((unit[suffix] for unit in expected), []), dtype=float), atol=1e-8)
+        exact = [value for unit in expected for value in unit[suffix]]
+        np.testing.assert_allclose(column, np.array(exact, dtype=float), atol=1e-8)
 
 
 @pytest.mark.usefixtures("tiny_limits")
@@ -88,14 +90,19 @@ def test_features_cross_segments_through_outages_and_spikes(spark):
 def test_sequences_stay_within_a_unit(spark):
     series = unit_series(readings_of(spark, [1.0] * 9, [None] * 10, list(map(float, range(12)))))
     sequences = sequence_table(series, ["sensor_2"], ROW_KEYS).orderBy("line_no").collect()
-    assert [(row.unit_number, row.first_cycle, row.cycle) for row in sequences] == [(1, 1, 10), (2, 1, 10), (2, 2, 11), (2, 3, 12)]
+    spans = [(row.unit_number, row.first_cycle, row.cycle) for row in sequences]
+    assert spans == [(1, 1, 10), (2, 1, 10), (2, 2, 11), (2, 3, 12)]
     assert sequences[0].feature_steps == [[0.0]] * 10
     assert sequences[-1].feature_steps == [[value] for value in range(2, 12)]
 
 
 @pytest.mark.parametrize(
     ("fitted_on", "applied_to", "expected"),
-    [([10.0, 20.0], [5.0, 15.0, 30.0, None], [-0.5, 0.5, 2, None]), ([7.0, 7.0], [7.0, 9.0], [0, 2]), ([None], [1.0], [None])],
+    [
+        ([10.0, 20.0], [5.0, 15.0, 30.0, None], [-0.5, 0.5, 2, None]),
+        ([7.0, 7.0], [7.0, 9.0], [0, 2]),
+        ([None], [1.0], [None]),
+    ],
 )
 def test_scaling_uses_the_fitted_range_unclipped(spark, fitted_on, applied_to, expected):
     scaler = fit_scaler(readings_of(spark, fitted_on), Recipe("raw", ONE_SENSOR.dropped, ()))
@@ -113,7 +120,8 @@ def test_alignment_refuses_missing_features_unless_told_otherwise(spark):
     rows = spark.sql("SELECT 1 AS id, double(null) AS b, 2 AS a, 3 AS extra")
     with pytest.raises(ValueError, match="lack these features: c"):
         align_features(rows, ["a", "b", "c"])
-    assert align_features(rows, ["a", "b", "c"], ["id"], strict=False).first().asDict() == {"id": 1, "a": 2, "b": None, "c": 0}
+    filled = align_features(rows, ["a", "b", "c"], ["id"], strict=False)
+    assert filled.first().asDict() == {"id": 1, "a": 2, "b": None, "c": 0}
 
 
 def test_rolling_table_is_audited_and_its_scaler_saved(spark, small_data, out):
@@ -125,15 +133,16 @@ def test_rolling_table_is_audited_and_its_scaler_saved(spark, small_data, out):
 
 def test_holdout_sets_are_written_apart(spark, small_data, out):
     holdout_scaled_features(spark, small_data, out)
-    train, validation = (pq.read_table(f"{out}/features/unit_set={name}").to_pandas() for name in ("train", "validation"))
+    train = pq.read_table(f"{out}/features/unit_set=train").to_pandas()
+    validation = pq.read_table(f"{out}/features/unit_set=validation").to_pandas()
     assert train.unit_number.max() < validation.unit_number.min()
     assert (train.sensor_2.min(), train.sensor_2.max()) == (0, 1)
 
 
 def test_a_table_prepared_elsewhere_can_be_adopted(spark, small_data, out, tmp_path):
     table = run_sql(small_data, EXPANDING_TRAINING_TABLE).drop_columns("line_no")
-    other_names = {name: name.replace("sensor_", "sensor").replace("setting_", "settings") for name in EXPANDING.features}
-    foreign = table.to_pandas().rename(columns=other_names | {"cycle": "time", "rul": "RUL"})
+    spelled = {name: name.replace("sensor_", "sensor").replace("setting_", "settings") for name in EXPANDING.features}
+    foreign = table.to_pandas().rename(columns=spelled | {"cycle": "time", "rul": "RUL"})
     foreign[foreign.columns[::-1]].to_csv(tmp_path / "prepared.csv", index=False)
     adopt_prepared_csv(spark, str(tmp_path / "prepared.csv"), out)
     assert_same_rows(read_prepared(spark, EXPANDING, out)[0].orderBy("line_no").drop("line_no"), table)
@@ -153,3 +162,8 @@ def test_feature_store_equals_a_full_rebuild_after_any_loads(spark, odd_data, ou
     features.merge(2, readings)
     features.merge(5, readings)
     assert_same_rows(FeatureStore(spark, out, recipe).read(), merged)
+
+
+def test_a_first_load_creates_the_feature_store(spark, small_data, out):
+    expected = labelled_features(read_table(spark, small_data, "train_readings"), ROLLING)
+    assert_same_rows(merge_feature_load(spark, small_data, out).drop("load_no"), expected)

@@ -35,7 +35,8 @@ def test_rejected_posts_leave_the_fleet_empty(spark, post, out):
     assert fleet.fleet_snapshot(spark, log).isEmpty()
     assert fleet.snapshot_messages(spark, log).isEmpty()
     assert list(fleet.fleet_kpis(spark, log).first()) == [0, 0, 0]
-    assert pq.read_table(f"{out}/rejected_posts").sort_by("seq")["reason"].to_pylist() == ["negative_score", "missing_field"]
+    rejected = pq.read_table(f"{out}/rejected_posts").sort_by("seq")
+    assert rejected["reason"].to_pylist() == ["negative_score", "missing_field"]
 
 
 def test_each_unit_shows_its_last_record(spark, post):

@@ -40,7 +40,7 @@ def test_grades_start_at_their_limits(apply):
     assert grades == ["TARGET ACHIEVED", "GOOD PERFORMANCE", "DECENT", "NEEDS IMPROVEMENT", None]
 
 
-def test_failing_cohort_is_judged_in_doubles(apply):
+def test_failing_cohort_is_compared_in_doubles(apply):
     assert apply(lambda cycle: life.is_failing(cycle, F.lit(90)), [62, 63], "int") == [False, True]
 
 
@@ -63,7 +63,8 @@ def test_times_are_in_utc(apply):
 
 
 def test_csv_fields_match_the_standard_reader(apply):
-    lines = ["a,b", ",", "a,,", '"a,b",c', '"a""b"', '"",""', 'a"b,c', '"a"b,c', '"open,x', "a,b\r", f'"{"x," * 50_000}",1']
+    lines = ["a,b", ",", "a,,", '"a,b",c', '"a""b"', '"",""', 'a"b,c', '"a"b,c', '"open,x', "a,b\r"]
+    lines.append('"' + "x," * 50_000 + '",1')
     assert apply(text.csv_fields, lines, "string") == [next(csv.reader([line])) for line in lines]
 
 

@@ -40,7 +40,7 @@ def test_last_rows_are_cut_down_before_the_shuffle(plan_of):
 def test_recent_history_reads_only_the_end_of_the_log(plan_of):
     plan = plan_of(fleet.recent_history)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(seq,", plan)
-    assert count("Sort", plan) == 0
+    assert "Sort" not in plan[plan.index("TakeOrderedAndProject") : plan.index("Scan parquet")]
 
 
 def test_the_fleet_snapshot_is_one_partial_aggregation(plan_of):

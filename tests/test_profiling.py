@@ -29,4 +29,5 @@ def test_flat_sensors_are_found_and_dropped(spark, small_data, odd_data):
     assert profiling.drop_flat_sensors(spark, small_data).columns == [*ROW_KEYS, *ROLLING.channels]
     flat = run_sql(odd_data, f"SELECT sensor FROM ({SENSOR_SPREAD}) WHERE is_flat")["sensor"].to_pylist()
     kept = ", ".join(name for name in (*ROW_KEYS, *CHANNELS) if name not in flat)
-    assert_same_rows(profiling.drop_flat_sensors(spark, odd_data), run_sql(odd_data, f"SELECT {kept} FROM {readings('train_readings')}"))
+    expected = run_sql(odd_data, f"SELECT {kept} FROM {readings('train_readings')}")
+    assert_same_rows(profiling.drop_flat_sensors(spark, odd_data), expected)

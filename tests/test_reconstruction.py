@@ -1,5 +1,7 @@
 """The sequence autoencoders, against a literal step-by-step network."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -47,7 +49,8 @@ def test_step_errors_are_right_across_segments(spark, odd_data, sequences):
 def test_exact_threshold_is_saved_with_the_network(spark, odd_data, training_errors, out):
     found = reconstruction.reconstruction_threshold(spark, odd_data, out).first()
     count = len(training_errors)
-    assert list(found) == pytest.approx([count / 10, count, training_errors.mean(), np.percentile(training_errors, 95)], abs=1e-10)
+    expected = [count / 10, count, training_errors.mean(), np.percentile(training_errors, 95)]
+    assert list(found) == pytest.approx(expected, abs=1e-10)
     assert load_bundle(spark, f"{out}/model")["network_expanding"].threshold == found.threshold
 
 
@@ -77,7 +80,7 @@ def test_detectors_are_compared_on_the_same_readings(spark, odd_data, sequences,
         (
             unit,
             len(rows),
-            *(sum(pair == kind for pair, _ in rows) for kind in ((True, True), (True, False), (False, True), (False, False))),
+            *(sum(pair == kind for pair, _ in rows) for kind in product((True, False), repeat=2)),
             min((cycle for pair, cycle in rows if all(pair)), default=None),
         )
         for unit, rows in flags.items()
@@ -87,7 +90,8 @@ def test_detectors_are_compared_on_the_same_readings(spark, odd_data, sequences,
 
 def test_a_reloaded_bundle_scores_like_the_deployed_models(spark, odd_data, sequences):
     by_trees = f"""
-        SELECT unit_number, cycle, life.predicted_rul AS rul_expanding, health.predicted_rul AS rul_rolling, decision, line_no
+        SELECT unit_number, cycle, life.predicted_rul AS rul_expanding, health.predicted_rul AS rul_rolling,
+               decision, line_no
         FROM ({LIFE_BY_READING}) AS life JOIN ({VERDICT_BY_READING}) USING (line_no, unit_number, cycle)
         JOIN ({HEALTH_BY_CYCLE}) AS health USING (unit_number, cycle)
         WHERE line_no IN (SELECT line_no FROM {readings("test_readings")} WHERE is_last)"""
@@ -107,7 +111,8 @@ def test_linear_detector_is_the_best_linear_code_and_reloads_unchanged(spark, od
 
     model = load_bundle(spark, f"{out}/model")["linear_expanding"]
     segments = segment_features(unit_series(read_table(spark, odd_data, "train_readings")), EXPANDING, lead_in=LEAD_IN)
-    assert_same_rows(summarize_errors(step_errors(segments, model, ROW_KEYS), model.threshold), result.drop("threshold"))
+    reloaded = summarize_errors(step_errors(segments, model, ROW_KEYS), model.threshold)
+    assert_same_rows(reloaded, result.drop("threshold"))
 
 
 def test_network_gradient_matches_finite_differences():
@@ -124,7 +129,8 @@ def test_network_gradient_matches_finite_differences():
 
 def test_trained_network_rebuilds_unseen_units_better_than_their_mean(spark, medium_data, small_data, out):
     log = reconstruction.train_recurrent_autoencoder(spark, medium_data, out).orderBy("epoch").toPandas()
-    steps = np.array(run_sql(medium_data, f"SELECT feature_steps[10] AS step FROM ({TRAINING_SEQUENCES})")["step"].to_pylist())
+    last_steps = run_sql(medium_data, f"SELECT feature_steps[10] AS step FROM ({TRAINING_SEQUENCES})")
+    steps = np.array(last_steps["step"].to_pylist())
     assert list(log.epoch) == list(range(1, 21))
     assert set(log.sequence_count) == {len(steps)}
     assert log.mean_loss.is_monotonic_decreasing

@@ -27,10 +27,10 @@ def rows(spark):
     """Key 1 holds most rows, half of them at one step; key 2 is just over the limit and key 3 just on it."""
     chance = random.Random(1)
     keys = [1] * 400 + [2] * 41 + [3] * 40 + [4]
-    made = [
-        {"id": place, "key": key, "step": chance.choice([5, chance.randrange(10**9)]), "value": chance.choice([None, place])}
-        for place, key in enumerate(keys)
-    ]
+    made = []
+    for place, key in enumerate(keys):
+        step, value = chance.choice([5, chance.randrange(10**9)]), chance.choice([None, place])
+        made.append({"id": place, "key": key, "step": step, "value": value})
     return small_table(spark, made, "id bigint, key bigint, step int, value int").repartition(3)
 
 
@@ -57,6 +57,12 @@ def test_all_keys_are_split_when_too_many_are_long_to_list(rows, monkeypatch):
     assert_same_rows(series.numbered("number"), rows.withColumn("number", F.row_number().over(whole_key())))
 
 
+def test_a_heap_of_copies_is_reduced_before_the_sort(spark):
+    log = spark.range(3_000).selectExpr("1L AS key", "if(id < 100, id, 7) AS seq")
+    numbered = Series.of(log, "key", "seq", has_copies=True).numbered("number")
+    assert sorted((row.seq, row.number) for row in numbered.collect()) == [(seq, seq + 1) for seq in range(100)]
+
+
 def test_attaching_many_facts_equals_a_plain_join(rows):
     facts = rows.where("key != 2").groupBy("key").agg(F.max("id").alias("last_id"))
     assert_same_rows(attach(rows, facts, "key"), rows.join(facts, "key"))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql
 from wearline.plans import exports, fleet, ingestion
 from wearline.plans.fleet_sql import HEALTH, LATEST_RECORDS, VALID_RECORDS
-from wearline.plans.ingestion_sql import GOOD_LINES, JUDGED_POSTS, PARSED_LINES
+from wearline.plans.ingestion_sql import GOOD_LINES, VALIDATED_POSTS, PARSED_LINES
 from wearline.schema import HEALTH_FIELDS, READING_FIELDS
 from wearline.session import REWRITE_BYTES
-from wearline.sources.folders import job_folder, shared_folder
+from wearline.sources.folders import SharedPath, job_folder, materialize, shared_folder, temporary_tables
 from wearline.sources.lines import read_lines
 from wearline.sources.locations import Locations
 from wearline.sources.stored import BatchTable, KeyedTable
@@ -66,8 +66,9 @@ def test_published_messages_hold_exactly_their_lines(spark, odd_data, out):
 
 def test_rejected_posts_keep_their_body(spark, odd_data, out):
     ingestion.validate_health_posts(spark, odd_data, out)
-    mistyped = f"SELECT seq, body FROM ({JUDGED_POSTS}) JOIN health_posts USING (seq) WHERE outcome = 'bad_type'"
-    assert_same_rows(pq.read_table(f"{out}/posts/outcome=bad_type", columns=["seq", "body"]), run_sql(odd_data, mistyped))
+    mistyped = f"SELECT seq, body FROM ({VALIDATED_POSTS}) JOIN health_posts USING (seq) WHERE outcome = 'bad_type'"
+    written = pq.read_table(f"{out}/posts/outcome=bad_type", columns=["seq", "body"])
+    assert_same_rows(written, run_sql(odd_data, mistyped))
 
 
 def test_health_messages_lose_nothing(spark, odd_data):
@@ -102,14 +103,18 @@ def test_export_problems_are_reported(spark, odd_data, out):
 
 def test_kafka_addresses_become_connector_options():
     options = kafka_options("kafka://one:9092,two:9092/readings?maxOffsetsPerTrigger=500", "subscribe")
-    assert options == {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "readings", "maxOffsetsPerTrigger": "500"}
+    assert options == {
+        "kafka.bootstrap.servers": "one:9092,two:9092",
+        "subscribe": "readings",
+        "maxOffsetsPerTrigger": "500",
+    }
     with pytest.raises(ValueError, match="TOPIC"):
         kafka_options("kafka://one:9092", "topic")
 
 
 def test_kafka_records_get_a_unique_seq_that_rises_within_a_partition(spark):
     records = spark.range(6).selectExpr(
-        "id div 2 AS `offset`", "int(id % 2) AS `partition`", "now() AS timestamp", "encode(string(id), 'utf-8') AS value"
+        "id div 2 AS `offset`", "int(id % 2) AS `partition`", "now() AS timestamp", "binary(string(id)) AS value"
     )
     messages = from_kafka_records(records).orderBy("seq").collect()
     assert [message.payload for message in messages] == list("012345")
@@ -121,6 +126,15 @@ def test_jobs_write_under_the_shared_folder_by_default(spark):
     assert job_folder(spark, None, "job") != job_folder(spark, None, "job")
 
 
+def test_temporary_tables_end_with_their_block(spark):
+    outside = materialize(spark.range(3))
+    with temporary_tables():
+        inside = materialize(spark.range(3)).inputFiles()
+        assert all(SharedPath(spark, file).exists() for file in inside)
+    assert not any(SharedPath(spark, file).exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, out):
     table = BatchTable(spark, out, "seq bigint")
     table.append(0, spark.range(3).toDF("seq"))
@@ -132,7 +146,10 @@ def test_a_batch_counts_once_and_only_when_complete(spark, out):
 
 
 def counts_table(spark, path):
-    return KeyedTable(spark, path, "id bigint, total bigint", lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    return KeyedTable(spark, path, "id bigint, total bigint", add_up)
 
 
 @pytest.mark.parametrize("rewrite_bytes", [0, 2**30])

@@ -1,6 +1,8 @@
 """Streams give their batch result whatever the batches are, across restarts and redone batches."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import pytest
 from tests.comparing import assert_same_rows, run_sql
 from tests.plain import sequence_errors
 from wearline.plans import fleet_sql
+from wearline.plans.ingestion import publish_telemetry
 from wearline.plans.ingestion_sql import DECODED_MESSAGES
 from wearline.recipes import EXPANDING
 from wearline.session import BATCH_BYTES, REWRITE_BYTES
@@ -37,7 +40,8 @@ def run_in_pieces(spark, odd_data, tmp_path, out, configure):
         rows = rows.sort_by("seq") if in_order else rows
         topic = tmp_path / "topic.parquet"
         topic.mkdir()
-        for number, piece in enumerate(np.array_split(np.arange(len(rows)), [len(rows) * 6 // 10, len(rows) * 9 // 10])):
+        cuts = [len(rows) * 6 // 10, len(rows) * 9 // 10]
+        for number, piece in enumerate(np.array_split(np.arange(len(rows)), cuts)):
             pq.write_table(rows.take(piece), topic / f"piece-{number}.parquet")
             if number == 2:
                 lose_last_commit(out)
@@ -66,7 +70,35 @@ def test_scoring_accounts_for_every_message_once(run_in_pieces, odd_data, out):
     assert_same_rows(records, run_sql(odd_data, telemetry_sql.HISTORY_FREE_HEALTH))
     unusable = f"""SELECT seq, status AS reason, payload
                    FROM ({DECODED_MESSAGES}) JOIN telemetry_messages USING (seq) WHERE status != 'ok'"""
-    assert_same_rows(pq.read_table(f"{out}/rejected_messages", columns=["seq", "reason", "payload"]), run_sql(odd_data, unusable))
+    rejected = pq.read_table(f"{out}/rejected_messages", columns=["seq", "reason", "payload"])
+    assert_same_rows(rejected, run_sql(odd_data, unusable))
+
+
+def test_the_scorer_follows_a_topic_that_the_publisher_adds_to(spark, small_data, tmp_path, out):
+    data = Locations(small_data, tables={"telemetry_messages": f"{tmp_path}/messages"})
+    for runs in (1, 2):
+        published = publish_telemetry(spark, small_data, str(tmp_path)).count()
+        assert telemetry.stream_score_telemetry(spark, data, out).count() == runs * published
+
+
+def test_the_live_path_keeps_running_with_an_interval(spark, small_data, tmp_path, out):
+    lines, logs = pq.read_table(f"{small_data}/telemetry_lines.parquet"), tmp_path / "logs.parquet"
+    logs.mkdir()
+    data = Locations(small_data, tables={"telemetry_lines": str(logs)})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live.stream_logs_to_fleet_state, spark, data, out, interval="200 milliseconds")
+        try:
+            for number, piece in enumerate((lines[:100], lines[100:])):
+                pq.write_table(piece, tmp_path / "piece")
+                (tmp_path / "piece").rename(logs / f"piece-{number}.parquet")
+                deadline = time.monotonic() + 120
+                while not Path(out, "checkpoint", "commits", str(number)).exists():
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), run_sql(small_data, live_sql.FLEET_STATE_FROM_LOGS))
 
 
 def test_an_empty_batch_writes_nothing(spark, odd_data, tmp_path, out):
@@ -115,16 +147,25 @@ def test_sequence_state_survives_restarts_and_stays_bounded(run_in_pieces, odd_d
         assert max(Counter(pq.read_table(state)["unit_number"].to_pylist()).values()) == 28
 
 
-def test_message_rate_counts_all_but_overdue_messages(spark, odd_data, configure):
-    messages = Path(odd_data, "telemetry_messages.parquet")
-    configure({BATCH_BYTES: messages.stat().st_size // 3})
+def assert_counts_all_but_overdue_messages(rate, data):
     sent, timely, newest = Counter(), Counter(), None
-    for instant in pq.read_table(messages).sort_by("seq")["ts"].to_pylist():
+    for instant in pq.read_table(f"{data}/telemetry_messages.parquet").sort_by("seq")["ts"].to_pylist():
         minute, newest = instant.replace(second=0, microsecond=0), max(instant, newest or instant)
         sent[minute] += 1
         timely[minute] += newest - instant <= timedelta(hours=1)
-    rate = telemetry.stream_ingestion_rate(spark, odd_data).toArrow().to_pylist()
-    counted = Counter({row["window_start"]: row["message_count"] for row in rate})
-    assert len(counted) == len(rate)
+    minutes = rate.toArrow().to_pylist()
+    counted = Counter({row["window_start"]: row["message_count"] for row in minutes})
+    assert len(counted) == len(minutes)
+    # Some overdue messages must be missing, which shows that old minutes were released.
     assert timely <= counted < sent
-    assert all(row["messages_per_second"] == row["message_count"] / 60 for row in rate)
+    assert all(row["messages_per_second"] == row["message_count"] / 60 for row in minutes)
+
+
+def test_message_rate_over_a_log_of_several_batches(spark, odd_data, configure):
+    configure({BATCH_BYTES: Path(odd_data, "telemetry_messages.parquet").stat().st_size // 3})
+    assert_counts_all_but_overdue_messages(telemetry.stream_ingestion_rate(spark, odd_data), odd_data)
+
+
+def test_message_rate_survives_restarts(run_in_pieces, odd_data):
+    rate = run_in_pieces(telemetry.stream_ingestion_rate, "telemetry_messages", in_order=True)
+    assert_counts_all_but_overdue_messages(rate, odd_data)

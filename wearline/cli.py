@@ -88,9 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="folder with the input tables")
     parser.add_argument("--models", help="bundle or folder of saved models, if they are not with the data")
-    parser.add_argument("--table", **pairs, metavar="NAME=PATH", help="read one table, text file or topic from elsewhere")
-    parser.add_argument("--output", help="folder for what the job writes; a job that only computes writes `result` there")
-    parser.add_argument("--set", **pairs, metavar="NAME=VALUE", help="an option of the job, such as interval='10 seconds'")
+    parser.add_argument("--table", **pairs, metavar="NAME=PATH", help="take one input from another place")
+    parser.add_argument("--output", help="folder for the job's tables, or for `result` if it has none of its own")
+    parser.add_argument("--set", **pairs, metavar="NAME=VALUE", help="set an option of the job")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     return parser
 

@@ -6,6 +6,7 @@ features and threshold. Scoring jobs accept a bundle wherever they accept deploy
 
 from dataclasses import replace
 from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.models.base import Autoencoder, Model
 from wearline.models.linear import LinearAutoencoder
 from wearline.models.recurrent import RecurrentAutoencoder
 from wearline.models.scaler import Scaler
@@ -22,8 +24,6 @@ from wearline.recipes import EXPANDING
 from wearline.sources.folders import SharedPath, small_table, write
 from wearline.sources.locations import Data, Locations
 
-Model = Regressor | Forest | RecurrentAutoencoder | LinearAutoencoder
-
 MODEL_TABLES = {
     "saved_scalers": "recipe string, features array<struct<feature: string, low: double, high: double>>",
     "saved_trees": (
@@ -69,7 +69,8 @@ class SavedModels:
 
     @cached_property
     def _scalers(self) -> dict[str, list[dict]]:
-        return {row["recipe"]: row["features"] for row in self._fetch(self.table("saved_scalers"), "scalers").to_pylist()}
+        saved = self._fetch(self.table("saved_scalers"), "scalers")
+        return {row["recipe"]: row["features"] for row in saved.to_pylist()}
 
     def scaler(self, recipe: str) -> Scaler:
         if recipe not in self._scalers:
@@ -109,7 +110,8 @@ class SavedModels:
             raise BundleError(f"{name} needs an encoder and a decoder.")
         if len(saved["encoder"]["w_input"][0]) != len(scaler.features):
             raise BundleError(f"{name} reads a different number of features than its scaler has.")
-        layers = (np.column_stack([saved[layer][part] for part in ("w_input", "w_hidden", "bias")]) for layer in _LAYERS)
+        parts = itemgetter("w_input", "w_hidden", "bias")
+        layers = (np.column_stack(parts(saved[layer])) for layer in _LAYERS)
         return RecurrentAutoencoder(name, scaler, *layers)
 
     def linear(self, name: str = f"linear_{EXPANDING.name}") -> LinearAutoencoder:
@@ -122,7 +124,7 @@ class SavedModels:
         models = {}
         for entry in self._fetch(self.table("saved_manifest"), "the manifest").to_pylist():
             model = loaders[entry["kind"]](entry["model"])
-            if not isinstance(model, Ensemble):
+            if isinstance(model, Autoencoder):
                 model = replace(model, threshold=entry["threshold"])
             if _manifest_entry(model) != entry:
                 raise BundleError(f"{model.name} is not the model that the manifest describes.")
@@ -130,15 +132,20 @@ class SavedModels:
         return models
 
 
+def _threshold(model: Model) -> float | None:
+    if isinstance(model, Autoencoder):
+        return model.threshold
+    return model.base if isinstance(model, Forest) else None
+
+
 def _manifest_entry(model: Model) -> dict:
-    is_ensemble = isinstance(model, Ensemble)
     return {
         "model": model.name,
         "kind": _KINDS[type(model)],
         "recipe": model.scaler.recipe,
         "features": list(model.scaler.features),
-        "parts": len(model.trees) if is_ensemble else 1,
-        "threshold": (model.base if isinstance(model, Forest) else None) if is_ensemble else model.threshold,
+        "parts": len(model.trees) if isinstance(model, Ensemble) else 1,
+        "threshold": _threshold(model),
     }
 
 

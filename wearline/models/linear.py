@@ -4,13 +4,14 @@ For squared error this is the best linear code of its size, and it takes a singl
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wearline.arrays import map_to_arrays, tree_sum
+from wearline.models.base import Autoencoder
 from wearline.models.scaler import Scaler
 from wearline.operators.sequences import SEQUENCE_ROWS, sequence_batches, sequence_blocks
 
@@ -18,18 +19,11 @@ CODE_SIZE = 64
 
 
 @dataclass(frozen=True, eq=False)
-class LinearAutoencoder:
-    name: str
-    scaler: Scaler
+class LinearAutoencoder(Autoencoder):
     mean: np.ndarray
     components: np.ndarray
-    threshold: float | None = None
-
-    def for_scaled_rows(self) -> "LinearAutoencoder":
-        return replace(self, scaler=self.scaler.identity())
 
     def rebuild(self, sequences: np.ndarray) -> np.ndarray:
-        """Encode and decode a (step, feature, sequence) block."""
         mean = self.mean[:, None]
         code = self.components @ (sequences.reshape(len(mean), -1) - mean)
         return (self.components.T @ code + mean).reshape(sequences.shape)

@@ -5,7 +5,7 @@ results are averaged by sequence count (McDonald, Hall and Mann, 2010). An epoch
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
@@ -15,6 +15,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from wearline.arrays import map_to_arrays, tree_sum
+from wearline.models.base import Autoencoder
 from wearline.models.scaler import Scaler
 from wearline.operators.sequences import LEAD_IN, sequence_batches, sequence_blocks
 
@@ -34,24 +35,17 @@ class RecurrentSettings:
 
 
 @dataclass(frozen=True, eq=False)
-class RecurrentAutoencoder:
+class RecurrentAutoencoder(Autoencoder):
     """An encoder and a decoder layer.
 
     A layer is one matrix. Its rows are the input, forget, candidate and output gates, and its columns
     weigh the inputs, then the previous outputs, then a constant 1.
     """
 
-    name: str
-    scaler: Scaler
     encoder: np.ndarray
     decoder: np.ndarray
-    threshold: float | None = None
-
-    def for_scaled_rows(self) -> "RecurrentAutoencoder":
-        return replace(self, scaler=self.scaler.identity())
 
     def rebuild(self, sequences: np.ndarray) -> np.ndarray:
-        """Encode and decode a (step, feature, sequence) block."""
         return _forward(self.decoder, _forward(self.encoder, sequences))
 
 
@@ -162,7 +156,8 @@ def fit_recurrent_autoencoder(
         for batch, steps, ends in sequence_batches(batches, unscaled):
             for chunk in np.split(ends, range(_CHUNK_SEQUENCES, len(ends), _CHUNK_SEQUENCES)):
                 start = chunk[0] - LEAD_IN
-                yield batch["line_no"][start].as_py(), (steps[:, start : chunk[-1] + 1].astype(np.float32), chunk - start)
+                rows = steps[:, start : chunk[-1] + 1].astype(np.float32)
+                yield batch["line_no"][start].as_py(), (rows, chunk - start)
 
     blocks = _dealt_evenly(map_to_arrays(segments, convert)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

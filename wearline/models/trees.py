@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wearline.arrays import matrix
+from wearline.models.base import Model
 from wearline.models.scaler import Scaler
 
 LEAF = -1
@@ -68,17 +69,12 @@ def total_output(trees: Sequence[tuple[list[tuple], np.ndarray]], values: np.nda
 
 
 @dataclass(frozen=True, eq=False)
-class Ensemble:
-    """Trees over the features of a scaler. Its columns read unscaled features and scale them themselves."""
+class Ensemble(Model):
+    """Trees whose nodes name features by their position in the scaler."""
 
-    name: str
-    scaler: Scaler
     base: float
     trees: Sequence[Tree]
 
-    def for_scaled_rows(self) -> Self:
-        return replace(self, scaler=self.scaler.identity())
-
     def with_nulls_as(self, stand_ins: np.ndarray) -> Self:
         """The model with each null sent where that feature's scaled stand-in value would go."""
 

@@ -3,7 +3,8 @@
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wearline.functions.text import CHANNEL_SPELLING
 
@@ -14,12 +15,28 @@ def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{expression} AS `{name}`" for name, expression in columns.items()))
 
 
+def with_fenced(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that rests on costly work, such as parsing, so that filtering on it does not repeat the work.
+
+    Spark would push a filter on an ordinary column down and compute it again for each mention. It
+    pushes nothing below a generator, even one that yields a single row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """Columns from SQL text, each under its name."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
 def with_canonical_names(rows: DataFrame) -> DataFrame:
     """Spell every channel column as op_setting_N or sensor_N."""
     return rows.toDF(*(re.sub(CHANNEL_SPELLING, r"\1\2_", name) for name in rows.columns))
 
 
-def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
+def align_features(
+    rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), strict: bool = True
+) -> DataFrame:
     """Keep the `keep` columns, then the features in the given order.
 
     A missing feature is an error, since a model fed zeros still answers, only wrongly. With

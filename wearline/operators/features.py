@@ -1,6 +1,6 @@
 """Turning readings into the unscaled features of one or several recipes."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,21 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wearline.arrays import list_column, list_rows, matrix, nullable, whole_segments
 from wearline.functions.numbers import finite_sql
-from wearline.operators.columns import with_sql
+from wearline.operators.columns import named, with_sql
 from wearline.operators.moments import backfill, running_totals, sliding_moments
 from wearline.operators.series import Series, own_rows
 from wearline.operators.skew import broadcast_if_small
-from wearline.recipes import BACKFILLED_STD, LIFE_MEAN, WINDOW_MEAN, WINDOW_ROWS, WINDOW_STD, ZEROED_STD, Recipe
-from wearline.schema import CHANNELS, SENSORS
+from wearline.recipes import (
+    BACKFILLED_STD,
+    LIFE_MEAN,
+    WINDOW_MEAN,
+    WINDOW_ROWS,
+    WINDOW_STD,
+    ZEROED_STD,
+    Derived,
+    Recipe,
+)
+from wearline.schema import CHANNELS, HAS_KEYS, SENSORS
 from wearline.sources.folders import materialize
 
 # What a segment's first row may say about the rest of its unit: the sums and counts of all earlier
@@ -38,7 +47,7 @@ def usable_readings(readings: DataFrame, *recipes: Recipe) -> DataFrame:
     Given recipes, the channels that none of them reads are dropped.
     """
     unused = [channel for channel in CHANNELS if recipes and all(channel in recipe.dropped for recipe in recipes)]
-    keyed = readings.where("unit_number IS NOT NULL AND cycle IS NOT NULL").drop(*unused)
+    keyed = readings.where(HAS_KEYS).drop(*unused)
     return with_sql(keyed, {name: finite_sql(name) for name in keyed.columns if name in CHANNELS})
 
 
@@ -68,14 +77,18 @@ def segment_features(series: Series, *recipes: Recipe, lead_in: int = 0) -> Data
     return _with_statistics(series.in_order(rows), derived, keep)
 
 
-def _sensors_of(derived: Mapping[str, tuple[str, str]]) -> list[str]:
+def _sensors_of(derived: Derived) -> list[str]:
     used = {sensor for sensor, _ in derived.values()}
     return [sensor for sensor in SENSORS if sensor in used]
 
 
-def _context_rows(series: Series, derived: Mapping[str, tuple[str, str]], reach: int) -> DataFrame:
+def _statistics_of(derived: Derived) -> set[str]:
+    return {statistic for _, statistic in derived.values()}
+
+
+def _context_rows(series: Series, derived: Derived, reach: int) -> DataFrame:
     """One row per segment of a long unit that holds only context. Having no cycle, it sorts first."""
-    sensors, statistics = _sensors_of(derived), {statistic for _, statistic in derived.values()}
+    sensors, statistics = _sensors_of(derived), _statistics_of(derived)
     rows = series.long_segments(reach)
     summary = ["max(cycle) AS last_cycle"]
     context = ["max(last_cycle) OVER (PARTITION BY unit_number) AS last_cycle"]
@@ -106,56 +119,65 @@ def _first_stds(series: Series, sensors: list[str]) -> DataFrame | None:
     Only then can rows at the end of the segment before be waiting for a value to be filled back.
     """
     size, segment = series.segment_rows, ["unit_number", "segment"]
-    frames_before = series.long.where(f"position % {size} >= {size - WINDOW_ROWS}")
-    fewest_values = f"least({WINDOW_ROWS}, {', '.join(f'count({sensor})' for sensor in sensors)}) AS fewest_values"
-    frames = frames_before.groupBy("unit_number", F.expr(f"position div {size} + 1 AS segment")).agg(F.expr(fewest_values))
-    in_outage = frames.where("fewest_values < 2").select(*segment)
+    last_frames = series.long.where(f"position % {size} >= {size - WINDOW_ROWS}")
+    lacks_values = " OR ".join(f"count({sensor}) < 2" for sensor in sensors)
+    in_outage = (
+        last_frames.groupBy("unit_number", F.expr(f"position div {size} + 1 AS segment"))
+        .agg(F.expr(f"{lacks_values} AS lacks_values"))
+        .where("lacks_values")
+    )
     if not (count := in_outage.count()):
         return None
     rows = series.long_segments(WINDOW_ROWS - 1).join(broadcast_if_small(in_outage, count), segment, "left_semi")
     stds = {f"{sensor}_first_std": (sensor, WINDOW_STD) for sensor in sensors}
     rows = _with_statistics(series.in_order(rows), stds, [*segment, "position", "borrowed"]).where("NOT borrowed")
-    firsts = (f"min_by({name}, position) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in stds)
-    return rows.groupBy(*segment).agg(*map(F.expr, firsts))
+    firsts = {name: f"min_by({name}, position) FILTER (WHERE {name} IS NOT NULL)" for name in stds}
+    return rows.groupBy(*segment).agg(*named(firsts))
 
 
-def _with_statistics(segments: DataFrame, derived: Mapping[str, tuple[str, str]], keep: list[str]) -> DataFrame:
+def _with_statistics(segments: DataFrame, derived: Derived, keep: list[str]) -> DataFrame:
     """Append the derived features to the `keep` columns of rows that are in segment order."""
-    sensors, wanted = _sensors_of(derived), {statistic for _, statistic in derived.values()}
     blanks = {name: f"nvl({name}, {blank})" if name in segments.columns else blank for name, blank in _CONTEXT.items()}
     segments = with_sql(segments, blanks)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, lengths in whole_segments(batches):
-            ends = np.cumsum(lengths)
-            context = batch.select(list(_CONTEXT)).take(ends - lengths)
-            columns = dict(zip(batch.schema.names, batch.columns))
-            values = matrix(columns[sensor] for sensor in sensors)
-
-            mean, std = sliding_moments(values, lengths, WINDOW_ROWS)
-            found = {WINDOW_MEAN: mean, WINDOW_STD: std, ZEROED_STD: np.where(np.isnan(std), 0.0, std)}
-            if BACKFILLED_STD in wanted:
-                found[BACKFILLED_STD] = backfill(std, lengths, list_rows(context["next_std"], len(sensors)))
-            if LIFE_MEAN in wanted:
-                opening = list_rows(context["totals"], 2 * len(sensors))
-                totals = running_totals(values, lengths, opening)
-                sums, counts = np.split(totals, 2)
-                found[LIFE_MEAN] = sums / np.where(counts > 0, counts, np.nan)
-                if "totals" in keep:
-                    before = np.roll(totals.T, 1, axis=0)
-                    before[ends - lengths] = opening
-                    columns["totals"] = list_column(before)
-
-            last_cycles = pc.coalesce(context["last_cycle"], columns["cycle"].take(ends - 1))
-            columns["last_cycle"] = last_cycles.take(np.repeat(np.arange(len(lengths)), lengths))
-            features = [nullable(found[statistic][sensors.index(sensor)]) for sensor, statistic in derived.values()]
-            result = pa.record_batch([*(columns[name] for name in keep), *features], names=[*keep, *derived])
-            yield result.filter(columns["cycle"].is_valid()) if columns["cycle"].null_count else result
+            columns = dict(zip(batch.schema.names, batch.columns)) | _batch_statistics(batch, lengths, derived, keep)
+            result = pa.record_batch({name: columns[name] for name in (*keep, *derived)})
+            yield result.filter(batch["cycle"].is_valid()) if batch["cycle"].null_count else result
 
     fields = [segments.schema[name] for name in keep] + [StructField(name, DoubleType()) for name in derived]
     return segments.mapInArrow(compute, StructType(fields).toNullable())
 
 
+def _batch_statistics(batch: pa.RecordBatch, lengths: np.ndarray, derived: Derived, keep: list[str]) -> dict:
+    """The computed columns of one batch of whole segments."""
+    sensors, wanted = _sensors_of(derived), _statistics_of(derived)
+    ends = np.cumsum(lengths)
+    context = batch.select(list(_CONTEXT)).take(ends - lengths)
+    last_cycles = pc.coalesce(context["last_cycle"], batch["cycle"].take(ends - 1))
+    columns = {"last_cycle": last_cycles.take(np.repeat(np.arange(len(lengths)), lengths))}
+
+    values = matrix(batch[sensor] for sensor in sensors)
+    mean, std = sliding_moments(values, lengths, WINDOW_ROWS)
+    found = {WINDOW_MEAN: mean, WINDOW_STD: std, ZEROED_STD: np.where(np.isnan(std), 0.0, std)}
+    if BACKFILLED_STD in wanted:
+        found[BACKFILLED_STD] = backfill(std, lengths, list_rows(context["next_std"], len(sensors)))
+    if LIFE_MEAN in wanted:
+        opening = list_rows(context["totals"], 2 * len(sensors))
+        totals = running_totals(values, lengths, opening)
+        sums, counts = np.split(totals, 2)
+        found[LIFE_MEAN] = sums / np.where(counts > 0, counts, np.nan)
+        if "totals" in keep:
+            before = np.roll(totals.T, 1, axis=0)
+            before[ends - lengths] = opening
+            columns["totals"] = list_column(before)
+
+    for name, (sensor, statistic) in derived.items():
+        columns[name] = nullable(found[statistic][sensors.index(sensor)])
+    return columns
+
+
 def last_rows(rows: DataFrame, count: int, *order: str) -> DataFrame:
     """Each unit's last rows, with `recency` 1 on the very last. Spark cuts them down before the shuffle."""
     newest_first = Window.partitionBy("unit_number").orderBy(*map(F.desc, order))

@@ -1,11 +1,14 @@
 """Views of a log of health records: the fleet's current state and what operators see of it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.clock import utc_time_label
 from wearline.functions.health import is_valid_record, status
 from wearline.functions.life import is_low_life
+from wearline.operators.columns import named
 from wearline.schema import ARRIVAL, HEALTH_FIELDS, HEALTH_RECORD
 
 FLEET_STATE = f"{HEALTH_RECORD}, {ARRIVAL}"
@@ -25,7 +28,12 @@ def last_arrivals(rows: DataFrame, *keys: str, order: str = "seq", counted: str
     """
     picks = {name: f"max_by({name}, {order})" for name in rows.columns if name not in keys}
     picks |= {order: f"max({order})"} | ({counted: f"sum({counted})"} if counted else {})
-    return rows.groupBy(*keys).agg(*(F.expr(f"{pick} AS {name}") for name, pick in picks.items())).selectExpr(*rows.columns)
+    return rows.groupBy(*keys).agg(*named(picks)).selectExpr(*rows.columns)
+
+
+def keeping_last(*keys: str, order: str = "seq", counted: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """last_arrivals as the merge rule of a keyed table."""
+    return lambda rows: last_arrivals(rows, *keys, order=order, counted=counted)
 
 
 def highest_cycles(records: DataFrame, *keys: str) -> DataFrame:
@@ -41,7 +49,7 @@ def first_rows(rows: DataFrame, count: int, number: str, *order: Column | str) -
 
 
 def board_rows(fleet: DataFrame) -> DataFrame:
-    """What operators see of each unit. Low life is judged before rounding."""
+    """What operators see of each unit. Low life is decided before rounding."""
     return fleet.select(
         "unit_number",
         "cycle",
@@ -74,11 +82,12 @@ def newest_records(records: DataFrame, count: int = RECENT_RECORDS) -> DataFrame
 
 def history_points(newest: DataFrame) -> DataFrame:
     """The few newest records as chart points, oldest first, each labelled with its own time."""
-    point_no = F.row_number().over(Window.orderBy("seq"))
-    return newest.select(point_no.alias("point_no"), "seq", utc_time_label(F.col("ts")).alias("time_label"), *HEALTH_FIELDS)
+    point_no = F.row_number().over(Window.orderBy("seq")).alias("point_no")
+    return newest.select(point_no, "seq", utc_time_label(F.col("ts")).alias("time_label"), *HEALTH_FIELDS)
 
 
 def with_latest_mark(rows: DataFrame, records: DataFrame, seq_column: str, name: str) -> DataFrame:
     """Mark the rows whose seq_column is the last `seq` of some unit. Joining on seq, no unit is a hot key."""
-    latest = records.groupBy("unit_number").agg(F.max("seq").alias(seq_column)).select(seq_column, F.lit(True).alias(name))
-    return rows.join(latest, seq_column, "left").selectExpr(*rows.columns, f"nvl({name}, false) AS {name}")
+    latest = records.groupBy("unit_number").agg(F.max("seq").alias(seq_column))
+    marks = latest.selectExpr(seq_column, f"true AS {name}")
+    return rows.join(marks, seq_column, "left").selectExpr(*rows.columns, f"nvl({name}, false) AS {name}")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wearline.functions.life import is_failing, is_healthy, rul_label
 from wearline.operators.quantiles import values_at
 from wearline.operators.skew import attach
+from wearline.schema import HAS_KEYS
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -33,7 +34,7 @@ def with_cohorts(rows: DataFrame) -> DataFrame:
 
 
 def _units(readings: DataFrame) -> DataFrame:
-    return readings.where("unit_number IS NOT NULL AND cycle IS NOT NULL").select("unit_number").distinct()
+    return readings.where(HAS_KEYS).select("unit_number").distinct()
 
 
 def is_training_unit(readings: DataFrame, train_percent: int = 80) -> Column:

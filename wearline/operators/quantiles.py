@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wearline.session import SORT_ROWS, limit
 
+# For jobs that settle for an estimate: percentile_approx is then off by at most the inverse of this, in rank.
+QUANTILE_ACCURACY = 4_000
+
 # Pivots are taken from a sample of about this many values, this share of it to either side of a rank.
 _PIVOT_SAMPLE = 100_000
 _PIVOT_MARGIN = 0.005

@@ -14,7 +14,7 @@ from wearline.sources.locations import Data
 
 @dataclass(frozen=True)
 class HealthScorer:
-    """The life regressor and the anomaly forest that together judge a reading."""
+    """The life regressor and the anomaly forest that together score a reading."""
 
     regressor: Regressor
     forest: Forest

@@ -116,7 +116,8 @@ def _with_position(rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFra
     evaluating the sort twice could number them in two different ways.
     """
     ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    ordered = materialize(ordered.withColumns({"part": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}))
+    places = {"part": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}
+    ordered = materialize(ordered.withColumns(places))
     parts = ordered.groupBy(key, "part").agg(F.min("slot").alias("first_slot"), F.count("*").alias("size"))
     rows_before = F.sum("size").over(Window.partitionBy(key).orderBy("part")) - F.col("size")
     # Once the shifts are stored their size is known, and Spark broadcasts them only if they are small.

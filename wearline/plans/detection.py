@@ -1,4 +1,4 @@
-"""Training and calibrating the isolation forest, which judges one reading at a time."""
+"""Training and calibrating the isolation forest, which scores one reading at a time."""
 
 from dataclasses import asdict, replace
 
@@ -39,7 +39,7 @@ def _store_scores(scaled: DataFrame, forest: Forest, folder: str) -> DataFrame:
 def train_anomaly_forest(
     spark: SparkSession, data: Data, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Fit a forest and its threshold on the whole expanding table, save it to `model`, and return every row's verdict."""
+    """Fit a forest and its threshold on the whole expanding table, save it to `model`, and score every row."""
     folder = job_folder(spark, output_dir, "train_anomaly_forest")
     prepare(spark, data, EXPANDING, folder)
     scaled, scaler = read_prepared(spark, EXPANDING, folder)
@@ -67,7 +67,8 @@ def anomaly_experiment(
     forest = _with_threshold(forest, _threshold(scores.where(healthy), settings.contamination))
     save_bundle(spark, f"{folder}/model", forest.with_nulls_as_zero())
 
-    metrics = cohort_means(with_cohorts(with_last_cycle(scores)).withColumn("decision", forest.base - F.col("outlier_score")))
+    decisions = scores.withColumn("decision", forest.base - F.col("outlier_score"))
+    metrics = cohort_means(with_cohorts(with_last_cycle(decisions)))
     parameters = {"model_type": "isolation_forest", **asdict(settings)}
     run = metrics.withColumns({name: F.lit(value) for name, value in parameters.items()})
     return store(run, f"{folder}/run").drop(*parameters)
@@ -76,7 +77,8 @@ def anomaly_experiment(
 def cohort_separation(spark: SparkSession, data: Data, model_name: str = FOREST_ROLLING) -> DataFrame:
     """How far apart the saved forest puts early-life and late-life training readings."""
     forest = SavedModels(spark, data).forest(model_name)
-    members = with_cohorts(features_for(read_table(spark, data, "train_readings"), forest)).where("is_healthy OR is_failing")
+    features = features_for(read_table(spark, data, "train_readings"), forest)
+    members = with_cohorts(features).where("is_healthy OR is_failing")
     return cohort_means(members.withColumn("decision", forest.decision())).drop("healthy_flagged")
 
 

@@ -3,7 +3,7 @@
 from wearline.plans.fragments_sql import features, with_verdict
 from wearline.recipes import ROLLING
 
-_JUDGED = with_verdict(features("train_readings", ROLLING), ROLLING)
+_SCORED = with_verdict(features("train_readings", ROLLING), ROLLING)
 
 COHORT_DECISIONS = f"""
 SELECT count(*) FILTER (is_healthy) AS healthy_rows, count(*) FILTER (is_failing) AS failing_rows,
@@ -11,11 +11,11 @@ SELECT count(*) FILTER (is_healthy) AS healthy_rows, count(*) FILTER (is_failing
        coalesce(avg(decision) FILTER (is_failing), 0) AS mean_failing,
        mean_healthy - mean_failing AS score_difference,
        coalesce(mean_failing / nullif(mean_healthy, 0), 0) AS score_ratio
-FROM {_JUDGED}
+FROM {_SCORED}
 """
 
 EARLY_LIFE_THRESHOLD = f"""
 SELECT count(*) AS healthy_rows, (SELECT min(base) FROM saved_trees WHERE model = 'forest_rolling') AS saved_threshold,
        count(*) FILTER (is_anomaly) AS flagged_before, quantile_cont(outlier_score, 0.95) AS new_threshold
-FROM {_JUDGED} WHERE is_healthy
+FROM {_SCORED} WHERE is_healthy
 """

@@ -58,7 +58,8 @@ ERRORS_BY_LIFE_BAND = f"""
 SELECT CASE WHEN life < 15 THEN 'imminent' WHEN life < 30 THEN 'critical' WHEN life < 125 THEN 'wearing'
             ELSE 'capped' END AS life_band,
        count(*) AS row_count, count(DISTINCT unit_number) AS units, sqrt(avg(error * error)) AS rmse,
-       avg(error) AS mean_error, avg({penalty("error")}) AS mean_penalty, count(*) FILTER (error > 0) AS late_predictions
+       avg(error) AS mean_error, avg({penalty("error")}) AS mean_penalty,
+       count(*) FILTER (error > 0) AS late_predictions
 FROM (SELECT unit_number, least(true_rul + (last_cycle - cycle), 125) AS life, predicted_rul - life AS error
       FROM {with_life(features("test_readings", EXPANDING), EXPANDING)} JOIN ({TRUE_LIFE}) USING (unit_number))
 GROUP BY life_band

@@ -7,7 +7,7 @@ from wearline.functions.numbers import parse_decimal
 from wearline.functions.text import is_blank
 from wearline.models.bundle import SavedModels, save_scalers
 from wearline.models.scaler import Scaler
-from wearline.operators.columns import align_features
+from wearline.operators.columns import align_features, named
 from wearline.operators.scoring import HealthScorer
 from wearline.operators.series import Series
 from wearline.operators.skew import attach, spread
@@ -16,7 +16,7 @@ from wearline.schema import HEALTH_FIELDS, NON_FEATURES, ROW_KEYS
 from wearline.sources.exports import aligned_records, file_headers, file_records, read_csv
 from wearline.sources.folders import cached, job_folder, store, write
 from wearline.sources.locations import Data
-from wearline.sources.logs import parse_log_lines
+from wearline.sources.logs import WRONG_LENGTH, parse_log_lines
 from wearline.sources.tables import read_table
 
 
@@ -32,8 +32,8 @@ def import_feature_csv(
     features = SavedModels(spark, data).scaler(recipe).features
     records = aligned_records(read_table(spark, data, "feature_csv_lines"), features)
     with cached(records.withColumn("line", F.expr("if(is_whole, null, line)"))) as records:
-        rejected = records.where("NOT is_whole").selectExpr("line_id", "file_name", "line_no", "'wrong_length' AS reason", "line")
-        write(rejected, f"{folder}/rejected_records")
+        rejected = records.where("NOT is_whole").withColumn("reason", F.lit(WRONG_LENGTH))
+        write(rejected.select("line_id", "file_name", "line_no", "reason", "line"), f"{folder}/rejected_records")
         return store(records.where("is_whole").selectExpr("line_id", "file_name", *features), f"{folder}/features")
 
 
@@ -58,7 +58,7 @@ def feature_schema_check(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def score_feature_exports(spark: SparkSession, data: Data) -> DataFrame:
-    """Judge other sites' records with the live models. Their values are scaled already, and are taken as written.
+    """Score other sites' records with the live models. Their values are scaled already, and are taken as written.
 
     Only files with every feature that the models read are scored: zeros in place of a missing feature
     would give confident but wrong answers. The records of other files, and broken ones, get nulls.
@@ -66,7 +66,7 @@ def score_feature_exports(spark: SparkSession, data: Data) -> DataFrame:
     live = HealthScorer.load(spark, data)
     records = aligned_records(read_table(spark, data, "feature_csv_lines"), live.regressor.scaler.features)
     scored = HealthScorer(live.regressor.for_scaled_rows(), live.forest.for_scaled_rows()).score(records)
-    outcome = "CASE WHEN NOT is_whole THEN 'wrong_length' WHEN NOT is_compatible THEN 'missing_features' ELSE 'scored' END"
+    outcome = f"if(is_whole, if(is_compatible, 'scored', 'missing_features'), '{WRONG_LENGTH}')"
     verdicts = (f"if(is_whole AND is_compatible, {name}, null) AS {name}" for name in HEALTH_FIELDS[2:])
     return scored.selectExpr("line_id", "file_name", f"{outcome} AS outcome", *verdicts)
 
@@ -97,7 +97,7 @@ def feature_export_audit(spark: SparkSession, data: Data) -> DataFrame:
         "outside_cells": "sum(size(filter(cells, cell -> cell < 0 OR cell > 1)))",
     }
     extremes = {"min_value": "min(array_min(cells))", "max_value": "max(array_max(cells))"}
-    contents = records.groupBy("file_name").agg(*(F.expr(f"{sql} AS {name}") for name, sql in (counts | extremes).items()))
+    contents = records.groupBy("file_name").agg(*named(counts | extremes))
     shapes = headers.selectExpr(
         "file_name", "size(names) AS column_count", "size(array_remove(is_feature, false)) AS feature_count"
     )
@@ -116,7 +116,8 @@ def attach_keys_by_position(spark: SparkSession, data: Data, output_dir: str | N
     files = headers.select("file_name")
     label = F.when(F.col("is_whole"), parse_decimal(F.get("fields", F.col("label_place"))))
     records = file_records(exports, headers)
-    logs = attach(spread(read_table(spark, data, "telemetry_lines")), files, "file_name").where(~is_blank(F.col("line")))
+    all_logs = spread(read_table(spark, data, "telemetry_lines"))
+    logs = attach(all_logs, files, "file_name").where(~is_blank(F.col("line")))
 
     def numbered(rows: DataFrame) -> DataFrame:
         return Series.of(rows, "file_name", "line_no").numbered("row_no").drop("line_no")

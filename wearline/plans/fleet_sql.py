@@ -55,9 +55,9 @@ FROM {VALID_RECORDS} WINDOW arrivals AS (PARTITION BY unit_number ORDER BY seq)
 """
 
 ANOMALOUS_RUNS = f"""
-SELECT unit_number, min(seq) AS first_seq, max(seq) AS last_seq, arg_min(ts, seq) AS start_ts, arg_max(ts, seq) AS end_ts,
-       count(*) AS record_count, max(anomaly_score) AS peak_score, min(predicted_rul) AS lowest_rul,
-       bool_or(is_latest) AS is_open
+SELECT unit_number, min(seq) AS first_seq, max(seq) AS last_seq, arg_min(ts, seq) AS start_ts,
+       arg_max(ts, seq) AS end_ts, count(*) AS record_count, max(anomaly_score) AS peak_score,
+       min(predicted_rul) AS lowest_rul, bool_or(is_latest) AS is_open
 FROM (SELECT *, count(*) FILTER (NOT is_anomaly) OVER arrivals AS run, lead(seq) OVER arrivals IS NULL AS is_latest
       FROM {VALID_RECORDS} WINDOW arrivals AS (PARTITION BY unit_number ORDER BY seq))
 WHERE is_anomaly GROUP BY unit_number, run

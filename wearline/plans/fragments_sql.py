@@ -109,10 +109,10 @@ def with_verdict(rows: str, recipe: Recipe) -> str:
     """Feature rows with the score and verdict of the recipe's saved forest."""
     rest = "CASE WHEN {0} <= 2 THEN {0} - 1 ELSE 2 * (ln({0} - 1) + 0.5772156649) - 2 * ({0} - 1) / {0} END"
     return f"""(
-        WITH unjudged AS MATERIALIZED (SELECT * FROM {rows})
+        WITH unscored AS MATERIALIZED (SELECT * FROM {rows})
         SELECT *, saved_threshold - outlier_score AS decision, {clipped("-decision", 1)} AS anomaly_score,
                decision < 0 AS is_anomaly
-        FROM unjudged JOIN (SELECT line_no, min(base) AS saved_threshold,
+        FROM unscored JOIN (SELECT line_no, min(base) AS saved_threshold,
                                    pow(2, -avg(depth + {rest.format("n_rows")}) / {rest.format(256)}) AS outlier_score
-                            FROM {leaves("unjudged", recipe, f"forest_{recipe.name}")} GROUP BY line_no)
+                            FROM {leaves("unscored", recipe, f"forest_{recipe.name}")} GROUP BY line_no)
         USING (line_no))"""

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.operators.columns import named
 from wearline.operators.skew import spread
 from wearline.schema import CHANNELS, HEALTH_FIELDS, MESSAGES, READING_FIELDS
 from wearline.sources.folders import cached, job_folder, store, write
 from wearline.sources.locations import Data
-from wearline.sources.logs import BAD_VALUE, BLANK, GOOD, WRONG_LENGTH, parse_log_lines, parse_truth_lines, truth_by_unit
+from wearline.sources.logs import GOOD, OUTCOMES, REJECTED, parse_log_lines, parse_truth_lines, truth_by_unit
 from wearline.sources.messages import ACCEPTED, decode_readings, encode_readings, validate_posts
 from wearline.sources.stored import BatchTable
 from wearline.sources.tables import read_table
@@ -23,7 +24,7 @@ def _parsed_logs(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _quarantine(parsed: DataFrame, folder: str) -> None:
-    rejected = parsed.where(F.col("outcome").isin(WRONG_LENGTH, BAD_VALUE))
+    rejected = parsed.where(F.col("outcome").isin(*REJECTED))
     write(rejected.selectExpr(*_LINE_KEYS, "outcome AS reason", "line"), f"{folder}/rejected_lines")
 
 
@@ -32,16 +33,17 @@ def load_telemetry_text(spark: SparkSession, data: Data, output_dir: str | None
     folder = job_folder(spark, output_dir, "load_telemetry_text")
     with cached(_parsed_logs(spark, data)) as parsed:
         _quarantine(parsed, folder)
-        return store(parsed.where(F.col("outcome") == GOOD).selectExpr(*_LINE_KEYS, *READING_FIELDS), f"{folder}/readings")
+        readings = parsed.where(F.col("outcome") == GOOD).selectExpr(*_LINE_KEYS, *READING_FIELDS)
+        return store(readings, f"{folder}/readings")
 
 
 def telemetry_load_report(spark: SparkSession, data: Data) -> DataFrame:
     """Account for every line of each log file, to see what a load would reject before running it."""
     nulls = " + ".join(f"int({channel} IS NULL)" for channel in CHANNELS)
     counts = {"total_lines": "count(*)"}
-    counts |= {f"{outcome}_lines": f"count_if(outcome = '{outcome}')" for outcome in (BLANK, WRONG_LENGTH, BAD_VALUE, GOOD)}
+    counts |= {f"{outcome}_lines": f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
     counts |= {"units": "count(DISTINCT unit_number)", "null_values": f"sum(if(outcome = '{GOOD}', {nulls}, 0))"}
-    return _parsed_logs(spark, data).groupBy("file_name").agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
+    return _parsed_logs(spark, data).groupBy("file_name").agg(*named(counts))
 
 
 def publish_telemetry(
@@ -82,8 +84,8 @@ def decode_telemetry(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def validate_health_posts(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
-    """Judge every posted health record. `posts` gets one folder per outcome, and rejected posts keep their body."""
-    judged = validate_posts(spread(read_table(spark, data, "health_posts")))
-    judged = judged.withColumn("body", F.when(F.col("outcome") != ACCEPTED, F.col("body")))
+    """Validate every posted health record. `posts` gets a folder per outcome; rejected posts keep their body."""
+    checked = validate_posts(spread(read_table(spark, data, "health_posts")))
+    checked = checked.withColumn("body", F.when(F.col("outcome") != ACCEPTED, F.col("body")))
     path = f"{job_folder(spark, output_dir, 'validate_health_posts')}/posts"
-    return store(judged, path, partition_by="outcome").select("seq", "outcome", *HEALTH_FIELDS)
+    return store(checked, path, partition_by="outcome").select("seq", "outcome", *HEALTH_FIELDS)

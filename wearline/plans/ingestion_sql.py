@@ -9,7 +9,8 @@ PARSED_LINES = f"""
 SELECT *, len(fields) = 26 AND unit_number IS NOT NULL AND cycle IS NOT NULL
           AND list_count([{each("{0}", CHANNELS)}]) + nan_fields = 24 AS is_good
 FROM (SELECT line_id, file_name, line_no, fields, len([f FOR f IN fields[3:] IF lower(f) = 'nan']) AS nan_fields,
-             CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN try_cast(fields[1] AS BIGINT) END AS unit_number,
+             CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+')
+                  THEN try_cast(fields[1] AS BIGINT) END AS unit_number,
              CASE WHEN regexp_full_match(fields[2], '[+-]?[0-9]+') THEN try_cast(fields[2] AS INT) END AS cycle,
              {_CHANNEL_FIELDS}
       FROM (SELECT *, regexp_extract_all(line, '{WORD}') AS fields FROM telemetry_lines))
@@ -49,20 +50,21 @@ _JSON_NUMBER = f"CASE WHEN {{0}}.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {n
 DECODED_MESSAGES = f"""
 SELECT seq, ts, CASE WHEN NOT is_object THEN 'corrupt' WHEN unit_number IS NULL OR cycle IS NULL THEN 'no_key'
                      ELSE 'ok' END AS status, {each("{0}", READING_FIELDS)}
-FROM (SELECT seq, ts, is_object, {_JSON_INTEGER.format("unit_number", "BIGINT")}, {_JSON_INTEGER.format("cycle", "INT")},
-             {each(_JSON_NUMBER, CHANNELS)}
+FROM (SELECT seq, ts, is_object, {_JSON_INTEGER.format("unit_number", "BIGINT")},
+             {_JSON_INTEGER.format("cycle", "INT")}, {each(_JSON_NUMBER, CHANNELS)}
       FROM {_json_members("telemetry_messages", "payload", READING_FIELDS)})
 """
 
 _WHOLE = f"""CASE WHEN regexp_full_match({{0}}.text, '{NUMBER}') AND try_cast({{0}}.text AS DOUBLE) % 1 = 0
                   THEN try_cast({{0}}.text AS {{1}}) END AS {{0}}"""
 
-JUDGED_POSTS = f"""
+VALIDATED_POSTS = f"""
 SELECT seq, outcome, {each("CASE WHEN outcome = 'accepted' THEN {0} END AS {0}", HEALTH_FIELDS)}
 FROM (SELECT *, CASE WHEN NOT is_object THEN 'malformed' WHEN is_incomplete THEN 'missing_field'
                      WHEN {each("{0} IS NULL", HEALTH_FIELDS, " OR ")} THEN 'bad_type'
                      WHEN anomaly_score < 0 THEN 'negative_score' ELSE 'accepted' END AS outcome
-      FROM (SELECT seq, is_object, {each("coalesce({0}.type, 'NULL') = 'NULL'", HEALTH_FIELDS, " OR ")} AS is_incomplete,
+      FROM (SELECT seq, is_object,
+                   {each("coalesce({0}.type, 'NULL') = 'NULL'", HEALTH_FIELDS, " OR ")} AS is_incomplete,
                    {_WHOLE.format("unit_number", "BIGINT")}, {_WHOLE.format("cycle", "INT")},
                    {number("predicted_rul.text")} AS predicted_rul, {number("anomaly_score.text")} AS anomaly_score,
                    CASE WHEN is_anomaly.text IN ('true', '1') THEN true

@@ -92,7 +92,7 @@ def prepare_rolling_features(spark: SparkSession, data: Data, output_dir: str |
 
 
 def fit_serving_scaler(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the scaler for live scoring, and list its ranges. Missing values are not filled, so they widen none."""
+    """Fit and save the scaler for live scoring, and list its ranges, which ignore missing values."""
     folder = job_folder(spark, output_dir, "fit_serving_scaler")
     features = window_features(unit_series(read_table(spark, data, "train_readings"), ROLLING), ROLLING)
     save_scalers(spark, folder, fit_scaler(features, ROLLING))

@@ -9,10 +9,11 @@ from wearline.functions.numbers import double_sql, finite_sql, is_finite
 from wearline.models.bundle import SavedModels
 from wearline.operators.features import unit_series, usable_readings, window_features
 from wearline.operators.labels import with_cohorts, with_last_cycle, with_rul
+from wearline.operators.quantiles import QUANTILE_ACCURACY
 from wearline.operators.series import Series
 from wearline.operators.skew import spread
 from wearline.recipes import RECIPES
-from wearline.schema import CHANNELS, ROW_KEYS, SENSORS
+from wearline.schema import CHANNELS, HAS_KEYS, ROW_KEYS, SENSORS
 from wearline.sources.folders import small_table
 from wearline.sources.locations import Data
 from wearline.sources.tables import read_table
@@ -20,8 +21,8 @@ from wearline.sources.tables import read_table
 FLAT_STD = 0.01
 # A scaled value this close to [0, 1] is rounding, not drift.
 DRIFT_MARGIN = 1e-6
-# Estimated quantiles are off by at most the inverse of this, in rank.
-QUANTILE_ACCURACY = 4_000
+
+_SENSOR_NAME = "'sensor_' || (column_no + 1) AS sensor"
 
 
 def _by_column(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -35,8 +36,8 @@ def _sensor_values(rows: DataFrame, *keep: str) -> DataFrame:
 
 def _for_every_sensor(spark: SparkSession, results: DataFrame) -> DataFrame:
     """Name the sensors of per-column results, and add empty rows for those without a value."""
-    sensors = spark.range(len(SENSORS), numPartitions=1).selectExpr("int(id) AS column_no", "'sensor_' || (id + 1) AS sensor")
-    return sensors.join(results, "column_no", "left")
+    sensors = spark.range(len(SENSORS), numPartitions=1).selectExpr("int(id) AS column_no")
+    return sensors.join(results, "column_no", "left").selectExpr(_SENSOR_NAME, "*")
 
 
 def sensor_variance_profile(spark: SparkSession, data: Data, flat_std: float = FLAT_STD) -> DataFrame:
@@ -70,7 +71,7 @@ def sensor_wear_ranking(spark: SparkSession, data: Data) -> DataFrame:
         F.expr("avg(value) FILTER (WHERE is_failing) AS failing_mean"),
     )
     rank = F.row_number().over(Window.orderBy(F.abs("correlation").desc_nulls_last(), "column_no"))
-    return _for_every_sensor(spark, wear).select("sensor", "correlation", "healthy_mean", "failing_mean", rank.alias("wear_rank"))
+    return _for_every_sensor(spark, wear).withColumn("wear_rank", rank).drop("column_no")
 
 
 def approx_sensor_quantiles(spark: SparkSession, data: Data) -> DataFrame:
@@ -82,17 +83,16 @@ def approx_sensor_quantiles(spark: SparkSession, data: Data) -> DataFrame:
         F.count("*").alias("value_count"),
         F.percentile_approx("value", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("band"),
     )
-    return bands.selectExpr(
-        "cohort", "'sensor_' || (column_no + 1) AS sensor", "value_count", "band[0] AS p05", "band[1] AS p50", "band[2] AS p95"
-    )
+    quantiles = ("band[0] AS p05", "band[1] AS p50", "band[2] AS p95")
+    return bands.selectExpr("cohort", _SENSOR_NAME, "value_count", *quantiles)
 
 
 def audit_series(readings: DataFrame) -> DataFrame:
     """Per unit: its extent, skipped and repeated cycles, repeats that disagree, and rows filed after a later cycle."""
     # Rows are compared by a 64-bit hash, so 8 bytes are shuffled in place of 24 channels. The hash
     # skips nulls, which are therefore spelled as NaN.
-    fingerprint = f"xxhash64({', '.join(f"nvl({finite_sql(channel)}, double('nan'))" for channel in CHANNELS)})"
-    rows = readings.where("unit_number IS NOT NULL AND cycle IS NOT NULL").selectExpr(*ROW_KEYS, f"{fingerprint} AS fingerprint")
+    values = (f"nvl({finite_sql(channel)}, double('nan'))" for channel in CHANNELS)
+    rows = readings.where(HAS_KEYS).selectExpr(*ROW_KEYS, f"xxhash64({', '.join(values)}) AS fingerprint")
     rows = Series.of(rows, "unit_number", "line_no").with_earlier_max("cycle", "earlier_cycle")
     cycles = rows.groupBy("unit_number", "cycle").agg(
         F.count("*").alias("copies"),
@@ -124,14 +124,11 @@ def scaler_range_drift(spark: SparkSession, data: Data) -> DataFrame:
     scalers = SavedModels(spark, data).scalers()
     recipes = [RECIPES[scaler.recipe] for scaler in scalers]
     features = window_features(unit_series(read_table(spark, data, "test_readings"), *recipes), *recipes)
-    ranges = [
-        {"recipe": scaler.recipe, "feature": name, "low": low, "span": span}
-        for scaler in scalers
-        for name, low, span in zip(scaler.features, scaler.low, scaler.span)
-    ]
-    low, span = (f"array({', '.join(double_sql(entry[part]) for entry in ranges)})[column_no]" for part in ("low", "span"))
-    cells = _by_column(features, [entry["feature"] for entry in ranges])
-    scaled = cells.selectExpr("column_no", f"(value - {low}) / {span} AS value")
+    names = [{"recipe": scaler.recipe, "feature": name} for scaler in scalers for name in scaler.features]
+    lows = ", ".join(double_sql(low) for scaler in scalers for low in scaler.low)
+    spans = ", ".join(double_sql(span) for scaler in scalers for span in scaler.span)
+    cells = _by_column(features, [name["feature"] for name in names])
+    scaled = cells.selectExpr("column_no", f"(value - array({lows})[column_no]) / array({spans})[column_no] AS value")
     drift = scaled.groupBy("column_no").agg(
         F.count("value").alias("value_count"),
         F.count_if(F.isnull("value")).alias("null_count"),
@@ -140,6 +137,7 @@ def scaler_range_drift(spark: SparkSession, data: Data) -> DataFrame:
         F.min("value").alias("min_scaled"),
         F.max("value").alias("max_scaled"),
     )
-    names = [entry | {"column_no": number} for number, entry in enumerate(ranges)]
-    named = small_table(spark, names, "column_no int, recipe string, feature string").join(drift, "column_no", "left")
-    return named.drop("column_no").fillna(0, subset=["value_count", "null_count", "below_count", "above_count"])
+    numbered = [name | {"column_no": number} for number, name in enumerate(names)]
+    every_feature = small_table(spark, numbered, "column_no int, recipe string, feature string")
+    report = every_feature.join(drift, "column_no", "left").drop("column_no")
+    return report.fillna(0, subset=["value_count", "null_count", "below_count", "above_count"])

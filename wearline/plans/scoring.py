@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wearline.functions.health import anomaly_score, is_anomaly
 from wearline.functions.life import clip_rul, is_low_life
+from wearline.models.base import Autoencoder, Model
 from wearline.models.bundle import FOREST_ROLLING, RUL_EXPANDING, RUL_ROLLING, SavedModels, load_bundle, save_bundle
-from wearline.models.trees import Ensemble, Regressor
+from wearline.models.trees import Regressor
 from wearline.operators.features import final_features, last_rows, unit_series, window_features
 from wearline.operators.fleet import last_arrivals
 from wearline.operators.scoring import HealthScorer
@@ -20,7 +21,7 @@ from wearline.sources.locations import Data
 from wearline.sources.tables import read_table
 
 
-def features_for(readings: DataFrame, *models: Ensemble) -> DataFrame:
+def features_for(readings: DataFrame, *models: Model) -> DataFrame:
     """Every usable reading with the window features of the recipes that these models were trained on."""
     recipes = dict.fromkeys(RECIPES[model.scaler.recipe] for model in models)
     return window_features(unit_series(readings, *recipes), *recipes)
@@ -29,7 +30,16 @@ def features_for(readings: DataFrame, *models: Ensemble) -> DataFrame:
 def final_predictions(readings: DataFrame, model: Regressor, tie_break: str = "line_no") -> DataFrame:
     """Each unit's clipped `predicted_rul` at its last reading."""
     latest = final_features(readings, RECIPES[model.scaler.recipe], tie_break=tie_break)
-    return latest.select("unit_number", "cycle", tie_break, "readings", clip_rul(model.prediction()).alias("predicted_rul"))
+    prediction = clip_rul(model.prediction()).alias("predicted_rul")
+    return latest.select("unit_number", "cycle", tie_break, "readings", prediction)
+
+
+def final_sequence_errors(readings: DataFrame, model: Autoencoder) -> DataFrame:
+    """The mean `sequence_error` of each unit's last ten readings, for units that have that many."""
+    order = ("cycle", "line_no")
+    tails = Series("unit_number", order, last_rows(features_for(readings, model), SEQUENCE_ROWS, *order))
+    errors = step_errors(tails.in_order(tails.segments()), model, ["unit_number"])
+    return summarize_errors(errors).selectExpr("unit_number", "mean_error AS sequence_error")
 
 
 def score_rul_batch(spark: SparkSession, data: Data, model_name: str = RUL_EXPANDING) -> DataFrame:
@@ -84,7 +94,4 @@ def model_bundle_round_trip(spark: SparkSession, data: Data, output_dir: str | N
         *(clip_rul(models[name].prediction()).alias(name) for name in (RUL_EXPANDING, RUL_ROLLING)),
         models[FOREST_ROLLING].decision().alias("decision"),
     )
-    order = ("cycle", "line_no")
-    tails = Series("unit_number", order, last_rows(features_for(readings, network), SEQUENCE_ROWS, *order))
-    errors = summarize_errors(step_errors(tails.in_order(tails.segments()), models[network.name], ["unit_number"]), None)
-    return assessed.join(errors.selectExpr("unit_number", "mean_error AS sequence_error"), "unit_number", "left")
+    return assessed.join(final_sequence_errors(readings, models[network.name]), "unit_number", "left")

@@ -17,6 +17,9 @@ WINDOW_STD = "window_std"  # their sample standard deviation, null with under tw
 ZEROED_STD = "zeroed_std"  # WINDOW_STD, or 0
 BACKFILLED_STD = "backfilled_std"  # WINDOW_STD, or the unit's next defined one, or 0
 
+# Added features by name, each with the sensor and the statistic behind it.
+Derived = dict[str, tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -35,8 +38,7 @@ class Recipe:
         return tuple(sensor for sensor in SENSORS if sensor not in self.dropped)
 
     @property
-    def derived(self) -> dict[str, tuple[str, str]]:
-        """Each added feature's name, with the sensor and statistic behind it."""
+    def derived(self) -> Derived:
         return {
             f"{sensor}_{suffix}": (sensor, statistic)
             for sensor in self.sensors

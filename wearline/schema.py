@@ -11,6 +11,8 @@ HEALTH_FIELDS = ("unit_number", "cycle", "predicted_rul", "anomaly_score", "is_a
 
 # A unit may log a cycle twice, so a stored reading is identified by its line.
 ROW_KEYS = ("line_no", "unit_number", "cycle")
+# Only such a reading has a place in a series.
+HAS_KEYS = "unit_number IS NOT NULL AND cycle IS NOT NULL"
 
 # Columns of a feature file that are keys, labels or scores, and so never model input.
 NON_FEATURES = ("unit_number", "time", "cycle", "RUL", "raw_RUL", "anomaly_score")

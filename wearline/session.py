@@ -37,7 +37,9 @@ def build_session(app_name: str = "wearline", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
-def concurrently[Item, Result](spark: SparkSession, run: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Submit the Spark jobs of a few independent runs side by side, so each uses the cores the others leave idle."""
+def concurrently(spark: SparkSession, run: Callable, items: Sequence) -> list:
+    """Call `run` on a few items side by side, so that each one's Spark jobs use the cores the others leave idle."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(run), items))
+        # Each call gets its own copy of the caller's job group and properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        return [future.result() for future in futures]

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from wearline.functions.life import clip_rul
 from wearline.functions.numbers import DECIMAL, INTEGER, parse_decimal
 from wearline.functions.text import is_blank, words
-from wearline.operators.columns import with_sql
+from wearline.operators.columns import with_fenced, with_sql
 from wearline.schema import CHANNELS, READING_FIELDS
 
 GOOD = "good"
 BLANK = "blank"
 WRONG_LENGTH = "wrong_length"
 BAD_VALUE = "bad_value"
+REJECTED = (WRONG_LENGTH, BAD_VALUE)
+OUTCOMES = (BLANK, *REJECTED, GOOD)
 
 _READING_LINE = rf"\A\s*+{INTEGER}\s++{INTEGER}(?:\s++(?:{DECIMAL}|(?i:nan))){{{len(CHANNELS)}}}\s*+\z"
 
@@ -40,11 +42,10 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("line").rlike(_READING_LINE) & fits_types, GOOD)
         .otherwise(BAD_VALUE)
     )
-    # A filter on a generated column is not pushed below it, where it would parse the line over again.
-    judged = typed.withColumn("outcome", F.explode(F.array(outcome)))
+    checked = with_fenced(typed, "outcome", outcome)
     values = ["unit_number", "cycle", *(f"nanvl(get(channels, {index}), null)" for index in range(len(CHANNELS)))]
     good = {name: f"if(outcome = '{GOOD}', {value}, null)" for name, value in zip(READING_FIELDS, values)}
-    return with_sql(judged, good).selectExpr(*lines.columns, "outcome", *READING_FIELDS)
+    return with_sql(checked, good).selectExpr(*lines.columns, "outcome", *READING_FIELDS)
 
 
 def parse_truth_lines(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numbers import finite_sql, parse_decimal, parse_whole
 from wearline.functions.text import STRICT_JSON, json_fields, json_literals, json_object
+from wearline.operators.columns import with_fenced
 from wearline.schema import CHANNELS, HEALTH_FIELDS, HEALTH_RECORD, READING, READING_FIELDS
 
 OK = "ok"
@@ -34,8 +35,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     is_plain = F.isnull("quick.unparsed") & ends_at_first_brace
     careful = json_literals(payload, READING_FIELDS).try_cast(f"struct<{READING}>")
     reading = F.when(is_plain, F.col("quick").dropFields("unparsed")).otherwise(careful)
-    # A filter on a generated column is not pushed below it, where it would parse the payload over again.
-    return quick.withColumn("reading", F.explode(F.array(reading))).selectExpr(
+    return with_fenced(quick, "reading", reading).selectExpr(
         *messages.columns,
         f"""CASE WHEN reading IS NULL THEN '{CORRUPT}'
                  WHEN reading.unit_number IS NULL OR reading.cycle IS NULL THEN '{NO_KEY}'
@@ -65,7 +65,7 @@ def validate_posts(posts: DataFrame) -> DataFrame:
                        WHEN anomaly_score < 0 THEN 'negative_score'
                        ELSE '{ACCEPTED}' END"""
     accepted = (f"if(outcome = '{ACCEPTED}', {field}, null) AS {field}" for field in HEALTH_FIELDS)
-    return typed.selectExpr("*", f"explode(array({outcome})) AS outcome").selectExpr(*posts.columns, "outcome", *accepted)
+    return with_fenced(typed, "outcome", F.expr(outcome)).selectExpr(*posts.columns, "outcome", *accepted)
 
 
 def encode_health(records: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from wearline.functions.clock import HOUR, utc_hour
 from wearline.functions.health import status
 from wearline.functions.life import is_low_life
+from wearline.operators.columns import named
 from wearline.operators.fleet import (
     FLEET_STATE,
     board_rows,
     fleet_counts,
     history_points,
+    keeping_last,
     last_arrivals,
     newest_records,
     valid_records,
@@ -29,8 +31,8 @@ from wearline.streaming.runner import consume, in_arrival_order, table_stream
 _SNAPSHOT_BATCH = -1
 
 
-def _latest_per_unit(rows: DataFrame) -> DataFrame:
-    return last_arrivals(rows, "unit_number")
+def _record_stream(spark: SparkSession, data: Data) -> DataFrame:
+    return valid_records(table_stream(spark, data, "health_log"))
 
 
 def stream_ingest_health(
@@ -43,12 +45,8 @@ def stream_ingest_health(
     folder = job_folder(spark, output_dir, "stream_ingest_health")
     log = BatchTable(spark, f"{folder}/health_log", TABLES["health_log"])
     rejected = BatchTable(spark, f"{folder}/rejected_posts", f"{ARRIVAL}, reason string, body string")
-    fleet = KeyedTable(
-        spark,
-        f"{folder}/fleet",
-        f"{FLEET_STATE}, accepted_posts bigint",
-        lambda rows: last_arrivals(rows, "unit_number", counted="accepted_posts"),
-    )
+    merge = keeping_last("unit_number", counted="accepted_posts")
+    fleet = KeyedTable(spark, f"{folder}/fleet", f"{FLEET_STATE}, accepted_posts bigint", merge)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         is_accepted = F.col("outcome") == ACCEPTED
@@ -65,7 +63,7 @@ class Dashboard:
     """The three tables behind the operator dashboard, and the state that they are refreshed from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._fleet = KeyedTable(spark, f"{folder}/fleet", FLEET_STATE, _latest_per_unit)
+        self._fleet = KeyedTable(spark, f"{folder}/fleet", FLEET_STATE, keeping_last("unit_number"))
         self._newest = KeyedTable(spark, f"{folder}/newest", FLEET_STATE, newest_records)
         self.counts = VersionedTable(
             spark, f"{folder}/counts", "active_units bigint, anomalous_units bigint, low_life_units bigint"
@@ -97,7 +95,7 @@ def stream_dashboard(
     """Refresh the dashboard's `counts`, `status_board` and `recent_history` after each batch; return the counts."""
     folder = job_folder(spark, output_dir, "stream_dashboard")
     dashboard = Dashboard(spark, folder)
-    consume(valid_records(table_stream(spark, data, "health_log")), folder, dashboard.refresh, interval)
+    consume(_record_stream(spark, data), folder, dashboard.refresh, interval)
     return dashboard.current_counts()
 
 
@@ -108,7 +106,11 @@ def middle_seq(log: DataFrame) -> int:
 
 
 def stream_change_feed(
-    spark: SparkSession, data: Data, output_dir: str | None = None, interval: str | None = None, join_at: int | None = None
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    join_at: int | None = None,
 ) -> DataFrame:
     """Write a subscriber's `feed`: the fleet snapshot as of seq join_at, then every later record exactly once.
 
@@ -123,13 +125,13 @@ def stream_change_feed(
     else:
         join_at = middle_seq(log) if join_at is None else join_at
         subscription.append(0, spark.sql("SELECT bigint(:seq) AS join_at", {"seq": join_at}))
-    snapshot = _latest_per_unit(valid_records(log).where(F.col("seq") <= join_at))
+    snapshot = last_arrivals(valid_records(log).where(F.col("seq") <= join_at), "unit_number")
     feed.append(_SNAPSHOT_BATCH, snapshot.withColumn("kind", F.lit("snapshot")))
 
     def deliver(records: DataFrame, batch_id: int) -> None:
         feed.append(batch_id, feed.unseen(batch_id, records).withColumn("kind", F.lit("update")))
 
-    consume(valid_records(table_stream(spark, data, "health_log")).where(F.col("seq") > join_at), folder, deliver, interval)
+    consume(_record_stream(spark, data).where(F.col("seq") > join_at), folder, deliver, interval)
     return feed.read()
 
 
@@ -156,11 +158,14 @@ def stream_fleet_timeline(
 
     def count(records: DataFrame, batch_id: int) -> None:
         with cached(counted.unseen(batch_id, records)) as new:
-            timeline.upsert(batch_id, new.selectExpr("*", "1L AS record_count"))
+            timeline.upsert(batch_id, new)
             counted.append(batch_id, new)
 
-    records = valid_records(table_stream(spark, data, "health_log")).withColumn("window_start", utc_hour(F.col("ts")))
-    records = records.selectExpr("seq", "window_start", "bigint(is_anomaly) AS anomaly_count", "anomaly_score AS max_score")
+    records = _record_stream(spark, data).select(
+        "seq",
+        utc_hour(F.col("ts")).alias("window_start"),
+        *named({"record_count": "1L", "anomaly_count": "bigint(is_anomaly)", "max_score": "anomaly_score"}),
+    )
     consume(records, folder, count, interval)
     return timeline.read().selectExpr(
         "window_start", "record_count", f"record_count / {HOUR} AS records_per_second", "anomaly_count", "max_score"
@@ -178,7 +183,7 @@ def stream_status_changes(
     marks = "status string, previous_status string, is_low_life boolean, was_low_life boolean"
     alerts = BatchTable(spark, f"{folder}/alerts", f"{ARRIVAL}, unit_number bigint, cycle int, {marks}")
     schema = f"{ARRIVAL}, unit_number bigint, cycle int, is_anomaly boolean, is_low_life boolean"
-    state = KeyedTable(spark, f"{folder}/checkpoint/last_records", schema, _latest_per_unit)
+    state = KeyedTable(spark, f"{folder}/checkpoint/last_records", schema, keeping_last("unit_number"))
 
     def alert(records: DataFrame, batch_id: int) -> None:
         known = state.read(before=batch_id).selectExpr("*", "false AS is_new")
@@ -198,5 +203,6 @@ def stream_status_changes(
         state.upsert(batch_id, records)
 
     for stream in in_arrival_order(spark, data, "health_log", folder, interval):
-        consume(valid_records(stream).withColumn("is_low_life", is_low_life(F.col("predicted_rul"))), folder, alert, interval)
+        marked = valid_records(stream).withColumn("is_low_life", is_low_life(F.col("predicted_rul")))
+        consume(marked, folder, alert, interval)
     return alerts.read()

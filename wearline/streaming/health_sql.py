@@ -1,11 +1,11 @@
 """The final results of the health consumers in DuckDB's SQL."""
 
 from wearline.plans.fleet_sql import FLEET_COUNTS, HEALTH, VALID_RECORDS
-from wearline.plans.ingestion_sql import JUDGED_POSTS
+from wearline.plans.ingestion_sql import VALIDATED_POSTS
 
 LATEST_ACCEPTED_POSTS = f"""
 SELECT {HEALTH}, seq, ts, count(*) OVER unit AS accepted_posts
-FROM ({JUDGED_POSTS}) JOIN health_posts USING (seq) WHERE outcome = 'accepted'
+FROM ({VALIDATED_POSTS}) JOIN health_posts USING (seq) WHERE outcome = 'accepted'
 WINDOW unit AS (PARTITION BY unit_number) QUALIFY seq = max(seq) OVER unit
 """
 

@@ -41,8 +41,8 @@ class FeatureHistory:
         arrived = readings.selectExpr("seq", "unit_number", "cycle", *self._recipe.channels, "true AS is_new")
         known = self._state.read(before=batch_id).withColumn("is_new", F.lit(False))
         by_arrival = Series.of(arrived.unionByName(known, allowMissingColumns=True), "unit_number", "is_new", "seq")
-        marked = by_arrival.with_earlier_max("cycle", "earlier_cycle")
-        marked = marked.selectExpr("* EXCEPT (earlier_cycle)", "nvl(is_new AND cycle <= earlier_cycle, false) AS is_late")
+        is_late = F.expr("nvl(is_new AND cycle <= reached, false)")
+        marked = by_arrival.with_earlier_max("cycle", "reached").withColumn("is_late", is_late).drop("reached")
         with cached(marked):
             timely = by_arrival.of_subset(marked.where("NOT is_late"), "cycle")
             with cached(segment_features(timely, self._recipe, lead_in=self._lead_in)) as features:

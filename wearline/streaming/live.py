@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearline.functions.health import is_valid_record, status
+from wearline.operators.columns import with_fenced
 from wearline.operators.features import history_free_features
-from wearline.operators.fleet import last_arrivals
+from wearline.operators.fleet import keeping_last, last_arrivals
 from wearline.operators.scoring import HealthScorer
 from wearline.recipes import ROLLING
 from wearline.schema import HEALTH_FIELDS, HEALTH_RECORD, MESSAGES
@@ -15,7 +16,7 @@ from wearline.sources.locations import Data
 from wearline.sources.logs import BLANK, GOOD, parse_log_lines
 from wearline.sources.messages import decode_readings, encode_readings
 from wearline.sources.stored import KeyedTable
-from wearline.streaming.runner import checkpointed, start_consumer, table_stream, wait_for
+from wearline.streaming.runner import checkpointed, start_consumer, table_stream, updating, wait_for
 
 
 def start_publisher(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -38,8 +39,9 @@ def latest_health(messages: DataFrame, scorer: HealthScorer) -> DataFrame:
 
     On a stream this is an aggregation whose state is one row per unit.
     """
-    records = scorer.score(history_free_features(decode_readings(messages), ROLLING)).where(is_valid_record())
-    counted = records.selectExpr(*HEALTH_FIELDS, "seq AS line_id", "1L AS scored_lines")
+    records = scorer.score(history_free_features(decode_readings(messages), ROLLING))
+    valid = with_fenced(records, "is_valid", is_valid_record()).where("is_valid")
+    counted = valid.selectExpr(*HEALTH_FIELDS, "seq AS line_id", "1L AS scored_lines")
     return last_arrivals(counted, "unit_number", order="line_id", counted="scored_lines")
 
 
@@ -53,17 +55,13 @@ def stream_logs_to_fleet_state(
     folder = job_folder(spark, output_dir, "stream_logs_to_fleet_state")
     scorer = HealthScorer.load(spark, data)
     # Every update of a unit has seen more lines than the one before.
-    fleet = KeyedTable(
-        spark,
-        f"{folder}/fleet",
-        f"{HEALTH_RECORD}, line_id bigint, scored_lines bigint",
-        lambda rows: last_arrivals(rows, "unit_number", order="scored_lines"),
-    )
+    merge = keeping_last("unit_number", order="scored_lines")
+    fleet = KeyedTable(spark, f"{folder}/fleet", f"{HEALTH_RECORD}, line_id bigint, scored_lines bigint", merge)
 
     def start_scorer() -> StreamingQuery:
         topic = spark.readStream.schema(f"{MESSAGES}, outcome string").parquet(f"{folder}/publisher/topic")
         updates = latest_health(topic.where(F.col("outcome") == GOOD), scorer)
-        return start_consumer(updates, folder, lambda units, batch_id: fleet.upsert(batch_id, units), interval, "update")
+        return start_consumer(updates, folder, updating(fleet), interval, mode="update")
 
     publisher = start_publisher(table_stream(spark, data, "telemetry_lines"), f"{folder}/publisher", interval)
     if interval:

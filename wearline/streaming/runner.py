@@ -12,7 +12,7 @@ from wearline.schema import TABLES
 from wearline.session import BATCH_BYTES, limit
 from wearline.sources.folders import SharedPath, materialize, temporary_tables
 from wearline.sources.locations import Data, Locations
-from wearline.sources.stored import BatchTable
+from wearline.sources.stored import BatchTable, KeyedTable
 from wearline.sources.topics import is_kafka, read_topic
 
 Handler = Callable[[DataFrame, int], None]
@@ -60,6 +60,18 @@ def consume(stream: DataFrame, folder: str, handle: Handler, interval: str | Non
     wait_for(start_consumer(stream, folder, handle, interval, mode))
 
 
+def updating(table: KeyedTable) -> Handler:
+    """A handler that upserts the changed rows of a streaming aggregation."""
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        if batch_id < table.next_number():
+            # The table has this redone batch already, but Spark advances its own state only if the rows are computed.
+            changed.write.save(format="noop", mode="overwrite")
+        table.upsert(batch_id, changed)
+
+    return handle
+
+
 def in_arrival_order(
     spark: SparkSession, data: Data, table: str, folder: str, interval: str | None, schema: str | None = None
 ) -> Iterator[DataFrame]:
@@ -89,8 +101,8 @@ def in_arrival_order(
 
 def _seq_ranges(log: DataFrame, count: int) -> list[DataFrame]:
     """The log in up to this many ranges of seq, of about equal size and in rising order."""
-    seq = F.col("seq")
-    cuts, last = log.agg(F.percentile_approx(seq, [step / count for step in range(1, count)], 50 * count), F.max(seq)).first()
+    seq, shares = F.col("seq"), [step / count for step in range(1, count)]
+    cuts, last = log.agg(F.percentile_approx(seq, shares, 50 * count), F.max(seq)).first()
     if last is None:
         return []
     if count > MIN_DELIVERIES:

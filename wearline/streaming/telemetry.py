@@ -1,41 +1,35 @@
 """Consumers of the telemetry topic: live scoring, live features, the archive and the message rate."""
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.clock import MINUTE
 from wearline.models.bundle import SavedModels
 from wearline.operators.features import history_free_features
-from wearline.operators.fleet import last_arrivals
+from wearline.operators.fleet import keeping_last
 from wearline.operators.scoring import HealthScorer
-from wearline.operators.sequences import LEAD_IN, step_errors, summarize_errors
+from wearline.operators.sequences import LEAD_IN, flag_errors, step_errors
 from wearline.operators.series import own_rows
 from wearline.operators.skew import spread
-from wearline.recipes import EXPANDING, LIFE_MEAN, ROLLING
+from wearline.recipes import EXPANDING, LIFE_MEAN, ROLLING, Recipe
 from wearline.schema import ARRIVAL, CHANNELS, HEALTH_RECORD, SETTINGS, doubles
 from wearline.sources.folders import cached, job_folder
 from wearline.sources.locations import Data
 from wearline.sources.messages import OK, decode_readings
 from wearline.sources.stored import BatchTable, KeyedTable
 from wearline.streaming.history import FeatureHistory
-from wearline.streaming.runner import Handler, consume, in_arrival_order, table_stream
+from wearline.streaming.runner import Handler, consume, in_arrival_order, table_stream, updating
 
 # The step error above which the deployed network raises an alarm.
 DEPLOYED_SEQUENCE_THRESHOLD = 0.008059226
 
 # Every statistic that either recipe can have on a stream, for all of their sensors.
-LIVE_STATISTICS = replace(
-    EXPANDING, name="live", dropped=EXPANDING.dropped + SETTINGS, statistics=(("roll_mean", LIFE_MEAN), *ROLLING.statistics)
-)
+LIVE_STATISTICS = Recipe("live", EXPANDING.dropped + SETTINGS, (("roll_mean", LIFE_MEAN), *ROLLING.statistics))
 
 _MESSAGE_KEYS = "seq bigint, unit_number bigint, cycle int"
 
 
-def on_readings(spark: SparkSession, folder: str, use: Callable[[DataFrame, int], None]) -> Handler:
+def on_readings(spark: SparkSession, folder: str, use: Handler) -> Handler:
     """A handler that decodes messages, sets unusable ones aside in `rejected_messages`, and uses the others.
 
     An empty batch writes nothing.
@@ -44,7 +38,8 @@ def on_readings(spark: SparkSession, folder: str, use: Callable[[DataFrame, int]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         is_usable = F.col("status") == OK
-        with cached(decode_readings(spread(batch)).withColumn("payload", F.when(~is_usable, F.col("payload")))) as decoded:
+        decoded = decode_readings(spread(batch)).withColumn("payload", F.when(~is_usable, F.col("payload")))
+        with cached(decoded):
             usable, unusable = decoded.agg(F.count_if(is_usable), F.count_if(~is_usable)).first()
             if unusable:
                 rejected.append(batch_id, decoded.where(~is_usable).withColumnRenamed("status", "reason"))
@@ -54,6 +49,12 @@ def on_readings(spark: SparkSession, folder: str, use: Callable[[DataFrame, int]
     return handle
 
 
+def _consume_in_order(spark: SparkSession, data: Data, folder: str, use: Handler, interval: str | None) -> None:
+    handle = on_readings(spark, folder, use)
+    for stream in in_arrival_order(spark, data, "telemetry_messages", folder, interval):
+        consume(stream, folder, handle, interval)
+
+
 def score_messages(
     spark: SparkSession, data: Data, folder: str, interval: str | None = None, run_no: int = 1
 ) -> DataFrame:
@@ -62,7 +63,8 @@ def score_messages(
     health = BatchTable(spark, f"{folder}/health", f"seq bigint, {HEALTH_RECORD}, run_no int")
 
     def score(readings: DataFrame, batch_id: int) -> None:
-        health.append(batch_id, scorer.score(history_free_features(readings, ROLLING)).withColumn("run_no", F.lit(run_no)))
+        records = scorer.score(history_free_features(readings, ROLLING))
+        health.append(batch_id, records.withColumn("run_no", F.lit(run_no)))
 
     consume(table_stream(spark, data, "telemetry_messages"), folder, on_readings(spark, folder, score), interval)
     return health.read()
@@ -71,7 +73,7 @@ def score_messages(
 def stream_score_telemetry(
     spark: SparkSession, data: Data, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Append a health record to `health` for every usable message, judging each on its own, without state."""
+    """Append a health record to `health` for every usable message, scoring each on its own, without state."""
     return score_messages(spark, data, job_folder(spark, output_dir, "stream_score_telemetry"), interval).drop("run_no")
 
 
@@ -85,15 +87,15 @@ def stream_score_with_history(
     folder = job_folder(spark, output_dir, "stream_score_with_history")
     scorer, history = HealthScorer.load(spark, data), FeatureHistory(spark, folder, ROLLING)
     health = BatchTable(spark, f"{folder}/health", f"seq bigint, {HEALTH_RECORD}")
-    set_aside = BatchTable(spark, f"{folder}/late_messages", f"{_MESSAGE_KEYS}, reason string, {doubles(ROLLING.channels)}")
+    late_schema = f"{_MESSAGE_KEYS}, reason string, {doubles(ROLLING.channels)}"
+    set_aside = BatchTable(spark, f"{folder}/late_messages", late_schema)
 
     def score(readings: DataFrame, batch_id: int) -> None:
         with history.advance(batch_id, readings) as (features, late):
             health.append(batch_id, scorer.score(own_rows(features)))
             set_aside.append(batch_id, late.withColumn("reason", F.lit("late")))
 
-    for stream in in_arrival_order(spark, data, "telemetry_messages", folder, interval):
-        consume(stream, folder, on_readings(spark, folder, score), interval)
+    _consume_in_order(spark, data, folder, score, interval)
     return health.read()
 
 
@@ -103,14 +105,14 @@ def stream_window_features(
     """Append each usable message's running and windowed statistics to `features`; a late message gets nulls."""
     folder = job_folder(spark, output_dir, "stream_window_features")
     history = FeatureHistory(spark, folder, LIVE_STATISTICS)
-    table = BatchTable(spark, f"{folder}/features", f"{_MESSAGE_KEYS}, is_late boolean, {doubles(LIVE_STATISTICS.derived)}")
+    schema = f"{_MESSAGE_KEYS}, is_late boolean, {doubles(LIVE_STATISTICS.derived)}"
+    table = BatchTable(spark, f"{folder}/features", schema)
 
     def append(readings: DataFrame, batch_id: int) -> None:
         with history.advance(batch_id, readings) as (features, late):
             table.append(batch_id, own_rows(features).unionByName(late, allowMissingColumns=True))
 
-    for stream in in_arrival_order(spark, data, "telemetry_messages", folder, interval):
-        consume(stream, folder, on_readings(spark, folder, append), interval)
+    _consume_in_order(spark, data, folder, append, interval)
     return table.read()
 
 
@@ -121,7 +123,7 @@ def stream_sequence_errors(
     interval: str | None = None,
     threshold: float = DEPLOYED_SEQUENCE_THRESHOLD,
 ) -> DataFrame:
-    """Run each unit's last ten timely readings through the saved network, and append the errors to `sequence_errors`."""
+    """Run each unit's last ten timely readings through the saved network, appending to `sequence_errors`."""
     folder = job_folder(spark, output_dir, "stream_sequence_errors")
     network, history = SavedModels(spark, data).network(), FeatureHistory(spark, folder, EXPANDING, LEAD_IN)
     schema = f"{_MESSAGE_KEYS}, mean_error double, max_error double, is_anomaly boolean"
@@ -129,11 +131,10 @@ def stream_sequence_errors(
 
     def watch(readings: DataFrame, batch_id: int) -> None:
         with history.advance(batch_id, readings) as (features, _):
-            errors = summarize_errors(step_errors(features, network, ("seq", "unit_number", "cycle")), threshold)
-            table.append(batch_id, errors.selectExpr("*", "steps_over > 0 AS is_anomaly"))
+            errors = step_errors(features, network, ("seq", "unit_number", "cycle"))
+            table.append(batch_id, flag_errors(errors, threshold))
 
-    for stream in in_arrival_order(spark, data, "telemetry_messages", folder, interval):
-        consume(stream, folder, on_readings(spark, folder, watch), interval)
+    _consume_in_order(spark, data, folder, watch, interval)
     return table.read()
 
 
@@ -143,9 +144,8 @@ def stream_readings_upsert(
     """Archive messages in `readings`, one row per unit and cycle. A resend replaces the whole row, however late."""
     folder = job_folder(spark, output_dir, "stream_readings_upsert")
     schema = f"unit_number bigint, cycle int, {ARRIVAL}, deliveries bigint, {doubles(CHANNELS)}"
-    archive = KeyedTable(
-        spark, f"{folder}/readings", schema, lambda rows: last_arrivals(rows, "unit_number", "cycle", counted="deliveries")
-    )
+    merge = keeping_last("unit_number", "cycle", counted="deliveries")
+    archive = KeyedTable(spark, f"{folder}/readings", schema, merge)
 
     def upsert(readings: DataFrame, batch_id: int) -> None:
         archive.upsert(batch_id, readings.selectExpr("*", "1L AS deliveries"))
@@ -157,13 +157,13 @@ def stream_readings_upsert(
 def stream_ingestion_rate(
     spark: SparkSession, data: Data, output_dir: str | None = None, interval: str | None = None, wait: str = "1 hour"
 ) -> DataFrame:
-    """Keep messages per minute in `rate`. A minute's count is released from state once stragglers have had their wait."""
+    """Keep messages per minute in `rate`. A minute leaves the state once stragglers have had their wait."""
     folder = job_folder(spark, output_dir, "stream_ingestion_rate")
     # A minute's count only ever rises, so the highest one is the latest.
-    latest = partial(last_arrivals, order="message_count")
-    rate = KeyedTable(spark, f"{folder}/rate", "window_start timestamp, message_count bigint", lambda rows: latest(rows, "window_start"))
+    merge = keeping_last("window_start", order="message_count")
+    rate = KeyedTable(spark, f"{folder}/rate", "window_start timestamp, message_count bigint", merge)
     for stream in in_arrival_order(spark, data, "telemetry_messages", folder, interval, ARRIVAL):
         counts = stream.withWatermark("ts", wait).groupBy(F.window("ts", "1 minute")).count()
         counts = counts.selectExpr("window.start AS window_start", "count AS message_count")
-        consume(counts, folder, lambda changed, batch_id: rate.upsert(batch_id, changed), interval, mode="update")
+        consume(counts, folder, updating(rate), interval, mode="update")
     return rate.read().withColumn("messages_per_second", F.col("message_count") / MINUTE)
