@@ -11,7 +11,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +39,8 @@ RUL_EXPANDING = "rul_expanding"
 RUL_ROLLING = "rul_rolling"
 FOREST_ROLLING = "forest_rolling"
 
-# A model is sent whole to every task, so tables beyond this many rows per model are refused.
-MAX_MODEL_ROWS = 10_000
+# A model is sent whole to every task, so a model table larger than this is refused.
+MAX_TABLE_BYTES = 64 * 2**20
 
 _KINDS = {Regressor: "regressor", Forest: "forest", RecurrentAutoencoder: "network", LinearAutoencoder: "linear"}
 _LAYERS = ("encoder", "decoder")
@@ -59,12 +58,18 @@ class SavedModels:
         self._locations = Locations.of(data)
 
     def table(self, name: str) -> DataFrame:
-        return self._spark.read.schema(MODEL_TABLES[name]).parquet(self._locations.path(name))
+        path = self._locations.path(name)
+        stored = SharedPath(self._spark, path)
+        if not stored.exists():
+            raise BundleError(f"The saved models are incomplete: {path} is missing.")
+        if stored.size() > MAX_TABLE_BYTES:
+            raise BundleError(f"{path} is too large to send to every task.")
+        return self._spark.read.schema(MODEL_TABLES[name]).parquet(path)
 
     def _fetch(self, rows: DataFrame, what: str) -> pa.Table:
-        fetched = rows.limit(MAX_MODEL_ROWS + 1).toArrow()
-        if not 0 < len(fetched) <= MAX_MODEL_ROWS:
-            raise BundleError(f"Expected 1 to {MAX_MODEL_ROWS} saved rows for {what}.")
+        fetched = rows.toArrow()
+        if not fetched:
+            raise BundleError(f"The saved models are incomplete: there are no rows for {what}.")
         return fetched
 
     @cached_property
@@ -205,7 +210,4 @@ def save_bundle(spark: SparkSession, folder: str, *models: Model) -> None:
 
 def load_bundle(spark: SparkSession, folder: str) -> dict[str, Model]:
     """The bundle's models by name. Raises BundleError if any part is missing or does not fit the rest."""
-    try:
-        return SavedModels(spark, folder).listed()
-    except AnalysisException as error:
-        raise BundleError(f"The bundle in {folder} is incomplete: {error.getMessage()}") from error
+    return SavedModels(spark, folder).listed()

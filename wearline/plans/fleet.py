@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.clock import utc_date
+from wearline.functions.clock import HOUR, utc_date
 from wearline.functions.life import is_low_life
 from wearline.operators.fleet import (
     FLEET_STATE,
@@ -69,6 +69,14 @@ def maintenance_watchlist(spark: SparkSession, data: Data, size: int = 100) -> D
     return first_rows(flagged, size, "priority", "predicted_rul", F.desc("anomaly_score"), "unit_number")
 
 
+def silent_units(spark: SparkSession, data: Data, hours: float = 24) -> DataFrame:
+    """Units that have sent no valid record in the log's last hours. The snapshot never expires, so it hides these."""
+    last_heard = _records(spark, data).groupBy("unit_number").agg(F.max("ts").alias("last_ts"))
+    newest = last_heard.agg(F.max(F.unix_micros("last_ts"))).scalar()
+    silence = (newest - F.unix_micros("last_ts")) / (HOUR * 1e6)
+    return last_heard.withColumn("silent_hours", silence).where(F.col("silent_hours") > hours)
+
+
 def health_messages(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Write every valid record to `messages` as the JSON that subscribers get, and return it decoded again."""
     messages = encode_health(_records(spark, data).drop("ts").distinct())

@@ -37,6 +37,11 @@ SELECT row_number() OVER (ORDER BY predicted_rul, anomaly_score DESC, unit_numbe
 FROM ({LATEST_RECORDS}) WHERE predicted_rul < 30 OR is_anomaly QUALIFY priority <= 100
 """
 
+UNITS_SILENT_FOR_A_DAY = f"""
+SELECT unit_number, max(ts) AS last_ts, (epoch_us(max(max(ts)) OVER ()) - epoch_us(max(ts))) / 3.6e9 AS silent_hours
+FROM {VALID_RECORDS} GROUP BY unit_number QUALIFY silent_hours > 24
+"""
+
 COUNTS_BY_DAY = f"""
 WITH dated AS (SELECT *, utc_time::DATE AS sent_date FROM {VALID_RECORDS})
 SELECT report_date, count(*) AS active_units, count(*) FILTER (anomalous) AS anomalous_units,

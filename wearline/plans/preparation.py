@@ -77,6 +77,11 @@ def audit_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def window_feature_table(spark: SparkSession, data: Data) -> DataFrame:
+    """Every training reading with both recipes' features in the sensors' own units, for plots and exploration."""
+    return labelled_features(read_table(spark, data, "train_readings"), EXPANDING, ROLLING)
+
+
 def prepare_expanding_features(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """The expanding recipe's scaled, labelled training table, exported as CSV to `features_csv` beside its scaler."""
     folder = job_folder(spark, output_dir, "prepare_expanding_features")

@@ -12,6 +12,14 @@ def _scaled(recipe: Recipe, fitted_on: str = "true") -> str:
     return each(f"({{0}} - {low}) / coalesce(nullif({high} - {low}, 0), 1) AS {{0}}", recipe.features)
 
 
+_ONLY_ROLLING = [name for name in ROLLING.features if name not in EXPANDING.features]
+
+UNSCALED_FEATURES = f"""
+SELECT line_no, unit_number, cycle, {each("expanding.{0}", EXPANDING.features)}, {each("rolling.{0}", _ONLY_ROLLING)},
+       expanding.rul
+FROM {_EXPANDING} AS expanding JOIN {_ROLLING} AS rolling USING (line_no, unit_number, cycle)
+"""
+
 EXPANDING_TRAINING_TABLE = f"SELECT line_no, unit_number, cycle, {_scaled(EXPANDING)}, rul FROM {_EXPANDING}"
 
 ROLLING_TRAINING_TABLE = f"""

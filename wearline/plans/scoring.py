@@ -7,17 +7,20 @@ from wearline.functions.health import anomaly_score, is_anomaly
 from wearline.functions.life import clip_rul, is_low_life
 from wearline.models.base import Autoencoder, Model
 from wearline.models.bundle import FOREST_ROLLING, RUL_EXPANDING, RUL_ROLLING, SavedModels, load_bundle, save_bundle
+from wearline.models.scaler import scale_features
 from wearline.models.trees import Regressor
-from wearline.operators.features import final_features, last_rows, unit_series, window_features
+from wearline.operators.columns import align_features
+from wearline.operators.features import final_features, history_free_features, last_rows, unit_series, window_features
 from wearline.operators.fleet import last_arrivals
 from wearline.operators.scoring import HealthScorer
 from wearline.operators.sequences import SEQUENCE_ROWS, step_errors, summarize_errors
 from wearline.operators.series import Series
-from wearline.plans.ingestion import load_telemetry_text
+from wearline.plans.ingestion import decode_telemetry, load_telemetry_text
 from wearline.recipes import EXPANDING, RECIPES, ROLLING
 from wearline.schema import HEALTH_FIELDS, ROW_KEYS
 from wearline.sources.folders import job_folder, store
 from wearline.sources.locations import Data
+from wearline.sources.messages import OK
 from wearline.sources.tables import read_table
 
 
@@ -59,6 +62,13 @@ def score_anomalies_batch(spark: SparkSession, data: Data, model_name: str = FOR
     return features.select(*ROW_KEYS, forest.outlier_score().alias("outlier_score")).withColumns(verdict)
 
 
+def live_model_inputs(spark: SparkSession, data: Data) -> DataFrame:
+    """The scaled, history-free features that live scoring gives the models for each message, to explain a score."""
+    scaler = SavedModels(spark, data).scaler(ROLLING.name)
+    features = history_free_features(decode_telemetry(spark, data).where(F.col("status") == OK), ROLLING)
+    return scale_features(align_features(features, scaler.features, keep=("seq", "unit_number", "cycle")), scaler)
+
+
 def backfill_health_records(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Rebuild `health` from stored readings with the live models. Of a repeated cycle, the last line counts."""
     scorer = HealthScorer.load(spark, data)

@@ -1,7 +1,7 @@
 """The batch scoring jobs in DuckDB's SQL."""
 
-from wearline.plans.fragments_sql import features, with_life, with_verdict
-from wearline.plans.ingestion_sql import GOOD_LINES
+from wearline.plans.fragments_sql import each, features, history_free, saved_scaled, with_life, with_verdict
+from wearline.plans.ingestion_sql import DECODED_MESSAGES, GOOD_LINES
 from wearline.recipes import EXPANDING, ROLLING
 
 LIFE_BY_READING = f"""
@@ -14,6 +14,14 @@ SELECT line_no, unit_number, cycle, outlier_score, decision, anomaly_score, is_a
 FROM {with_verdict(features("test_readings", ROLLING), ROLLING)}
 """
 
+HISTORY_FREE_INPUTS = f"""
+WITH usable AS MATERIALIZED (SELECT *, seq AS line_no FROM ({DECODED_MESSAGES}) WHERE status = 'ok')
+SELECT seq, unit_number, cycle, {each("max(value) FILTER (feature = '{0}') AS {0}", ROLLING.features)}
+FROM {saved_scaled(history_free("usable", ROLLING), ROLLING)}
+JOIN (SELECT line_no, seq, unit_number, cycle FROM usable) USING (line_no)
+GROUP BY seq, unit_number, cycle
+"""
+
 HEALTH_BY_CYCLE = f"""
 SELECT unit_number, cycle, predicted_rul, anomaly_score, is_anomaly
 FROM {with_verdict(with_life(features("test_readings", ROLLING), ROLLING), ROLLING)}

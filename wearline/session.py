@@ -1,7 +1,8 @@
 """Session setup and the size limits that operators read from the session."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,6 +32,17 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def build_session(app_name: str = "wearline", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and folders come from the cluster's own configuration."""
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}

@@ -16,7 +16,7 @@ from wearline.sources.locations import Data
 from wearline.sources.logs import BLANK, GOOD, parse_log_lines
 from wearline.sources.messages import decode_readings, encode_readings
 from wearline.sources.stored import KeyedTable
-from wearline.streaming.runner import checkpointed, start_consumer, table_stream, updating, wait_for
+from wearline.streaming.runner import checkpointed, start_updating, table_stream, wait_for
 
 
 def start_publisher(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -61,7 +61,7 @@ def stream_logs_to_fleet_state(
     def start_scorer() -> StreamingQuery:
         topic = spark.readStream.schema(f"{MESSAGES}, outcome string").parquet(f"{folder}/publisher/topic")
         updates = latest_health(topic.where(F.col("outcome") == GOOD), scorer)
-        return start_consumer(updates, folder, updating(fleet), interval, mode="update")
+        return start_updating(fleet, updates, folder, spark.sparkContext.defaultParallelism, interval)
 
     publisher = start_publisher(table_stream(spark, data, "telemetry_lines"), f"{folder}/publisher", interval)
     if interval:

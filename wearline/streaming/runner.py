@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearline.schema import TABLES
-from wearline.session import BATCH_BYTES, limit
+from wearline.session import BATCH_BYTES, limit, setting
 from wearline.sources.folders import SharedPath, materialize, temporary_tables
 from wearline.sources.locations import Data, Locations
 from wearline.sources.stored import BatchTable, KeyedTable
@@ -33,16 +33,35 @@ def checkpointed(stream: DataFrame, folder: str, interval: str | None) -> DataSt
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
-def start_consumer(
-    stream: DataFrame, folder: str, handle: Handler, interval: str | None = None, mode: str = "append"
-) -> StreamingQuery:
+def start_consumer(stream: DataFrame, folder: str, handle: Handler, interval: str | None = None) -> StreamingQuery:
     """Start passing each batch to `handle`. After a failure the last batch comes again, under the same id."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        # This is the stream's own session. Small batches then get few partitions even where they are cached.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         with temporary_tables():
             handle(batch, batch_id)
 
-    return checkpointed(stream, folder, interval).outputMode(mode).foreachBatch(handle_and_tidy).start()
+    return checkpointed(stream, folder, interval).foreachBatch(handle_and_tidy).start()
+
+
+def start_updating(
+    table: KeyedTable, aggregation: DataFrame, folder: str, state_partitions: int, interval: str | None = None
+) -> StreamingQuery:
+    """Start upserting the changed rows of a streaming aggregation into a table.
+
+    Every state partition costs a file per batch, so their number is chosen by the size of the state
+    rather than left at the session's shuffle partitions. The first run's choice stays with the checkpoint.
+    """
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if batch_id < table.next_number():
+            # The table has this redone batch already, but Spark advances its own state only if the rows are computed.
+            changed.write.save(format="noop", mode="overwrite")
+        table.upsert(batch_id, changed)
+
+    with setting(aggregation.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return checkpointed(aggregation, folder, interval).outputMode("update").foreachBatch(upsert).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -55,21 +74,9 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def consume(stream: DataFrame, folder: str, handle: Handler, interval: str | None = None, mode: str = "append") -> None:
+def consume(stream: DataFrame, folder: str, handle: Handler, interval: str | None = None) -> None:
     """Run a consumer to its end."""
-    wait_for(start_consumer(stream, folder, handle, interval, mode))
-
-
-def updating(table: KeyedTable) -> Handler:
-    """A handler that upserts the changed rows of a streaming aggregation."""
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        if batch_id < table.next_number():
-            # The table has this redone batch already, but Spark advances its own state only if the rows are computed.
-            changed.write.save(format="noop", mode="overwrite")
-        table.upsert(batch_id, changed)
-
-    return handle
+    wait_for(start_consumer(stream, folder, handle, interval))
 
 
 def in_arrival_order(

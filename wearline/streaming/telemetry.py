@@ -18,7 +18,7 @@ from wearline.sources.locations import Data
 from wearline.sources.messages import OK, decode_readings
 from wearline.sources.stored import BatchTable, KeyedTable
 from wearline.streaming.history import FeatureHistory
-from wearline.streaming.runner import Handler, consume, in_arrival_order, table_stream, updating
+from wearline.streaming.runner import Handler, consume, in_arrival_order, start_updating, table_stream, wait_for
 
 # The step error above which the deployed network raises an alarm.
 DEPLOYED_SEQUENCE_THRESHOLD = 0.008059226
@@ -26,6 +26,9 @@ DEPLOYED_SEQUENCE_THRESHOLD = 0.008059226
 # Every statistic that either recipe can have on a stream, for all of their sensors.
 LIVE_STATISTICS = Recipe("live", EXPANDING.dropped + SETTINGS, (("roll_mean", LIFE_MEAN), *ROLLING.statistics))
 
+# Messages are counted where they are read, and the state is only a row per open minute.
+_RATE_PARTITIONS = 4
+
 _MESSAGE_KEYS = "seq bigint, unit_number bigint, cycle int"
 
 
@@ -165,5 +168,5 @@ def stream_ingestion_rate(
     for stream in in_arrival_order(spark, data, "telemetry_messages", folder, interval, ARRIVAL):
         counts = stream.withWatermark("ts", wait).groupBy(F.window("ts", "1 minute")).count()
         counts = counts.selectExpr("window.start AS window_start", "count AS message_count")
-        consume(counts, folder, updating(rate), interval, mode="update")
+        wait_for(start_updating(rate, counts, folder, _RATE_PARTITIONS, interval))
     return rate.read().withColumn("messages_per_second", F.col("message_count") / MINUTE)
