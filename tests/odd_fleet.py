@@ -70,6 +70,7 @@ _EXPORTS = {
         ',,,n/a,nan,inf,1e999,-0.5,"",8',
         '"never closed,1,2,3,4,5,6,7,8,9',
         "short,1",
+        "x,1d,2,0x1p3,1F,Infinity, 0.5 ,6,7f,8",
         *["x,1e-1,2,+.5,3,4,5,6,12.5,8"] * 100,
     ],
 }

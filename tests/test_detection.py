@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from wearline.models.bundle import BundleError, SavedModels, load_bundle, save_bundle, save_scalers
+from wearline.models.bundle import BundleError, SavedModels, load_bundle, save_bundle, save_scaler
 from wearline.models.forest import ForestSettings, grow_forest
 from wearline.models.scaler import Scaler
 from wearline.plans import detection
@@ -81,7 +81,7 @@ def test_recalibration_changes_only_the_threshold(spark, small_data, out):
 def test_incomplete_or_mismatched_bundles_are_refused(spark, small_data, out):
     saved = SavedModels(spark, small_data)
     model = saved.regressor("rul_expanding")
-    save_scalers(spark, out, model.scaler)
+    save_scaler(spark, out, model.scaler)
     with pytest.raises(BundleError, match="incomplete"):
         load_bundle(spark, out)
 
@@ -92,6 +92,6 @@ def test_incomplete_or_mismatched_bundles_are_refused(spark, small_data, out):
         load_bundle(spark, out)
 
     save_bundle(spark, out, model)
-    save_scalers(spark, out, replace(saved.scaler("rolling"), recipe="expanding"))
+    save_scaler(spark, out, replace(saved.scaler("rolling"), recipe="expanding"))
     with pytest.raises(BundleError, match="scaler lacks"):
         load_bundle(spark, out)

@@ -30,6 +30,7 @@ def no_data(small_data, tmp_path_factory):
         (evaluation.boosting_error_curve, 150, {"validation_rmse": None, "is_best": False}),
         (detection.recalibrate_forest_threshold, 1, {"healthy_rows": 0, "new_threshold": None}),
         (reconstruction.reconstruction_threshold, 1, {"error_count": 0, "threshold": None}),
+        (reconstruction.approx_reconstruction_threshold, 1, {"error_count": 0, "threshold": None}),
         (health.stream_dashboard, 1, {"active_units": 0, "low_life_units": 0}),
         (telemetry.stream_window_features, 0, {}),
     ],

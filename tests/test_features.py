@@ -8,15 +8,16 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.plain import running_statistics
-from wearline.models.bundle import SavedModels
+from wearline.models.bundle import SavedModels, save_scaler
 from wearline.models.scaler import fit_scaler, scale_features
 from wearline.operators.columns import align_features
 from wearline.operators.features import final_features, unit_series, window_features
 from wearline.operators.moments import backfill, running_totals, sliding_moments
-from wearline.operators.sequences import sequence_table
+from wearline.operators.sequences import LEAD_IN, sequence_table
 from wearline.plans.exports import adopt_prepared_csv
 from wearline.plans.feature_store import FeatureStore, merge_feature_load
 from wearline.plans.preparation import (
+    fit_serving_scaler,
     holdout_scaled_features,
     labelled_features,
     prepare_rolling_features,
@@ -24,7 +25,7 @@ from wearline.plans.preparation import (
 )
 from wearline.plans.preparation_sql import EXPANDING_TRAINING_TABLE
 from wearline.recipes import EXPANDING, RECIPES, ROLLING, Recipe
-from wearline.schema import CHANNELS, ROW_KEYS
+from wearline.schema import CHANNELS
 from wearline.sources.folders import small_table
 from wearline.sources.tables import read_table
 
@@ -89,7 +90,7 @@ def test_features_cross_segments_through_outages_and_spikes(spark):
 
 def test_sequences_stay_within_a_unit(spark):
     series = unit_series(readings_of(spark, [1.0] * 9, [None] * 10, list(map(float, range(12)))))
-    sequences = sequence_table(series, ["sensor_2"], ROW_KEYS).orderBy("line_no").collect()
+    sequences = sequence_table(series.segments(LEAD_IN), ["sensor_2"]).orderBy("line_no").collect()
     spans = [(row.unit_number, row.first_cycle, row.cycle) for row in sequences]
     assert spans == [(1, 1, 10), (2, 1, 10), (2, 2, 11), (2, 3, 12)]
     assert sequences[0].feature_steps == [[0.0]] * 10
@@ -131,6 +132,16 @@ def test_rolling_table_is_audited_and_its_scaler_saved(spark, small_data, out):
     assert read_prepared(spark, ROLLING, out)[1].features == ROLLING.features
 
 
+def test_a_new_scaler_replaces_only_that_of_its_recipe(spark, small_data, out):
+    deployed = SavedModels(spark, small_data)
+    for scaler in deployed.scalers():
+        save_scaler(spark, out, scaler)
+    ranges = fit_serving_scaler(spark, small_data, out).orderBy("feature_no").collect()
+    saved = SavedModels(spark, out)
+    assert list(saved.scaler("rolling").low) == [row.low for row in ranges] != list(deployed.scaler("rolling").low)
+    assert list(saved.scaler("expanding").low) == list(deployed.scaler("expanding").low)
+
+
 def test_holdout_sets_are_written_apart(spark, small_data, out):
     holdout_scaled_features(spark, small_data, out)
     train = pq.read_table(f"{out}/features/unit_set=train").to_pandas()

@@ -97,7 +97,7 @@ def test_export_problems_are_reported(spark, odd_data, out):
     assert Counter(pq.read_table(f"{out}/rejected_records")["file_name"].to_pylist())["quoted"] == 2
     exports.attach_keys_by_position(spark, odd_data, out)
     mismatches = {name: tuple(counts) for name, *counts in spark.read.parquet(f"{out}/count_mismatches").collect()}
-    assert (mismatches["quoted"], mismatches["keys_only"]) == ((104, 92), (1, 0))
+    assert (mismatches["quoted"], mismatches["keys_only"]) == ((105, 92), (1, 0))
     assert "header_only" not in mismatches
 
 

@@ -31,6 +31,11 @@ def is_decimal(text: Column) -> Column:
     return text.rlike(rf"\A\s*+{DECIMAL}\s*+\z")
 
 
+def only_decimals_castable(text: Column) -> Column:
+    """The text with the letters of type suffixes and hexadecimals spoiled, so that many fields can be cast at once."""
+    return F.regexp_replace(text, "[dDfFxX]", "?")
+
+
 def parse_decimal(text: Column) -> Column:
     """The finite decimal number that the text spells, else null."""
     value = text.try_cast("double")

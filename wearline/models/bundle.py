@@ -187,9 +187,15 @@ def _write(spark: SparkSession, folder: str, table: str, rows: list[dict]) -> No
     write(small_table(spark, rows, MODEL_TABLES[table]), Locations(folder).path(table))
 
 
-def save_scalers(spark: SparkSession, folder: str, *scalers: Scaler) -> None:
-    """Replace the scalers saved in a folder."""
-    _write(spark, folder, "saved_scalers", [_scaler_row(scaler) for scaler in scalers])
+def _has(spark: SparkSession, folder: str, table: str) -> bool:
+    return SharedPath(spark, Locations(folder).path(table)).exists()
+
+
+def save_scaler(spark: SparkSession, folder: str, scaler: Scaler) -> None:
+    """Save a scaler in a folder, in place of an earlier one of its recipe and beside those of other recipes."""
+    earlier = SavedModels(spark, folder).scalers() if _has(spark, folder, "saved_scalers") else []
+    scalers = [other for other in earlier if other.recipe != scaler.recipe] + [scaler]
+    _write(spark, folder, "saved_scalers", list(map(_scaler_row, scalers)))
 
 
 def save_bundle(spark: SparkSession, folder: str, *models: Model) -> None:
@@ -197,12 +203,11 @@ def save_bundle(spark: SparkSession, folder: str, *models: Model) -> None:
     scalers = {model.scaler.recipe: model.scaler for model in models}
     if any(_scaler_row(model.scaler) != _scaler_row(scalers[model.scaler.recipe]) for model in models):
         raise BundleError("Models of one recipe must share one scaler to be saved together.")
-    tables: dict[str, list[dict]] = {}
+    tables = {"saved_scalers": list(map(_scaler_row, scalers.values()))}
     for table, rows in map(_model_rows, models):
         tables.setdefault(table, []).extend(rows)
-    if SharedPath(spark, Locations(folder).path("saved_manifest")).exists():
+    if _has(spark, folder, "saved_manifest"):
         _write(spark, folder, "saved_manifest", [])
-    save_scalers(spark, folder, *scalers.values())
     for table, rows in tables.items():
         _write(spark, folder, table, rows)
     _write(spark, folder, "saved_manifest", [_manifest_entry(model) for model in models])

@@ -13,7 +13,7 @@ from wearline.arrays import list_column, list_rows, matrix, nullable, whole_segm
 from wearline.functions.numbers import finite_sql
 from wearline.operators.columns import named, with_sql
 from wearline.operators.moments import backfill, running_totals, sliding_moments
-from wearline.operators.series import Series, own_rows
+from wearline.operators.series import Series, in_segment_order, own_rows
 from wearline.operators.skew import broadcast_if_small
 from wearline.recipes import (
     BACKFILLED_STD,
@@ -74,7 +74,7 @@ def segment_features(series: Series, *recipes: Recipe, lead_in: int = 0) -> Data
     keep = [*rows.columns, "last_cycle"]
     if series.long is not None:
         rows = rows.unionByName(_context_rows(series, derived, reach), allowMissingColumns=True)
-    return _with_statistics(series.in_order(rows), derived, keep)
+    return _with_statistics(rows, series.order, derived, keep)
 
 
 def _sensors_of(derived: Derived) -> list[str]:
@@ -130,15 +130,15 @@ def _first_stds(series: Series, sensors: list[str]) -> DataFrame | None:
         return None
     rows = series.long_segments(WINDOW_ROWS - 1).join(broadcast_if_small(in_outage, count), segment, "left_semi")
     stds = {f"{sensor}_first_std": (sensor, WINDOW_STD) for sensor in sensors}
-    rows = _with_statistics(series.in_order(rows), stds, [*segment, "position", "borrowed"]).where("NOT borrowed")
+    rows = _with_statistics(rows, series.order, stds, [*segment, "position", "borrowed"]).where("NOT borrowed")
     firsts = {name: f"min_by({name}, position) FILTER (WHERE {name} IS NOT NULL)" for name in stds}
     return rows.groupBy(*segment).agg(*named(firsts))
 
 
-def _with_statistics(segments: DataFrame, derived: Derived, keep: list[str]) -> DataFrame:
-    """Append the derived features to the `keep` columns of rows that are in segment order."""
+def _with_statistics(segments: DataFrame, order: tuple[str, ...], derived: Derived, keep: list[str]) -> DataFrame:
+    """Shuffle rows into segment order, and append the derived features to their `keep` columns."""
     blanks = {name: f"nvl({name}, {blank})" if name in segments.columns else blank for name, blank in _CONTEXT.items()}
-    segments = with_sql(segments, blanks)
+    segments = with_sql(in_segment_order(segments, "unit_number", *order), blanks)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, lengths in whole_segments(batches):

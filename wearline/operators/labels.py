@@ -7,6 +7,8 @@ from wearline.functions.life import is_failing, is_healthy, rul_label
 from wearline.operators.quantiles import values_at
 from wearline.operators.skew import attach
 from wearline.schema import HAS_KEYS
+from wearline.session import SORT_ROWS, limit
+from wearline.sources.folders import materialize
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -33,8 +35,11 @@ def with_cohorts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"is_healthy": is_healthy(cycle), "is_failing": is_failing(cycle, F.col("last_cycle"))})
 
 
-def _units(readings: DataFrame) -> DataFrame:
-    return readings.where(HAS_KEYS).select("unit_number").distinct()
+def _units(readings: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct units and their number. Many units take several passes to rank, so they are stored first."""
+    units = readings.where(HAS_KEYS).select("unit_number").distinct()
+    count = units.count()
+    return (materialize(units) if count > limit(readings.sparkSession, SORT_ROWS) else units), count
 
 
 def is_training_unit(readings: DataFrame, train_percent: int = 80) -> Column:
@@ -43,8 +48,7 @@ def is_training_unit(readings: DataFrame, train_percent: int = 80) -> Column:
     Splitting by unit keeps a machine's rows on one side. Only the first held-out unit number is
     looked up, so the filter is a plain comparison that reaches the scan.
     """
-    units = _units(readings)
-    count = units.count()
+    units, count = _units(readings)
     rank = count * train_percent // 100
     if rank == count:
         return F.lit(True)
@@ -57,8 +61,7 @@ def unit_set(is_training: Column) -> Column:
 
 def unit_fold(readings: DataFrame, folds: int) -> Column:
     """A unit's fold, from 1: the units in rising order are dealt into runs of nearly equal length."""
-    units = _units(readings)
-    count = units.count()
+    units, count = _units(readings)
     first_ranks = [rank for fold in range(1, folds) if (rank := -(-fold * count // folds)) < count]
     first_units = values_at(units, count, sorted(set(first_ranks))) if first_ranks else {}
     return sum(((F.col("unit_number") >= first_units[rank]).cast("int") for rank in first_ranks), F.lit(1))

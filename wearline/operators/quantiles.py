@@ -1,22 +1,28 @@
-"""Exact order statistics without sorting all values, or gathering them in one task."""
+"""Quantiles, estimated or exact, without sorting all values, or gathering them in one task."""
 
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.session import SORT_ROWS, limit
 
-# For jobs that settle for an estimate: percentile_approx is then off by at most the inverse of this, in rank.
-QUANTILE_ACCURACY = 4_000
+# A KLL sketch of this size is off by about 0.0002 in rank.
+_SKETCH_SIZE = 16_384
 
 # Pivots are taken from a sample of about this many values, this share of it to either side of a rank.
 _PIVOT_SAMPLE = 100_000
 _PIVOT_MARGIN = 0.005
 
 
+def estimated_quantiles(column: str, *shares: float) -> Column:
+    """An aggregate that estimates these quantiles of a double column from one mergeable sketch; null without values."""
+    sketch = F.kll_sketch_agg_double(column, _SKETCH_SIZE)
+    return F.when(F.count(column) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(shares))))
+
+
 def _pick_sorted(few_values: DataFrame, places: Iterable[str | int]) -> list:
     ordered = few_values.agg(F.sort_array(F.collect_list("value")).alias("ordered"))
     return list(ordered.selectExpr(*(f"ordered[{place}]" for place in places)).first())

@@ -67,11 +67,7 @@ class Series:
         short = self.short.selectExpr("*", "0L AS segment", "false AS borrowed")
         return short if self.long is None else short.unionByName(self.long_segments(lead_in).drop("position"))
 
-    def in_order(self, segments: DataFrame) -> DataFrame:
-        """Segmented rows laid out for mapInArrow: each segment whole, contiguous and sorted in one partition."""
-        return segments.repartition(self.key, "segment").sortWithinPartitions(self.key, "segment", *self.order)
-
-    def window(self) -> WindowSpec:
+    def _window(self) -> WindowSpec:
         """The window over one segment, for the rows that `segments` returns."""
         return Window.partitionBy(self.key, "segment").orderBy(*self.order)
 
@@ -85,7 +81,7 @@ class Series:
 
     def with_previous(self, *columns: str) -> DataFrame:
         """The rows with a struct `previous` of these columns from the row before; null on a key's first."""
-        previous = F.lag(F.struct(*columns)).over(self.window())
+        previous = F.lag(F.struct(*columns)).over(self._window())
         return own_rows(self.segments(lead_in=1).withColumn("previous", previous))
 
     def with_earlier_max(self, column: str, name: str) -> DataFrame:
@@ -100,10 +96,15 @@ class Series:
         rows = self.long_segments()
         peaks = rows.groupBy(self.key, "segment").agg(F.max(column).alias("peak"))
         carried = peaks.withColumn("peak", before("peak", Window.partitionBy(self.key).orderBy("segment")))
-        rows = rows.withColumn(name, before(column, self.window())).join(carried, [self.key, "segment"])
+        rows = rows.withColumn(name, before(column, self._window())).join(carried, [self.key, "segment"])
         return short.unionByName(own_rows(rows.withColumn(name, F.greatest(name, "peak"))).drop("position", "peak"))
 
 
+def in_segment_order(segments: DataFrame, key: str, *order: str) -> DataFrame:
+    """Segmented rows laid out for mapInArrow: each segment whole, contiguous and sorted in one partition."""
+    return segments.repartition(key, "segment").sortWithinPartitions(key, "segment", *order)
+
+
 def own_rows(segments: DataFrame) -> DataFrame:
     """Segmented rows without the borrowed copies and the columns that mark them."""
     return segments.where("NOT borrowed").drop("segment", "borrowed")

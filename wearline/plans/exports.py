@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.numbers import parse_decimal
+from wearline.functions.numbers import finite_sql, is_finite
 from wearline.functions.text import is_blank
-from wearline.models.bundle import SavedModels, save_scalers
+from wearline.models.bundle import SavedModels, save_scaler
 from wearline.models.scaler import Scaler
 from wearline.operators.columns import align_features, named
 from wearline.operators.scoring import HealthScorer
@@ -80,7 +80,7 @@ def adopt_prepared_csv(spark: SparkSession, path: str, output_dir: str, recipe:
     table = read_csv(spark, path).withColumnRenamed("time", "cycle")
     keys = ("monotonically_increasing_id() AS line_no", "bigint(unit_number) AS unit_number", "int(cycle) AS cycle")
     features = align_features(table, recipe.features, keep=(*keys, "int(RUL) AS rul"))
-    save_scalers(spark, output_dir, Scaler.identity_for(recipe.name, recipe.features))
+    save_scaler(spark, output_dir, Scaler.identity_for(recipe.name, recipe.features))
     return store(features.selectExpr(*ROW_KEYS, *recipe.features, "rul"), f"{output_dir}/features")
 
 
@@ -88,19 +88,18 @@ def feature_export_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Each export's shape, its missing feature cells and its range of values, which scaling should keep in [0, 1]."""
     lines = read_table(spark, data, "feature_csv_lines")
     headers = file_headers(lines).withColumn("is_feature", F.transform("names", lambda name: ~name.isin(*NON_FEATURES)))
-    cells = F.filter("fields", lambda _, index: F.col("is_whole") & F.get("is_feature", index))
-    records = file_records(lines, headers).withColumn("cells", F.transform(cells, parse_decimal))
+    headers = headers.withColumn("feature_count", F.size(F.array_remove("is_feature", False)))
+    numbers = F.filter("cells", lambda cell, index: F.col("is_whole") & F.get("is_feature", index) & is_finite(cell))
+    records = file_records(lines, headers).withColumn("numbers", numbers)
     counts = {
         "row_count": "count_if(is_whole)",
         "rejected_rows": "count_if(NOT is_whole)",
-        "null_cells": "sum(size(filter(cells, cell -> cell IS NULL)))",
-        "outside_cells": "sum(size(filter(cells, cell -> cell < 0 OR cell > 1)))",
+        "null_cells": "sum(feature_count - size(numbers)) FILTER (WHERE is_whole)",
+        "outside_cells": "sum(size(filter(numbers, cell -> cell < 0 OR cell > 1)))",
     }
-    extremes = {"min_value": "min(array_min(cells))", "max_value": "max(array_max(cells))"}
+    extremes = {"min_value": "min(array_min(numbers))", "max_value": "max(array_max(numbers))"}
     contents = records.groupBy("file_name").agg(*named(counts | extremes))
-    shapes = headers.selectExpr(
-        "file_name", "size(names) AS column_count", "size(array_remove(is_feature, false)) AS feature_count"
-    )
+    shapes = headers.selectExpr("file_name", "size(names) AS column_count", "feature_count")
     return shapes.join(contents, "file_name", "left").fillna(0, subset=list(counts))
 
 
@@ -114,7 +113,7 @@ def attach_keys_by_position(spark: SparkSession, data: Data, output_dir: str | N
     exports = read_table(spark, data, "feature_csv_lines")
     headers = file_headers(exports).withColumn("label_place", F.array_position("names", "RUL").cast("int") - 1)
     files = headers.select("file_name")
-    label = F.when(F.col("is_whole"), parse_decimal(F.get("fields", F.col("label_place"))))
+    label = F.when(F.col("is_whole"), F.expr(finite_sql("get(cells, label_place)")))
     records = file_records(exports, headers)
     all_logs = spread(read_table(spark, data, "telemetry_lines"))
     logs = attach(all_logs, files, "file_name").where(~is_blank(F.col("line")))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.life import sample_weight
-from wearline.models.bundle import SavedModels, save_scalers
+from wearline.models.bundle import SavedModels, save_scaler
 from wearline.models.scaler import Scaler, fit_scaler, scale_features
 from wearline.operators.columns import align_features, fill_missing
-from wearline.operators.features import final_features, unit_series, usable_readings, window_features
+from wearline.operators.features import final_features, segment_features, unit_series, usable_readings, window_features
 from wearline.operators.fleet import first_rows
 from wearline.operators.labels import is_training_unit, last_cycles, unit_set, with_cohorts, with_last_cycle, with_rul
-from wearline.operators.sequences import sequence_table
-from wearline.operators.series import Series
+from wearline.operators.sequences import LEAD_IN, sequence_table
+from wearline.operators.series import in_segment_order, own_rows
 from wearline.operators.skew import broadcast_if_small
 from wearline.recipes import EXPANDING, ROLLING, Recipe
 from wearline.schema import ROW_KEYS, doubles
@@ -50,7 +50,7 @@ def _scaled_training_table(spark: SparkSession, data: Data, recipe: Recipe, fold
     """
     features = for_training(labelled_features(read_table(spark, data, "train_readings"), recipe), recipe)
     scaler = fit_scaler(features, recipe)
-    save_scalers(spark, folder, scaler)
+    save_scaler(spark, folder, scaler)
     return scale_features(features, scaler)
 
 
@@ -65,6 +65,20 @@ def read_prepared(spark: SparkSession, recipe: Recipe, folder: str) -> tuple[Dat
     return features, SavedModels(spark, folder).scaler(recipe.name)
 
 
+def _scaled_segments(spark: SparkSession, data: Data, recipe: Recipe) -> tuple[DataFrame, Scaler]:
+    series = unit_series(read_table(spark, data, "train_readings"), recipe)
+    segments = segment_features(series, recipe, lead_in=LEAD_IN)
+    scaler = fit_scaler(own_rows(segments), recipe)
+    return scale_features(segments, scaler), scaler
+
+
+def prepare_sequences(spark: SparkSession, data: Data, recipe: Recipe, folder: str) -> tuple[DataFrame, Scaler]:
+    """As `prepare`, for sequence models: `features` keeps its segments, and is read back in segment order."""
+    segments, scaler = _scaled_segments(spark, data, recipe)
+    stored = store(segments.selectExpr(*ROW_KEYS, *recipe.features, "segment", "borrowed"), f"{folder}/features")
+    return in_segment_order(stored, "unit_number", "cycle", "line_no"), scaler
+
+
 def audit_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row with a feature table's shape, its null cells and the extremes of all its values."""
     cells = rows.selectExpr(f"explode(array({', '.join(features)})) AS value")
@@ -100,8 +114,9 @@ def fit_serving_scaler(spark: SparkSession, data: Data, output_dir: str | None =
     """Fit and save the scaler for live scoring, and list its ranges, which ignore missing values."""
     folder = job_folder(spark, output_dir, "fit_serving_scaler")
     features = window_features(unit_series(read_table(spark, data, "train_readings"), ROLLING), ROLLING)
-    save_scalers(spark, folder, fit_scaler(features, ROLLING))
-    ranges = SavedModels(spark, folder).table("saved_scalers").selectExpr("posexplode(features) AS (place, range)")
+    save_scaler(spark, folder, fit_scaler(features, ROLLING))
+    saved = SavedModels(spark, folder).table("saved_scalers").where(F.col("recipe") == ROLLING.name)
+    ranges = saved.selectExpr("posexplode(features) AS (place, range)")
     return ranges.selectExpr("range.feature", "place + 1 AS feature_no", "range.low", "range.high")
 
 
@@ -111,7 +126,7 @@ def holdout_scaled_features(spark: SparkSession, data: Data, output_dir: str | N
     readings = read_table(spark, data, "train_readings")
     features, is_training = labelled_features(readings, EXPANDING), is_training_unit(readings)
     scaler = fit_scaler(features.where(is_training), EXPANDING)
-    save_scalers(spark, folder, scaler)
+    save_scaler(spark, folder, scaler)
     scaled = scale_features(features, scaler).withColumn("unit_set", unit_set(is_training))
     return store(scaled.selectExpr(*ROW_KEYS, "unit_set", *EXPANDING.features, "rul"), f"{folder}/features", "unit_set")
 
@@ -137,10 +152,10 @@ def final_cycle_features(spark: SparkSession, data: Data) -> DataFrame:
     return scale_features(align_features(latest, scaler.features, keep=("unit_number", "cycle", "line_no")), scaler)
 
 
-def sliding_sequences(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
-    """Prepare the expanding recipe and cut it into overlapping ten-row sequences, none of which crosses units."""
-    features = prepare(spark, data, EXPANDING, job_folder(spark, output_dir, "sliding_sequences"))
-    return sequence_table(Series.of(features, "unit_number", "cycle", "line_no"), EXPANDING.features, ROW_KEYS)
+def sliding_sequences(spark: SparkSession, data: Data) -> DataFrame:
+    """The expanding recipe's scaled features as overlapping ten-row sequences, none of which crosses units."""
+    segments, _ = _scaled_segments(spark, data, EXPANDING)
+    return sequence_table(segments, EXPANDING.features)
 
 
 def training_prefix(

@@ -9,7 +9,7 @@ from wearline.functions.numbers import double_sql, finite_sql, is_finite
 from wearline.models.bundle import SavedModels
 from wearline.operators.features import unit_series, usable_readings, window_features
 from wearline.operators.labels import with_cohorts, with_last_cycle, with_rul
-from wearline.operators.quantiles import QUANTILE_ACCURACY
+from wearline.operators.quantiles import estimated_quantiles
 from wearline.operators.series import Series
 from wearline.operators.skew import spread
 from wearline.recipes import RECIPES
@@ -81,7 +81,7 @@ def approx_sensor_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     members = spread(rows.selectExpr(cohorts, *SENSORS).where("cohort IS NOT NULL"))
     bands = _sensor_values(members, "cohort").groupBy("cohort", "column_no").agg(
         F.count("*").alias("value_count"),
-        F.percentile_approx("value", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("band"),
+        estimated_quantiles("value", 0.05, 0.5, 0.95).alias("band"),
     )
     quantiles = ("band[0] AS p05", "band[1] AS p50", "band[2] AS p95")
     return bands.selectExpr("cohort", _SENSOR_NAME, "value_count", *quantiles)

@@ -14,7 +14,7 @@ from wearline.operators.features import final_features, history_free_features, l
 from wearline.operators.fleet import last_arrivals
 from wearline.operators.scoring import HealthScorer
 from wearline.operators.sequences import SEQUENCE_ROWS, step_errors, summarize_errors
-from wearline.operators.series import Series
+from wearline.operators.series import Series, in_segment_order
 from wearline.plans.ingestion import decode_telemetry, load_telemetry_text
 from wearline.recipes import EXPANDING, RECIPES, ROLLING
 from wearline.schema import HEALTH_FIELDS, ROW_KEYS
@@ -41,7 +41,7 @@ def final_sequence_errors(readings: DataFrame, model: Autoencoder) -> DataFrame:
     """The mean `sequence_error` of each unit's last ten readings, for units that have that many."""
     order = ("cycle", "line_no")
     tails = Series("unit_number", order, last_rows(features_for(readings, model), SEQUENCE_ROWS, *order))
-    errors = step_errors(tails.in_order(tails.segments()), model, ["unit_number"])
+    errors = step_errors(in_segment_order(tails.segments(), "unit_number", *order), model, ["unit_number"])
     return summarize_errors(errors).selectExpr("unit_number", "mean_error AS sequence_error")
 
 

@@ -10,7 +10,10 @@ from wearline.sources.logs import GOOD, parse_log_lines
 
 
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """An input table, from Parquet or, for readings and lines, from the raw text files."""
+    """An input table, from Parquet or, for readings and lines, from the raw text files.
+
+    Readings from text are the good lines only; load_telemetry_text also accounts for the others.
+    """
     path, schema = Locations.of(data).path(table), StructType.fromDDL(TABLES[table])
     if path.endswith(".parquet") or "line_no" not in schema.names:
         return spark.read.schema(schema).parquet(path)

@@ -16,7 +16,7 @@ from wearline.sources.locations import Data
 from wearline.sources.logs import BLANK, GOOD, parse_log_lines
 from wearline.sources.messages import decode_readings, encode_readings
 from wearline.sources.stored import KeyedTable
-from wearline.streaming.runner import checkpointed, start_updating, table_stream, wait_for
+from wearline.streaming.runner import checkpointed, spread_table_stream, start_updating, wait_for
 
 
 def start_publisher(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -63,7 +63,7 @@ def stream_logs_to_fleet_state(
         updates = latest_health(topic.where(F.col("outcome") == GOOD), scorer)
         return start_updating(fleet, updates, folder, spark.sparkContext.defaultParallelism, interval)
 
-    publisher = start_publisher(table_stream(spark, data, "telemetry_lines"), f"{folder}/publisher", interval)
+    publisher = start_publisher(spread_table_stream(spark, data, "telemetry_lines"), f"{folder}/publisher", interval)
     if interval:
         wait_for(publisher, start_scorer())
     else:

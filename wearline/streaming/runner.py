@@ -21,6 +21,7 @@ Handler = Callable[[DataFrame, int], None]
 MIN_DELIVERIES = 2
 
 _POLL_SECONDS = 5
+_SPLIT_BYTES = 128 * 2**20
 
 
 def table_stream(spark: SparkSession, data: Data, table: str) -> DataFrame:
@@ -28,6 +29,13 @@ def table_stream(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return read_topic(spark, Locations.of(data).path(table), TABLES[table])
 
 
+def spread_table_stream(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """As table_stream, shared among all cores if the table is too small to give each of them a split."""
+    stream, cores = table_stream(spark, data, table), spark.sparkContext.defaultParallelism
+    is_small = SharedPath(spark, Locations.of(data).path(table)).size() < cores * _SPLIT_BYTES
+    return stream.repartition(cores) if is_small else stream
+
+
 def checkpointed(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
