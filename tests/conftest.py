@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_fleet import write_odd_fleet
-from wearline.session import BROADCAST_ROWS, LONG_SERIES_ROWS, REWRITE_BYTES, SORT_ROWS, build_session
+from wearline.session import BROADCAST_ROWS, HOT_KEY_ROWS, MAX_KEY_ROWS, REWRITE_BYTES, SORT_ROWS, build_session
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -66,5 +66,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def tiny_limits(configure: Callable[[dict], None]) -> None:
     """Limits so low that small tables take the paths meant for huge ones."""
-    limits = {LONG_SERIES_ROWS: 40, BROADCAST_ROWS: 2, SORT_ROWS: 8, REWRITE_BYTES: 0}
+    limits = {HOT_KEY_ROWS: 40, MAX_KEY_ROWS: 40, BROADCAST_ROWS: 2, SORT_ROWS: 8, REWRITE_BYTES: 0}
     configure(limits | {"spark.sql.execution.arrow.maxRecordsPerBatch": 97})

@@ -141,7 +141,7 @@ def write_odd_fleet(source: Path, target: Path) -> None:
 
     def as_lines(files: dict[str, list[str]]) -> list[dict]:
         return [
-            {"file_name": name, "line_no": 2 * number, "line": line}
+            {"file_name": name, "line_no": 5 * (number // 3) + 2, "line": line}
             for name, lines in files.items()
             for number, line in enumerate(lines, start=1)
         ]

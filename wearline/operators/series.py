@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline.operators.skew import MAX_HOT_KEYS, hot_keys
-from wearline.session import LONG_SERIES_ROWS, limit
+from wearline.session import HOT_KEY_ROWS, limit
 from wearline.sources.folders import materialize
 
 # Borrowed rows come from the one segment before, so no segment is shorter than the longest lead-in.
@@ -44,9 +44,9 @@ class Series:
         hot = hot_keys(rows, key)
         if not hot:
             return cls(key, order, rows)
+        # With too many long keys to list, every key is treated as long.
         is_long = F.col(key).isin(list(hot)) if len(hot) < MAX_HOT_KEYS else F.lit(True)
-        largest = limit(rows.sparkSession, LONG_SERIES_ROWS)
-        segment_rows = max(MAX_LEAD_IN, largest // 16, min(largest, max(hot.values()) // 256))
+        segment_rows = _segment_rows(max(hot.values()), limit(rows.sparkSession, HOT_KEY_ROWS))
         long = rows.where(is_long).distinct() if has_copies else rows.where(is_long)
         return cls(key, order, rows.where(~is_long), _with_position(long, key, order), segment_rows)
 
@@ -110,6 +110,11 @@ def own_rows(segments: DataFrame) -> DataFrame:
     return segments.where("NOT borrowed").drop("segment", "borrowed")
 
 
+def _segment_rows(longest: int, most: int) -> int:
+    """Hundreds of segments spread evenly over the tasks; very short ones would consist mostly of borrowed rows."""
+    return max(MAX_LEAD_IN, most // 16, min(most, longest // 256))
+
+
 def _with_position(rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
     """Number each key's rows from 0 with a distributed sort.
 

@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.session import BROADCAST_ROWS, LONG_SERIES_ROWS, limit
+from wearline.session import BROADCAST_ROWS, HOT_KEY_ROWS, MAX_KEY_ROWS, limit
 
 # Keys past this rank hold under a thousandth of the rows each.
 MAX_HOT_KEYS = 1_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:
-    """Row counts of the keys with too many rows for one task: the MAX_HOT_KEYS largest of them."""
+    """Row counts of the keys with too many rows for one task: the MAX_HOT_KEYS largest of them.
+
+    Splitting costs a few extra stages, so none is called hot while even the largest key is within
+    the memory limit and under half of one core's share of the rows.
+    """
+    spark = rows.sparkSession
     counts = rows.where(F.isnotnull(key)).groupBy(key).count()
-    hot = counts.where(F.col("count") > limit(rows.sparkSession, LONG_SERIES_ROWS))
-    return dict(hot.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect())
+    large = counts.where(F.col("count") > limit(spark, HOT_KEY_ROWS))
+    hot = dict(large.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect())
+    if not hot or max(hot.values()) > limit(spark, MAX_KEY_ROWS):
+        return hot
+    return hot if 2 * max(hot.values()) > rows.count() / spark.sparkContext.defaultParallelism else {}
 
 
 def broadcast_if_small(side: DataFrame, row_count: int) -> DataFrame:

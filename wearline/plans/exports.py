@@ -119,17 +119,17 @@ def attach_keys_by_position(spark: SparkSession, data: Data, output_dir: str | N
     logs = attach(all_logs, files, "file_name").where(~is_blank(F.col("line")))
 
     def numbered(rows: DataFrame) -> DataFrame:
-        return Series.of(rows, "file_name", "line_no").numbered("row_no").drop("line_no")
+        return Series.of(rows, "file_name", "line_no", "line_id").numbered("row_no").drop("line_no")
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("file_name").agg(F.count("*").alias(name))
 
     with (
         cached(records.select("line_id", "file_name", "line_no", label.alias("rul"))) as labels,
-        cached(parse_log_lines(logs).select("file_name", "line_no", "unit_number", "cycle")) as keys,
+        cached(parse_log_lines(logs).select("line_id", "file_name", "line_no", "unit_number", "cycle")) as keys,
     ):
         sizes = files.join(counted(labels, "export_rows"), "file_name", "left")
         sizes = sizes.join(counted(keys, "log_rows"), "file_name", "left").fillna(0)
         write(sizes.where("export_rows != log_rows"), f"{folder}/count_mismatches")
-        paired = numbered(labels).join(numbered(keys), ["file_name", "row_no"], "left")
+        paired = numbered(labels).join(numbered(keys).drop("line_id"), ["file_name", "row_no"], "left")
         return store(paired.select("line_id", "file_name", "row_no", "unit_number", "cycle", "rul"), f"{folder}/keys")

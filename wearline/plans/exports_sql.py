@@ -9,7 +9,7 @@ _ROLLING_NAMES = f"[{each("'{0}'", ROLLING.features)}]"
 
 _FILES = rf"""
 WITH split AS (
-    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) = 1 AS is_header,
            [replace(regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1'), '""', '"')
             FOR f IN regexp_extract_all(',' || rtrim(line, chr(13)), ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)] AS fields
     FROM feature_csv_lines),
@@ -73,8 +73,8 @@ LEFT JOIN (SELECT file_name, count(*) - count(value) AS null_cells,
 KEYS_BY_POSITION = f"""{_FILES}
 SELECT exported.line_id, file_name, row_no, CASE WHEN is_good THEN unit_number END AS unit_number,
        CASE WHEN is_good THEN cycle END AS cycle, rul
-FROM (SELECT line_id, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS row_no,
+FROM (SELECT line_id, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) AS row_no,
              CASE WHEN is_whole THEN {_CELL.format("RUL")} END AS rul FROM records) AS exported
-LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS row_no
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) AS row_no
            FROM ({PARSED_LINES}) WHERE len(fields) > 0) USING (file_name, row_no)
 """

@@ -7,15 +7,18 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-LONG_SERIES_ROWS = "spark.wearline.longSeriesRows"
+HOT_KEY_ROWS = "spark.wearline.hotKeyRows"
+MAX_KEY_ROWS = "spark.wearline.maxKeyRows"
 BROADCAST_ROWS = "spark.wearline.broadcastRows"
 SORT_ROWS = "spark.wearline.sortRows"
 REWRITE_BYTES = "spark.wearline.rewriteBytes"
 BATCH_BYTES = "spark.wearline.batchBytes"
 
 _DEFAULT_LIMITS = {
-    # A key with more rows than this is shared among tasks.
-    LONG_SERIES_ROWS: 32_768,
+    # A key with more rows than this is shared among tasks if it would otherwise hold up its stage.
+    HOT_KEY_ROWS: 32_768,
+    # A key with more rows than this is always shared, which bounds what a task holds in memory.
+    MAX_KEY_ROWS: 131_072,
     # A side of a join with more rows than this is shuffled instead of broadcast.
     BROADCAST_ROWS: 250_000,
     # Exact quantiles narrow their search until this few values are left to sort.
