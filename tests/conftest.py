@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_fleet import write_odd_fleet
-from wearline.session import BROADCAST_ROWS, HOT_KEY_ROWS, MAX_KEY_ROWS, REWRITE_BYTES, SORT_ROWS, build_session
+from tests.running import TINY_LIMITS
+from wearline.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -16,6 +17,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Dates and hours must come out in UTC whatever the session's zone is.
@@ -65,6 +67,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def tiny_limits(configure: Callable[[dict], None]) -> None:
-    """Limits so low that small tables take the paths meant for huge ones."""
-    limits = {HOT_KEY_ROWS: 40, MAX_KEY_ROWS: 40, BROADCAST_ROWS: 2, SORT_ROWS: 8, REWRITE_BYTES: 0}
-    configure(limits | {"spark.sql.execution.arrow.maxRecordsPerBatch": 97})
+    configure(TINY_LIMITS)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.running import run_selected_jobs
 from wearline.plans import detection, evaluation, preparation, profiling, reconstruction
 from wearline.schema import TABLES
 from wearline.sources.locations import Locations
@@ -12,11 +13,11 @@ from wearline.streaming import health, telemetry
 
 
 @pytest.fixture(scope="module")
-def no_data(small_data, tmp_path_factory):
+def results_without_data(request, spark, small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in TABLES:
         pq.write_table(pq.read_schema(Path(small_data, f"{table}.parquet")).empty_table(), folder / f"{table}.parquet")
-    return Locations(str(folder), models=small_data)
+    return run_selected_jobs(request, spark, Locations(str(folder), models=small_data))
 
 
 @pytest.mark.parametrize(
@@ -35,5 +36,5 @@ def no_data(small_data, tmp_path_factory):
         (telemetry.stream_window_features, 0, {}),
     ],
 )
-def test_empty_input(spark, no_data, job, rows, values):
-    assert [row.asDict() for row in job(spark, no_data).select(*values).collect()] == [values] * rows
+def test_empty_input(results_without_data, job, rows, values):
+    assert results_without_data[job].result().select(list(values)).to_pylist() == [values] * rows

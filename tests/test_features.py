@@ -144,8 +144,8 @@ def test_a_new_scaler_replaces_only_that_of_its_recipe(spark, small_data, out):
 
 def test_holdout_sets_are_written_apart(spark, small_data, out):
     holdout_scaled_features(spark, small_data, out)
-    train = pq.read_table(f"{out}/features/unit_set=train").to_pandas()
-    validation = pq.read_table(f"{out}/features/unit_set=validation").to_pandas()
+    train = pq.read_table(f"{out}/train").to_pandas()
+    validation = pq.read_table(f"{out}/validation").to_pandas()
     assert train.unit_number.max() < validation.unit_number.min()
     assert (train.sensor_2.min(), train.sensor_2.max()) == (0, 1)
 

@@ -11,7 +11,16 @@ from wearline.models.scaler import Scaler, fit_scaler, scale_features
 from wearline.operators.columns import align_features, fill_missing
 from wearline.operators.features import final_features, segment_features, unit_series, usable_readings, window_features
 from wearline.operators.fleet import first_rows
-from wearline.operators.labels import is_training_unit, last_cycles, unit_set, with_cohorts, with_last_cycle, with_rul
+from wearline.operators.labels import (
+    TRAIN,
+    VALIDATION,
+    is_training_unit,
+    last_cycles,
+    unit_set,
+    with_cohorts,
+    with_last_cycle,
+    with_rul,
+)
 from wearline.operators.sequences import LEAD_IN, sequence_table
 from wearline.operators.series import in_segment_order, own_rows
 from wearline.operators.skew import broadcast_if_small
@@ -121,14 +130,19 @@ def fit_serving_scaler(spark: SparkSession, data: Data, output_dir: str | None =
 
 
 def holdout_scaled_features(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
-    """Training and validation features in a folder each, both scaled by the training units' ranges alone."""
+    """Write feature tables `train` and `validation`, split by unit and both scaled by the training units' ranges."""
     folder = job_folder(spark, output_dir, "holdout_scaled_features")
     readings = read_table(spark, data, "train_readings")
-    features, is_training = labelled_features(readings, EXPANDING), is_training_unit(readings)
-    scaler = fit_scaler(features.where(is_training), EXPANDING)
+    is_training = is_training_unit(readings)
+    train, validation = (labelled_features(readings.where(side), EXPANDING) for side in (is_training, ~is_training))
+    scaler = fit_scaler(train, EXPANDING)
     save_scaler(spark, folder, scaler)
-    scaled = scale_features(features, scaler).withColumn("unit_set", unit_set(is_training))
-    return store(scaled.selectExpr(*ROW_KEYS, "unit_set", *EXPANDING.features, "rul"), f"{folder}/features", "unit_set")
+
+    def stored(features: DataFrame, name: str) -> DataFrame:
+        scaled = store(scale_features(features, scaler), f"{folder}/{name}")
+        return scaled.selectExpr(*ROW_KEYS, f"'{name}' AS unit_set", *EXPANDING.features, "rul")
+
+    return stored(train, TRAIN).unionByName(stored(validation, VALIDATION))
 
 
 def label_training_rows(spark: SparkSession, data: Data) -> DataFrame:
