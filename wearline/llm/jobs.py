@@ -5,10 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.llm.decontamination import find_contamination
 from wearline.llm.exact_duplicates import DuplicateIndex
 from wearline.llm.html_text import extract_main_text
+from wearline.llm.identifiers import FORMS
+from wearline.llm.language_id import fit_language_identifier
+from wearline.llm.language_model import fit_language_model
 from wearline.llm.mixing import cyclic_weights, plan_mix
 from wearline.llm.near_duplicates import near_duplicate_groups
+from wearline.llm.personal_data import DISCOVERED, find_personal_data
+from wearline.llm.quality import fit_quality_classifier
 from wearline.llm.token_counts import count_tokens
 from wearline.operators.skew import spread
 from wearline.sources.folders import job_folder
@@ -58,3 +64,42 @@ def exact_dedup(spark: SparkSession, data: Data, output_dir: str | None = None)
 def simhash_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     return near_duplicate_groups(spread(read_corpus_table(spark, data))).drop("text_sha256")
+
+
+def lm_scoring(spark: SparkSession, data: Data) -> DataFrame:
+    """Each document's log10 probability under a model trained on the corpus, of which a seventh is held out."""
+    documents, held_out = spread(read_corpus_table(spark, data)), _in_fold(7, 2)
+    scores = fit_language_model(documents.where(~held_out)).score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def language_id(spark: SparkSession, data: Data) -> DataFrame:
+    """Each document's language, by a classifier trained on the corpus's own labels, of which a third is held out."""
+    documents, held_out = spread(read_corpus_table(spark, data)), _in_fold(3, 1)
+    predicted = fit_language_identifier(documents.where(~held_out)).predict(documents)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def decontamination(spark: SparkSession, data: Data) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return find_contamination(spread(read_corpus_table(spark, data)), read_corpus_table(spark, data, "benchmark"))
+
+
+def quality_classifier(spark: SparkSession, data: Data) -> DataFrame:
+    """Each document's probability of being good text, learned without labels, and whether it is kept."""
+    documents = spread(read_corpus_table(spark, data))
+    return fit_quality_classifier(documents).classify(documents).select("doc_id", "score", "kept")
+
+
+def personal_data(spark: SparkSession, data: Data) -> DataFrame:
+    """Each document's personal data: counts and a digest of the well-formed kinds, and all spans as kind:start:end."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    formed = F.filter("spans", lambda span: span["kind"] != DISCOVERED)
+    digest, spans = F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    return find_personal_data(read_corpus_table(spark, data)).select("doc_id", *map(count, FORMS), digest, spans)
