@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from wearline.llm.logistic import log_softmax
 from wearline.llm.stop_words import STOP_WORDS
 from wearline.llm.texts import Words, reduce_runs, sum_runs
 
@@ -103,41 +104,52 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and each labeller's accuracy on good texts and on bad ones (Dawid and Skene, 1979)."""
+    """Hidden kinds of text: each one's share, and how often each labeller objects to it (Dawid and Skene, 1979).
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    Bad text comes in kinds that trip different rules, and a single bad class would fit only the commonest. A kind is
+    bad if two or more labellers usually object to it, so one faulty rule condemns nothing.
+    """
+
+    shares: np.ndarray
+    objections: np.ndarray
+
+    @property
+    def is_good(self) -> np.ndarray:
+        return (self.objections > 0.5).sum(axis=1) < 2
+
+    @property
+    def accuracies(self) -> np.ndarray:
+        """How often each labeller is right when it votes."""
+        return self.shares @ np.where(self.is_good[:, None], 1 - self.objections, self.objections)
+
+    def kinds(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each kind, for each row of votes. Abstentions are no evidence."""
+        evidence = (votes == BAD) @ np.log(self.objections.T) + (votes == GOOD) @ np.log1p(-self.objections.T)
+        return np.exp(log_softmax(evidence + np.log(self.shares)))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is good, for each row of votes."""
-        for_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        for_bad = np.log(self.accuracy_on_bad / (1 - self.accuracy_on_good))
-        odds = np.log(self.good_share / (1 - self.good_share)) + (votes == GOOD) @ for_good - (votes == BAD) @ for_bad
-        return np.exp(-np.logaddexp(0, -odds))
+        return self.kinds(votes) @ self.is_good
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_iterations: int = 500) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_iterations: int = 200) -> LabelModel:
     """Expectation-maximisation over the distinct rows of votes, each with the number of texts that got it.
 
-    The start, which also counts as a few imagined texts, says what such rules are like: they seldom object to a good
-    text, and each catches only some kinds of bad one. That fixes which class is the good one, and keeps a corpus
-    without bad texts from being split in two.
+    It starts from one common kind that hardly any rule objects to, and for each rule a rare kind that it catches. That
+    start also counts as a few imagined texts, which steadies the estimates where there are few real ones.
     """
-    imagined = 10
-    start = model = LabelModel(0.9, np.full(votes.shape[1], 0.98), np.full(votes.shape[1], 0.4))
-
-    def rate(hits: np.ndarray, trials: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
-        return (hits + imagined * expected) / (trials + imagined)
-
+    imagined, labellers = 5, votes.shape[1]
+    start = model = LabelModel(
+        np.r_[0.9, np.full(labellers, 0.1 / labellers)],
+        np.vstack([np.full(labellers, 0.02), 0.3 + 0.6 * np.eye(labellers)]),
+    )
     for _ in range(max_iterations):
-        posterior = model.posterior(votes)
-        good, bad = counts * posterior, counts * (1 - posterior)
+        kinds = model.kinds(votes)
+        texts = kinds.T * counts
         model = LabelModel(
-            float(rate(good.sum(), counts.sum(), start.good_share)),
-            rate(good @ (votes == GOOD), good @ (votes != ABSTAIN), start.accuracy_on_good),
-            rate(bad @ (votes == BAD), bad @ (votes != ABSTAIN), start.accuracy_on_bad),
+            (texts.sum(axis=1) + imagined * start.shares) / (counts.sum() + imagined),
+            (texts @ (votes == BAD) + imagined * start.objections) / (texts @ (votes != ABSTAIN) + imagined),
         )
-        if np.allclose(model.posterior(votes), posterior, rtol=0, atol=1e-9):
+        if np.allclose(model.kinds(votes), kinds, rtol=0, atol=1e-6):
             break
     return model
