@@ -42,17 +42,18 @@ def gram_counts(texts: pa.Array, settings: LanguageIdSettings) -> SparseRows:
 
     Every text thus has the n-gram " ", which serves as the intercept.
     """
-    reach, bits = settings.max_gram - 1, settings.feature_bits
-    padded = [f" {text.lower()}{' ' * reach}" for text in texts.to_pylist()]
-    chars = np.frombuffer(("".join(padded) + " " * reach).encode("utf-32-le"), dtype=np.uint32)
+    bits, padded = settings.feature_bits, [f" {text.lower()} " for text in texts.to_pylist()]
+    chars = np.frombuffer("".join(padded).encode("utf-32-le"), dtype=np.uint32)
     rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << bits, list(map(len, padded)))
     tallies = []
     for start in range(0, len(rows), _CHARS_AT_ONCE):
         owners = rows[start : start + _CHARS_AT_ONCE]
         hashes, cells = np.zeros(len(owners), dtype=np.uint32), []
-        for first in range(start, start + settings.max_gram):
-            hashes = ((hashes ^ (hashes >> 15)) + chars[first : first + len(owners)]) * _GOLDEN_RATIO
-            cells.append(owners | (hashes >> (32 - bits)))
+        for last in range(start, start + settings.max_gram):
+            last_owners = rows[last : last + len(owners)]
+            hashes = hashes[: len(last_owners)]
+            hashes = ((hashes ^ (hashes >> 15)) + chars[last : last + len(hashes)]) * _GOLDEN_RATIO
+            cells.append((last_owners | (hashes >> (32 - bits)))[last_owners == owners[: len(hashes)]])
         tallies.append(np.unique(np.concatenate(cells), return_counts=True))
     cells, counts = map(np.concatenate, zip(*tallies))
     if len(tallies) > 1:
