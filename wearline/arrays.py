@@ -73,7 +73,12 @@ def map_to_arrays(rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]],
     return rows.mapInArrow(pack, "arrays binary").rdd.map(lambda row: pickle.loads(row.arrays))
 
 
-def tree_sum(partials: RDD) -> np.ndarray | int:
-    """Add up one fixed-size array per task, in levels so that no single machine receives them all; 0 if none."""
+def tree_reduce(partials: RDD, combine: Callable, neutral: float) -> np.ndarray | float:
+    """Combine fixed-size arrays in levels, so that no single machine receives one from every task."""
     levels = max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), _FAN_IN)))
-    return partials.treeAggregate(0, operator.add, operator.add, depth=levels)
+    return partials.treeAggregate(neutral, combine, combine, depth=levels)
+
+
+def tree_sum(partials: RDD) -> np.ndarray | float:
+    """The sum of fixed-size arrays; 0 if there are none."""
+    return tree_reduce(partials, operator.add, 0)

@@ -52,7 +52,7 @@ def reached_leaves(tree: Sequence[tuple], values: np.ndarray) -> np.ndarray:
             staying, leaving, leaves = descend(right), descend(left), values[feature] <= threshold
         return staying ^ ((staying ^ leaving) * leaves.view(np.uint8))
 
-    return np.broadcast_to(descend(0), values.shape[1])
+    return np.broadcast_to(descend(0), len(values[0]))
 
 
 def portable(tree: Tree, outputs: Sequence[float] | None = None) -> tuple[list[tuple], np.ndarray]:
@@ -62,7 +62,7 @@ def portable(tree: Tree, outputs: Sequence[float] | None = None) -> tuple[list[t
 
 def total_output(trees: Sequence[tuple[list[tuple], np.ndarray]], values: np.ndarray) -> np.ndarray:
     """The sum over portable trees of the output that each row reaches."""
-    total = np.zeros(values.shape[1])
+    total = np.zeros(len(values[0]))
     for splits, outputs in trees:
         total += outputs.take(reached_leaves(splits, values))
     return total

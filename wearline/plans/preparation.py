@@ -44,7 +44,7 @@ def labelled_features(readings: DataFrame, *recipes: Recipe) -> DataFrame:
 
 def for_training(features: DataFrame, recipe: Recipe) -> DataFrame:
     """Features as a recipe's models are trained on them: the rolling recipe has no nulls, the others keep theirs."""
-    return fill_missing(features, recipe.features) if recipe == ROLLING else features
+    return fill_missing(features, recipe.features) if recipe.fills_nulls else features
 
 
 def feature_schema(recipe: Recipe) -> str:

@@ -23,11 +23,15 @@ Derived = dict[str, tuple[str, str]]
 
 @dataclass(frozen=True)
 class Recipe:
-    """The channels to drop and the (column suffix, statistic) pairs to add for every kept sensor."""
+    """The channels to drop and the (column suffix, statistic) pairs to add for every kept sensor.
+
+    Models of a recipe that `fills_nulls` are trained with 0 in place of a missing feature.
+    """
 
     name: str
     dropped: tuple[str, ...]
     statistics: tuple[tuple[str, str], ...]
+    fills_nulls: bool = False
 
     @property
     def channels(self) -> tuple[str, ...]:
@@ -68,5 +72,6 @@ ROLLING = Recipe(
     name="rolling",
     dropped=("sensor_1", "sensor_5", "sensor_6", "sensor_10", "sensor_16", "sensor_18", "sensor_19"),
     statistics=(("mean", WINDOW_MEAN), ("std", ZEROED_STD)),
+    fills_nulls=True,
 )
 RECIPES = {recipe.name: recipe for recipe in (EXPANDING, ROLLING)}

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -94,6 +95,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return staged
 
 
+def checkpoint(spark: SparkSession, cached_blocks: RDD) -> SharedPath:
+    """Compute an RDD and cut its lineage with a copy in the shared folder. The caller may remove that copy later."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    cached_blocks.checkpoint()
+    cached_blocks.count()
+    return SharedPath(spark, cached_blocks.getCheckpointFile())
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove the tables that `materialize` makes inside the block, so that an endless stream piles none up."""
