@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from wearline.llm.groups import join_groups
 from wearline.llm.identifiers import CANDIDATE, FORMS, Form
 from wearline.llm.matching import bound, matches
+from wearline.llm.stop_words import STOP_WORDS
 from wearline.operators.skew import broadcast_if_small
 from wearline.sources.folders import materialize
 
 DISCOVERED = "identifier"
 
+_STOP_WORD = f"^(?:{'|'.join(sorted(STOP_WORDS))})$"
+
 
 @dataclass(frozen=True)
 class BootstrapSettings:
@@ -25,8 +28,8 @@ class BootstrapSettings:
 
     A pattern needs `min_support` distinct known instances. Its confidence is the summed confidence of its instances
     over their number plus one, and must reach `min_confidence`. Seeds have confidence 1, and a new instance gets that
-    of its best pattern. A pattern's words must also stand next to a possible identifier in `min_specificity` of all
-    their occurrences, which rules out words like "the" that stand next to everything.
+    of its best pattern. A pattern's words must not all be stop words, and must stand next to a possible identifier in
+    `min_specificity` of all their occurrences, which rules out wording that stands next to everything.
     """
 
     min_support: int = 3
@@ -51,8 +54,9 @@ def _patterns() -> Column:
 
     def nearest(side: str) -> Column:
         def pattern(words: Column, count: int) -> Column:
-            cue = F.array_join(F.slice(words, -count if side == "before" else 1, count), " ")
-            return F.when(F.size(words) >= count, F.struct(F.lit(side).alias("side"), cue.alias("cue")))
+            cue = F.slice(words, -count if side == "before" else 1, count)
+            is_telling = (F.size(words) >= count) & F.exists(cue, lambda word: ~word.rlike(_STOP_WORD))
+            return F.when(is_telling, F.struct(F.lit(side).alias("side"), F.array_join(cue, " ").alias("cue")))
 
         return bound(_words(F.lower(side)), lambda words: F.array(pattern(words, 1), pattern(words, 2)))
 
