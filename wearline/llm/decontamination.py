@@ -6,7 +6,7 @@ of an item are candidates, and each is verified by the exact weighted similarity
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from wearline.arrays import positions
 from wearline.llm.groups import free_name
 from wearline.llm.hamming_index import MAX_WINDOW, HammingIndex, WindowPrints
-from wearline.llm.texts import Words, text_function
+from wearline.llm.texts import Words, scramble, text_function
 from wearline.sources.folders import materialize
 
 _MATCHES = "array<struct<similarity: double, item_id: long>>"
 _ARROW_MATCHES = pa.list_(pa.struct({"similarity": pa.float64(), "item_id": pa.int64()}))
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _WINDOWS_AT_ONCE = 2**13
+_SHORT_WORD_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class DecontaminationSettings:
 
     def window_sizes(self, item_words: np.ndarray) -> np.ndarray:
         """Windows are no longer than the shortest copy that can match, so a copy cut at an end is always found."""
-        ladder = [min(self.shingle_words, MAX_WINDOW)]
+        ladder = [min(max(self.shingle_words, 2), MAX_WINDOW)]
         while ladder[-1] < MAX_WINDOW:
             ladder.append(min(max(ladder[-1] + 1, int(ladder[-1] * self.size_step)), MAX_WINDOW))
         spare = (item_words - self.shingle_words + 1) * (1 - self.min_similarity) / (1 + self.min_similarity)
@@ -57,6 +58,16 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\p{L}\p{M}\p{N}]", " "), _WORD_BYTES)
 
 
+def _features(words: Words) -> np.ndarray:
+    """The hashes that vote on a window's fingerprint: one for each of its words but the last.
+
+    Short words are so common that they would pull all long windows towards one fingerprint, so each is hashed with the
+    word after it. Other words stand alone, which keeps an edit from changing more votes than it must.
+    """
+    hashes = words.hashes()
+    return np.where(words.lengths[:-1] <= _SHORT_WORD_BYTES, scramble(3 * hashes[:-1] + hashes[1:]), hashes[:-1])
+
+
 class BenchmarkPart:
     """Some benchmark items. Only their texts travel; each task builds the indexes on first use."""
 
@@ -73,10 +84,10 @@ class BenchmarkPart:
     def _indexes(self) -> list[tuple[int, np.ndarray, np.ndarray, HammingIndex]]:
         """For each window size: the item, offset and fingerprint of every stretch of that size in its items."""
         words, indexes = self._words, []
-        hashes, sizes = words.hashes(), self._settings.window_sizes(words.counts)
+        hashes, sizes = _features(words), self._settings.window_sizes(words.counts)
         for size in np.unique(sizes[sizes <= words.counts]).tolist():
             items = np.flatnonzero((sizes == size) & (words.counts >= size))
-            prints = [WindowPrints(hashes[words.bounds[item] : words.bounds[item + 1]]).of_size(size) for item in items]
+            prints = [WindowPrints(hashes[words.bounds[i] : words.bounds[i + 1] - 1]).of_size(size - 1) for i in items]
             stretches = words.counts[items] - size + 1
             index = HammingIndex(np.concatenate(prints), self._settings.radius)
             indexes.append((size, np.repeat(items, stretches), positions(stretches), index))
@@ -84,17 +95,18 @@ class BenchmarkPart:
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """The text, the item and the word at which the item would begin, for each near pair of fingerprints."""
-        hashes, owners = words.hashes(), words.text_numbers()
+        hashes, owners = _features(words), words.text_numbers()
         for first in range(0, len(words), _WINDOWS_AT_ONCE):
             prints = WindowPrints(hashes[first : first + _WINDOWS_AT_ONCE + MAX_WINDOW])
             placements = Counter()
             for size, items, offsets, index in self._indexes:
-                window, stretch = index.search(prints.of_size(size)[:_WINDOWS_AT_ONCE])
+                window, stretch = index.search(prints.of_size(size - 1)[:_WINDOWS_AT_ONCE])
                 found = owners[first + window], items[stretch], first + window - offsets[stretch]
                 placements.update(zip(*(column.tolist() for column in found)))
             yield from (placement for placement, _ in placements.most_common())
 
-    def _shingles(self, words: Sequence[str]) -> Counter:
+    def _shingles(self, strings: pa.Array) -> Counter:
+        words = strings.to_pylist()
         return Counter(map(" ".join, zip(*(words[skip:] for skip in range(self._settings.shingle_words)))))
 
     def _weight(self, shingles: Counter) -> float:
@@ -105,13 +117,14 @@ class BenchmarkPart:
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the best similarity of each item that it contains."""
         words, best = plain_words(texts), [{} for _ in range(len(texts))]
-        strings, item_strings = words.strings(), self._words.strings()
+        strings, item_strings, item_shingles = words.strings(), self._words.strings(), {}
         for text, item, start in self._candidates(words):
             if best[text].get(item) == 1:
                 continue
-            wanted = item_strings[self._words.bounds[item] : self._words.bounds[item + 1]].to_pylist()
-            window = strings[max(start, words.bounds[text]) : min(start + len(wanted), words.bounds[text + 1])]
-            found, wanted = self._shingles(window.to_pylist()), self._shingles(wanted)
+            if item not in item_shingles:
+                item_shingles[item] = self._shingles(item_strings[slice(*self._words.bounds[item : item + 2])])
+            end = min(start + self._words.counts[item], words.bounds[text + 1])
+            found, wanted = self._shingles(strings[max(start, words.bounds[text]) : end]), item_shingles[item]
             similarity = round(self._weight(found & wanted) / self._weight(found | wanted), 12)
             if similarity >= best[text].get(item, self._settings.min_similarity):
                 best[text][item] = similarity
