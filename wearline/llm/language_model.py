@@ -33,6 +33,8 @@ _MAX_LOGIT = 40.0
 class LanguageModelSettings:
     """The `vocabulary_size` most frequent words are outcomes, and each feature has 2 ** `hash_bits` rows of weights.
 
+    Words seen under `min_count` times are always rare, which teaches the model where to expect unseen ones.
+
     Training texts are dealt by hash into `steps` batches. Each of the `epochs` makes one update per batch, from the
     gradient summed over all its tokens by tasks of at least `task_tokens`. A row's update is its gradient times
     `rate`, over `damping` plus all the curvature that the row has met, so rows with little evidence move little.
@@ -40,6 +42,7 @@ class LanguageModelSettings:
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     vocabulary_size: int = 2**17
+    min_count: int = 3
     hash_bits: int = 15
     steps: int = 6
     epochs: int = 1
@@ -191,8 +194,9 @@ def fit_language_model(documents: DataFrame, settings: LanguageModelSettings = L
     texts = documents.select("text")
     word_counts = materialize(_word_counts(texts))
     distinct, total = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    frequent = word_counts.where(F.col("count") >= settings.min_count).orderBy(F.desc("count"), "word")
     # In alphabetical order, the words that share a class tend to share a stem and a language.
-    frequent = word_counts.orderBy(F.desc("count"), "word").limit(settings.vocabulary_size).toArrow().sort_by("word")
+    frequent = frequent.limit(settings.vocabulary_size).toArrow().sort_by("word")
     counts = frequent["count"].to_numpy()
     model = LanguageModel(
         vocabulary=frequent["word"].combine_chunks().cast(pa.large_string()),
