@@ -56,9 +56,10 @@ FORMS = {
 }
 
 # A dialled number, a number in groups, or a token with a digit, an underscore or an at sign in it.
+# None is longer than an email address may be.
 CANDIDATE = Form(
     rf"{_PHONE}|(?<![\p{{L}}\w@./+-])"
     r"(?:[0-9]++(?:[ -][0-9]++)++(?![\p{L}_@]|\.[0-9])|[\p{L}./+-]*+[0-9_@](?:[./+-]?+[\p{L}\w@])*+)",
     "[0-9_@]",
-    lambda value: F.length(value) >= 5,
+    lambda value: F.length(value).between(5, 254),
 )

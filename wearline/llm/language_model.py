@@ -27,6 +27,8 @@ END, RARE, FIRST_WORD = range(3)
 _LOOKUP_BYTES = 2**22
 # Keeps the exponential of a sum of weights within single precision.
 _MAX_LOGIT = 40.0
+# Longer words are always rare, which bounds the bytes that travel with the model.
+_MAX_OUTCOME_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ class LanguageModel:
         partial = self._score_outcomes(documents.select(F.col("doc_id").cast("long"), "text"))
         partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
         # Rare words are spread evenly over the training texts. One that floods the others is split by adaptive execution.
-        seen = partial.select("row", F.explode("rare").alias("word")).join(self.rare_counts.hint("shuffle_hash"), "word")
+        seen = partial.select("row", F.explode("rare").alias("word")).join(self.rare_counts, "word")
         rare = seen.groupBy("row").agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") + 1)).alias("seen"))
         # Without training texts the end token is unseen too, and has no mass of its own in the unigram model.
         all_mass = self.masses.sum() - (self.counts[END] == 0)
@@ -194,14 +196,15 @@ def fit_language_model(documents: DataFrame, settings: LanguageModelSettings = L
     texts = documents.select("text")
     word_counts = materialize(_word_counts(texts))
     distinct, total = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    frequent = word_counts.where(F.col("count") >= settings.min_count).orderBy(F.desc("count"), "word")
+    is_short = F.octet_length("word") <= _MAX_OUTCOME_BYTES
+    frequent = word_counts.where(is_short & (F.col("count") >= settings.min_count)).orderBy(F.desc("count"), "word")
     # In alphabetical order, the words that share a class tend to share a stem and a language.
     frequent = frequent.limit(settings.vocabulary_size).toArrow().sort_by("word")
     counts = frequent["count"].to_numpy()
     model = LanguageModel(
         vocabulary=frequent["word"].combine_chunks().cast(pa.large_string()),
         counts=np.r_[texts.count(), total - counts.sum(), counts],
-        rare_counts=word_counts.where(F.col("count") <= int(counts.min(initial=total))),
+        rare_counts=word_counts.where(~is_short | (F.col("count") <= int(counts.min(initial=total)))),
         distinct_rare=distinct - len(counts),
     )
     return replace(model, network=_train(texts, model, settings))
