@@ -67,7 +67,9 @@ class Element:
         elif tag in _FURNITURE_TAGS or (tag == "header" and self.region != IN_ARTICLE):
             child.furniture = True
         if attributes and tag not in ("html", "body", "main"):
-            if names := " ".join(filter(None, map(attributes.get, ("class", "id", "role")))):
+            # A heading's id usually repeats its wording.
+            naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+            if names := " ".join(filter(None, map(attributes.get, naming))):
                 names = _NAME.findall(_GENERATED_NAME.sub("", _DESCRIPTION.sub("", names)))
                 child.furniture |= not _FURNITURE_NAMES.isdisjoint(map(str.lower, names))
             child.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
