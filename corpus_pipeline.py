@@ -5,6 +5,8 @@ with their columns unchanged; the last adds `copy_no`. `sf_dir` is the folder of
 an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from wearline.llm.mixing import mix_sources
 from wearline.llm.near_duplicates import drop_near_duplicates
 from wearline.llm.quality import fit_quality_classifier
 from wearline.operators.skew import spread
+from wearline.session import build_session
 from wearline.sources.folders import job_folder, store
 
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for each stage's documents")
+    given = parser.parse_args()
+    run(build_session("corpus_pipeline"), given.data, given.output)
