@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from wearline.session import BROADCAST_ROWS, HOT_KEY_ROWS, MAX_KEY_ROWS, REWRITE_BYTES, SORT_ROWS
+from wearline.session import BATCH_ROWS, BROADCAST_ROWS, HOT_KEY_ROWS, MAX_KEY_ROWS, REWRITE_BYTES, SORT_ROWS
 from wearline.sources.locations import Data
 
 # Limits so low that small tables take the paths meant for huge ones.
@@ -16,6 +16,7 @@ TINY_LIMITS = {
     BROADCAST_ROWS: 2,
     SORT_ROWS: 8,
     REWRITE_BYTES: 0,
+    BATCH_ROWS: 250,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
 }
 

@@ -14,8 +14,8 @@ from wearline.operators.columns import align_features
 from wearline.operators.features import final_features, unit_series, window_features
 from wearline.operators.moments import backfill, running_totals, sliding_moments
 from wearline.operators.sequences import LEAD_IN, sequence_table
-from wearline.plans.exports import adopt_prepared_csv
 from wearline.plans.feature_store import FeatureStore, merge_feature_load
+from wearline.plans.fragments_sql import features as features_sql
 from wearline.plans.preparation import (
     fit_serving_scaler,
     holdout_scaled_features,
@@ -23,7 +23,6 @@ from wearline.plans.preparation import (
     prepare_rolling_features,
     read_prepared,
 )
-from wearline.plans.preparation_sql import EXPANDING_TRAINING_TABLE
 from wearline.recipes import EXPANDING, RECIPES, ROLLING, Recipe
 from wearline.schema import CHANNELS
 from wearline.sources.folders import small_table
@@ -103,6 +102,7 @@ def test_sequences_stay_within_a_unit(spark):
         ([10.0, 20.0], [5.0, 15.0, 30.0, None], [-0.5, 0.5, 2, None]),
         ([7.0, 7.0], [7.0, 9.0], [0, 2]),
         ([None], [1.0], [None]),
+        ([1e9, 1e9 + 0.005], [1e9, 1e9 + 0.005], [0, 1]),
     ],
 )
 def test_scaling_uses_the_fitted_range_unclipped(spark, fitted_on, applied_to, expected):
@@ -111,10 +111,12 @@ def test_scaling_uses_the_fitted_range_unclipped(spark, fitted_on, applied_to, e
     assert [row.sensor_2 for row in scaled.collect()] == expected
 
 
+@pytest.mark.usefixtures("tiny_limits")
 def test_means_of_a_constant_sensor_scale_to_zero(spark):
-    features = window_features(unit_series(readings_of(spark, [27.34] * 300)), ONE_SENSOR)
+    readings = readings_of(spark, [27.34] * 300 + [None] * 80 + [27.34], [27.34] * 37)
+    features = window_features(unit_series(readings), ONE_SENSOR)
     scaled = scale_features(features, fit_scaler(features, ONE_SENSOR)).select(*ONE_SENSOR.features)
-    assert np.abs(scaled.toPandas().to_numpy()).max() < 1e-9
+    assert np.nanmax(np.abs(scaled.toPandas().to_numpy())) == 0
 
 
 def test_alignment_refuses_missing_features_unless_told_otherwise(spark):
@@ -150,13 +152,13 @@ def test_holdout_sets_are_written_apart(spark, small_data, out):
     assert (train.sensor_2.min(), train.sensor_2.max()) == (0, 1)
 
 
-def test_a_table_prepared_elsewhere_can_be_adopted(spark, small_data, out, tmp_path):
-    table = run_sql(small_data, EXPANDING_TRAINING_TABLE).drop_columns("line_no")
-    spelled = {name: name.replace("sensor_", "sensor").replace("setting_", "settings") for name in EXPANDING.features}
-    foreign = table.to_pandas().rename(columns=spelled | {"cycle": "time", "rul": "RUL"})
-    foreign[foreign.columns[::-1]].to_csv(tmp_path / "prepared.csv", index=False)
-    adopt_prepared_csv(spark, str(tmp_path / "prepared.csv"), out)
-    assert_same_rows(read_prepared(spark, EXPANDING, out)[0].orderBy("line_no").drop("line_no"), table)
+@pytest.mark.usefixtures("tiny_limits")
+@pytest.mark.parametrize("window_rows", [3, 70])
+def test_a_window_may_be_short_or_longer_than_a_segment(spark, odd_data, window_rows):
+    recipe = EXPANDING.with_window(window_rows)
+    found = labelled_features(read_table(spark, odd_data, "train_readings"), recipe)
+    statement = f"SELECT {', '.join(found.columns)} FROM {features_sql('train_readings', recipe)}"
+    assert_same_rows(found, run_sql(odd_data, statement))
 
 
 def test_feature_store_equals_a_full_rebuild_after_any_loads(spark, odd_data, out):
@@ -175,6 +177,14 @@ def test_feature_store_equals_a_full_rebuild_after_any_loads(spark, odd_data, ou
     assert_same_rows(FeatureStore(spark, out, recipe).read(), merged)
 
 
-def test_a_first_load_creates_the_feature_store(spark, small_data, out):
-    expected = labelled_features(read_table(spark, small_data, "train_readings"), ROLLING)
-    assert_same_rows(merge_feature_load(spark, small_data, out).drop("load_no"), expected)
+def test_each_call_is_a_new_load_and_a_passed_number_is_refused(spark, small_data, out):
+    readings = read_table(spark, small_data, "train_readings")
+    assert_same_rows(merge_feature_load(spark, small_data, out).drop("load_no"), labelled_features(readings, ROLLING))
+    # Lines of another file are numbered from 1 again.
+    later = readings.where("unit_number = 2").withColumn("cycle", readings.cycle + 1_000)
+    later.write.parquet(f"{out}-later/train_readings.parquet")
+    with pytest.raises(ValueError, match="brings new readings"):
+        merge_feature_load(spark, f"{out}-later", out, load_no=1)
+    merged = merge_feature_load(spark, f"{out}-later", out)
+    assert_same_rows(merged.drop("load_no"), labelled_features(readings.union(later), ROLLING))
+    assert set(pq.read_table(f"{out}/changes=2")["unit_number"].to_pylist()) == {2}

@@ -13,7 +13,7 @@ from wearline.plans.fleet_sql import HIGHEST_CYCLE_RECORDS, VALID_RECORDS
 from wearline.sources.locations import Locations
 from wearline.streaming.health import stream_ingest_health
 
-# Health records made up for the tests.
+# The two sample health records of FIXTURES.md.
 NORMAL = {"unit_number": 42, "cycle": 150, "predicted_rul": 87.5, "anomaly_score": 0.12, "is_anomaly": False}
 ANOMALOUS = {"unit_number": 7, "cycle": 280, "predicted_rul": 4.2, "anomaly_score": 0.91, "is_anomaly": True}
 

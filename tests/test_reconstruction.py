@@ -9,11 +9,12 @@ import pytest
 from tests.comparing import assert_same_rows, run_sql
 from tests.plain import table_sequence_errors
 from wearline.models.bundle import load_bundle
-from wearline.models.recurrent import loss_and_gradient
+from wearline.models.recurrent import RecurrentSettings, fit_recurrent_autoencoder, loss_and_gradient
 from wearline.operators.features import segment_features, unit_series
 from wearline.operators.sequences import LEAD_IN, step_errors, summarize_errors
 from wearline.plans import reconstruction
 from wearline.plans.fragments_sql import readings
+from wearline.plans.preparation import prepare_sequences
 from wearline.plans.preparation_sql import TRAINING_SEQUENCES
 from wearline.plans.scoring import model_bundle_round_trip
 from wearline.plans.scoring_sql import HEALTH_BY_CYCLE, LIFE_BY_READING, VERDICT_BY_READING
@@ -127,6 +128,18 @@ def test_network_gradient_matches_finite_differences():
     np.testing.assert_allclose(loss_at(weights.ravel())[1], slopes, atol=1e-8)
 
 
+def test_the_network_is_the_same_for_one_partition_and_for_twelve(spark, small_data, out):
+    segments, scaler = prepare_sequences(spark, small_data, EXPANDING, out)
+    settings = RecurrentSettings(cells=8, epochs=2, batch_size=32, sync_batches=8)
+    (narrow, narrow_log), (wide, wide_log) = (
+        fit_recurrent_autoencoder(rows.sortWithinPartitions("unit_number", "cycle", "line_no"), scaler, settings)
+        for rows in (segments.repartition(1), segments.repartition(12, "unit_number"))
+    )
+    assert {count for count, _ in wide_log} == {run_sql(small_data, TRAINING_SEQUENCES).num_rows}
+    np.testing.assert_allclose(wide_log, narrow_log, rtol=1e-6)
+    np.testing.assert_allclose(wide.encoder, narrow.encoder, atol=1e-6)
+
+
 def test_trained_network_rebuilds_unseen_units_better_than_their_mean(spark, medium_data, small_data, out):
     log = reconstruction.train_recurrent_autoencoder(spark, medium_data, out).orderBy("epoch").toPandas()
     last_steps = run_sql(medium_data, f"SELECT feature_steps[10] AS step FROM ({TRAINING_SEQUENCES})")

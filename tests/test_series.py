@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from wearline.operators import series as series_module
+from wearline.operators import skew
 from wearline.operators.labels import is_training_unit, unit_fold
 from wearline.operators.quantiles import exact_percentile, values_at
 from wearline.operators.series import Series
@@ -50,11 +50,13 @@ def test_segmented_windows_equal_plain_ones(rows):
     assert_same_rows(previous, rows.withColumn("previous", F.lag("id").over(whole_key())))
 
 
-def test_all_keys_are_split_when_too_many_are_long_to_list(rows, monkeypatch):
-    monkeypatch.setattr(series_module, "MAX_HOT_KEYS", 2)
+def test_hot_keys_too_many_to_list_are_joined_as_a_table(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
     series = Series.of(rows, "key", "step", "id")
-    assert series.short.isEmpty()
+    assert {row.key for row in series.long.collect()} == {1, 2}
     assert_same_rows(series.numbered("number"), rows.withColumn("number", F.row_number().over(whole_key())))
+    facts = rows.groupBy("key").agg(F.max("id").alias("last_id"))
+    assert_same_rows(attach(rows, facts, "key"), rows.join(facts, "key"))
 
 
 def test_a_heap_of_copies_is_reduced_before_the_sort(spark):

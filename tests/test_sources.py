@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql
 from wearline.plans import exports, fleet, ingestion
 from wearline.plans.fleet_sql import HEALTH, LATEST_RECORDS, VALID_RECORDS
-from wearline.plans.ingestion_sql import GOOD_LINES, VALIDATED_POSTS, PARSED_LINES
+from wearline.plans.ingestion_sql import GOOD_LINES, PARSED_LINES, VALIDATED_POSTS
 from wearline.schema import HEALTH_FIELDS, READING_FIELDS
 from wearline.session import REWRITE_BYTES
+from wearline.sources import stored
 from wearline.sources.folders import SharedPath, job_folder, materialize, shared_folder, temporary_tables
 from wearline.sources.lines import read_lines
 from wearline.sources.locations import Locations
-from wearline.sources.stored import BatchTable, KeyedTable
+from wearline.sources.stored import BatchTable, BucketedTable, KeyedTable, SeenSet
 from wearline.sources.tables import read_table
-from wearline.sources.topics import from_kafka_records, kafka_options
+from wearline.sources.topics import from_kafka_records, kafka_options, to_kafka_records
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
@@ -35,16 +36,43 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
 
 
 def test_readings_and_truth_can_come_from_text_files(spark, small_data, tmp_path):
-    stored = pq.read_table(f"{small_data}/test_readings.parquet").drop_null().to_pandas().dropna()
-    stored = stored.assign(line_no=range(1, len(stored) + 1))
-    stored.drop(columns="line_no").to_csv(tmp_path / "test.txt", sep=" ", header=False, index=False)
+    rows = pq.read_table(f"{small_data}/test_readings.parquet").drop_null().to_pandas().dropna()
+    rows = rows.assign(line_no=range(1, len(rows) + 1))
+    rows.drop(columns="line_no").to_csv(tmp_path / "test.txt", sep=" ", header=False, index=False)
     (tmp_path / "truth.txt").write_text("112 \n\nunknown\n140\n")
     data = Locations("unused", tables={"test_readings": f"{tmp_path}/test.txt", "rul_lines": f"{tmp_path}/truth.txt"})
-    assert_same_rows(read_table(spark, data, "test_readings"), pa.Table.from_pandas(stored, preserve_index=False))
+    assert_same_rows(read_table(spark, data, "test_readings"), pa.Table.from_pandas(rows, preserve_index=False))
     assert dict(ingestion.load_truth(spark, data, str(tmp_path)).collect()) == {1: 112, 4: 125}
     assert pq.read_table(tmp_path / "unreadable_lines").to_pylist() == [{"line_no": 3, "line": "unknown"}]
 
 
+def test_loaded_readings_are_read_as_parquet_whatever_their_folder_is_called(spark, small_data, out):
+    loaded = ingestion.load_telemetry_text(spark, small_data, out)
+    readings = read_table(spark, Locations("unused", tables={"train_readings": f"{out}/readings"}), "train_readings")
+    assert_same_rows(readings, loaded.selectExpr("line_id AS line_no", *READING_FIELDS))
+
+
+def test_bad_text_readings_are_set_aside_and_nothing_but_bad_ones_is_an_error(spark, tmp_path, out):
+    data = Locations("unused", tables={"test_readings": f"{tmp_path}/test.txt"}, rejects=out)
+    (tmp_path / "test.txt").write_text(f"1 2 3\n\n{'7 ' * 26}\n")
+    assert [row.line_no for row in read_table(spark, data, "test_readings").collect()] == [3]
+    rejected = pq.read_table(f"{out}/test_readings", columns=["line_no", "reason", "line"])
+    assert rejected.to_pylist() == [{"line_no": 1, "reason": "wrong_length", "line": "1 2 3"}]
+    (tmp_path / "test.txt").write_text("1,2,3\n")
+    with pytest.raises(ValueError, match="None of the 1 lines"):
+        read_table(spark, data, "test_readings")
+
+
+def test_exports_of_the_same_name_are_each_read_by_their_own_header(spark, small_data, tmp_path, out):
+    files = {"a/export.csv": "sensor_2,sensor_3\n2,3", "b c/export.csv": "sensor_3,sensor_2\n3,2"}
+    for name, text in (files | {"a/export.txt": files["b c/export.csv"]}).items():
+        (path := tmp_path / "sites" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    data = Locations(small_data, tables={"feature_csv_lines": f"{tmp_path}/sites"})
+    imported = exports.import_feature_csv(spark, data, out).select("file_name", "sensor_2", "sensor_3")
+    assert sorted(imported.collect()) == [(name, 2, 3) for name in ("a/export.csv", "a/export.txt", "b c/export")]
+
+
 def test_a_load_quarantines_bad_lines_and_replaces_the_one_before(spark, small_data, odd_data, out):
     ingestion.load_telemetry_text(spark, small_data, out)
     assert_same_rows(ingestion.load_telemetry_text(spark, odd_data, out), run_sql(odd_data, GOOD_LINES))
@@ -115,12 +143,21 @@ def test_kafka_addresses_become_connector_options():
 def test_kafka_records_get_a_unique_seq_that_rises_within_a_partition(spark):
     records = spark.range(6).selectExpr(
         "id div 2 AS `offset`", "int(id % 2) AS `partition`", "now() AS timestamp", "binary(string(id)) AS value"
-    )
+    ).withColumn("headers", F.lit(None).cast("array<struct<key: string, value: binary>>"))
     messages = from_kafka_records(records).orderBy("seq").collect()
     assert [message.payload for message in messages] == list("012345")
     assert len({message.seq for message in messages}) == 6
 
 
+def test_each_key_is_produced_in_order_and_its_seq_survives_the_broker(spark):
+    messages = spark.range(500).selectExpr("id AS seq", "string(id % 7) AS message_key", "string(id) AS payload")
+    records = to_kafka_records(messages.repartition(5)).selectExpr("*", "spark_partition_id() AS `partition`")
+    for _, sent in records.toPandas().groupby("key"):
+        assert sent["partition"].nunique() == 1 and sent["value"].astype(int).is_monotonic_increasing
+    received = from_kafka_records(records.selectExpr("*", "0L AS `offset`", "now() AS timestamp"))
+    assert received.where("seq != bigint(payload)").isEmpty()
+
+
 def test_jobs_write_under_the_shared_folder_by_default(spark):
     assert job_folder(spark, None, "job").startswith(shared_folder(spark))
     assert job_folder(spark, None, "job") != job_folder(spark, None, "job")
@@ -141,10 +178,42 @@ def test_a_batch_counts_once_and_only_when_complete(spark, out):
     table.append(0, spark.range(9).toDF("seq"))
     shutil.copytree(f"{out}/batch=0", f"{out}/batch=1")
     assert table.read().count() == 3
-    table.append(1, table.unseen(1, spark.range(12).selectExpr("id % 6 AS seq")))
+    table.append(1, spark.range(3, 6).toDF("seq"))
     assert sorted(row.seq for row in table.read().collect()) == list(range(6))
 
 
+def test_followers_of_a_table_see_no_batch_before_its_commit(spark, out, monkeypatch):
+    BatchTable(spark, out, "seq bigint").append(0, spark.range(3).toDF("seq"))
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(SharedPath, "rename", None)
+        BatchTable(spark, out, "seq bigint").append(1, spark.range(5).toDF("seq"))
+    assert spark.read.parquet(out, recursiveFileLookup=True).count() == 3
+    BatchTable(spark, out, "seq bigint").append(1, spark.range(5).toDF("seq"))
+    assert spark.read.parquet(out, recursiveFileLookup=True).count() == 8
+
+
+def test_a_lookup_asks_only_for_the_buckets_of_its_keys(spark, out, capsys):
+    table = BucketedTable(spark, out, "id bigint, value int", key="id")
+    table.put(0, spark.range(5_000).selectExpr("id", "explode(array(1, 2)) AS value"))
+    table.put(1, spark.range(1).selectExpr("id", "3 AS value"))
+    found = table.lookup(spark.range(2))
+    assert sorted(found.collect()) == [(0, 3), (1, 1), (1, 2)]
+    assert (table.lookup(spark.range(1), before=1).count(), table.read().count()) == (2, 9_999)
+    found.explain("formatted")
+    assert "PushedFilters: [In(bucket, " in capsys.readouterr().out
+
+
+def test_replays_are_known_from_a_bounded_number_of_files(spark, out, monkeypatch):
+    monkeypatch.setattr(stored, "_MAX_PENDING_CHANGES", 2)
+    seen, taken = SeenSet(spark, out), set()
+    batches = [range(-(10**6), 10**6, 500), *([0, 63 * number, 63, 63, -number, 2**62 + number] for number in range(5))]
+    for number, batch in enumerate(batches):
+        with seen.admit(number, spark.createDataFrame(pa.table({"seq": batch}))) as new:
+            assert sorted(new.toArrow()["seq"].to_pylist()) == sorted(set(batch) - taken)
+        taken.update(batch)
+    assert {name for name in os.listdir(out) if "=" in name} == {"snapshot=0", "merged=4", "changes=5", "merged=5"}
+
+
 def counts_table(spark, path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("total").alias("total"))

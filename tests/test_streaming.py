@@ -1,5 +1,6 @@
 """Streams give their batch result whatever the batches are, across restarts and redone batches."""
 
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -17,9 +18,10 @@ from wearline.plans import fleet_sql
 from wearline.plans.ingestion import publish_telemetry
 from wearline.plans.ingestion_sql import DECODED_MESSAGES
 from wearline.recipes import EXPANDING
-from wearline.session import BATCH_BYTES, REWRITE_BYTES
+from wearline.session import BATCH_BYTES, BATCH_ROWS, REWRITE_BYTES
 from wearline.sources.locations import Locations
 from wearline.streaming import health, health_sql, live, live_sql, telemetry, telemetry_sql
+from wearline.streaming.runner import consume_in_order
 
 
 def lose_last_commit(folder: str) -> None:
@@ -74,11 +76,64 @@ def test_scoring_accounts_for_every_message_once(run_in_pieces, odd_data, out):
     assert_same_rows(rejected, run_sql(odd_data, unusable))
 
 
-def test_the_scorer_follows_a_topic_that_the_publisher_adds_to(spark, small_data, tmp_path, out):
+def seqs_in(*folders: str) -> list[int]:
+    return sorted(seq for folder in folders if Path(folder).exists() for seq in pq.read_table(folder)["seq"].to_pylist())
+
+
+def test_the_scorers_account_for_every_message_of_two_publications(spark, small_data, tmp_path, out):
     data = Locations(small_data, tables={"telemetry_messages": f"{tmp_path}/messages"})
     for runs in (1, 2):
         published = publish_telemetry(spark, small_data, str(tmp_path)).count()
-        assert telemetry.stream_score_telemetry(spark, data, out).count() == runs * published
+        assert telemetry.stream_score_telemetry(spark, data, f"{out}-plain").count() == runs * published
+        telemetry.stream_score_with_history(spark, data, out)
+    stored = pq.read_table(f"{tmp_path}/messages")["seq"].to_pylist()
+    assert stored == sorted(set(stored)) == seqs_in(f"{out}/health", f"{out}/late_messages")
+
+
+def deliver(topic: Path, rows: pa.Table) -> None:
+    topic.mkdir(exist_ok=True)
+    number = len(os.listdir(topic))
+    pq.write_table(rows, topic / f"piece-{number}.parquet")
+    os.utime(topic / f"piece-{number}.parquet", (time.time(), time.time() - 100 + number))
+
+
+def test_a_batch_of_one_message_touches_one_unit_and_low_seqs_are_not_lost(spark, small_data, tmp_path, out):
+    messages = pq.read_table(f"{small_data}/telemetry_messages.parquet").sort_by("seq")
+    data = Locations(small_data, tables={"telemetry_messages": f"{tmp_path}/topic"})
+    one = [{"seq": 10**9, "ts": messages["ts"][0].as_py(), "payload": '{"unit_number": 1, "cycle": 100000}'}]
+    for piece in (messages[30:], pa.Table.from_pylist(one, messages.schema), messages[:30]):
+        deliver(tmp_path / "topic", piece)
+        telemetry.stream_score_with_history(spark, data, out)
+    first_change = min(Path(out, "checkpoint", "history").glob("changes=*"))
+    assert pq.read_table(first_change)["unit_number"].to_pylist() == [1] * 19
+    outcomes = (f"{out}/{table}" for table in ("health", "late_messages", "rejected_messages"))
+    assert seqs_in(*outcomes) == seqs_in(f"{tmp_path}/topic")
+
+
+def test_a_large_backlog_is_worked_off_in_order_and_resumed_at_the_failed_step(spark, odd_data, out, configure):
+    configure({BATCH_ROWS: 150})
+    steps = []
+
+    def handle(batch, number):
+        steps.append((number, sorted(batch.toArrow()["seq"].to_pylist())))
+        assert len(steps) != 3, "failing on purpose"
+
+    with pytest.raises(Exception, match="failing on purpose"):
+        consume_in_order(spark, odd_data, "telemetry_messages", out, handle)
+    configure({BATCH_ROWS: 10})
+    consume_in_order(spark, odd_data, "telemetry_messages", out, handle)
+    assert steps.pop(2) == steps[2] and max(len(seqs) for _, seqs in steps) <= 160
+    assert [seq for _, seqs in steps for seq in seqs] == seqs_in(f"{odd_data}/telemetry_messages.parquet")
+
+
+def test_records_behind_their_units_last_alert_are_set_aside(spark, small_data, tmp_path, out):
+    records = run_sql(small_data, f"SELECT * FROM health_log SEMI JOIN {fleet_sql.VALID_RECORDS} USING (seq)")
+    records = records.cast(pq.read_schema(f"{small_data}/health_log.parquet"))
+    first_two = records.sort_by([("unit_number", "ascending"), ("seq", "ascending")])[:2]
+    for piece in (first_two[1:], first_two[:1]):
+        deliver(tmp_path / "log", piece)
+        health.stream_status_changes(spark, Locations(small_data, tables={"health_log": f"{tmp_path}/log"}), out)
+    assert seqs_in(f"{out}/late_records") + seqs_in(f"{out}/alerts") == first_two["seq"].to_pylist()
 
 
 def test_the_live_path_keeps_running_with_an_interval(spark, small_data, tmp_path, out):
@@ -147,25 +202,30 @@ def test_sequence_state_survives_restarts_and_stays_bounded(run_in_pieces, odd_d
         assert max(Counter(pq.read_table(state)["unit_number"].to_pylist()).values()) == 28
 
 
-def assert_counts_all_but_overdue_messages(rate, data):
+def assert_counts_overdue_messages_apart(spark, series, data, folder):
     sent, timely, newest = Counter(), Counter(), None
     for instant in pq.read_table(f"{data}/telemetry_messages.parquet").sort_by("seq")["ts"].to_pylist():
         minute, newest = instant.replace(second=0, microsecond=0), max(instant, newest or instant)
         sent[minute] += 1
         timely[minute] += newest - instant <= timedelta(hours=1)
-    minutes = rate.toArrow().to_pylist()
-    counted = Counter({row["window_start"]: row["message_count"] for row in minutes})
-    assert len(counted) == len(minutes)
+    minutes, stored = (rows.toArrow().to_pylist() for rows in (series, telemetry.rate_table(spark, folder).read()))
+    assert sorted((row["window_start"], row["message_count"]) for row in minutes) == sorted(sent.items())
+    assert all(row["messages_per_second"] == row["message_count"] / 60 for row in minutes)
+    counted = Counter({row["window_start"]: row["message_count"] for row in stored})
+    assert len(counted) == len(stored)
     # Some overdue messages must be missing, which shows that old minutes were released.
     assert timely <= counted < sent
-    assert all(row["messages_per_second"] == row["message_count"] / 60 for row in minutes)
 
 
-def test_message_rate_over_a_log_of_several_batches(spark, odd_data, configure):
-    configure({BATCH_BYTES: Path(odd_data, "telemetry_messages.parquet").stat().st_size // 3})
-    assert_counts_all_but_overdue_messages(telemetry.stream_ingestion_rate(spark, odd_data), odd_data)
+def test_message_rate_over_a_log_of_several_batches(spark, odd_data, configure, tmp_path, out):
+    configure({BATCH_BYTES: 1})
+    messages = pq.read_table(f"{odd_data}/telemetry_messages.parquet").sort_by("seq")
+    for piece in np.array_split(np.arange(len(messages)), 4):
+        deliver(tmp_path / "topic", messages.take(piece))
+    data = Locations(odd_data, tables={"telemetry_messages": f"{tmp_path}/topic"})
+    assert_counts_overdue_messages_apart(spark, telemetry.stream_ingestion_rate(spark, data, out), odd_data, out)
 
 
-def test_message_rate_survives_restarts(run_in_pieces, odd_data):
-    rate = run_in_pieces(telemetry.stream_ingestion_rate, "telemetry_messages", in_order=True)
-    assert_counts_all_but_overdue_messages(rate, odd_data)
+def test_message_rate_survives_restarts(spark, run_in_pieces, odd_data, out):
+    series = run_in_pieces(telemetry.stream_ingestion_rate, "telemetry_messages", in_order=True)
+    assert_counts_overdue_messages_apart(spark, series, odd_data, out)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from wearline.plans import (
     detection,
     evaluation,
+    export_training,
     exports,
     feature_store,
     fleet,
@@ -24,7 +25,7 @@ from wearline.plans import (
 from wearline.session import build_session
 from wearline.sources.folders import store
 from wearline.sources.locations import Locations
-from wearline.streaming import health, live, telemetry
+from wearline.streaming import health, live, serving, telemetry
 
 Job = Callable[..., DataFrame | None]
 
@@ -35,6 +36,7 @@ _MODULES = (
     preparation,
     feature_store,
     training,
+    export_training,
     detection,
     reconstruction,
     scoring,
@@ -43,6 +45,7 @@ _MODULES = (
     telemetry,
     health,
     live,
+    serving,
 )
 
 
@@ -104,7 +107,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options = job_options(job, given.set) | ({"output_dir": given.output} if writes_output else {})
     except (TypeError, ValueError) as error:
         parser.error(str(error))
-    result = job(build_session(given.job), Locations(given.data, given.models, dict(given.table)), **options)
+    data = Locations(given.data, given.models, dict(given.table), given.output and f"{given.output}/rejected_readings")
+    result = job(build_session(given.job), data, **options)
     if result is None:
         return
     if given.output and not writes_output:

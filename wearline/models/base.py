@@ -6,6 +6,7 @@ from typing import Self
 import numpy as np
 
 from wearline.models.scaler import Scaler
+from wearline.recipes import SEQUENCE_ROWS, Recipe
 
 
 @dataclass(frozen=True, eq=False)
@@ -15,6 +16,10 @@ class Model:
     name: str
     scaler: Scaler
 
+    @property
+    def recipe(self) -> Recipe:
+        return self.scaler.feature_recipe
+
     def for_scaled_rows(self) -> Self:
         """The same model for features that are scaled already, such as a prepared training table."""
         return replace(self, scaler=self.scaler.identity())
@@ -25,6 +30,7 @@ class Autoencoder(Model):
     """A model that rebuilds sequences. A step whose error exceeds `threshold` raises an alarm."""
 
     threshold: float | None = field(default=None, kw_only=True)
+    sequence_rows: int = field(default=SEQUENCE_ROWS, kw_only=True)
 
     def rebuild(self, sequences: np.ndarray) -> np.ndarray:
         """Encode and decode a block shaped (step, feature, sequence)."""

@@ -1,7 +1,8 @@
 """Saving and loading models as small Parquet tables.
 
-A bundle is a folder with these tables and a manifest, which records each model's recipe, ordered
-features and threshold. Scoring jobs accept a bundle wherever they accept deployed model tables.
+A bundle is a folder with these tables and a manifest, which records each model's recipe, window,
+ordered features and threshold. Scoring jobs accept a bundle wherever they accept deployed model tables.
+A scaler serves all models of its recipe, unless a model has a row of its own.
 """
 
 from dataclasses import replace
@@ -19,25 +20,32 @@ from wearline.models.linear import LinearAutoencoder
 from wearline.models.recurrent import RecurrentAutoencoder
 from wearline.models.scaler import Scaler
 from wearline.models.trees import LEAF, Ensemble, Forest, Node, Regressor
-from wearline.recipes import EXPANDING
+from wearline.recipes import EXPANDING, SEQUENCE_ROWS, WINDOW_ROWS
 from wearline.sources.folders import SharedPath, small_table, write
 from wearline.sources.locations import Data, Locations
 
 MODEL_TABLES = {
-    "saved_scalers": "recipe string, features array<struct<feature: string, low: double, high: double>>",
+    "saved_scalers": (
+        "recipe string, features array<struct<feature: string, low: double, high: double>>,"
+        " window_rows int, model string"
+    ),
     "saved_trees": (
         "tree_name string, model string, tree_no int, base double, nodes array<struct<feature: string,"
         " threshold: double, null_left: boolean, left_child: int, right_child: int, leaf_value: double, n_rows: int>>"
     ),
     "saved_network": "layer string, w_input array<array<double>>, w_hidden array<array<double>>, bias array<double>",
     "saved_components": "mean array<double>, components array<array<double>>",
-    "saved_manifest": "model string, kind string, recipe string, features array<string>, parts int, threshold double",
+    "saved_manifest": (
+        "model string, kind string, recipe string, features array<string>, parts int, threshold double,"
+        " window_rows int, sequence_rows int"
+    ),
 }
 
 # The deployed models that scoring jobs load.
 RUL_EXPANDING = "rul_expanding"
 RUL_ROLLING = "rul_rolling"
 FOREST_ROLLING = "forest_rolling"
+NETWORK_EXPANDING = "network_expanding"
 
 # A model is sent whole to every task, so a model table larger than this is refused.
 MAX_TABLE_BYTES = 64 * 2**20
@@ -72,22 +80,43 @@ class SavedModels:
             raise BundleError(f"The saved models are incomplete: there are no rows for {what}.")
         return fetched
 
+    def has(self, table: str) -> bool:
+        return SharedPath(self._spark, self._locations.path(table)).exists()
+
     @cached_property
-    def _scalers(self) -> dict[str, list[dict]]:
-        saved = self._fetch(self.table("saved_scalers"), "scalers")
-        return {row["recipe"]: row["features"] for row in saved.to_pylist()}
+    def _scalers(self) -> dict[tuple[str, str | None], Scaler]:
+        saved = self._fetch(self.table("saved_scalers"), "scalers").to_pylist()
+        return {(row["recipe"], row["model"]): _scaler_from(row) for row in saved}
+
+    @cached_property
+    def _manifest(self) -> dict[str, dict]:
+        """The entries by model. Deployed model tables may come without a manifest."""
+        if not self.has("saved_manifest"):
+            return {}
+        entries = self.table("saved_manifest").fillna({"window_rows": WINDOW_ROWS})
+        return {entry["model"]: entry for entry in self._fetch(entries, "the manifest").to_pylist()}
 
     def scaler(self, recipe: str) -> Scaler:
-        if recipe not in self._scalers:
+        if (recipe, None) not in self._scalers:
             raise BundleError(f"No scaler is saved for recipe {recipe}.")
-        names, low, high = zip(*((entry["feature"], entry["low"], entry["high"]) for entry in self._scalers[recipe]))
-        return Scaler(recipe, names, np.array(low, dtype=np.float64), np.array(high, dtype=np.float64))
+        return self._scalers[recipe, None]
 
     def scalers(self) -> list[Scaler]:
-        return [self.scaler(recipe) for recipe in sorted(self._scalers)]
+        return [self.scaler(recipe) for recipe in sorted({recipe for recipe, _ in self._scalers})]
 
     def _scaler_of(self, model: str) -> Scaler:
-        return self.scaler(model.rpartition("_")[2])
+        recipe = model.rpartition("_")[2]
+        return self._scalers.get((recipe, model)) or self.scaler(recipe)
+
+    def name_of(self, usual: str, *kinds: str) -> str:
+        """The usual name, unless the manifest lists models of these kinds only under others."""
+        names = [name for name, entry in self._manifest.items() if entry["kind"] in kinds]
+        return usual if usual in names else min(names, default=usual)
+
+    def _as_listed(self, model: Autoencoder) -> Autoencoder:
+        entry = self._manifest.get(model.name, {})
+        length = entry.get("sequence_rows") or SEQUENCE_ROWS
+        return replace(model, threshold=entry.get("threshold"), sequence_rows=length)
 
     def _ensemble(self, kind: type[Ensemble], name: str) -> Ensemble:
         scaler = self._scaler_of(name)
@@ -108,7 +137,7 @@ class SavedModels:
     def forest(self, name: str) -> Forest:
         return self._ensemble(Forest, name)
 
-    def network(self, name: str = f"network_{EXPANDING.name}") -> RecurrentAutoencoder:
+    def network(self, name: str = NETWORK_EXPANDING) -> RecurrentAutoencoder:
         scaler = self._scaler_of(name)
         saved = {row["layer"]: row for row in self._fetch(self.table("saved_network"), name).to_pylist()}
         if any(layer not in saved for layer in _LAYERS):
@@ -117,23 +146,27 @@ class SavedModels:
             raise BundleError(f"{name} reads a different number of features than its scaler has.")
         parts = itemgetter("w_input", "w_hidden", "bias")
         layers = (np.column_stack(parts(saved[layer])) for layer in _LAYERS)
-        return RecurrentAutoencoder(name, scaler, *layers)
+        return self._as_listed(RecurrentAutoencoder(name, scaler, *layers))
 
     def linear(self, name: str = f"linear_{EXPANDING.name}") -> LinearAutoencoder:
         saved = self._fetch(self.table("saved_components"), name).to_pylist()[0]
-        return LinearAutoencoder(name, self._scaler_of(name), np.array(saved["mean"]), np.array(saved["components"]))
+        mean, components = np.array(saved["mean"]), np.array(saved["components"])
+        return self._as_listed(LinearAutoencoder(name, self._scaler_of(name), mean, components))
+
+    def sequence_detector(self) -> Autoencoder:
+        """The saved autoencoder of either kind, with its threshold if one was saved."""
+        name = self.name_of(NETWORK_EXPANDING, "network", "linear")
+        return self.linear(name) if self._manifest.get(name, {}).get("kind") == "linear" else self.network(name)
 
     def listed(self) -> dict[str, Model]:
         """Every model in the manifest, each checked against what the manifest says of it."""
         loaders = {"regressor": self.regressor, "forest": self.forest, "network": self.network, "linear": self.linear}
-        models = {}
-        for entry in self._fetch(self.table("saved_manifest"), "the manifest").to_pylist():
-            model = loaders[entry["kind"]](entry["model"])
-            if isinstance(model, Autoencoder):
-                model = replace(model, threshold=entry["threshold"])
-            if _manifest_entry(model) != entry:
-                raise BundleError(f"{model.name} is not the model that the manifest describes.")
-            models[model.name] = model
+        if not self._manifest:
+            raise BundleError("The saved models are incomplete: there is no manifest.")
+        models = {name: loaders[entry["kind"]](name) for name, entry in self._manifest.items()}
+        for name, model in models.items():
+            if _manifest_entry(model) != self._manifest[name]:
+                raise BundleError(f"{name} is not the model that the manifest describes.")
         return models
 
 
@@ -151,13 +184,21 @@ def _manifest_entry(model: Model) -> dict:
         "features": list(model.scaler.features),
         "parts": len(model.trees) if isinstance(model, Ensemble) else 1,
         "threshold": _threshold(model),
+        "window_rows": model.scaler.window_rows,
+        "sequence_rows": model.sequence_rows if isinstance(model, Autoencoder) else None,
     }
 
 
+def _scaler_from(row: dict) -> Scaler:
+    names, low, high = zip(*((entry["feature"], entry["low"], entry["high"]) for entry in row["features"]))
+    low, high = np.array([low, high], dtype=np.float64)
+    return Scaler(row["recipe"], names, low, high, row["window_rows"] or WINDOW_ROWS)
+
+
 def _scaler_row(scaler: Scaler) -> dict:
     low, high = (np.where(np.isnan(bound), None, bound).tolist() for bound in (scaler.low, scaler.high))
     ranges = [{"feature": name, "low": least, "high": most} for name, least, most in zip(scaler.features, low, high)]
-    return {"recipe": scaler.recipe, "features": ranges}
+    return {"recipe": scaler.recipe, "features": ranges, "window_rows": scaler.window_rows}
 
 
 def _model_rows(model: Model) -> tuple[str, list[dict]]:
@@ -187,26 +228,23 @@ def _write(spark: SparkSession, folder: str, table: str, rows: list[dict]) -> No
     write(small_table(spark, rows, MODEL_TABLES[table]), Locations(folder).path(table))
 
 
-def _has(spark: SparkSession, folder: str, table: str) -> bool:
-    return SharedPath(spark, Locations(folder).path(table)).exists()
-
-
 def save_scaler(spark: SparkSession, folder: str, scaler: Scaler) -> None:
     """Save a scaler in a folder, in place of an earlier one of its recipe and beside those of other recipes."""
-    earlier = SavedModels(spark, folder).scalers() if _has(spark, folder, "saved_scalers") else []
-    scalers = [other for other in earlier if other.recipe != scaler.recipe] + [scaler]
-    _write(spark, folder, "saved_scalers", list(map(_scaler_row, scalers)))
+    saved = SavedModels(spark, folder)
+    earlier = saved.table("saved_scalers").toArrow().to_pylist() if saved.has("saved_scalers") else []
+    others = [row for row in earlier if row["model"] or row["recipe"] != scaler.recipe]
+    _write(spark, folder, "saved_scalers", [*others, _scaler_row(scaler)])
 
 
 def save_bundle(spark: SparkSession, folder: str, *models: Model) -> None:
     """Write models with their scalers. The manifest is filled last, so an interrupted save does not load."""
-    scalers = {model.scaler.recipe: model.scaler for model in models}
-    if any(_scaler_row(model.scaler) != _scaler_row(scalers[model.scaler.recipe]) for model in models):
-        raise BundleError("Models of one recipe must share one scaler to be saved together.")
-    tables = {"saved_scalers": list(map(_scaler_row, scalers.values()))}
+    scalers = {model.name: _scaler_row(model.scaler) for model in models}
+    shared = {row["recipe"]: row for row in reversed(scalers.values())}
+    own = [row | {"model": name} for name, row in scalers.items() if row != shared[row["recipe"]]]
+    tables = {"saved_scalers": [*shared.values(), *own]}
     for table, rows in map(_model_rows, models):
         tables.setdefault(table, []).extend(rows)
-    if _has(spark, folder, "saved_manifest"):
+    if SavedModels(spark, folder).has("saved_manifest"):
         _write(spark, folder, "saved_manifest", [])
     for table, rows in tables.items():
         _write(spark, folder, table, rows)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from wearline.arrays import map_to_arrays, tree_sum
 from wearline.models.base import Autoencoder
 from wearline.models.scaler import Scaler
-from wearline.operators.sequences import SEQUENCE_ROWS, sequence_batches, sequence_blocks
+from wearline.operators.sequences import sequence_batches, sequence_blocks
+from wearline.recipes import SEQUENCE_ROWS
 
 CODE_SIZE = 64
 
@@ -29,14 +30,16 @@ class LinearAutoencoder(Autoencoder):
         return (self.components.T @ code + mean).reshape(sequences.shape)
 
 
-def fit_linear_autoencoder(segments: DataFrame, scaler: Scaler, code_size: int = CODE_SIZE) -> LinearAutoencoder:
+def fit_linear_autoencoder(
+    segments: DataFrame, scaler: Scaler, code_size: int = CODE_SIZE, length: int = SEQUENCE_ROWS
+) -> LinearAutoencoder:
     """Fit on all sequences of scaled rows in sequence order. Each task contributes one matrix of products."""
-    width, unscaled = SEQUENCE_ROWS * len(scaler.features), scaler.identity()
+    width, unscaled = length * len(scaler.features), scaler.identity()
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         total = np.zeros((width + 1, width + 1))
-        for _, steps, ends in sequence_batches(batches, unscaled):
-            for block in sequence_blocks(steps, ends, 2_048):
+        for _, steps, ends in sequence_batches(batches, unscaled, length):
+            for block in sequence_blocks(steps, ends, length, 2_048):
                 # The row of ones makes the same product yield the sums and the count.
                 flat = np.vstack([block.reshape(width, -1), np.ones(block.shape[2])])
                 total += flat @ flat.T
@@ -46,4 +49,5 @@ def fit_linear_autoencoder(segments: DataFrame, scaler: Scaler, code_size: int =
     moments = total / max(total[-1, -1], 1.0)
     mean = moments[-1, :-1]
     _, directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
-    return LinearAutoencoder(f"linear_{scaler.recipe}", scaler, mean, directions[:, ::-1].T[:code_size].copy())
+    components = directions[:, ::-1].T[:code_size].copy()
+    return LinearAutoencoder(f"linear_{scaler.recipe}", scaler, mean, components, sequence_rows=length)

@@ -1,36 +1,47 @@
 """A recurrent (LSTM) sequence autoencoder, trained across a cluster by averaging.
 
-In each epoch every task runs Adam over its own sequences, starting from the shared weights, and the
-results are averaged by sequence count (McDonald, Hall and Mann, 2010). An epoch is one Spark job.
+Each epoch deals the sequences, by a seeded hash, into lots of a fixed number of batches. A few lots at a time are
+trained side by side from the shared weights, and their results are averaged (McDonald, Hall and Mann, 2010). How many
+depends on the data and the settings alone, so a wider cluster gives the same model.
 """
 
+import hashlib
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from wearline.arrays import map_to_arrays, tree_sum
+from wearline.arrays import map_to_arrays
 from wearline.models.base import Autoencoder
 from wearline.models.scaler import Scaler
-from wearline.operators.sequences import LEAD_IN, sequence_batches, sequence_blocks
+from wearline.operators.sequences import sequence_batches, sequence_blocks
+from wearline.recipes import SEQUENCE_ROWS
 
 # Adam's usual decay rates and floor (Kingma and Ba, 2015).
 _MOMENTUM, _SMOOTHING, _FLOOR = 0.9, 0.999, 1e-8
-# Sequences are shared among tasks, and shuffled, in chunks of this many.
-_CHUNK_SEQUENCES = 1_280
+# Neighbouring sequences share most of their rows, so they travel in chunks of this many.
+_CHUNK_SEQUENCES = 32
 
 
 @dataclass(frozen=True)
 class RecurrentSettings:
+    """Weights are averaged after about `sync_batches` batches, over up to `max_shards` lots.
+
+    Lots trained side by side do not build on each other, so only the square root of an epoch's lots ever are.
+    """
+
     cells: int = 64
     epochs: int = 20
     batch_size: int = 128
     rate: float = 0.001
+    sync_batches: int = 32
+    max_shards: int = 256
     seed: int = 42
 
 
@@ -110,41 +121,38 @@ def _layers(weights: np.ndarray, width: int, cells: int) -> Sequence[np.ndarray]
     return np.split(weights.reshape(-1, width + cells + 1), [4 * cells])
 
 
-def _train_partition(
-    task: int, blocks: Iterable[tuple], state: np.ndarray, updates: float, epoch: int, settings: RecurrentSettings
-) -> Iterator[np.ndarray]:
-    """One epoch on one task. Yields [1, loss, updates, weights and Adam's moments] times its sequence count."""
-    random = np.random.default_rng([settings.seed, epoch, task])
-    state = state.astype(np.float32)
+def _train_lot(chunks: Iterable[tuple], state: np.ndarray, updates: float, settings: RecurrentSettings) -> Iterator:
+    """Adam over one lot. Yields [1, loss, updates, weights and Adam's moments] times its sequence count."""
+    if not (chunks := sorted(chunks, key=lambda chunk: chunk[0])):
+        return
+    draws, parts = zip(*chunks)
+    steps, lead_in = np.hstack([rows for rows, _ in parts]), parts[0][1]
+    ends = np.flatnonzero(np.concatenate([np.arange(rows.shape[1]) >= lead_in for rows, _ in parts]))
+    state, total_loss = state.astype(np.float32), 0.0
     weights, momentum, smoothed = state
-    sequences, total_loss = 0, 0.0
-    for steps, ends in blocks:
-        for block in sequence_blocks(steps, random.permutation(ends), settings.batch_size):
-            loss, gradient = loss_and_gradient(*_layers(weights, len(steps), settings.cells), block)
-            updates += 1
-            momentum += (1 - _MOMENTUM) * (gradient - momentum)
-            smoothed += (1 - _SMOOTHING) * (gradient * gradient - smoothed)
-            spread = np.sqrt(smoothed / (1 - _SMOOTHING**updates)) + _FLOOR
-            weights -= settings.rate / (1 - _MOMENTUM**updates) * momentum / spread
-            sequences, total_loss = sequences + block.shape[2], total_loss + loss * block.shape[2]
-    yield np.concatenate([[sequences, total_loss, updates * sequences], state.ravel() * float(sequences)])
-
-
-def _dealt_evenly(chunks: RDD) -> RDD:
-    """Deal (name, chunk) pairs out in turn, since an epoch lasts as long as its fullest task.
-
-    Each task orders its chunks by name, so one that is rerun trains in the same order.
-    """
-    tasks = chunks.getNumPartitions()
+    shuffled = np.random.default_rng(draws[0]).permutation(ends)
+    for block in sequence_blocks(steps, shuffled, lead_in + 1, settings.batch_size):
+        loss, gradient = loss_and_gradient(*_layers(weights, len(steps), settings.cells), block)
+        updates += 1
+        momentum += (1 - _MOMENTUM) * (gradient - momentum)
+        smoothed += (1 - _SMOOTHING) * (gradient * gradient - smoothed)
+        spread = np.sqrt(smoothed / (1 - _SMOOTHING**updates)) + _FLOOR
+        weights -= settings.rate / (1 - _MOMENTUM**updates) * momentum / spread
+        total_loss += loss * block.shape[2]
+    yield np.concatenate([[len(ends), total_loss, updates * len(ends)], state.ravel() * np.float64(len(ends))])
 
-    def deal(source: int, pairs: Iterable[tuple]) -> Iterator[tuple]:
-        return (((source + turn, name), chunk) for turn, (name, chunk) in enumerate(pairs))
 
-    return chunks.mapPartitionsWithIndex(deal).repartitionAndSortWithinPartitions(tasks, itemgetter(0)).values()
+def _dealt(chunks: RDD, lots: int, salt: str) -> RDD:
+    """(name, chunk) pairs as (draw, chunk), with one partition for each lot."""
+
+    def draw(name: int) -> int:
+        return int.from_bytes(hashlib.blake2b(f"{salt}:{name}".encode(), digest_size=8).digest())
+
+    return chunks.map(lambda pair: (draw(pair[0]), pair[1])).partitionBy(lots, int)
 
 
 def fit_recurrent_autoencoder(
-    segments: DataFrame, scaler: Scaler, settings: RecurrentSettings = RecurrentSettings()
+    segments: DataFrame, scaler: Scaler, settings: RecurrentSettings = RecurrentSettings(), length: int = SEQUENCE_ROWS
 ) -> tuple[RecurrentAutoencoder, list[tuple[int, float]]]:
     """Train on all sequences of scaled rows in sequence order; also return each epoch's sequence count and loss."""
     width, cells, unscaled = len(scaler.features), settings.cells, scaler.identity()
@@ -153,23 +161,28 @@ def fit_recurrent_autoencoder(
     state, updates, history = np.array([weights, 0 * weights, 0 * weights], dtype=np.float32), 0.0, []
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch, steps, ends in sequence_batches(batches, unscaled):
-            for chunk in np.split(ends, range(_CHUNK_SEQUENCES, len(ends), _CHUNK_SEQUENCES)):
-                start = chunk[0] - LEAD_IN
-                rows = steps[:, start : chunk[-1] + 1].astype(np.float32)
-                yield batch["line_no"][start].as_py(), (rows, chunk - start)
-
-    blocks = _dealt_evenly(map_to_arrays(segments, convert)).persist(StorageLevel.MEMORY_AND_DISK)
+        """Each chunk's rows and lead-in, named by its first line."""
+        for batch, steps, ends in sequence_batches(batches, unscaled, length):
+            for run in np.split(ends, np.flatnonzero(np.diff(ends) > 1) + 1):
+                for first in run[::_CHUNK_SEQUENCES]:
+                    rows = steps[:, first - length + 1 : min(first + _CHUNK_SEQUENCES, run[-1] + 1)]
+                    yield batch["line_no"][first].as_py(), (rows.astype(np.float32), length - 1)
+
+    chunks = map_to_arrays(segments, convert).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for epoch in range(settings.epochs):
-            train = partial(_train_partition, state=state, updates=updates, epoch=epoch, settings=settings)
-            totals = np.atleast_1d(tree_sum(blocks.mapPartitionsWithIndex(train)))
-            if totals[0] == 0:
-                break
-            averages = totals / totals[0]
-            state, updates = averages[3:].reshape(3, -1).astype(np.float32), float(averages[2])
-            history.append((int(totals[0]), float(averages[1])))
+        sequences = chunks.values().map(lambda chunk: chunk[0].shape[1] - chunk[1]).sum()
+        lots = math.ceil(sequences / (settings.sync_batches * settings.batch_size))
+        shards = min(math.isqrt(lots), settings.max_shards)
+        for epoch in range(settings.epochs if sequences else 0):
+            dealt, seen = _dealt(chunks, lots + -lots % shards, f"{settings.seed}:{epoch}"), np.zeros(2)
+            for side_by_side in batched(range(dealt.getNumPartitions()), shards):
+                train = partial(_train_lot, state=state, updates=updates, settings=settings)
+                if results := dealt.context.runJob(dealt, train, list(side_by_side)):
+                    totals = sum(results)
+                    state, updates = (totals[3:] / totals[0]).reshape(3, -1), float(totals[2] / totals[0])
+                    state, seen = state.astype(np.float32), seen + totals[:2]
+            history.append((int(seen[0]), float(seen[1] / seen[0])))
     finally:
-        blocks.unpersist()
+        chunks.unpersist()
     layers = _layers(state[0].astype(np.float64), width, cells)
-    return RecurrentAutoencoder(f"network_{scaler.recipe}", scaler, *layers), history
+    return RecurrentAutoencoder(f"network_{scaler.recipe}", scaler, *layers, sequence_rows=length), history

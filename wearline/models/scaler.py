@@ -1,16 +1,13 @@
 """Min-max scaling with ranges that are fitted once and saved with the feature order."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from wearline.functions.numbers import double_sql
 from wearline.operators.columns import with_sql
-from wearline.recipes import Recipe
-
-# A range this narrow relative to its values is the rounding noise of averaging a constant sensor.
-_NOISE = 1e-11
+from wearline.recipes import RECIPES, WINDOW_ROWS, Recipe
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,6 +22,12 @@ class Scaler:
     features: tuple[str, ...]
     low: np.ndarray
     high: np.ndarray
+    window_rows: int = WINDOW_ROWS
+
+    @property
+    def feature_recipe(self) -> Recipe:
+        """The recipe that makes these features, with the window that they were fitted under."""
+        return RECIPES[self.recipe].with_window(self.window_rows)
 
     @property
     def span(self) -> np.ndarray:
@@ -40,14 +43,14 @@ class Scaler:
 
     def identity(self) -> "Scaler":
         """A scaler of the same features for rows that are scaled already."""
-        return self.identity_for(self.recipe, self.features)
+        return replace(self.identity_for(self.recipe, self.features), window_rows=self.window_rows)
 
 
 def fit_scaler(features: DataFrame, recipe: Recipe) -> Scaler:
     """Take every feature's range in one aggregation."""
     extremes = features.selectExpr(*(f"{end}({name})" for end in ("min", "max") for name in recipe.features)).first()
     low, high = np.array(extremes, dtype=np.float64).reshape(2, -1)
-    return Scaler(recipe.name, recipe.features, low, np.where(high - low <= _NOISE * np.abs(low), low, high))
+    return Scaler(recipe.name, recipe.features, low, high, recipe.window_rows)
 
 
 def scale_features(features: DataFrame, scaler: Scaler) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wearline.arrays import matrix
+from wearline.arrays import list_column, matrix
 from wearline.models.base import Model
 from wearline.models.scaler import Scaler
 
@@ -95,6 +95,23 @@ class Regressor(Ensemble):
         """The unclipped prediction."""
         return self.base + _sum_of_trees(self.scaler, [portable(tree) for tree in self.trees])
 
+    def contributions(self, groups: Sequence[int]) -> tuple[float, Column]:
+        """The expected prediction, and an array of what each group of features adds to it for a row.
+
+        `groups` numbers each feature's group from 0. A split on a row's path credits its feature with the change in
+        the mean of the leaves below, weighted by their training rows.
+        """
+        scaler, width = self.scaler, max(groups) + 1
+        roots, credits = zip(*(_path_credits(tree, groups, width) for tree in self.trees))
+        trees = list(map(portable, self.trees, credits))
+
+        @F.arrow_udf("array<double>")
+        def sum_of_credits(*features: pa.Array) -> pa.Array:
+            values = scaler.scale(matrix(features))
+            return list_column(sum(outputs.take(reached_leaves(splits, values), axis=0) for splits, outputs in trees))
+
+        return self.base + sum(roots), sum_of_credits(*scaler.features)
+
 
 class Forest(Ensemble):
     """An isolation forest (Liu, Ting and Zhou, 2008); `base` is the score above which a row is an outlier."""
@@ -117,6 +134,27 @@ def average_path_length(rows: int) -> float:
     return 2 * (math.log(rows - 1) + EULER_GAMMA) - 2 * (rows - 1) / rows
 
 
+def _path_credits(tree: Tree, groups: Sequence[int], width: int) -> tuple[float, np.ndarray]:
+    """The root's expected value, and for each node what the splits on the way to it credit to each group."""
+
+    def leaves_below(position: int) -> list[Node]:
+        node = tree[position]
+        return [node] if node.feature == LEAF else leaves_below(node.left_child) + leaves_below(node.right_child)
+
+    def expected(position: int) -> float:
+        leaves = leaves_below(position)
+        return sum(leaf.leaf_value * leaf.n_rows for leaf in leaves) / sum(leaf.n_rows for leaf in leaves)
+
+    credits, pending = np.zeros((len(tree), width)), [0]
+    while pending:
+        node = tree[position := pending.pop()]
+        for child in (node.left_child, node.right_child) if node.feature != LEAF else ():
+            credits[child] = credits[position]
+            credits[child, groups[node.feature]] += expected(child) - expected(position)
+            pending.append(child)
+    return expected(0), credits
+
+
 def _path_lengths(tree: Tree) -> list[float]:
     lengths, pending = [0.0] * len(tree), [(0, 0)]
     while pending:

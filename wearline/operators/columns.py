@@ -1,13 +1,10 @@
 """Naming, choosing and aligning the columns of a feature table."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.text import CHANNEL_SPELLING
-
 
 def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace or add columns given as SQL text, in one projection."""
@@ -29,11 +26,6 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def with_canonical_names(rows: DataFrame) -> DataFrame:
-    """Spell every channel column as op_setting_N or sensor_N."""
-    return rows.toDF(*(re.sub(CHANNEL_SPELLING, r"\1\2_", name) for name in rows.columns))
-
-
 def align_features(
     rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), strict: bool = True
 ) -> DataFrame:

@@ -12,24 +12,24 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from wearline.arrays import list_column, list_rows, matrix, nullable, whole_segments
 from wearline.functions.numbers import finite_sql
 from wearline.operators.columns import named, with_sql
-from wearline.operators.moments import backfill, running_totals, sliding_moments
+from wearline.operators.moments import backfill, running_minima, running_totals, sliding_moments
 from wearline.operators.series import Series, in_segment_order, own_rows
 from wearline.operators.skew import broadcast_if_small
 from wearline.recipes import (
     BACKFILLED_STD,
     LIFE_MEAN,
     WINDOW_MEAN,
-    WINDOW_ROWS,
     WINDOW_STD,
     ZEROED_STD,
     Derived,
     Recipe,
+    shared_window,
 )
 from wearline.schema import CHANNELS, HAS_KEYS, SENSORS
 from wearline.sources.folders import materialize
 
-# What a segment's first row may say about the rest of its unit: the sums and counts of all earlier
-# values, the first standard deviations defined after the segment, and the unit's highest cycle.
+# What a segment's first row may say about the rest of its unit: the sums, counts and extremes of all
+# earlier values, the first standard deviations defined after the segment, and the unit's highest cycle.
 # Other rows hold these blanks: Spark's Arrow writer takes quadratic time over a run of null arrays.
 _CONTEXT = {
     "totals": "cast(array() AS array<double>)",
@@ -69,12 +69,13 @@ def segment_features(series: Series, *recipes: Recipe, lead_in: int = 0) -> Data
     output can therefore stand in for the whole history later.
     """
     derived = {name: source for recipe in recipes for name, source in recipe.derived.items()}
-    reach = WINDOW_ROWS - 1 + lead_in
+    window = shared_window(*recipes)
+    reach = window - 1 + lead_in
     rows = series.segments(reach)
     keep = [*rows.columns, "last_cycle"]
     if series.long is not None:
-        rows = rows.unionByName(_context_rows(series, derived, reach), allowMissingColumns=True)
-    return _with_statistics(rows, series.order, derived, keep)
+        rows = rows.unionByName(_context_rows(series, derived, window, reach), allowMissingColumns=True)
+    return _with_statistics(rows, series.order, derived, window, keep)
 
 
 def _sensors_of(derived: Derived) -> list[str]:
@@ -86,7 +87,7 @@ def _statistics_of(derived: Derived) -> set[str]:
     return {statistic for _, statistic in derived.values()}
 
 
-def _context_rows(series: Series, derived: Derived, reach: int) -> DataFrame:
+def _context_rows(series: Series, derived: Derived, window: int, reach: int) -> DataFrame:
     """One row per segment of a long unit that holds only context. Having no cycle, it sorts first."""
     sensors, statistics = _sensors_of(derived), _statistics_of(derived)
     rows = series.long_segments(reach)
@@ -96,30 +97,32 @@ def _context_rows(series: Series, derived: Derived, reach: int) -> DataFrame:
     if LIFE_MEAN in statistics:
         # Rows that the next segment borrows are left for it to add up.
         rows = rows.selectExpr("*", f"position < (segment + 1) * {series.segment_rows} - {reach} AS is_counted")
-        parts = [f"{total}({sensor}) FILTER (WHERE is_counted)" for total in ("sum", "count") for sensor in sensors]
+        kinds = ("sum", "count", "min", "-max")
+        parts = [f"{kind}({sensor}) FILTER (WHERE is_counted)" for kind in kinds for sensor in sensors]
         summary.append(f"array({', '.join(parts)}) AS parts")
-        totals = [f"nvl(sum(parts[{index}]) OVER ({_EARLIER_SEGMENTS}), 0)" for index in range(len(parts))]
-        if "totals" in rows.columns:
-            summary.append("max(totals) FILTER (WHERE position = 0) AS opening")
-            opening = f"first(opening) OVER ({_SEGMENTS})"
-            totals = [f"{total} + nvl(get({opening}, {index}), 0)" for index, total in enumerate(totals)]
+        resumed = "max(totals) FILTER (WHERE position = 0)" if "totals" in rows.columns else _CONTEXT["totals"]
+        summary.append(f"{resumed} AS opening")
+        opening = f"get(first(opening) OVER ({_SEGMENTS}), {{0}})"
+        added = f"nvl(sum(parts[{{0}}]) OVER ({_EARLIER_SEGMENTS}), 0) + nvl({opening}, 0)"
+        least = f"least(min(parts[{{0}}]) OVER ({_EARLIER_SEGMENTS}), {opening})"
+        totals = ((added if 2 * index < len(parts) else least).format(index) for index in range(len(parts)))
         context.append(f"array({', '.join(totals)}) AS totals")
 
     summaries = rows.groupBy("unit_number", "segment").agg(*map(F.expr, summary))
-    if BACKFILLED_STD in statistics and (first_stds := _first_stds(series, sensors)) is not None:
+    if BACKFILLED_STD in statistics and (first_stds := _first_stds(series, sensors, window)) is not None:
         summaries = summaries.join(first_stds, ["unit_number", "segment"], "left")
         following = (f"lead({sensor}_first_std) IGNORE NULLS OVER ({_SEGMENTS})" for sensor in sensors)
         context.append(f"array({', '.join(following)}) AS next_std")
     return materialize(summaries.selectExpr("unit_number", "segment", "true AS borrowed", *context))
 
 
-def _first_stds(series: Series, sensors: list[str]) -> DataFrame | None:
+def _first_stds(series: Series, sensors: list[str], window: int) -> DataFrame | None:
     """The first defined standard deviations of the segments that begin during a sensor outage, if any do.
 
     Only then can rows at the end of the segment before be waiting for a value to be filled back.
     """
     size, segment = series.segment_rows, ["unit_number", "segment"]
-    last_frames = series.long.where(f"position % {size} >= {size - WINDOW_ROWS}")
+    last_frames = series.long.where(f"position % {size} >= {size - window}")
     lacks_values = " OR ".join(f"count({sensor}) < 2" for sensor in sensors)
     in_outage = (
         last_frames.groupBy("unit_number", F.expr(f"position div {size} + 1 AS segment"))
@@ -128,21 +131,24 @@ def _first_stds(series: Series, sensors: list[str]) -> DataFrame | None:
     )
     if not (count := in_outage.count()):
         return None
-    rows = series.long_segments(WINDOW_ROWS - 1).join(broadcast_if_small(in_outage, count), segment, "left_semi")
+    rows = series.long_segments(window - 1).join(broadcast_if_small(in_outage, count), segment, "left_semi")
     stds = {f"{sensor}_first_std": (sensor, WINDOW_STD) for sensor in sensors}
-    rows = _with_statistics(rows, series.order, stds, [*segment, "position", "borrowed"]).where("NOT borrowed")
+    rows = _with_statistics(rows, series.order, stds, window, [*segment, "position", "borrowed"]).where("NOT borrowed")
     firsts = {name: f"min_by({name}, position) FILTER (WHERE {name} IS NOT NULL)" for name in stds}
     return rows.groupBy(*segment).agg(*named(firsts))
 
 
-def _with_statistics(segments: DataFrame, order: tuple[str, ...], derived: Derived, keep: list[str]) -> DataFrame:
+def _with_statistics(
+    segments: DataFrame, order: tuple[str, ...], derived: Derived, window: int, keep: list[str]
+) -> DataFrame:
     """Shuffle rows into segment order, and append the derived features to their `keep` columns."""
     blanks = {name: f"nvl({name}, {blank})" if name in segments.columns else blank for name, blank in _CONTEXT.items()}
     segments = with_sql(in_segment_order(segments, "unit_number", *order), blanks)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, lengths in whole_segments(batches):
-            columns = dict(zip(batch.schema.names, batch.columns)) | _batch_statistics(batch, lengths, derived, keep)
+            columns = dict(zip(batch.schema.names, batch.columns))
+            columns |= _batch_statistics(batch, lengths, derived, window, keep)
             result = pa.record_batch({name: columns[name] for name in (*keep, *derived)})
             yield result.filter(batch["cycle"].is_valid()) if batch["cycle"].null_count else result
 
@@ -150,7 +156,20 @@ def _with_statistics(segments: DataFrame, order: tuple[str, ...], derived: Deriv
     return segments.mapInArrow(compute, StructType(fields).toNullable())
 
 
-def _batch_statistics(batch: pa.RecordBatch, lengths: np.ndarray, derived: Derived, keep: list[str]) -> dict:
+def _life_means(values: np.ndarray, lengths: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's mean so far, and the totals behind it: sums, counts, minima and negated maxima.
+
+    A mean is kept between the extremes, so that rounding gives a constant sensor no range for a scaler to blow up.
+    """
+    added, least = np.split(opening, 2, axis=1)
+    least = np.where(np.tile(added[:, len(values) :], 2) > 0, least, np.inf)
+    signed = np.vstack([values, -values])
+    totals = np.vstack([running_totals(values, lengths, added), running_minima(signed, lengths, least)])
+    sums, counts, low, negated_high = np.split(totals, 4)
+    return np.clip(sums / np.where(counts > 0, counts, np.nan), low, -negated_high), totals
+
+
+def _batch_statistics(batch: pa.RecordBatch, lengths: np.ndarray, derived: Derived, window: int, keep: list) -> dict:
     """The computed columns of one batch of whole segments."""
     sensors, wanted = _sensors_of(derived), _statistics_of(derived)
     ends = np.cumsum(lengths)
@@ -159,15 +178,13 @@ def _batch_statistics(batch: pa.RecordBatch, lengths: np.ndarray, derived: Deriv
     columns = {"last_cycle": last_cycles.take(np.repeat(np.arange(len(lengths)), lengths))}
 
     values = matrix(batch[sensor] for sensor in sensors)
-    mean, std = sliding_moments(values, lengths, WINDOW_ROWS)
+    mean, std = sliding_moments(values, lengths, window)
     found = {WINDOW_MEAN: mean, WINDOW_STD: std, ZEROED_STD: np.where(np.isnan(std), 0.0, std)}
     if BACKFILLED_STD in wanted:
         found[BACKFILLED_STD] = backfill(std, lengths, list_rows(context["next_std"], len(sensors)))
     if LIFE_MEAN in wanted:
-        opening = list_rows(context["totals"], 2 * len(sensors))
-        totals = running_totals(values, lengths, opening)
-        sums, counts = np.split(totals, 2)
-        found[LIFE_MEAN] = sums / np.where(counts > 0, counts, np.nan)
+        opening = list_rows(context["totals"], 4 * len(sensors))
+        found[LIFE_MEAN], totals = _life_means(values, lengths, opening)
         if "totals" in keep:
             before = np.roll(totals.T, 1, axis=0)
             before[ends - lengths] = opening
@@ -197,7 +214,8 @@ def final_features(readings: DataFrame, *recipes: Recipe, tie_break: str = "line
         for name, (sensor, statistic) in recipe.derived.items():
             value = f"avg({sensor})" if statistic in (LIFE_MEAN, WINDOW_MEAN) else f"nvl(stddev_samp({sensor}), 0)"
             (of_life if statistic == LIFE_MEAN else of_frame).append(f"{value} AS {name}")
-    frames = last_rows(rows, WINDOW_ROWS, "cycle", tie_break).groupBy("unit_number").agg(*map(F.expr, of_frame))
+    frames = last_rows(rows, shared_window(*recipes), "cycle", tie_break)
+    frames = frames.groupBy("unit_number").agg(*map(F.expr, of_frame))
     return frames.join(rows.groupBy("unit_number").agg(*map(F.expr, of_life)), "unit_number")
 
 

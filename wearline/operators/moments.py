@@ -54,6 +54,15 @@ def running_totals(values: np.ndarray, lengths: np.ndarray, opening: np.ndarray)
     return totals
 
 
+def running_minima(values: np.ndarray, lengths: np.ndarray, opening: np.ndarray) -> np.ndarray:
+    """Each sensor's least value up to every row, continued from a segment's opening ones; infinite while it has none."""
+    minima, ends = np.where(np.isnan(values), np.inf, values), np.cumsum(lengths)
+    minima[:, ends - lengths] = np.minimum(minima[:, ends - lengths], opening.T)
+    for start, end in zip(ends - lengths, ends):
+        np.minimum.accumulate(minima[:, start:end], axis=1, out=minima[:, start:end])
+    return minima
+
+
 def backfill(values: np.ndarray, lengths: np.ndarray, closing: np.ndarray) -> np.ndarray:
     """Replace NaN by the next value in the segment, or else by the segment's closing value."""
     segment = np.repeat(np.arange(len(lengths)), lengths)

@@ -9,6 +9,7 @@ from wearline.functions.health import anomaly_score, is_anomaly
 from wearline.functions.life import clip_rul
 from wearline.models.bundle import FOREST_ROLLING, RUL_ROLLING, SavedModels
 from wearline.models.trees import Forest, Regressor
+from wearline.recipes import Recipe, combined
 from wearline.sources.locations import Data
 
 
@@ -21,9 +22,15 @@ class HealthScorer:
 
     @classmethod
     def load(cls, spark: SparkSession, data: Data) -> "HealthScorer":
-        """The deployed live models, which read the rolling recipe."""
+        """The deployed live models, or the regressor and the forest that a bundle lists."""
         saved = SavedModels(spark, data)
-        return cls(saved.regressor(RUL_ROLLING), saved.forest(FOREST_ROLLING))
+        regressor = saved.regressor(saved.name_of(RUL_ROLLING, "regressor"))
+        return cls(regressor, saved.forest(saved.name_of(FOREST_ROLLING, "forest")))
+
+    @property
+    def recipe(self) -> Recipe:
+        """The features that both models read."""
+        return combined(self.regressor.recipe, self.forest.recipe)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `predicted_rul`, `anomaly_score` and `is_anomaly` to rows of unscaled features."""

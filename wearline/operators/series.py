@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearline.operators.skew import MAX_HOT_KEYS, hot_keys
+from wearline.operators.skew import hot_keys
 from wearline.session import HOT_KEY_ROWS, limit
 from wearline.sources.folders import materialize
 
-# Borrowed rows come from the one segment before, so no segment is shorter than the longest lead-in.
-MAX_LEAD_IN = 32
+_MIN_SEGMENT_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -41,14 +40,11 @@ class Series:
         Rows may tie in order only if they are whole copies and has_copies is set. A sort cannot share
         copies among tasks, so long keys then keep one of each; short keys keep them all.
         """
-        hot = hot_keys(rows, key)
-        if not hot:
+        if (hot := hot_keys(rows, key)) is None:
             return cls(key, order, rows)
-        # With too many long keys to list, every key is treated as long.
-        is_long = F.col(key).isin(list(hot)) if len(hot) < MAX_HOT_KEYS else F.lit(True)
-        segment_rows = _segment_rows(max(hot.values()), limit(rows.sparkSession, HOT_KEY_ROWS))
-        long = rows.where(is_long).distinct() if has_copies else rows.where(is_long)
-        return cls(key, order, rows.where(~is_long), _with_position(long, key, order), segment_rows)
+        long, short = hot.split(rows)
+        segment_rows = _segment_rows(hot.largest, limit(rows.sparkSession, HOT_KEY_ROWS))
+        return cls(key, order, short, _with_position(long.distinct() if has_copies else long, key, order), segment_rows)
 
     def of_subset(self, rows: DataFrame, *order: str) -> "Series":
         """A series of some of these rows. If no key was long before, there is no need to look again."""
@@ -56,8 +52,6 @@ class Series:
 
     def long_segments(self, lead_in: int = 0) -> DataFrame:
         """Rows of the long keys with their `segment`, after `borrowed` copies of the lead_in rows before it."""
-        if lead_in > MAX_LEAD_IN:
-            raise ValueError(f"A segment can borrow at most {MAX_LEAD_IN} rows, not {lead_in}.")
         own = f"position div {self.segment_rows}"
         served = F.expr(f"sequence({own}, (position + {lead_in}) div {self.segment_rows})")
         return self.long.withColumn("segment", F.explode(served)).withColumn("borrowed", F.expr(f"segment > {own}"))
@@ -67,7 +61,7 @@ class Series:
         short = self.short.selectExpr("*", "0L AS segment", "false AS borrowed")
         return short if self.long is None else short.unionByName(self.long_segments(lead_in).drop("position"))
 
-    def _window(self) -> WindowSpec:
+    def window(self) -> WindowSpec:
         """The window over one segment, for the rows that `segments` returns."""
         return Window.partitionBy(self.key, "segment").orderBy(*self.order)
 
@@ -79,9 +73,17 @@ class Series:
             return short
         return short.unionByName(self.long.withColumn(name, F.col("position") + 1).drop("position"))
 
+    def numbered_segments(self, name: str, lead_in: int) -> DataFrame:
+        """As `segments`, with the rows numbered from 1 within their whole key."""
+        short = Series(self.key, self.order, self.short).segments()
+        short = short.withColumn(name, F.row_number().over(self.window()).cast("bigint"))
+        if self.long is None:
+            return short
+        return short.unionByName(self.long_segments(lead_in).withColumn(name, F.col("position") + 1).drop("position"))
+
     def with_previous(self, *columns: str) -> DataFrame:
         """The rows with a struct `previous` of these columns from the row before; null on a key's first."""
-        previous = F.lag(F.struct(*columns)).over(self._window())
+        previous = F.lag(F.struct(*columns)).over(self.window())
         return own_rows(self.segments(lead_in=1).withColumn("previous", previous))
 
     def with_earlier_max(self, column: str, name: str) -> DataFrame:
@@ -96,7 +98,7 @@ class Series:
         rows = self.long_segments()
         peaks = rows.groupBy(self.key, "segment").agg(F.max(column).alias("peak"))
         carried = peaks.withColumn("peak", before("peak", Window.partitionBy(self.key).orderBy("segment")))
-        rows = rows.withColumn(name, before(column, self._window())).join(carried, [self.key, "segment"])
+        rows = rows.withColumn(name, before(column, self.window())).join(carried, [self.key, "segment"])
         return short.unionByName(own_rows(rows.withColumn(name, F.greatest(name, "peak"))).drop("position", "peak"))
 
 
@@ -112,7 +114,7 @@ def own_rows(segments: DataFrame) -> DataFrame:
 
 def _segment_rows(longest: int, most: int) -> int:
     """Hundreds of segments spread evenly over the tasks; very short ones would consist mostly of borrowed rows."""
-    return max(MAX_LEAD_IN, most // 16, min(most, longest // 256))
+    return max(_MIN_SEGMENT_ROWS, most // 16, min(most, longest // 256))
 
 
 def _with_position(rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:

@@ -1,16 +1,35 @@
 """Joins and scans that stay balanced when one key holds a large share of the rows."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.session import BROADCAST_ROWS, HOT_KEY_ROWS, MAX_KEY_ROWS, limit
+from wearline.sources.folders import materialize
+
+# Up to this many hot keys are listed in a filter, which reaches the scan. More are kept as a table.
+MAX_LISTED_KEYS = 1_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with too many rows for one task, as a list or a stored table, and the row count of the largest."""
+
+    key: str
+    keys: list | DataFrame
+    largest: int
 
-# Keys past this rank hold under a thousandth of the rows each.
-MAX_HOT_KEYS = 1_000
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and the others."""
+        if isinstance(self.keys, list):
+            is_hot = F.col(self.key).isin(self.keys)
+            return rows.where(is_hot), rows.where(~is_hot)
+        return tuple(rows.join(self.keys, self.key, how).select(rows.columns) for how in ("left_semi", "left_anti"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
-    """Row counts of the keys with too many rows for one task: the MAX_HOT_KEYS largest of them.
+def hot_keys(rows: DataFrame, key: str, most: int | None = None) -> HotKeys | None:
+    """All hot keys, or the `most` largest of them; None if there is none.
 
     Splitting costs a few extra stages, so none is called hot while even the largest key is within
     the memory limit and under half of one core's share of the rows.
@@ -18,10 +37,15 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     spark = rows.sparkSession
     counts = rows.where(F.isnotnull(key)).groupBy(key).count()
     large = counts.where(F.col("count") > limit(spark, HOT_KEY_ROWS))
-    hot = dict(large.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect())
-    if not hot or max(hot.values()) > limit(spark, MAX_KEY_ROWS):
-        return hot
-    return hot if 2 * max(hot.values()) > rows.count() / spark.sparkContext.defaultParallelism else {}
+    listed = dict(large.orderBy(F.desc("count"), key).limit(MAX_LISTED_KEYS).collect())
+    if not (largest := max(listed.values(), default=0)):
+        return None
+    if largest <= limit(spark, MAX_KEY_ROWS) and 2 * largest <= rows.count() / spark.sparkContext.defaultParallelism:
+        return None
+    if len(listed) < MAX_LISTED_KEYS:
+        return HotKeys(key, list(listed), largest)
+    stored = materialize((large if most is None else large.orderBy(F.desc("count"), key).limit(most)).select(key))
+    return HotKeys(key, broadcast_if_small(stored, stored.count()), largest)
 
 
 def broadcast_if_small(side: DataFrame, row_count: int) -> DataFrame:
@@ -32,14 +56,16 @@ def broadcast_if_small(side: DataFrame, row_count: int) -> DataFrame:
 def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Inner-join rows with a table that has one narrow row per key.
 
-    Few facts are broadcast. Otherwise only the facts of the hot keys are, so that their rows stay
-    where they were read, and the evenly spread rest is shuffled.
+    Few facts are broadcast. Otherwise only the facts of the hot keys are, as many as the limit allows, so
+    that their rows stay where they were read, and the evenly spread rest is shuffled.
     """
-    if facts.count() <= limit(rows.sparkSession, BROADCAST_ROWS):
+    most = limit(rows.sparkSession, BROADCAST_ROWS)
+    if facts.count() <= most:
         return rows.join(F.broadcast(facts), key)
-    is_hot = F.col(key).isin(list(hot_keys(rows, key)))
-    hot = rows.where(is_hot).join(F.broadcast(facts.where(is_hot)), key)
-    return rows.where(~is_hot).join(facts, key).unionByName(hot)
+    if (hot := hot_keys(rows, key, most)) is None:
+        return rows.join(facts, key)
+    (hot_rows, rest), (hot_facts, _) = hot.split(rows), hot.split(facts)
+    return rest.join(facts, key).unionByName(hot_rows.join(F.broadcast(hot_facts), key))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from wearline.functions.health import is_anomaly
 from wearline.functions.life import is_healthy
 from wearline.models.bundle import FOREST_ROLLING, SavedModels, save_bundle
 from wearline.models.forest import ForestSettings, grow_forest
+from wearline.models.scaler import Scaler
 from wearline.models.trees import Forest
 from wearline.operators.labels import with_cohorts, with_last_cycle
 from wearline.operators.metrics import cohort_means
@@ -31,6 +32,13 @@ def _with_threshold(forest: Forest, threshold: float | None) -> Forest:
     return forest if threshold is None else replace(forest, base=threshold)
 
 
+def fit_forest(scaled: DataFrame, scaler: Scaler, settings: ForestSettings) -> Forest:
+    """Grow a forest on scaled rows, and set its threshold from the scores of them all."""
+    forest = grow_forest(scaled, scaler, settings)
+    scores = materialize(scaled.select(forest.for_scaled_rows().outlier_score().alias("outlier_score")))
+    return _with_threshold(forest, _threshold(scores, settings.contamination))
+
+
 def _store_scores(scaled: DataFrame, forest: Forest, folder: str) -> DataFrame:
     scores = scaled.select(*ROW_KEYS, "rul", forest.for_scaled_rows().outlier_score().alias("outlier_score"))
     return store(scores, f"{folder}/scores")

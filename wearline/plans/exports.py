@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numbers import finite_sql, is_finite
 from wearline.functions.text import is_blank
-from wearline.models.bundle import SavedModels, save_scaler
-from wearline.models.scaler import Scaler
-from wearline.operators.columns import align_features, named
+from wearline.models.bundle import SavedModels
+from wearline.operators.columns import named
 from wearline.operators.scoring import HealthScorer
 from wearline.operators.series import Series
 from wearline.operators.skew import attach, spread
-from wearline.recipes import EXPANDING, ROLLING, Recipe
-from wearline.schema import HEALTH_FIELDS, NON_FEATURES, ROW_KEYS
-from wearline.sources.exports import aligned_records, file_headers, file_records, read_csv
+from wearline.recipes import ROLLING
+from wearline.schema import HEALTH_FIELDS, NON_FEATURES
+from wearline.sources.exports import aligned_records, file_headers, file_records
 from wearline.sources.folders import cached, job_folder, store, write
 from wearline.sources.locations import Data
 from wearline.sources.logs import WRONG_LENGTH, parse_log_lines
@@ -71,19 +70,6 @@ def score_feature_exports(spark: SparkSession, data: Data) -> DataFrame:
     return scored.selectExpr("line_id", "file_name", f"{outcome} AS outcome", *verdicts)
 
 
-def adopt_prepared_csv(spark: SparkSession, path: str, output_dir: str, recipe: Recipe = EXPANDING) -> DataFrame:
-    """Take over a training table that was prepared elsewhere, with keys and RUL, as `features` in output_dir.
-
-    Training stages then run on it as on a table of our own. The ranges that scaled it are unknown, so
-    the saved scaler changes nothing, and the models must be given rows that are scaled the same way.
-    """
-    table = read_csv(spark, path).withColumnRenamed("time", "cycle")
-    keys = ("monotonically_increasing_id() AS line_no", "bigint(unit_number) AS unit_number", "int(cycle) AS cycle")
-    features = align_features(table, recipe.features, keep=(*keys, "int(RUL) AS rul"))
-    save_scaler(spark, output_dir, Scaler.identity_for(recipe.name, recipe.features))
-    return store(features.selectExpr(*ROW_KEYS, *recipe.features, "rul"), f"{output_dir}/features")
-
-
 def feature_export_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Each export's shape, its missing feature cells and its range of values, which scaling should keep in [0, 1]."""
     lines = read_table(spark, data, "feature_csv_lines")

@@ -47,9 +47,10 @@ def readings(table: str) -> str:
 def features(table: str, recipe: Recipe) -> str:
     """The usable readings with a recipe's unscaled features."""
     series = "PARTITION BY unit_number ORDER BY cycle, line_no"
-    windows = f"""WINDOW frame AS ({series} ROWS 19 PRECEDING), life AS ({series} ROWS UNBOUNDED PRECEDING),
+    windows = f"""WINDOW frame AS ({series} ROWS {recipe.window_rows - 1} PRECEDING),
+                         life AS ({series} ROWS UNBOUNDED PRECEDING),
                          rest AS ({series} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
-    if recipe == EXPANDING:
+    if recipe.name == EXPANDING.name:
         added = "avg({0}) OVER life AS {0}_roll_mean, stddev_samp({0}) OVER frame AS {0}_spread"
         filled = "coalesce(first_value({0}_spread IGNORE NULLS) OVER rest, 0) AS {0}_roll_std"
     else:
@@ -91,7 +92,7 @@ def leaves(rows: str, recipe: Recipe, model: str) -> str:
             SELECT line_no, tree_no,
                    CASE WHEN coalesce(value <= threshold, null_left) THEN left_child ELSE right_child END, depth + 1
             FROM walk JOIN tree_nodes USING (tree_no, node) JOIN cells USING (line_no, feature))
-        SELECT line_no, tree_no, depth, base, leaf_value, n_rows
+        SELECT line_no, tree_no, node, depth, base, leaf_value, n_rows
         FROM walk JOIN tree_nodes USING (tree_no, node) WHERE feature IS NULL)"""
 
 

@@ -8,7 +8,7 @@ from wearline.operators.skew import spread
 from wearline.schema import CHANNELS, HEALTH_FIELDS, MESSAGES, READING_FIELDS
 from wearline.sources.folders import cached, job_folder, store, write
 from wearline.sources.locations import Data
-from wearline.sources.logs import GOOD, OUTCOMES, REJECTED, parse_log_lines, parse_truth_lines, truth_by_unit
+from wearline.sources.logs import GOOD, OUTCOMES, parse_log_lines, parse_truth_lines, quarantine, truth_by_unit
 from wearline.sources.messages import ACCEPTED, decode_readings, encode_readings, validate_posts
 from wearline.sources.stored import BatchTable
 from wearline.sources.tables import read_table
@@ -23,16 +23,11 @@ def _parsed_logs(spark: SparkSession, data: Data) -> DataFrame:
     return parsed.withColumn("line", F.when(F.col("outcome") != GOOD, F.col("line")))
 
 
-def _quarantine(parsed: DataFrame, folder: str) -> None:
-    rejected = parsed.where(F.col("outcome").isin(*REJECTED))
-    write(rejected.selectExpr(*_LINE_KEYS, "outcome AS reason", "line"), f"{folder}/rejected_lines")
-
-
 def load_telemetry_text(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Load log files into a typed table, `readings`, and set bad lines aside in `rejected_lines`."""
     folder = job_folder(spark, output_dir, "load_telemetry_text")
     with cached(_parsed_logs(spark, data)) as parsed:
-        _quarantine(parsed, folder)
+        quarantine(parsed, f"{folder}/rejected_lines")
         readings = parsed.where(F.col("outcome") == GOOD).selectExpr(*_LINE_KEYS, *READING_FIELDS)
         return store(readings, f"{folder}/readings")
 
@@ -52,22 +47,25 @@ def publish_telemetry(
     """Publish each good log line as a JSON message keyed by unit, and return the written messages decoded.
 
     The destination is a topic folder, by default `messages`, to which each run adds a batch. If it is a
-    Kafka topic, `messages` keeps a copy of what was sent. A message's `seq` is its line's line_id. Bad
-    lines go to `rejected_lines`.
+    Kafka topic, `messages` keeps a copy of what was sent. Messages are stored in the order of their lines,
+    and their `seq` continues from the topic's last. Bad lines go to `rejected_lines`.
     """
     folder = job_folder(spark, output_dir, "publish_telemetry")
     to_broker = destination is not None and is_kafka(destination)
     path = f"{folder}/messages" if destination is None or to_broker else destination
-    topic = BatchTable(spark, path, f"{MESSAGES}, message_key string")
+    topic = BatchTable(spark, path, f"{MESSAGES}, message_key string, line_id bigint")
     batch_id = topic.next_number()
     with cached(_parsed_logs(spark, data)) as parsed:
-        _quarantine(parsed, folder)
-        messages = encode_readings(parsed.where(F.col("outcome") == GOOD))
-        topic.append(batch_id, messages.selectExpr("*", "line_id AS seq", "current_timestamp() AS ts"))
+        quarantine(parsed, f"{folder}/rejected_lines")
+        good = parsed.where(F.col("outcome") == GOOD)
+        last_seq = topic.read().agg(F.max("seq")).first()[0] if batch_id else None
+        shift = 0 if last_seq is None else last_seq + 1 - (good.agg(F.min("line_id")).first()[0] or 0)
+        messages = encode_readings(good.repartitionByRange("line_id").sortWithinPartitions("line_id"))
+        topic.append(batch_id, messages.withColumns({"seq": F.col("line_id") + shift, "ts": F.current_timestamp()}))
     written = topic.read_batch(batch_id)
     if to_broker:
         send_to_kafka(written, destination)
-    return decode_readings(written).selectExpr("seq AS line_id", "message_key", "payload", *READING_FIELDS)
+    return decode_readings(written).selectExpr("line_id", "message_key", "payload", *READING_FIELDS)
 
 
 def load_truth(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:

@@ -21,10 +21,10 @@ from wearline.operators.labels import (
     with_last_cycle,
     with_rul,
 )
-from wearline.operators.sequences import LEAD_IN, sequence_table
+from wearline.operators.sequences import sequence_table
 from wearline.operators.series import in_segment_order, own_rows
 from wearline.operators.skew import broadcast_if_small
-from wearline.recipes import EXPANDING, ROLLING, Recipe
+from wearline.recipes import EXPANDING, ROLLING, SEQUENCE_ROWS, WINDOW_ROWS, Recipe
 from wearline.schema import ROW_KEYS, doubles
 from wearline.sources.exports import store_csv
 from wearline.sources.folders import job_folder, store, write
@@ -74,16 +74,18 @@ def read_prepared(spark: SparkSession, recipe: Recipe, folder: str) -> tuple[Dat
     return features, SavedModels(spark, folder).scaler(recipe.name)
 
 
-def _scaled_segments(spark: SparkSession, data: Data, recipe: Recipe) -> tuple[DataFrame, Scaler]:
+def _scaled_segments(spark: SparkSession, data: Data, recipe: Recipe, length: int) -> tuple[DataFrame, Scaler]:
     series = unit_series(read_table(spark, data, "train_readings"), recipe)
-    segments = segment_features(series, recipe, lead_in=LEAD_IN)
+    segments = segment_features(series, recipe, lead_in=length - 1)
     scaler = fit_scaler(own_rows(segments), recipe)
     return scale_features(segments, scaler), scaler
 
 
-def prepare_sequences(spark: SparkSession, data: Data, recipe: Recipe, folder: str) -> tuple[DataFrame, Scaler]:
+def prepare_sequences(
+    spark: SparkSession, data: Data, recipe: Recipe, folder: str, length: int = SEQUENCE_ROWS
+) -> tuple[DataFrame, Scaler]:
     """As `prepare`, for sequence models: `features` keeps its segments, and is read back in segment order."""
-    segments, scaler = _scaled_segments(spark, data, recipe)
+    segments, scaler = _scaled_segments(spark, data, recipe, length)
     stored = store(segments.selectExpr(*ROW_KEYS, *recipe.features, "segment", "borrowed"), f"{folder}/features")
     return in_segment_order(stored, "unit_number", "cycle", "line_no"), scaler
 
@@ -105,16 +107,21 @@ def window_feature_table(spark: SparkSession, data: Data) -> DataFrame:
     return labelled_features(read_table(spark, data, "train_readings"), EXPANDING, ROLLING)
 
 
-def prepare_expanding_features(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+def prepare_expanding_features(
+    spark: SparkSession, data: Data, output_dir: str | None = None, window_rows: int = WINDOW_ROWS
+) -> DataFrame:
     """The expanding recipe's scaled, labelled training table, exported as CSV to `features_csv` beside its scaler."""
     folder = job_folder(spark, output_dir, "prepare_expanding_features")
-    return store_csv(_scaled_training_table(spark, data, EXPANDING, folder), f"{folder}/features_csv")
+    features = _scaled_training_table(spark, data, EXPANDING.with_window(window_rows), folder)
+    return store_csv(features, f"{folder}/features_csv")
 
 
-def prepare_rolling_features(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+def prepare_rolling_features(
+    spark: SparkSession, data: Data, output_dir: str | None = None, window_rows: int = WINDOW_ROWS
+) -> DataFrame:
     """The rolling recipe's null-free, scaled, labelled training table, with its scaler and an `audit` of the result."""
     folder = job_folder(spark, output_dir, "prepare_rolling_features")
-    features = prepare(spark, data, ROLLING, folder)
+    features = prepare(spark, data, ROLLING.with_window(window_rows), folder)
     write(audit_features(features, ROLLING.features), f"{folder}/audit")
     return features
 
@@ -166,10 +173,10 @@ def final_cycle_features(spark: SparkSession, data: Data) -> DataFrame:
     return scale_features(align_features(latest, scaler.features, keep=("unit_number", "cycle", "line_no")), scaler)
 
 
-def sliding_sequences(spark: SparkSession, data: Data) -> DataFrame:
-    """The expanding recipe's scaled features as overlapping ten-row sequences, none of which crosses units."""
-    segments, _ = _scaled_segments(spark, data, EXPANDING)
-    return sequence_table(segments, EXPANDING.features)
+def sliding_sequences(spark: SparkSession, data: Data, sequence_rows: int = SEQUENCE_ROWS) -> DataFrame:
+    """The expanding recipe's scaled features as overlapping sequences, none of which crosses units."""
+    segments, _ = _scaled_segments(spark, data, EXPANDING, sequence_rows)
+    return sequence_table(segments, EXPANDING.features, sequence_rows)
 
 
 def training_prefix(

@@ -1,18 +1,19 @@
 """Getting to know the readings: which sensors matter, how sound the series are, and where they drift."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numbers import double_sql, finite_sql, is_finite
 from wearline.models.bundle import SavedModels
+from wearline.operators.faults import fault_runs
 from wearline.operators.features import unit_series, usable_readings, window_features
 from wearline.operators.labels import with_cohorts, with_last_cycle, with_rul
 from wearline.operators.quantiles import estimated_quantiles
 from wearline.operators.series import Series
 from wearline.operators.skew import spread
-from wearline.recipes import RECIPES
+from wearline.recipes import ROLLING
 from wearline.schema import CHANNELS, HAS_KEYS, ROW_KEYS, SENSORS
 from wearline.sources.folders import small_table
 from wearline.sources.locations import Data
@@ -110,19 +111,32 @@ def audit_series(readings: DataFrame) -> DataFrame:
     )
 
 
-def series_integrity_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Audit every training and test series. Windows count rows, so gaps and repeats change what they cover."""
+def _for_both_datasets(spark: SparkSession, data: Data, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     train, test = (
-        audit_series(read_table(spark, data, f"{dataset}_readings")).select(F.lit(dataset).alias("dataset"), "*")
+        report(read_table(spark, data, f"{dataset}_readings")).select(F.lit(dataset).alias("dataset"), "*")
         for dataset in ("train", "test")
     )
     return train.unionByName(test)
 
 
+def series_integrity_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Audit every training and test series. Windows count rows, so gaps and repeats change what they cover."""
+    return _for_both_datasets(spark, data, audit_series)
+
+
+def sensor_fault_runs(spark: SparkSession, data: Data, min_rows: int = ROLLING.window_rows) -> DataFrame:
+    """Where a wearing sensor was missing or stuck for a whole feature window, which the models would not notice."""
+
+    def runs(readings: DataFrame) -> DataFrame:
+        return fault_runs(unit_series(readings.select(*ROW_KEYS, *ROLLING.sensors)), ROLLING.sensors, min_rows)
+
+    return _for_both_datasets(spark, data, runs)
+
+
 def scaler_range_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Per saved scaler and feature, how often and how far the test readings leave the fitted range."""
     scalers = SavedModels(spark, data).scalers()
-    recipes = [RECIPES[scaler.recipe] for scaler in scalers]
+    recipes = [scaler.feature_recipe for scaler in scalers]
     features = window_features(unit_series(read_table(spark, data, "test_readings"), *recipes), *recipes)
     names = [{"recipe": scaler.recipe, "feature": name} for scaler in scalers for name in scaler.features]
     lows = ", ".join(double_sql(low) for scaler in scalers for low in scaler.low)

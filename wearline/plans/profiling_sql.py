@@ -1,7 +1,7 @@
 """The profiling jobs in DuckDB's SQL."""
 
 from wearline.plans.fragments_sql import each, features, readings, saved_scaled
-from wearline.recipes import RECIPES
+from wearline.recipes import RECIPES, ROLLING
 from wearline.schema import CHANNELS, SENSORS
 
 
@@ -48,3 +48,18 @@ RANGE_DRIFT = " UNION ALL ".join(
     """
     for name, recipe in RECIPES.items()
 )
+
+SENSOR_FAULTS = f"""
+WITH numbered AS (
+    SELECT dataset, unit_number, cycle, line_no, {each("{0}", ROLLING.sensors)}, is_last,
+           row_number() OVER (PARTITION BY dataset, unit_number ORDER BY cycle, line_no) AS row_no
+    FROM (SELECT 'train' AS dataset, * FROM {readings("train_readings")}
+          UNION ALL SELECT 'test', * FROM {readings("test_readings")})),
+cells AS (
+    SELECT *, row_no - row_number() OVER (PARTITION BY dataset, unit_number, sensor, value ORDER BY row_no) AS run
+    FROM numbered UNPIVOT INCLUDE NULLS (value FOR sensor IN ({each("{0}", ROLLING.sensors)})))
+SELECT dataset, unit_number, sensor, if(value IS NULL, 'missing', 'stuck') AS fault,
+       arg_min(line_no, row_no) AS first_line_no, min(cycle) AS first_cycle, max(cycle) AS last_cycle,
+       count(*) AS row_count, value AS stuck_value, bool_or(is_last) AS is_open
+FROM cells GROUP BY dataset, unit_number, sensor, value, run HAVING count(*) >= 20
+"""

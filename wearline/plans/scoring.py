@@ -13,10 +13,10 @@ from wearline.operators.columns import align_features
 from wearline.operators.features import final_features, history_free_features, last_rows, unit_series, window_features
 from wearline.operators.fleet import last_arrivals
 from wearline.operators.scoring import HealthScorer
-from wearline.operators.sequences import SEQUENCE_ROWS, step_errors, summarize_errors
+from wearline.operators.sequences import step_errors, summarize_errors
 from wearline.operators.series import Series, in_segment_order
 from wearline.plans.ingestion import decode_telemetry, load_telemetry_text
-from wearline.recipes import EXPANDING, RECIPES, ROLLING
+from wearline.recipes import ROLLING
 from wearline.schema import HEALTH_FIELDS, ROW_KEYS
 from wearline.sources.folders import job_folder, store
 from wearline.sources.locations import Data
@@ -26,23 +26,24 @@ from wearline.sources.tables import read_table
 
 def features_for(readings: DataFrame, *models: Model) -> DataFrame:
     """Every usable reading with the window features of the recipes that these models were trained on."""
-    recipes = dict.fromkeys(RECIPES[model.scaler.recipe] for model in models)
+    recipes = dict.fromkeys(model.recipe for model in models)
     return window_features(unit_series(readings, *recipes), *recipes)
 
 
 def final_predictions(readings: DataFrame, model: Regressor, tie_break: str = "line_no") -> DataFrame:
     """Each unit's clipped `predicted_rul` at its last reading."""
-    latest = final_features(readings, RECIPES[model.scaler.recipe], tie_break=tie_break)
+    latest = final_features(readings, model.recipe, tie_break=tie_break)
     prediction = clip_rul(model.prediction()).alias("predicted_rul")
     return latest.select("unit_number", "cycle", tie_break, "readings", prediction)
 
 
 def final_sequence_errors(readings: DataFrame, model: Autoencoder) -> DataFrame:
-    """The mean `sequence_error` of each unit's last ten readings, for units that have that many."""
+    """The mean `sequence_error` of each unit's last sequence, for units that have one."""
     order = ("cycle", "line_no")
-    tails = Series("unit_number", order, last_rows(features_for(readings, model), SEQUENCE_ROWS, *order))
+    tails = Series("unit_number", order, last_rows(features_for(readings, model), model.sequence_rows, *order))
     errors = step_errors(in_segment_order(tails.segments(), "unit_number", *order), model, ["unit_number"])
-    return summarize_errors(errors).selectExpr("unit_number", "mean_error AS sequence_error")
+    summary = summarize_errors(errors, length=model.sequence_rows)
+    return summary.selectExpr("unit_number", "mean_error AS sequence_error")
 
 
 def score_rul_batch(spark: SparkSession, data: Data, model_name: str = RUL_EXPANDING) -> DataFrame:
@@ -53,6 +54,23 @@ def score_rul_batch(spark: SparkSession, data: Data, model_name: str = RUL_EXPAN
     return scored.withColumn("predicted_rul", clip_rul(F.col("raw_prediction")))
 
 
+def explain_rul_predictions(spark: SparkSession, data: Data, model_name: str = RUL_EXPANDING) -> DataFrame:
+    """How many cycles each sensor and setting adds to or takes from each test unit's current prediction.
+
+    A sensor's window statistics count for the sensor. A unit's contributions add up to raw_prediction - baseline.
+    """
+    model = SavedModels(spark, data).regressor(model_name)
+    channels, derived = model.recipe.channels, model.recipe.derived
+    groups = [channels.index(derived[name][0] if name in derived else name) for name in model.scaler.features]
+    baseline, credits = model.contributions(groups)
+    latest = final_features(read_table(spark, data, "test_readings"), model.recipe)
+    explained = latest.withColumns({"credits": credits, "raw_prediction": model.prediction()})
+    by_channel = F.explode(F.map_from_arrays(F.lit(list(channels)), "credits")).alias("channel", "contribution")
+    return explained.select("unit_number", "cycle", by_channel, "raw_prediction").select(
+        "unit_number", "channel", "cycle", "contribution", F.lit(baseline).alias("baseline"), "raw_prediction"
+    )
+
+
 def score_anomalies_batch(spark: SparkSession, data: Data, model_name: str = FOREST_ROLLING) -> DataFrame:
     """The saved forest's score and verdict for every test reading."""
     forest = SavedModels(spark, data).forest(model_name)
@@ -98,7 +116,7 @@ def model_bundle_round_trip(spark: SparkSession, data: Data, output_dir: str | N
     models = load_bundle(spark, folder)
 
     readings = read_table(spark, data, "test_readings")
-    assessed = final_features(readings, EXPANDING, ROLLING).select(
+    assessed = final_features(readings, *{model.recipe for model in trees}).select(
         "unit_number",
         "cycle",
         *(clip_rul(models[name].prediction()).alias(name) for name in (RUL_EXPANDING, RUL_ROLLING)),

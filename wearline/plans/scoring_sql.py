@@ -1,6 +1,6 @@
 """The batch scoring jobs in DuckDB's SQL."""
 
-from wearline.plans.fragments_sql import each, features, history_free, saved_scaled, with_life, with_verdict
+from wearline.plans.fragments_sql import each, features, history_free, leaves, saved_scaled, with_life, with_verdict
 from wearline.plans.ingestion_sql import DECODED_MESSAGES, GOOD_LINES
 from wearline.recipes import EXPANDING, ROLLING
 
@@ -9,6 +9,32 @@ SELECT line_no, unit_number, cycle, raw_prediction, predicted_rul
 FROM {with_life(features("test_readings", EXPANDING), EXPANDING)}
 """
 
+LIFE_BY_CHANNEL = f"""
+WITH RECURSIVE latest AS MATERIALIZED (SELECT * FROM {features("test_readings", EXPANDING)} WHERE is_last),
+all_nodes AS MATERIALIZED (
+    SELECT tree_no, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true)
+    FROM saved_trees WHERE model = 'rul_expanding'),
+links AS (
+    SELECT tree_no, node AS parent, unnest([left_child, right_child]) AS node,
+           regexp_replace(feature, '_roll_.*', '') AS channel
+    FROM all_nodes WHERE feature IS NOT NULL),
+paths AS (
+    SELECT tree_no, node AS leaf, node, leaf_value, n_rows FROM all_nodes WHERE feature IS NULL
+    UNION ALL
+    SELECT tree_no, leaf, parent, leaf_value, n_rows FROM paths JOIN links USING (tree_no, node)),
+means AS (SELECT tree_no, node, sum(leaf_value * n_rows) / sum(n_rows) AS mean FROM paths GROUP BY ALL),
+reached AS MATERIALIZED (SELECT * RENAME (node AS leaf) FROM {leaves("latest", EXPANDING, "rul_expanding")}),
+credits AS (
+    SELECT line_no, channel, sum(mean - above) AS contribution
+    FROM reached JOIN paths USING (tree_no, leaf) JOIN links USING (tree_no, node) JOIN means USING (tree_no, node)
+    JOIN (SELECT tree_no, node AS parent, mean AS above FROM means) USING (tree_no, parent) GROUP BY ALL)
+SELECT unit_number, channel, cycle, coalesce(contribution, 0) AS contribution,
+       base + (SELECT sum(mean) FROM means WHERE node = 0) AS baseline, base + added AS raw_prediction
+FROM (SELECT line_no, unit_number, cycle, unnest({list(EXPANDING.channels)}) AS channel FROM latest)
+JOIN (SELECT line_no, min(base) AS base, sum(leaf_value) AS added FROM reached GROUP BY ALL) USING (line_no)
+LEFT JOIN credits USING (line_no, channel)
+"""
+
 VERDICT_BY_READING = f"""
 SELECT line_no, unit_number, cycle, outlier_score, decision, anomaly_score, is_anomaly
 FROM {with_verdict(features("test_readings", ROLLING), ROLLING)}

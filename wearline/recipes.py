@@ -9,10 +9,11 @@ from dataclasses import dataclass, replace
 from wearline.schema import CHANNELS, SENSORS
 
 WINDOW_ROWS = 20
+SEQUENCE_ROWS = 10
 
 # Statistics skip missing values, and their frames count rows rather than cycles.
 LIFE_MEAN = "life_mean"  # mean of the unit's rows so far
-WINDOW_MEAN = "window_mean"  # mean of the last WINDOW_ROWS rows
+WINDOW_MEAN = "window_mean"  # mean of the rows in the recipe's window
 WINDOW_STD = "window_std"  # their sample standard deviation, null with under two values
 ZEROED_STD = "zeroed_std"  # WINDOW_STD, or 0
 BACKFILLED_STD = "backfilled_std"  # WINDOW_STD, or the unit's next defined one, or 0
@@ -32,6 +33,7 @@ class Recipe:
     dropped: tuple[str, ...]
     statistics: tuple[tuple[str, str], ...]
     fills_nulls: bool = False
+    window_rows: int = WINDOW_ROWS
 
     @property
     def channels(self) -> tuple[str, ...]:
@@ -54,6 +56,11 @@ class Recipe:
         """All feature names, in model order."""
         return (*self.channels, *self.derived)
 
+    def with_window(self, rows: int) -> "Recipe":
+        if rows < 2:
+            raise ValueError(f"A window needs at least 2 rows, not {rows}.")
+        return replace(self, window_rows=rows)
+
     def without_lookahead(self) -> "Recipe":
         """The recipe as a live stream can compute it, where no later row is known yet."""
         statistics = tuple(
@@ -62,6 +69,20 @@ class Recipe:
         return replace(self, statistics=statistics)
 
 
+def shared_window(*recipes: Recipe) -> int:
+    """The window of recipes whose features are computed together."""
+    if len(windows := {recipe.window_rows for recipe in recipes}) > 1:
+        raise ValueError(f"Recipes with windows of {sorted(windows)} rows cannot be computed together.")
+    return min(windows, default=WINDOW_ROWS)
+
+
+def combined(*recipes: Recipe) -> Recipe:
+    """One recipe that has all the features of these."""
+    dropped = tuple(channel for channel in CHANNELS if all(channel in recipe.dropped for recipe in recipes))
+    statistics = tuple(dict.fromkeys(pair for recipe in recipes for pair in recipe.statistics))
+    return Recipe("combined", dropped, statistics, window_rows=shared_window(*recipes))
+
+
 # The dropped channels are those that stay flat, or nearly so, over a machine's life.
 EXPANDING = Recipe(
     name="expanding",

@@ -11,6 +11,7 @@ BROADCAST_ROWS = "spark.wearline.broadcastRows"
 SORT_ROWS = "spark.wearline.sortRows"
 REWRITE_BYTES = "spark.wearline.rewriteBytes"
 BATCH_BYTES = "spark.wearline.batchBytes"
+BATCH_ROWS = "spark.wearline.batchRows"
 
 _DEFAULT_LIMITS = {
     # A key with more rows than this is shared among tasks if it would otherwise hold up its stage.
@@ -25,6 +26,8 @@ _DEFAULT_LIMITS = {
     REWRITE_BYTES: 256 * 2**20,
     # A stream over files takes about this much of a backlog into one batch.
     BATCH_BYTES: 64 * 2**30,
+    # A stream takes this many Kafka messages into one batch, and works through an ordered backlog in steps of this many.
+    BATCH_ROWS: 100_000_000,
 }
 
 

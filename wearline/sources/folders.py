@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -39,6 +39,22 @@ class SharedPath:
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
+    def first_bytes(self, count: int) -> bytes | None:
+        """How the first data file at or under this path or pattern begins; None if there is no such file."""
+        pending = list(self._files.globStatus(self._path) or ())
+        while pending:
+            path = (entry := pending.pop()).getPath()
+            if entry.isDirectory():
+                pending += [e for e in self._files.listStatus(path) if not e.getPath().getName().startswith(("_", "."))]
+            elif entry.getLen():
+                with closing(self._files.open(path)) as stream:
+                    return bytes(stream.readNBytes(count))
+        return None
+
+    def rename(self, target: "SharedPath") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self._path} to {target._path}.")
+
     def touch(self) -> None:
         self._files.create(self._path).close()
 

@@ -1,5 +1,7 @@
 """Reading text files as numbered lines, for formats in which a line's position matters."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,13 +9,28 @@ from wearline.operators.skew import broadcast_if_small
 from wearline.sources.folders import materialize
 
 
+def _named_files(splits: DataFrame) -> DataFrame:
+    """Add `file_name`: the path below the folder that all files share.
+
+    It has no extension, so that a log and its export pair up, unless two files would then have the same name.
+    """
+    first, last = splits.agg(F.min("file"), F.max("file")).first()
+    shared = os.path.commonprefix([first or "", last or ""]).rfind("/") + 1
+    relative = F.url_decode(F.replace(F.substr("file", F.lit(shared + 1)), F.lit("+"), F.lit("%2B")))
+    stem = F.regexp_replace(relative, r"(?<=[^/])\.[^./]*$", "")
+    # Files whose names agree up to the first dot include all that could share a stem.
+    alike = Window.partitionBy(F.regexp_replace(relative, r"\.[^/]*$", ""))
+    is_unique = F.size(F.collect_set(stem).over(alike)) == F.size(F.collect_set("file").over(alike))
+    return splits.withColumn("file_name", F.when(is_unique, stem).otherwise(relative))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Rows of (line_id, file_name, line_no, line), numbered from 1 over all files and within each.
 
     Large files are read in parallel splits. Lines are counted per split, and only those counts, one
-    row per split, are ordered. `file_name` has no extension, so a log and its export share it.
+    row per split, are ordered.
     """
-    raw = spark.read.text(path, lineSep="\n").selectExpr(
+    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS slot",
@@ -22,12 +39,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = materialize(raw)
     splits = raw.groupBy("file", "split").agg(F.min("slot").alias("first_slot"), F.count("*").alias("size"))
     orders = {"id_shift": Window.orderBy("file", "split"), "no_shift": Window.partitionBy("file").orderBy("split")}
-    shifts = splits.withColumns(
+    shifts = _named_files(splits).withColumns(
         {name: F.sum("size").over(order) - F.expr("size + first_slot - 1") for name, order in orders.items()}
     )
     return raw.join(broadcast_if_small(shifts, splits.count()), ["file", "split"]).select(
         F.expr("slot + id_shift AS line_id"),
-        F.regexp_extract("file", r"([^/]+?)(\.[^./]*)?$", 1).alias("file_name"),
+        "file_name",
         F.expr("slot + no_shift AS line_no"),
         "line",
     )

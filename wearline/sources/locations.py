@@ -10,13 +10,14 @@ class Locations:
     """A folder of NAME.parquet tables, with exceptions.
 
     `models` is a folder, such as a bundle, to take the saved_* tables from instead. `tables` gives
-    single tables a path of their own; one that does not end in .parquet is read as raw text files.
-    Every job also accepts a plain folder path in place of this.
+    single tables a path of their own, with Parquet or raw text files. `rejects` is where the bad lines of
+    text readings are set aside. Every job also accepts a plain folder path in place of this.
     """
 
     folder: str
     models: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
+    rejects: str | None = None
 
     @classmethod
     def of(cls, data: "Data") -> "Locations":

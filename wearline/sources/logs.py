@@ -8,6 +8,7 @@ from wearline.functions.numbers import DECIMAL, INTEGER, parse_decimal
 from wearline.functions.text import is_blank, words
 from wearline.operators.columns import with_fenced, with_sql
 from wearline.schema import CHANNELS, READING_FIELDS
+from wearline.sources.folders import write
 
 GOOD = "good"
 BLANK = "blank"
@@ -48,6 +49,12 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     return with_sql(checked, good).selectExpr(*lines.columns, "outcome", *READING_FIELDS)
 
 
+def quarantine(parsed: DataFrame, path: str) -> None:
+    """Write the rejected lines, each with its place and its reason."""
+    rejected = parsed.where(F.col("outcome").isin(*REJECTED))
+    write(rejected.selectExpr("line_id", "file_name", "line_no", "outcome AS reason", "line"), path)
+
+
 def parse_truth_lines(lines: DataFrame) -> DataFrame:
     """Add `true_rul`, the first field clipped to the label range, and `is_unreadable` for other text."""
     first_field = F.regexp_extract("line", r"\S++", 0)

@@ -6,7 +6,8 @@ at a time. An object lists the folder once; open a new one to see what another h
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wearline.operators.skew import attach
 from wearline.session import REWRITE_BYTES, limit
-from wearline.sources.folders import SharedPath, write
+from wearline.sources.folders import SharedPath, cached, write
 
-_BATCH, _CHANGES, _SNAPSHOT = "batch", "changes", "snapshot"
+# Parts of one number are written in this order, which is also that of their names.
+_BATCH, _CHANGES, _MERGED, _SNAPSHOT = "batch", "changes", "merged", "snapshot"
 
-# A keyed table is rewritten, whatever its size, once this many batches of changes lie beside it.
-_MAX_PENDING_CHANGES = 64
+# Once this many batches of changes lie beside a keyed table, they are merged into one.
+_MAX_PENDING_CHANGES = 16
+_BUCKETS = 4_096
 
 
 class _Part(NamedTuple):
@@ -41,9 +45,9 @@ class _NumberedFolders:
 
     @cached_property
     def _parts(self) -> set[_Part]:
-        names = SharedPath(self._spark, self._path).names()
+        names = set(SharedPath(self._spark, self._path).names())
         markers = (re.fullmatch(r"_([a-z]+)_(-?[0-9]+)\.done", name) for name in names)
-        return {_Part(int(marker[2]), marker[1]) for marker in markers if marker}
+        return {_Part(int(mark[2]), mark[1]) for mark in markers if mark and f"{mark[1]}={mark[2]}" in names}
 
     def _committed(self, before: int | None = None) -> list[_Part]:
         return sorted(part for part in self._parts if before is None or part.number < before)
@@ -64,11 +68,23 @@ class _NumberedFolders:
 
 
 class BatchTable(_NumberedFolders):
-    """An append-only table with one folder per batch."""
+    """An append-only table with one folder per batch.
+
+    A batch is written under a hidden name and renamed last, so a stream that follows the table's folder
+    sees it only once it is complete and can no longer be rewritten.
+    """
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        if (part := _Part(batch_id, _BATCH)) not in self._parts:
+        if (part := _Part(batch_id, _BATCH)) in self._parts:
+            return
+        hidden, visible = f"{self._path}/_{_BATCH}_{batch_id}", SharedPath(self._spark, self._folder(part))
+        if visible.exists():
             self._write(part, rows)
+            return
+        write(rows.selectExpr(*self.schema.names), hidden)
+        self._marker(part).touch()
+        SharedPath(self._spark, hidden).rename(visible)
+        self._parts.add(part)
 
     def read(self) -> DataFrame:
         return self._read(self._committed())
@@ -76,22 +92,6 @@ class BatchTable(_NumberedFolders):
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._read([_Part(batch_id, _BATCH)])
 
-    def pattern_of(self, batch_id: int) -> str:
-        """A path pattern under which a file stream finds just this batch."""
-        return f"{self._path}/{_BATCH}={{{batch_id}}}"
-
-    def unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """One copy of each row whose `seq` no earlier batch holds.
-
-        Only the batch's own range of `seq` is looked up, so Parquet statistics skip nearly all of the
-        table, and no stream state has to remember every record ever seen.
-        """
-        distinct, earlier = rows.distinct(), self._committed(batch_id)
-        if not earlier:
-            return distinct
-        in_range = F.col("seq").between(*rows.agg(F.min("seq"), F.max("seq")).first())
-        return distinct.join(self._read(earlier).where(in_range).select("seq"), "seq", "left_anti")
-
 
 class VersionedTable(_NumberedFolders):
     """A table that each version replaces whole. Versions rise; one that was applied before is skipped."""
@@ -101,9 +101,11 @@ class VersionedTable(_NumberedFolders):
         self._written_here: set[_Part] = set()
 
     def _current(self, before: int | None = None) -> list[_Part]:
-        """The newest snapshot and whatever was written after it."""
-        parts = self._committed(before)
-        return parts[max((index for index, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0) :]
+        """The newest snapshot and the changes since. Merged changes stand for all before them."""
+        current = []
+        for part in self._committed(before):
+            current = [*current[: {_SNAPSHOT: 0, _MERGED: 1}.get(part.kind)], part]
+        return current
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
         previous = self._current()
@@ -158,6 +160,63 @@ class KeyedTable(VersionedTable):
             self.replace(version, changes)
         elif version >= self.next_number():
             self._write(_Part(version, _CHANGES), changes)
-            size, *pending = map(self._size, self._current())
-            if len(pending) >= _MAX_PENDING_CHANGES or (len(pending) > 1 and sum(pending) > size):
-                self._write(_Part(version, _SNAPSHOT), self.read())
+            self._compact(version)
+
+    def _compact(self, version: int) -> None:
+        snapshot, *pending = self._current()
+        if len(pending) > 1 and sum(map(self._size, pending)) > self._size(snapshot):
+            self._write(_Part(version, _SNAPSHOT), self._merge(self._read([snapshot, *pending])))
+        elif len(pending) >= _MAX_PENDING_CHANGES:
+            self._write(_Part(version, _MERGED), self._merge(self._read(pending)))
+
+
+class BucketedTable(KeyedTable):
+    """A table whose keys are looked up and replaced a few at a time, at a cost that follows their number.
+
+    Each version stores only the keys that it replaces. Rows are clustered by a hash bucket of their key, or
+    of `bucket_by` if given, so that Parquet statistics skip the buckets that a lookup does not ask for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str = "unit_number", bucket_by: str = ""):
+        super().__init__(spark, path, f"{schema}, version bigint, bucket int", self._latest)
+        self._key, self._bucket = key, F.expr(f"int(pmod(xxhash64({bucket_by or key}), {_BUCKETS}))")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(self._key).agg(F.max("version").alias("latest"))
+        return attach(rows, latest, self._key).where("version = latest").selectExpr(*rows.columns)
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        super()._write(part, rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._key))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).drop("version", "bucket")
+
+    def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows of the keys that these rows have."""
+        stored = self._read(parts := self._current(before))
+        if parts:
+            keys = rows.select(self._key).distinct()
+            buckets = [bucket for (bucket,) in keys.select(self._bucket).distinct().collect()]
+            stored = attach(stored.where(F.col("bucket").isin(buckets)), keys, self._key).selectExpr(*stored.columns)
+        return (self._latest(stored) if len(parts) > 1 else stored).drop("version", "bucket")
+
+    def put(self, version: int, rows: DataFrame) -> None:
+        """Replace all rows of the keys that these rows have."""
+        self.upsert_merged(version, rows.withColumns({"version": F.lit(version).cast("bigint"), "bucket": self._bucket}))
+
+
+class SeenSet:
+    """The `seq` numbers that a stream has taken, as one bit each, bucketed by range."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._words = BucketedTable(spark, path, "word bigint, bits bigint", "word", bucket_by="shiftright(word, 14)")
+
+    @contextmanager
+    def admit(self, batch_id: int, rows: DataFrame) -> Iterator[DataFrame]:
+        """Yield one copy of each row whose `seq` no earlier batch had, and then remember them."""
+        placed = rows.distinct().selectExpr("*", "shiftright(seq, 6) AS word", "shiftleft(1L, int(seq & 63)) AS own_bit")
+        with cached(placed):
+            seen = self._words.lookup(placed, before=batch_id)
+            yield placed.join(seen, "word", "left").where("nvl(bits & own_bit, 0) = 0").selectExpr(*rows.columns)
+            words = seen.union(placed["word", "own_bit"]).groupBy("word")
+            self._words.put(batch_id, words.agg(F.bit_or("bits").alias("bits")))

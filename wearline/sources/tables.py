@@ -1,23 +1,48 @@
 """Reading the input tables against their declared schemas."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.schema import READINGS, TABLES
+from wearline.sources.folders import SharedPath, job_folder, materialize
 from wearline.sources.lines import read_lines
 from wearline.sources.locations import Data, Locations
-from wearline.sources.logs import GOOD, parse_log_lines
+from wearline.sources.logs import GOOD, REJECTED, parse_log_lines, quarantine
+
+_PARQUET_MAGIC = b"PAR1"
+
+
+def _good_readings(lines: DataFrame, rejects: str) -> DataFrame:
+    is_good = F.col("outcome") == GOOD
+    parsed = materialize(parse_log_lines(lines).withColumn("line", F.when(~is_good, F.col("line"))))
+    good, bad = parsed.agg(F.count_if(is_good), F.count_if(F.col("outcome").isin(*REJECTED))).first()
+    if bad:
+        quarantine(parsed, rejects)
+        if not good:
+            raise ValueError(f"None of the {bad} lines is a reading; see {rejects}.")
+        logging.getLogger(__name__).warning("%d of %d lines are no readings; see %s.", bad, good + bad, rejects)
+    return parsed.where(is_good)
 
 
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """An input table, from Parquet or, for readings and lines, from the raw text files.
+    """An input table, from Parquet or, for readings and lines, from raw text files. The files' content decides.
 
-    Readings from text are the good lines only; load_telemetry_text also accounts for the others.
+    Text lines that are no readings are set aside with a reason, and it is an error if all are. Readings
+    that come from several files are ordered by their place among the lines of all of them.
     """
-    path, schema = Locations.of(data).path(table), StructType.fromDDL(TABLES[table])
-    if path.endswith(".parquet") or "line_no" not in schema.names:
+    locations, schema = Locations.of(data), StructType.fromDDL(TABLES[table])
+    path = locations.path(table)
+    if table not in locations.tables or "line_no" not in schema.names:
         return spark.read.schema(schema).parquet(path)
-    lines = read_lines(spark, path)
-    if TABLES[table] == READINGS:
-        lines = parse_log_lines(lines.selectExpr("line_id AS line_no", "line")).where(f"outcome = '{GOOD}'")
-    return lines.selectExpr(*schema.names)
+    if SharedPath(spark, path).first_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
+        rows = spark.read.parquet(path)
+    else:
+        rows = read_lines(spark, path)
+        if TABLES[table] == READINGS:
+            rows = _good_readings(rows, f"{job_folder(spark, locations.rejects, 'rejected_lines')}/{table}")
+    if TABLES[table] == READINGS and "line_id" in rows.columns:
+        rows = rows.withColumn("line_no", F.col("line_id"))
+    return rows.select(*schema.names).to(schema)

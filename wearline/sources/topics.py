@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearline.schema import MESSAGES
-from wearline.session import BATCH_BYTES, limit
+from wearline.session import BATCH_BYTES, BATCH_ROWS, limit
 from wearline.sources.folders import SharedPath
 
-# Offsets order only one Kafka partition. Messages are keyed by unit, so offset * this + partition is
-# unique over the topic and rises with each unit's messages.
+# Offsets order only one Kafka partition, so the publisher sends each message's seq in a header. For other
+# messages, offset * this + partition is unique over the topic and rises with each key's messages.
 _MAX_PARTITIONS = 2**16
 
 
@@ -30,10 +30,17 @@ def kafka_options(topic: str, role: str) -> dict[str, str]:
 
 
 def from_kafka_records(records: DataFrame, text_column: str = "payload") -> DataFrame:
-    """Kafka's records as (seq, ts, text)."""
-    return records.selectExpr(
-        f"`offset` * {_MAX_PARTITIONS} + `partition` AS seq", "timestamp AS ts", f"string(value) AS {text_column}"
-    )
+    """Kafka's records, with their headers, as (seq, ts, text)."""
+    sent = "try_cast(string(get(filter(headers, header -> header.key = 'seq'), 0).value) AS bigint)"
+    seq = f"nvl({sent}, `offset` * {_MAX_PARTITIONS} + `partition`) AS seq"
+    return records.selectExpr(seq, "timestamp AS ts", f"string(value) AS {text_column}")
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Records for Kafka. One task produces all of a key's, in order, since a broker keeps only the order of sending."""
+    ordered = messages.repartition("message_key").sortWithinPartitions("seq")
+    header = "array(named_struct('key', 'seq', 'value', binary(string(seq)))) AS headers"
+    return ordered.selectExpr("message_key AS key", "payload AS value", header)
 
 
 def read_topic(spark: SparkSession, topic: str, schema: str = MESSAGES, whole_backlog: bool = False) -> DataFrame:
@@ -43,7 +50,8 @@ def read_topic(spark: SparkSession, topic: str, schema: str = MESSAGES, whole_ba
     together are in no order among themselves, so a consumer that depends on order takes them at once.
     """
     if is_kafka(topic):
-        options = {"startingOffsets": "latest"} | kafka_options(topic, "subscribe")
+        options = {"startingOffsets": "latest", "includeHeaders": True, "maxOffsetsPerTrigger": limit(spark, BATCH_ROWS)}
+        options |= kafka_options(topic, "subscribe")
         fields = StructType.fromDDL(schema).names
         if len(fields) != 3:
             raise ValueError(f"A Kafka topic gives (seq, ts, text) rows, not ({schema}).")
@@ -60,5 +68,4 @@ def read_topic(spark: SparkSession, topic: str, schema: str = MESSAGES, whole_ba
 
 def send_to_kafka(messages: DataFrame, topic: str) -> None:
     """Produce each row's `payload` under its `message_key`."""
-    records = messages.selectExpr("message_key AS key", "payload AS value")
-    records.write.format("kafka").options(**kafka_options(topic, "topic")).save()
+    to_kafka_records(messages).write.format("kafka").options(**kafka_options(topic, "topic")).save()

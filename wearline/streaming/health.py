@@ -23,9 +23,9 @@ from wearline.schema import ARRIVAL, HEALTH_RECORD, TABLES
 from wearline.sources.folders import cached, job_folder
 from wearline.sources.locations import Data
 from wearline.sources.messages import ACCEPTED, validate_posts
-from wearline.sources.stored import BatchTable, KeyedTable, VersionedTable
+from wearline.sources.stored import BatchTable, BucketedTable, KeyedTable, SeenSet, VersionedTable
 from wearline.sources.tables import read_table
-from wearline.streaming.runner import consume, in_arrival_order, table_stream
+from wearline.streaming.runner import consume, consume_in_order, table_stream
 
 # A subscriber's snapshot is stored as the batch before the stream's first.
 _SNAPSHOT_BATCH = -1
@@ -63,12 +63,12 @@ class Dashboard:
     """The three tables behind the operator dashboard, and the state that they are refreshed from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._fleet = KeyedTable(spark, f"{folder}/fleet", FLEET_STATE, keeping_last("unit_number"))
+        self._fleet = BucketedTable(spark, f"{folder}/fleet", FLEET_STATE)
         self._newest = KeyedTable(spark, f"{folder}/newest", FLEET_STATE, newest_records)
         self.counts = VersionedTable(
             spark, f"{folder}/counts", "active_units bigint, anomalous_units bigint, low_life_units bigint"
         )
-        self.status_board = VersionedTable(
+        self.status_board = BucketedTable(
             spark,
             f"{folder}/status_board",
             "unit_number bigint, cycle int, display_rul double, is_low_life boolean, status string",
@@ -78,10 +78,18 @@ class Dashboard:
         )
 
     def refresh(self, records: DataFrame, batch_id: int) -> None:
-        self._fleet.upsert(batch_id, records)
+        """Only the batch's units are read and written, and the counts move by what changed among them."""
+        with (
+            cached(last_arrivals(records, "unit_number")) as arrived,
+            cached(self._fleet.lookup(arrived, before=batch_id)) as before,
+        ):
+            after, names = last_arrivals(arrived.unionByName(before), "unit_number"), self.counts.schema.names
+            taken_back = fleet_counts(before).selectExpr(*(f"-{name}" for name in names))
+            terms = self.counts.read(before=batch_id).union(fleet_counts(after)).union(taken_back)
+            self.counts.replace(batch_id, terms.agg(*named({name: f"sum({name})" for name in names})))
+            self.status_board.put(batch_id, board_rows(after))
+            self._fleet.put(batch_id, after)
         self._newest.upsert(batch_id, records)
-        self.counts.replace(batch_id, fleet_counts(self._fleet.read()))
-        self.status_board.replace(batch_id, board_rows(self._fleet.read()))
         self.recent_history.replace(batch_id, history_points(self._newest.read()))
 
     def current_counts(self) -> DataFrame:
@@ -127,9 +135,11 @@ def stream_change_feed(
         subscription.append(0, spark.sql("SELECT bigint(:seq) AS join_at", {"seq": join_at}))
     snapshot = last_arrivals(valid_records(log).where(F.col("seq") <= join_at), "unit_number")
     feed.append(_SNAPSHOT_BATCH, snapshot.withColumn("kind", F.lit("snapshot")))
+    delivered = SeenSet(spark, f"{folder}/checkpoint/delivered")
 
     def deliver(records: DataFrame, batch_id: int) -> None:
-        feed.append(batch_id, feed.unseen(batch_id, records).withColumn("kind", F.lit("update")))
+        with delivered.admit(batch_id, records) as new:
+            feed.append(batch_id, new.withColumn("kind", F.lit("update")))
 
     consume(_record_stream(spark, data).where(F.col("seq") > join_at), folder, deliver, interval)
     return feed.read()
@@ -149,17 +159,16 @@ def stream_fleet_timeline(
     """Keep records and anomalies per hour in `timeline`.
 
     A record counts in its own hour however late it comes, so there is no watermark; replays are
-    recognized from the stored list of `counted` seq numbers rather than from ever-growing state.
+    recognized from the stored set of counted seq numbers rather than from state in memory.
     """
     folder = job_folder(spark, output_dir, "stream_fleet_timeline")
-    counted = BatchTable(spark, f"{folder}/counted", "seq bigint")
+    counted = SeenSet(spark, f"{folder}/checkpoint/counted")
     schema = "window_start timestamp, record_count bigint, anomaly_count bigint, max_score double"
     timeline = KeyedTable(spark, f"{folder}/timeline", schema, _hourly_totals)
 
     def count(records: DataFrame, batch_id: int) -> None:
-        with cached(counted.unseen(batch_id, records)) as new:
+        with counted.admit(batch_id, records) as new:
             timeline.upsert(batch_id, new)
-            counted.append(batch_id, new)
 
     records = _record_stream(spark, data).select(
         "seq",
@@ -178,16 +187,20 @@ def stream_status_changes(
     """Append a row to `alerts` for a unit's first record, and whenever its status or low-life mark changes.
 
     The state is one row per unit, kept in the checkpoint folder under the id of the batch that left it.
+    Records that come after a higher `seq` of their unit, replayed or delayed, go to `late_records`.
     """
     folder = job_folder(spark, output_dir, "stream_status_changes")
     marks = "status string, previous_status string, is_low_life boolean, was_low_life boolean"
     alerts = BatchTable(spark, f"{folder}/alerts", f"{ARRIVAL}, unit_number bigint, cycle int, {marks}")
     schema = f"{ARRIVAL}, unit_number bigint, cycle int, is_anomaly boolean, is_low_life boolean"
-    state = KeyedTable(spark, f"{folder}/checkpoint/last_records", schema, keeping_last("unit_number"))
-
-    def alert(records: DataFrame, batch_id: int) -> None:
-        known = state.read(before=batch_id).selectExpr("*", "false AS is_new")
-        rows = records.selectExpr(*state.schema.names, "true AS is_new").unionByName(known)
+    state = BucketedTable(spark, f"{folder}/checkpoint/last_records", schema)
+    set_aside = BatchTable(spark, f"{folder}/late_records", f"{schema}, reason string")
+
+    def alert(log: DataFrame, batch_id: int) -> None:
+        records = valid_records(log).withColumn("is_low_life", is_low_life(F.col("predicted_rul")))
+        known = state.lookup(records, before=batch_id)
+        records = records.select(known.columns)
+        rows = records.selectExpr("*", "true AS is_new").unionByName(known.selectExpr("*", "false AS is_new"))
         rows = rows.withColumn("marks", F.struct("seq", "is_anomaly", "is_low_life"))
         # Comparing with the highest earlier seq finds the previous record and exposes replays at once.
         rows = Series.of(rows, "unit_number", "is_new", "seq", has_copies=True).with_earlier_max("marks", "before")
@@ -200,9 +213,10 @@ def stream_status_changes(
             }
         )
         alerts.append(batch_id, changes)
-        state.upsert(batch_id, records)
+        if state.next_number():
+            late = rows.where("is_new AND seq < before.seq")
+            set_aside.append(batch_id, late.withColumn("reason", F.lit("out_of_order")))
+        state.put(batch_id, last_arrivals(records.unionByName(known), "unit_number"))
 
-    for stream in in_arrival_order(spark, data, "health_log", folder, interval):
-        marked = valid_records(stream).withColumn("is_low_life", is_low_life(F.col("predicted_rul")))
-        consume(marked, folder, alert, interval)
+    consume_in_order(spark, data, "health_log", folder, alert, interval)
     return alerts.read()

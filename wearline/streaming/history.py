@@ -1,8 +1,8 @@
 """Window features that continue across the batches of a stream.
 
 Spark's keyed state would hand all of a unit's messages in a batch to one task. Here the state is a
-table with each unit's last few readings instead. It is put in front of the batch, and the batch
-operators do the rest, so a busy unit is shared among tasks and stream and batch features agree.
+table with each unit's last few readings instead. Those of the batch's units are put in front of it, and the
+batch operators do the rest, so a busy unit is shared among tasks and stream and batch features agree.
 """
 
 from collections.abc import Iterator
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from wearline.operators.features import last_rows, segment_features
 from wearline.operators.series import Series, own_rows
-from wearline.recipes import WINDOW_ROWS, Recipe
+from wearline.recipes import Recipe
 from wearline.schema import doubles
 from wearline.sources.folders import cached
-from wearline.sources.stored import VersionedTable
+from wearline.sources.stored import BucketedTable
 
 
 class FeatureHistory:
@@ -29,7 +29,7 @@ class FeatureHistory:
     def __init__(self, spark: SparkSession, folder: str, recipe: Recipe, lead_in: int = 0):
         self._recipe, self._lead_in = recipe.without_lookahead(), lead_in
         schema = f"seq bigint, unit_number bigint, cycle int, {doubles(recipe.channels)}, totals array<double>"
-        self._state = VersionedTable(spark, f"{folder}/checkpoint/history", schema)
+        self._state = BucketedTable(spark, f"{folder}/checkpoint/history", schema)
 
     @contextmanager
     def advance(self, batch_id: int, readings: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -39,7 +39,7 @@ class FeatureHistory:
         Readings of earlier batches are among the features as `borrowed` rows.
         """
         arrived = readings.selectExpr("seq", "unit_number", "cycle", *self._recipe.channels, "true AS is_new")
-        known = self._state.read(before=batch_id).withColumn("is_new", F.lit(False))
+        known = self._state.lookup(readings, before=batch_id).withColumn("is_new", F.lit(False))
         by_arrival = Series.of(arrived.unionByName(known, allowMissingColumns=True), "unit_number", "is_new", "seq")
         is_late = F.expr("nvl(is_new AND cycle <= reached, false)")
         marked = by_arrival.with_earlier_max("cycle", "reached").withColumn("is_late", is_late).drop("reached")
@@ -47,4 +47,5 @@ class FeatureHistory:
             timely = by_arrival.of_subset(marked.where("NOT is_late"), "cycle")
             with cached(segment_features(timely, self._recipe, lead_in=self._lead_in)) as features:
                 yield features.withColumn("borrowed", F.expr("borrowed OR NOT is_new")), marked.where("is_late")
-                self._state.replace(batch_id, last_rows(own_rows(features), WINDOW_ROWS - 1 + self._lead_in, "cycle"))
+                reach = self._recipe.window_rows - 1 + self._lead_in
+                self._state.put(batch_id, last_rows(own_rows(features), reach, "cycle"))

@@ -9,9 +9,9 @@ from wearline.operators.columns import with_fenced
 from wearline.operators.features import history_free_features
 from wearline.operators.fleet import keeping_last, last_arrivals
 from wearline.operators.scoring import HealthScorer
-from wearline.recipes import ROLLING
 from wearline.schema import HEALTH_FIELDS, HEALTH_RECORD, MESSAGES
-from wearline.sources.folders import job_folder
+from wearline.session import BATCH_BYTES, limit
+from wearline.sources.folders import job_folder, materialize
 from wearline.sources.locations import Data
 from wearline.sources.logs import BLANK, GOOD, parse_log_lines
 from wearline.sources.messages import decode_readings, encode_readings
@@ -39,7 +39,7 @@ def latest_health(messages: DataFrame, scorer: HealthScorer) -> DataFrame:
 
     On a stream this is an aggregation whose state is one row per unit.
     """
-    records = scorer.score(history_free_features(decode_readings(messages), ROLLING))
+    records = scorer.score(history_free_features(decode_readings(messages), scorer.recipe))
     valid = with_fenced(records, "is_valid", is_valid_record()).where("is_valid")
     counted = valid.selectExpr(*HEALTH_FIELDS, "seq AS line_id", "1L AS scored_lines")
     return last_arrivals(counted, "unit_number", order="line_id", counted="scored_lines")
@@ -58,10 +58,14 @@ def stream_logs_to_fleet_state(
     merge = keeping_last("unit_number", order="scored_lines")
     fleet = KeyedTable(spark, f"{folder}/fleet", f"{HEALTH_RECORD}, line_id bigint, scored_lines bigint", merge)
 
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        fleet.upsert_merged(batch_id, materialize(changed))
+
     def start_scorer() -> StreamingQuery:
-        topic = spark.readStream.schema(f"{MESSAGES}, outcome string").parquet(f"{folder}/publisher/topic")
+        reader = spark.readStream.option("maxBytesPerTrigger", limit(spark, BATCH_BYTES))
+        topic = reader.schema(f"{MESSAGES}, outcome string").parquet(f"{folder}/publisher/topic")
         updates = latest_health(topic.where(F.col("outcome") == GOOD), scorer)
-        return start_updating(fleet, updates, folder, spark.sparkContext.defaultParallelism, interval)
+        return start_updating(updates, folder, upsert, spark.sparkContext.defaultParallelism, interval)
 
     publisher = start_publisher(spread_table_stream(spark, data, "telemetry_lines"), f"{folder}/publisher", interval)
     if interval:

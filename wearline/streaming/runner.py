@@ -1,25 +1,23 @@
-"""Running a stream into a batch handler, and replaying a stored log as a stream in arrival order."""
+"""Running a stream into a batch handler, in arrival order where that matters."""
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearline.schema import TABLES
-from wearline.session import BATCH_BYTES, limit, setting
-from wearline.sources.folders import SharedPath, materialize, temporary_tables
+from wearline.session import BATCH_ROWS, limit, setting
+from wearline.sources.folders import SharedPath, materialize, small_table, temporary_tables
 from wearline.sources.locations import Data, Locations
-from wearline.sources.stored import BatchTable, KeyedTable
-from wearline.sources.topics import is_kafka, read_topic
+from wearline.sources.stored import VersionedTable
+from wearline.sources.topics import read_topic
 
 Handler = Callable[[DataFrame, int], None]
 
-# A stored log is replayed in deliveries of about one batch's size, and in at least this many.
-MIN_DELIVERIES = 2
-
+# The steps of a batch are numbered from its id times this.
+_STEPS_PER_BATCH = 10**6
 _POLL_SECONDS = 5
 _SPLIT_BYTES = 128 * 2**20
 
@@ -41,7 +39,9 @@ def checkpointed(stream: DataFrame, folder: str, interval: str | None) -> DataSt
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
-def start_consumer(stream: DataFrame, folder: str, handle: Handler, interval: str | None = None) -> StreamingQuery:
+def start_consumer(
+    stream: DataFrame, folder: str, handle: Handler, interval: str | None = None, mode: str = "append"
+) -> StreamingQuery:
     """Start passing each batch to `handle`. After a failure the last batch comes again, under the same id."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -50,26 +50,20 @@ def start_consumer(stream: DataFrame, folder: str, handle: Handler, interval: st
         with temporary_tables():
             handle(batch, batch_id)
 
-    return checkpointed(stream, folder, interval).foreachBatch(handle_and_tidy).start()
+    return checkpointed(stream, folder, interval).outputMode(mode).foreachBatch(handle_and_tidy).start()
 
 
 def start_updating(
-    table: KeyedTable, aggregation: DataFrame, folder: str, state_partitions: int, interval: str | None = None
+    aggregation: DataFrame, folder: str, handle: Handler, state_partitions: int, interval: str | None = None
 ) -> StreamingQuery:
-    """Start upserting the changed rows of a streaming aggregation into a table.
+    """Start passing the changed rows of a streaming aggregation to `handle`.
 
-    Every state partition costs a file per batch, so their number is chosen by the size of the state
+    Spark advances its own state only if the rows are computed, so the handler must do that even for a redone
+    batch. Every state partition costs a file per batch, so their number is chosen by the size of the state
     rather than left at the session's shuffle partitions. The first run's choice stays with the checkpoint.
     """
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_id < table.next_number():
-            # The table has this redone batch already, but Spark advances its own state only if the rows are computed.
-            changed.write.save(format="noop", mode="overwrite")
-        table.upsert(batch_id, changed)
-
     with setting(aggregation.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
-        return checkpointed(aggregation, folder, interval).outputMode("update").foreachBatch(upsert).start()
+        return start_consumer(aggregation, folder, handle, interval, mode="update")
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -87,41 +81,51 @@ def consume(stream: DataFrame, folder: str, handle: Handler, interval: str | Non
     wait_for(start_consumer(stream, folder, handle, interval))
 
 
-def in_arrival_order(
-    spark: SparkSession, data: Data, table: str, folder: str, interval: str | None, schema: str | None = None
-) -> Iterator[DataFrame]:
-    """Streams whose batches follow `seq`, to be consumed one after another on the same checkpoint.
+def consume_in_order(
+    spark: SparkSession, data: Data, table: str, folder: str, handle: Handler, interval: str | None = None
+) -> None:
+    """Run a consumer whose handler gets rising ranges of `seq`, of bounded size and under rising numbers.
 
-    A live topic is in arrival order by nature and is its own single stream. The files of a stored log
-    are not, so the rows that have not been replayed yet are published to `replay` in ranges of seq,
-    with a stream after each.
+    Files that wait together are in no order among themselves, so a batch takes them all. One that is too
+    large is ordered once and worked through in steps, and a restart goes on after the last finished step.
+    Spark tracks the files, so every row reaches the handler, even one that comes after a higher `seq`.
     """
-    source, schema = Locations.of(data).path(table), schema or TABLES[table]
-    if interval or is_kafka(source):
-        yield read_topic(spark, source, TABLES[table], whole_backlog=True)
-        return
-    topic, log = BatchTable(spark, f"{folder}/replay", schema), spark.read.schema(schema).parquet(source)
-
-    def published() -> DataFrame:
-        return read_topic(spark, topic.pattern_of(topic.next_number() - 1), schema, whole_backlog=True)
-
-    if topic.next_number():
-        yield published()
-        log = log.where(F.col("seq") > topic.read().agg(F.max("seq")).first()[0])
-    batches = math.ceil(SharedPath(spark, source).size() / limit(spark, BATCH_BYTES))
-    for delivery in _seq_ranges(log, max(MIN_DELIVERIES, batches)):
-        topic.append(topic.next_number(), delivery)
-        yield published()
-
-
-def _seq_ranges(log: DataFrame, count: int) -> list[DataFrame]:
-    """The log in up to this many ranges of seq, of about equal size and in rising order."""
-    seq, shares = F.col("seq"), [step / count for step in range(1, count)]
-    cuts, last = log.agg(F.percentile_approx(seq, shares, 50 * count), F.max(seq)).first()
-    if last is None:
+    plans = VersionedTable(spark, f"{folder}/checkpoint/step_bounds", "cuts array<bigint>")
+
+    def handle_in_steps(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < plans.next_number():
+            cuts = plans.read().first().cuts
+        else:
+            cuts = _seq_cuts(batch)
+            plans.replace(batch_id, small_table(spark, [{"cuts": cuts}], plans.schema.toDDL()))
+        first = batch_id * _STEPS_PER_BATCH
+        if not cuts:
+            handle(batch, first)
+            return
+        ordered = materialize(batch.withColumn("step", F.expr(_step_of(cuts))).hint("rebalance", "step"), "step")
+        for step in range(len(cuts) + 1):
+            if not (done := SharedPath(spark, f"{folder}/checkpoint/steps_done/{first + step}")).exists():
+                with temporary_tables():
+                    handle(ordered.where(F.col("step") == step).drop("step"), first + step)
+                done.touch()
+
+    stream = read_topic(spark, Locations.of(data).path(table), TABLES[table], whole_backlog=True)
+    consume(stream, folder, handle_in_steps, interval)
+
+
+def _seq_cuts(batch: DataFrame) -> list[int]:
+    """The last `seq` of every step but the final one."""
+    steps = math.ceil(batch.count() / limit(batch.sparkSession, BATCH_ROWS))
+    if steps <= 1:
         return []
-    if count > MIN_DELIVERIES:
-        # Clustered by seq, the log is read once over all ranges rather than once for each.
-        log = materialize(log.repartitionByRange("seq"))
-    bounds = pairwise([None, *sorted({*cuts, last})])
-    return [log.where(seq <= high if low is None else (seq > low) & (seq <= high)) for low, high in bounds]
+    shares = [step / steps for step in range(1, steps)]
+    return sorted(set(batch.agg(F.percentile_approx("seq", shares, 50 * steps)).first()[0] or ()))
+
+
+def _step_of(cuts: Sequence[int], first: int = 0) -> str:
+    """SQL that finds a row's step by bisection."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    later, earlier = _step_of(cuts[middle + 1 :], first + middle + 1), _step_of(cuts[:middle], first)
+    return f"if(seq > {cuts[middle]}, {later}, {earlier})"

@@ -1,5 +1,7 @@
 """Consumers of the telemetry topic: live scoring, live features, the archive and the message rate."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,17 +10,17 @@ from wearline.models.bundle import SavedModels
 from wearline.operators.features import history_free_features
 from wearline.operators.fleet import keeping_last
 from wearline.operators.scoring import HealthScorer
-from wearline.operators.sequences import LEAD_IN, flag_errors, step_errors
+from wearline.operators.sequences import flag_sequences
 from wearline.operators.series import own_rows
 from wearline.operators.skew import spread
-from wearline.recipes import EXPANDING, LIFE_MEAN, ROLLING, Recipe
+from wearline.recipes import EXPANDING, LIFE_MEAN, ROLLING, WINDOW_ROWS, Recipe
 from wearline.schema import ARRIVAL, CHANNELS, HEALTH_RECORD, SETTINGS, doubles
-from wearline.sources.folders import cached, job_folder
+from wearline.sources.folders import cached, job_folder, materialize
 from wearline.sources.locations import Data
 from wearline.sources.messages import OK, decode_readings
 from wearline.sources.stored import BatchTable, KeyedTable
 from wearline.streaming.history import FeatureHistory
-from wearline.streaming.runner import Handler, consume, in_arrival_order, start_updating, table_stream, wait_for
+from wearline.streaming.runner import Handler, consume, consume_in_order, start_updating, table_stream, wait_for
 
 # The step error above which the deployed network raises an alarm.
 DEPLOYED_SEQUENCE_THRESHOLD = 0.008059226
@@ -30,6 +32,7 @@ LIVE_STATISTICS = Recipe("live", EXPANDING.dropped + SETTINGS, (("roll_mean", LI
 _RATE_PARTITIONS = 4
 
 _MESSAGE_KEYS = "seq bigint, unit_number bigint, cycle int"
+_MINUTE_COUNTS = "window_start timestamp, message_count bigint"
 
 
 def on_readings(spark: SparkSession, folder: str, use: Handler) -> Handler:
@@ -53,9 +56,23 @@ def on_readings(spark: SparkSession, folder: str, use: Handler) -> Handler:
 
 
 def _consume_in_order(spark: SparkSession, data: Data, folder: str, use: Handler, interval: str | None) -> None:
-    handle = on_readings(spark, folder, use)
-    for stream in in_arrival_order(spark, data, "telemetry_messages", folder, interval):
-        consume(stream, folder, handle, interval)
+    consume_in_order(spark, data, "telemetry_messages", folder, on_readings(spark, folder, use), interval)
+
+
+def _consume_features(
+    spark: SparkSession, data: Data, folder: str, recipe: Recipe, use: Handler, interval: str | None, lead_in: int = 0
+) -> None:
+    """Pass the features of timely messages to `use`, in segment order, and set the others aside in `late_messages`."""
+    history = FeatureHistory(spark, folder, recipe, lead_in)
+    schema = f"{_MESSAGE_KEYS}, reason string, {doubles(recipe.channels)}"
+    set_aside = BatchTable(spark, f"{folder}/late_messages", schema)
+
+    def advance(readings: DataFrame, batch_id: int) -> None:
+        with history.advance(batch_id, readings) as (features, late):
+            use(features, batch_id)
+            set_aside.append(batch_id, late.withColumn("reason", F.lit("late")))
+
+    _consume_in_order(spark, data, folder, advance, interval)
 
 
 def score_messages(
@@ -66,7 +83,7 @@ def score_messages(
     health = BatchTable(spark, f"{folder}/health", f"seq bigint, {HEALTH_RECORD}, run_no int")
 
     def score(readings: DataFrame, batch_id: int) -> None:
-        records = scorer.score(history_free_features(readings, ROLLING))
+        records = scorer.score(history_free_features(readings, scorer.recipe))
         health.append(batch_id, records.withColumn("run_no", F.lit(run_no)))
 
     consume(table_stream(spark, data, "telemetry_messages"), folder, on_readings(spark, folder, score), interval)
@@ -88,26 +105,26 @@ def stream_score_with_history(
     Messages that come after their cycle has passed are listed in `late_messages` instead.
     """
     folder = job_folder(spark, output_dir, "stream_score_with_history")
-    scorer, history = HealthScorer.load(spark, data), FeatureHistory(spark, folder, ROLLING)
+    scorer = HealthScorer.load(spark, data)
     health = BatchTable(spark, f"{folder}/health", f"seq bigint, {HEALTH_RECORD}")
-    late_schema = f"{_MESSAGE_KEYS}, reason string, {doubles(ROLLING.channels)}"
-    set_aside = BatchTable(spark, f"{folder}/late_messages", late_schema)
 
-    def score(readings: DataFrame, batch_id: int) -> None:
-        with history.advance(batch_id, readings) as (features, late):
-            health.append(batch_id, scorer.score(own_rows(features)))
-            set_aside.append(batch_id, late.withColumn("reason", F.lit("late")))
+    def score(features: DataFrame, batch_id: int) -> None:
+        health.append(batch_id, scorer.score(own_rows(features)))
 
-    _consume_in_order(spark, data, folder, score, interval)
+    _consume_features(spark, data, folder, scorer.recipe, score, interval)
     return health.read()
 
 
 def stream_window_features(
-    spark: SparkSession, data: Data, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Append each usable message's running and windowed statistics to `features`; a late message gets nulls."""
     folder = job_folder(spark, output_dir, "stream_window_features")
-    history = FeatureHistory(spark, folder, LIVE_STATISTICS)
+    history = FeatureHistory(spark, folder, LIVE_STATISTICS.with_window(window_rows))
     schema = f"{_MESSAGE_KEYS}, is_late boolean, {doubles(LIVE_STATISTICS.derived)}"
     table = BatchTable(spark, f"{folder}/features", schema)
 
@@ -124,20 +141,23 @@ def stream_sequence_errors(
     data: Data,
     output_dir: str | None = None,
     interval: str | None = None,
-    threshold: float = DEPLOYED_SEQUENCE_THRESHOLD,
+    threshold: float | None = None,
 ) -> DataFrame:
-    """Run each unit's last ten timely readings through the saved network, appending to `sequence_errors`."""
+    """Run each unit's latest sequence of timely readings through the saved detector, appending to `sequence_errors`.
+
+    The threshold defaults to the one saved with the detector, or else to that of the deployed network.
+    """
     folder = job_folder(spark, output_dir, "stream_sequence_errors")
-    network, history = SavedModels(spark, data).network(), FeatureHistory(spark, folder, EXPANDING, LEAD_IN)
+    model = SavedModels(spark, data).sequence_detector()
+    choices = (threshold, model.threshold, DEPLOYED_SEQUENCE_THRESHOLD)
+    model = replace(model, threshold=next(choice for choice in choices if choice is not None))
     schema = f"{_MESSAGE_KEYS}, mean_error double, max_error double, is_anomaly boolean"
     table = BatchTable(spark, f"{folder}/sequence_errors", schema)
 
-    def watch(readings: DataFrame, batch_id: int) -> None:
-        with history.advance(batch_id, readings) as (features, _):
-            errors = step_errors(features, network, ("seq", "unit_number", "cycle"))
-            table.append(batch_id, flag_errors(errors, threshold))
+    def watch(features: DataFrame, batch_id: int) -> None:
+        table.append(batch_id, flag_sequences(features, model, ("seq", "unit_number", "cycle")))
 
-    _consume_in_order(spark, data, folder, watch, interval)
+    _consume_features(spark, data, folder, model.recipe, watch, interval, lead_in=model.sequence_rows - 1)
     return table.read()
 
 
@@ -157,16 +177,32 @@ def stream_readings_upsert(
     return archive.read()
 
 
+def rate_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored messages per minute. A minute's count only ever rises, so the highest one is the latest."""
+    return KeyedTable(spark, f"{folder}/rate", _MINUTE_COUNTS, keeping_last("window_start", order="message_count"))
+
+
 def stream_ingestion_rate(
     spark: SparkSession, data: Data, output_dir: str | None = None, interval: str | None = None, wait: str = "1 hour"
 ) -> DataFrame:
-    """Keep messages per minute in `rate`. A minute leaves the state once stragglers have had their wait."""
+    """Keep messages per minute in `rate`. A minute leaves the state once stragglers have had their wait.
+
+    Messages that come even later are counted in `overdue`, and the returned series includes them.
+    """
     folder = job_folder(spark, output_dir, "stream_ingestion_rate")
-    # A minute's count only ever rises, so the highest one is the latest.
-    merge = keeping_last("window_start", order="message_count")
-    rate = KeyedTable(spark, f"{folder}/rate", "window_start timestamp, message_count bigint", merge)
-    for stream in in_arrival_order(spark, data, "telemetry_messages", folder, interval, ARRIVAL):
-        counts = stream.withWatermark("ts", wait).groupBy(F.window("ts", "1 minute")).count()
-        counts = counts.selectExpr("window.start AS window_start", "count AS message_count")
-        wait_for(start_updating(rate, counts, folder, _RATE_PARTITIONS, interval))
-    return rate.read().withColumn("messages_per_second", F.col("message_count") / MINUTE)
+    rate, overdue = rate_table(spark, folder), BatchTable(spark, f"{folder}/overdue", _MINUTE_COUNTS)
+    stream, minute = table_stream(spark, data, "telemetry_messages").select("ts"), F.window("ts", "1 minute")
+    totals = stream.withWatermark("ts", wait).groupBy(minute).agg(F.count("*").alias("total"))
+    # The messages themselves pass beside the totals, which shows the minutes that the watermark has turned away.
+    rows = totals.selectExpr("window.start AS window_start", "total").unionByName(
+        stream.select(minute["start"].alias("window_start")), allowMissingColumns=True
+    )
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        minutes = materialize(batch.groupBy("window_start").agg(F.max("total").alias("total"), F.count("*").alias("n")))
+        overdue.append(batch_id, minutes.where("total IS NULL").withColumnRenamed("n", "message_count"))
+        rate.upsert_merged(batch_id, minutes.where("total IS NOT NULL").withColumnRenamed("total", "message_count"))
+
+    wait_for(start_updating(rows, folder, record, _RATE_PARTITIONS, interval))
+    series = rate.read().union(overdue.read()).groupBy("window_start").agg(F.sum("message_count").alias("message_count"))
+    return series.withColumn("messages_per_second", F.col("message_count") / MINUTE)
