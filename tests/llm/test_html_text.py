@@ -52,11 +52,12 @@ def test_prose_in_page_furniture_is_left_out():
 
 
 def test_blocks_are_decoded_collapsed_and_not_split_by_inline_markup():
-    page = "<article><P> Caf&eacute;\n\t&amp;&nbsp;<b>b</b>ar &#x1F600; &lt;p&gt;<br>next<br> <br>new<li title='a>b'>1 < 2"
+    page = "<article><P> Caf&eacute;\n\t&amp;&nbsp;<b>b</b>ar &#x1F600; &lt;p&gt;"
+    page += "<br>next<br> <br>new<li title='a>b'>1 < 2"
     assert main_text(page) == "Café & bar 😀 <p> next\nnew\n1 < 2"
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<article>", "</div>", "<![x", "<!--", "<a href", ">", "&#", "<", " w "])))
+@given(st.lists(st.sampled_from("<p>|</p>|<article>|</div>|<![x|<!--|<a href|>|&#|<| w ".split("|"))))
 @settings(deadline=None, database=None)
 def test_tag_soup_gives_trimmed_lines(pieces):
     assert all(line and line == " ".join(line.split()) for line in main_text("".join(pieces)).splitlines())

@@ -20,7 +20,8 @@ GREEK = str.maketrans("abdeiklmnoprstu", "αβδεικλμνοπρστυ")
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(i, prose(i, 30), "latin") for i in range(24)] + [(i, prose(i, 30).translate(GREEK), "greek") for i in range(24)]
+    rows = [(i, prose(i, 30), "latin") for i in range(24)]
+    rows += [(i, prose(i, 30).translate(GREEK), "greek") for i in range(24)]
     return with_clashing_columns(table(spark, [*rows, rows[0], (None, None, "lost"), (50, "", "latin"), (51, "zzz")]))
 
 
@@ -55,9 +56,9 @@ def test_partitioning_does_not_change_the_model_and_the_l1_penalty_thins_it(labe
 
 def test_odd_rows(spark, model):
     mostly_greek = f"{prose(70, 30)} {prose(71, 200_000).translate(GREEK)}"
-    rows = [(1, None), (2, ""), (3, "12 + 3 …"), (4, prose(72, 9), "greek"), (4, prose(72, 9), "greek"), (None, mostly_greek)]
+    rows = [(1, None), (2, ""), (3, "12 + 3 …"), *[(4, prose(72, 9), "greek")] * 2, (None, mostly_greek)]
     predicted = model.predict(table(spark, rows).withColumns({"score": F.lit("extra"), "lang_pred": F.lit(1)}))
-    expected = [(1, "und", False), (2, "und", False), (3, "und", False), *[(4, "latin", True)] * 2, (None, "greek", True)]
+    expected = [(i, "und", False) for i in (1, 2, 3)] + [(4, "latin", True)] * 2 + [(None, "greek", True)]
     assert model.languages == ("greek", "latin")
     assert rows_of(predicted.selectExpr("doc_id", "lang_pred", "score > 0.5 AND score <= 1 AS sure")) == ordered(expected)
     assert model.predict(table(spark, [])).isEmpty()

@@ -26,7 +26,8 @@ def test_each_stage_takes_out_its_own_cases_and_no_clean_document(spark, out):
     *tables, mixed = run_on(spark, rows, out)
 
     ids = [stage["doc_id"].to_pylist() for stage in tables]
-    assert [set(before) - set(after) for before, after in zip(ids, ids[1:])] == [set(range(100, 112)), {2}, {131, 132}, {140}]
+    dropped = [set(before) - set(after) for before, after in zip(ids, ids[1:])]
+    assert dropped == [set(range(100, 112)), {2}, {131, 132}, {140}]
     assert len(ids[2]) == len(set(ids[2]))
     assert {tuple(stage.column_names) for stage in tables} == {tuple(mixed.column_names[:-1])}
     assert set(mixed["doc_id"].to_pylist()) <= set(ids[-1]) and max(mixed["copy_no"].to_pylist()) == 3

@@ -128,7 +128,8 @@ class BenchmarkPart:
             similarity = round(self._weight(found & wanted) / self._weight(found | wanted), 12)
             if similarity >= best[text].get(item, self._settings.min_similarity):
                 best[text][item] = similarity
-        return pa.array([[(value, self._item_ids[item]) for item, value in own.items()] for own in best], _ARROW_MATCHES)
+        named = [[(similarity, self._item_ids[item]) for item, similarity in own.items()] for own in best]
+        return pa.array(named, _ARROW_MATCHES)
 
 
 def _benchmark_parts(benchmark: DataFrame, settings: DecontaminationSettings) -> Iterator[BenchmarkPart]:
@@ -148,7 +149,9 @@ def _benchmark_parts(benchmark: DataFrame, settings: DecontaminationSettings) ->
         yield BenchmarkPart(items.where(F.pmod("key", F.lit(parts)) == part).toArrow(), count, settings)
 
 
-def _with_matches(documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings, name: str) -> DataFrame:
+def _with_matches(
+    documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings, name: str
+) -> DataFrame:
     documents = documents.withColumn(name, F.array().cast(_MATCHES))
     for number, part in enumerate(_benchmark_parts(benchmark, settings)):
         # Storing the rows in between keeps a task from holding more than one part.

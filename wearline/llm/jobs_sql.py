@@ -12,7 +12,8 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 SOURCE_TARGETS = f"""
 WITH sizes AS (SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), {_WORD})) AS size FROM documents),
 sources AS (
-    SELECT source, sum(size)::BIGINT AS source_size, (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    SELECT source, sum(size)::BIGINT AS source_size,
+           (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
     FROM sizes GROUP BY source),
 levels AS (
     SELECT (sum(source_size) OVER () - 3 * coalesce(sum(source_size) OVER filled, 0))
@@ -29,7 +30,8 @@ WITH lowered AS (
     FROM documents),
 checksums AS (
     SELECT doc_id, list_reduce(
-        flatten([[(ascii(digit) >> place & 1)::BIGINT FOR place IN range(8)] FOR digit IN string_split(doc_id::TEXT, '')]),
+        flatten([[(ascii(digit) >> place & 1)::BIGINT FOR place IN range(8)]
+                 FOR digit IN string_split(doc_id::TEXT, '')]),
         lambda crc, next_bit: xor(crc >> 1, xor(crc & 1, next_bit) * 3988292384), 4294967295) AS crc
     FROM documents),
 tokens AS (

@@ -139,8 +139,8 @@ def fit_language_identifier(
     sample = labelled.where(text_draw(seed) * size < settings.examples_per_language).distinct()
     with temporary_tables():
         sample = materialize(sample.select("text", target.alias("target"), calibrates.alias("calibrates")))
-        weights = fit_logistic(sample.where("NOT calibrates"), model.features, (len(sizes), len(idf)), settings.optimizer)
-        model = replace(model, weights=weights)
+        examples, shape = sample.where("NOT calibrates"), (len(sizes), len(idf))
+        model = replace(model, weights=fit_logistic(examples, model.features, shape, settings.optimizer))
         logits = text_function(lambda texts: list_column(model.logits(texts)), "array<float>")
         held = sample.where("calibrates").select(logits("text"), "target").toArrow()
     temperature = best_temperature(*(list_rows(column.combine_chunks(), len(sizes)) for column in held.columns))

@@ -92,7 +92,7 @@ class LanguageModel:
         """
         partial = self._score_outcomes(documents.select(F.col("doc_id").cast("long"), "text"))
         partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-        # Rare words are spread evenly over the training texts. One that floods the others is split by adaptive execution.
+        # No rare word is hot in the training texts. One that floods other texts is split by adaptive execution.
         seen = partial.select("row", F.explode("rare").alias("word")).join(self.rare_counts, "word")
         rare = seen.groupBy("row").agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") + 1)).alias("seen"))
         # Without training texts the end token is unseen too, and has no mass of its own in the unigram model.
@@ -191,7 +191,9 @@ def _train(texts: DataFrame, model: LanguageModel, settings: LanguageModelSettin
     return network
 
 
-def fit_language_model(documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()
+) -> LanguageModel:
     """Learn from every token of every row's `text`, repeats included. Partitioning affects only rounding."""
     texts = documents.select("text")
     word_counts = materialize(_word_counts(texts))

@@ -98,7 +98,9 @@ def _step(state: np.ndarray, batch: SparseRows, targets: np.ndarray, settings: F
     state[:, :, touched] = pull + gradient - (np.sqrt(grown) - np.sqrt(squares)) / settings.rate * weights, grown
 
 
-def fit_logistic(examples: DataFrame, featurize: Featurizer, shape: tuple[int, int], settings: FtrlSettings) -> np.ndarray:
+def fit_logistic(
+    examples: DataFrame, featurize: Featurizer, shape: tuple[int, int], settings: FtrlSettings
+) -> np.ndarray:
     """Weights of the given shape, classes by features, from stored examples: distinct `text`s with their `target`s.
 
     A target has a probability for each class. The result does not depend on how the examples are partitioned.

@@ -25,14 +25,13 @@ def running_sums(numbers: Column) -> Column:
     """
 
     def cut(items: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(_SUM_BLOCK)), lambda at: F.slice(items, at, _SUM_BLOCK))
+        firsts = F.sequence(F.lit(1), F.size(items), F.lit(_SUM_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(items, first, _SUM_BLOCK))
 
     def add(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
-        return bound(
-            _scan(totals, F.lit(0)),
-            lambda starts: F.flatten(F.transform(blocks, lambda block, i: F.slice(_scan(block, starts[i]), 2, _SUM_BLOCK))),
-        )
+        starts = F.slice(_scan(totals, F.lit(0)), 1, F.size(blocks))
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.slice(_scan(block, start), 2, _SUM_BLOCK)))
 
     return bound(bound(numbers, cut), add)
 
@@ -47,17 +46,17 @@ def matches(text: Column, pattern: str) -> Column:
     def locate(pieces: Column) -> Column:
         values, gaps = pieces["values"], pieces["gaps"]
 
-        def describe(value: Column, i: Column, end: Column) -> Column:
+        def describe(end: Column, i: Column) -> Column:
             return F.struct(
-                (end - F.length(value)).alias("start"),
+                (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
-                value.alias("value"),
+                values[i].alias("value"),
                 F.substring(gaps[i], -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"),
                 F.substring(gaps[i + 1], 1, _CONTEXT_CHARS).alias("after"),
             )
 
         strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0)))
-        return bound(running_sums(strides), lambda ends: F.transform(values, lambda value, i: describe(value, i, ends[i])))
+        return F.transform(F.slice(running_sums(strides), 1, F.size(values)), describe)
 
     def split(values: Column) -> Column:
         pieces = F.struct(values.alias("values"), F.split(text, pattern).alias("gaps"))

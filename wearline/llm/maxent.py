@@ -44,7 +44,8 @@ class MaxEnt:
         for first in range(0, len(tokens), _TOKENS_AT_ONCE):
             for asking, classes, slots in self.classes.choices(tokens[first : first + _TOKENS_AT_ONCE]):
                 asking = first + asking
-                rows = ((contexts.take(asking, axis=1) + classes.view(np.uint32)) * _GOLDEN_RATIO >> shift).astype(np.intp)
+                hashes = (contexts.take(asking, axis=1) + classes.view(np.uint32)) * _GOLDEN_RATIO
+                rows = (hashes >> shift).astype(np.intp)
                 logits = self.classes.log_shares.take(classes, axis=0)
                 for table, own_rows in zip(self.weights, rows):
                     logits += table.take(own_rows, axis=0)

@@ -108,7 +108,9 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
 
     stars = connected_components(fingerprint_links(distinct, settings)).withColumnRenamed("node", "bits")
     rooted = materialize(distinct.join(stars, "bits", "left").withColumn("root", F.coalesce("root", "bits")))
-    totals = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size"))
+    totals = rooted.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
+    )
     members = join_groups(prints, rooted.drop("first_id"), "bits", "copies")
     return join_groups(members, materialize(totals), "root", "component_size").select(
         "doc_id",

@@ -82,7 +82,7 @@ def _pattern_graph(documents: DataFrame, found: DataFrame, settings: BootstrapSe
     use_count = F.greatest(F.count("kind"), F.count_if(F.isnull("kind")))
     edges = materialize(uses.groupBy("pattern", "value").agg(use_count.alias("uses")))
     patterns = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("uses").alias("uses"))
-    patterns = materialize(patterns.where(F.col("instances") >= settings.min_support).withColumn("cue", F.col("pattern.cue")))
+    patterns = materialize(patterns.where(F.col("instances") >= settings.min_support).select("*", "pattern.cue"))
     specific = patterns.join(_cue_counts(documents, patterns.select("cue"), patterns.count()), "cue")
     specific = materialize(specific.where(F.col("uses") >= settings.min_specificity * F.col("count")).select("pattern"))
     return materialize(edges.join(broadcast_if_small(specific, specific.count()), "pattern", "left_semi").drop("uses"))
@@ -135,4 +135,5 @@ def find_personal_data(
         return ~F.exists("formed", lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"]))
 
     rows = found.select("row", "doc_id", F.transform("formed", certain).alias("formed")).join(discovered, "row", "left")
-    return rows.select("doc_id", F.concat("formed", F.filter(F.coalesce("discovered", F.array()), is_clear)).alias("spans"))
+    added = F.filter(F.coalesce("discovered", F.array()), is_clear)
+    return rows.select("doc_id", F.concat("formed", added).alias("spans"))
