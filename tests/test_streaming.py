@@ -77,7 +77,7 @@ def test_scoring_accounts_for_every_message_once(run_in_pieces, odd_data, out):
 
 
 def seqs_in(*folders: str) -> list[int]:
-    return sorted(seq for folder in folders if Path(folder).exists() for seq in pq.read_table(folder)["seq"].to_pylist())
+    return sorted(seq for path in filter(os.path.exists, folders) for seq in pq.read_table(path)["seq"].to_pylist())
 
 
 def test_the_scorers_account_for_every_message_of_two_publications(spark, small_data, tmp_path, out):

@@ -21,7 +21,7 @@ def _run_edges(series: Series, sensors: Sequence[str], min_rows: int) -> DataFra
         f"lag(line_no, {min_rows - 1}) OVER ({_IN_SEGMENT}) AS first_line_no",
         f"lag(cycle, {min_rows - 1}) OVER ({_IN_SEGMENT}) AS first_cycle",
         f"lag(cycle) OVER ({_IN_SEGMENT}) AS cycle_before",
-        *(f"NOT ({sensor} <=> lag({sensor}, 1, double('nan')) OVER ({_IN_SEGMENT})) AS {sensor}_new" for sensor in sensors),
+        *(f"NOT ({s} <=> lag({s}, 1, double('nan')) OVER ({_IN_SEGMENT})) AS {s}_new" for s in sensors),
     )
     earlier = f"{_IN_SEGMENT} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     rows = with_sql(rows, {f"{s}_run": f"row_no - max(if({s}_new, row_no, null)) OVER ({earlier})" for s in sensors})

@@ -55,7 +55,7 @@ def running_totals(values: np.ndarray, lengths: np.ndarray, opening: np.ndarray)
 
 
 def running_minima(values: np.ndarray, lengths: np.ndarray, opening: np.ndarray) -> np.ndarray:
-    """Each sensor's least value up to every row, continued from a segment's opening ones; infinite while it has none."""
+    """Each sensor's least value up to every row, continued from a segment's opening ones; infinite before any."""
     minima, ends = np.where(np.isnan(values), np.inf, values), np.cumsum(lengths)
     minima[:, ends - lengths] = np.minimum(minima[:, ends - lengths], opening.T)
     for start, end in zip(ends - lengths, ends):

@@ -26,7 +26,7 @@ _DEFAULT_LIMITS = {
     REWRITE_BYTES: 256 * 2**20,
     # A stream over files takes about this much of a backlog into one batch.
     BATCH_BYTES: 64 * 2**30,
-    # A stream takes this many Kafka messages into one batch, and works through an ordered backlog in steps of this many.
+    # A stream takes this many Kafka messages into a batch, and this many rows of an ordered backlog into a step.
     BATCH_ROWS: 100_000_000,
 }
 

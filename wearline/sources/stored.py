@@ -202,7 +202,8 @@ class BucketedTable(KeyedTable):
 
     def put(self, version: int, rows: DataFrame) -> None:
         """Replace all rows of the keys that these rows have."""
-        self.upsert_merged(version, rows.withColumns({"version": F.lit(version).cast("bigint"), "bucket": self._bucket}))
+        marks = {"version": F.lit(version).cast("bigint"), "bucket": self._bucket}
+        self.upsert_merged(version, rows.withColumns(marks))
 
 
 class SeenSet:
@@ -214,8 +215,8 @@ class SeenSet:
     @contextmanager
     def admit(self, batch_id: int, rows: DataFrame) -> Iterator[DataFrame]:
         """Yield one copy of each row whose `seq` no earlier batch had, and then remember them."""
-        placed = rows.distinct().selectExpr("*", "shiftright(seq, 6) AS word", "shiftleft(1L, int(seq & 63)) AS own_bit")
-        with cached(placed):
+        place = "shiftright(seq, 6) AS word", "shiftleft(1L, int(seq & 63)) AS own_bit"
+        with cached(rows.distinct().selectExpr("*", *place)) as placed:
             seen = self._words.lookup(placed, before=batch_id)
             yield placed.join(seen, "word", "left").where("nvl(bits & own_bit, 0) = 0").selectExpr(*rows.columns)
             words = seen.union(placed["word", "own_bit"]).groupBy("word")

@@ -50,8 +50,8 @@ def read_topic(spark: SparkSession, topic: str, schema: str = MESSAGES, whole_ba
     together are in no order among themselves, so a consumer that depends on order takes them at once.
     """
     if is_kafka(topic):
-        options = {"startingOffsets": "latest", "includeHeaders": True, "maxOffsetsPerTrigger": limit(spark, BATCH_ROWS)}
-        options |= kafka_options(topic, "subscribe")
+        options = {"startingOffsets": "latest", "includeHeaders": True}
+        options |= {"maxOffsetsPerTrigger": limit(spark, BATCH_ROWS)} | kafka_options(topic, "subscribe")
         fields = StructType.fromDDL(schema).names
         if len(fields) != 3:
             raise ValueError(f"A Kafka topic gives (seq, ts, text) rows, not ({schema}).")

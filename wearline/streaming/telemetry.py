@@ -204,5 +204,6 @@ def stream_ingestion_rate(
         rate.upsert_merged(batch_id, minutes.where("total IS NOT NULL").withColumnRenamed("total", "message_count"))
 
     wait_for(start_updating(rows, folder, record, _RATE_PARTITIONS, interval))
-    series = rate.read().union(overdue.read()).groupBy("window_start").agg(F.sum("message_count").alias("message_count"))
+    minutes = rate.read().union(overdue.read()).groupBy("window_start")
+    series = minutes.agg(F.sum("message_count").alias("message_count"))
     return series.withColumn("messages_per_second", F.col("message_count") / MINUTE)
