@@ -40,6 +40,12 @@ def test_undecided_blocks_follow_their_neighbours_on_unmarked_pages(page, expect
     assert main_text(page) == "\n".join(expected)
 
 
+def test_the_box_around_the_headline_stands_in_for_an_article_element():
+    story = f"<div><div><h1>Title</h1></div><div><p>{FIRST}<p>{KEYWORDS}<p>{SECOND}</div></div>"
+    page = f"<div>{MENU}{story}<div><p>{OTHER}</div></div>"
+    assert main_text(page).split("\n") == ["Title", FIRST, KEYWORDS, SECOND]
+
+
 def test_prose_in_page_furniture_is_left_out():
     page = f"""<html><head><title>{OTHER}</title><style>p {{ margin: 0 }}</style></head><body class="has-sidebar">
         <header><p>{OTHER}</p></header><div id="cookieNotice">{OTHER}</div><script>var p = "</p>{OTHER}";</script>

@@ -45,7 +45,7 @@ OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An open element. `box` is the block-level element around it."""
+    """An element. `box` is the block-level element around it, and its blocks are those from `start` up to `end`."""
 
     tag: str
     box: "Element | None" = None
@@ -53,6 +53,8 @@ class Element:
     furniture: bool = False
     unseen: bool = False
     link: bool = False
+    start: int = 0
+    end: int | None = None
 
     def nearest_box(self) -> "Element":
         return self if self.tag in _BLOCK_TAGS or self.box is None else self.box
@@ -105,6 +107,7 @@ class _BlockReader(HTMLParser):
             self._after_break = True
         if tag not in _VOID_TAGS:
             self._open.append(self._open[-1].child(tag, dict(attrs)))
+            self._open[-1].start = len(self.blocks)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -136,6 +139,7 @@ class _BlockReader(HTMLParser):
         while closed != tag:
             if self._open[-1].tag in _BLOCK_TAGS:
                 self.end_block()
+            self._open[-1].end = len(self.blocks)
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 

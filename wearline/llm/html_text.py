@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.html_blocks import HEADINGS, IN_ARTICLE, IN_MAIN, OUTSIDE, Block, page_blocks
+from wearline.llm.html_blocks import HEADINGS, IN_ARTICLE, IN_MAIN, Block, page_blocks
 from wearline.llm.stop_words import STOP_WORDS
 from wearline.llm.texts import text_function
 
@@ -26,8 +27,8 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-def classify(block: Block, rules: BlockRules) -> str:
-    """First pass: label a block by itself. Inside an article, a lack of stop words only leaves it undecided."""
+def classify(block: Block, rules: BlockRules, marked: bool = False) -> str:
+    """First pass: label a block by itself. In marked content, a lack of stop words only leaves it undecided."""
     length = len(block.text)
     if block.element.furniture or block.link_chars > rules.max_link_density * length:
         return BAD
@@ -37,20 +38,32 @@ def classify(block: Block, rules: BlockRules) -> str:
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if density >= rules.high_stop_density and length >= rules.long_length:
         return GOOD
-    if density >= rules.low_stop_density or block.element.region != OUTSIDE:
+    if density >= rules.low_stop_density or marked:
         return NEAR_GOOD
-    return SHORT if block.element.tag in HEADINGS else BAD
+    may_lack_them = block.element.tag in HEADINGS or (length < rules.long_length and block.text[-1] in ".?!")
+    return SHORT if may_lack_them else BAD
 
 
-def _content_region(blocks: Sequence[Block], labels: Sequence[str]) -> int:
-    """The narrowest marked region that has a good block, or a fifth of the text that is still in question."""
-    standing = [(block, label) for block, label in zip(blocks, labels) if label != BAD]
-    length = sum(len(block.text) for block, _ in standing)
+def marked_content(blocks: Sequence[Block], rules: BlockRules) -> Sequence[Block] | None:
+    """The blocks of the part that the markup singles out as content, if it does.
+
+    That is the article or else the main element, if it has a good block or a fifth of the text in question. Failing
+    those, it is the smallest box around the headline that has most of that text, unless that is the whole page.
+    """
+    labels = [classify(block, rules, marked=True) for block in blocks]
+    lengths = [len(block.text) * (label != BAD) for block, label in zip(blocks, labels)]
+    before = [0, *accumulate(lengths)]
     for region in (IN_ARTICLE, IN_MAIN):
-        inside = [(block, label) for block, label in standing if block.element.region >= region]
-        if any(label == GOOD for _, label in inside) or 5 * sum(len(block.text) for block, _ in inside) > length:
-            return region
-    return OUTSIDE
+        inside = [place for place, block in enumerate(blocks) if block.element.region >= region]
+        if any(labels[place] == GOOD for place in inside) or 5 * sum(lengths[place] for place in inside) > before[-1]:
+            return [blocks[place] for place in inside]
+    headlines = (block for block, label in zip(blocks, labels) if block.element.tag == "h1" and label != BAD)
+    box = next((headline.element.box for headline in headlines), None)
+    while box and box.end is not None and box.end - box.start < len(blocks):
+        if 2 * (before[box.end] - before[box.start]) > before[-1]:
+            return blocks[box.start : box.end]
+        box = box.box
+    return None
 
 
 def _nearest(labels: Sequence[str], order: range) -> list[int | None]:
@@ -90,17 +103,16 @@ def inherit(blocks: Sequence[Block], labels: Sequence[str], undecided: str, mark
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, a line each."""
     blocks = page_blocks(html)
-    labels = [classify(block, rules) for block in blocks]
-    region = _content_region(blocks, labels)
-    if region != OUTSIDE:
+    content = marked_content(blocks, rules)
+    if marked := content is not None:
         # An advert or a form in the middle of an article says nothing about the paragraphs beside it.
-        inside = [i for i, block in enumerate(blocks) if block.element.region >= region and not block.element.furniture]
-        blocks, labels = [blocks[i] for i in inside], [labels[i] for i in inside]
-    elif GOOD not in labels and NEAR_GOOD in labels:
+        blocks = [block for block in content if not block.element.furniture]
+    labels = [classify(block, rules, marked) for block in blocks]
+    if GOOD not in labels and NEAR_GOOD in labels:
         _, longest = max((len(blocks[i].text), i) for i, label in enumerate(labels) if label == NEAR_GOOD)
         labels[longest] = GOOD
     for undecided in (NEAR_GOOD, SHORT):
-        labels = inherit(blocks, labels, undecided, marked=region != OUTSIDE)
+        labels = inherit(blocks, labels, undecided, marked)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
