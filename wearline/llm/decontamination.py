@@ -8,7 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from wearline.arrays import positions
 from wearline.llm.groups import free_name
 from wearline.llm.hamming_index import MAX_WINDOW, HammingIndex, WindowPrints
 from wearline.llm.texts import Words, scramble, text_function
+from wearline.operators.skew import broadcast_if_small
 from wearline.sources.folders import materialize
 
 _MATCHES = "array<struct<similarity: double, item_id: long>>"
@@ -152,12 +153,17 @@ def _benchmark_parts(benchmark: DataFrame, settings: DecontaminationSettings) ->
 def _with_matches(
     documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings, name: str
 ) -> DataFrame:
-    documents = documents.withColumn(name, F.array().cast(_MATCHES))
-    for number, part in enumerate(_benchmark_parts(benchmark, settings)):
-        # Storing the rows in between keeps a task from holding more than one part.
-        documents = materialize(documents) if number else documents
-        documents = documents.withColumn(name, F.concat(name, text_function(part.matches, _MATCHES)("text")))
-    return documents
+    """Add the column `name`. The first part is searched in passing, and any other in a scan that stores its hits."""
+    searches = (text_function(part.matches, _MATCHES)("text") for part in _benchmark_parts(benchmark, settings))
+    matched = documents.withColumn(name, next(searches, F.array().cast(_MATCHES)))
+    digest, more = free_name(matched, "digest"), free_name(matched, "more")
+    scans = (documents.select("text", F.explode(search).alias(more)) for search in searches)
+    if not (hits := [materialize(scan.select(F.sha2("text", 256).alias(digest), more).distinct()) for scan in scans]):
+        return matched
+    hits = reduce(DataFrame.union, hits)
+    by_text = broadcast_if_small(materialize(hits.groupBy(digest).agg(F.collect_list(more).alias(more))), hits.count())
+    joined = matched.join(by_text, F.sha2("text", 256) == F.col(digest), "left")
+    return joined.withColumn(name, F.concat(name, F.coalesce(more, F.array()))).drop(digest, more)
 
 
 def find_contamination(
