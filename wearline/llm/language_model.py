@@ -8,6 +8,7 @@ other word as "rare", and that probability is divided among the rare words by th
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,14 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(word_counts: DataFrame, size: int) -> pa.Table:
+    """The count that is needed is found first, or every partition would send its own top words to one task."""
+    levels = word_counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
+    reached = zip(levels, accumulate(level.words for level in levels))
+    needed = next((level["count"] for level, words in reached if words >= size), 0)
+    return word_counts.where(F.col("count") >= needed).orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _encode(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,9 +208,9 @@ def fit_language_model(
     word_counts = materialize(_word_counts(texts))
     distinct, total = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     is_short = F.octet_length("word") <= _MAX_OUTCOME_BYTES
-    frequent = word_counts.where(is_short & (F.col("count") >= settings.min_count)).orderBy(F.desc("count"), "word")
+    eligible = word_counts.where(is_short & (F.col("count") >= settings.min_count))
     # In alphabetical order, the words that share a class tend to share a stem and a language.
-    frequent = frequent.limit(settings.vocabulary_size).toArrow().sort_by("word")
+    frequent = _most_frequent(eligible, settings.vocabulary_size).sort_by("word")
     counts = frequent["count"].to_numpy()
     model = LanguageModel(
         vocabulary=frequent["word"].combine_chunks().cast(pa.large_string()),

@@ -55,8 +55,10 @@ def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _shard_trees(distinct: DataFrame, settings: SimHashSettings) -> list[ShardTree]:
-    size = min(distinct.count() * _SAMPLE_PER_SHARD // settings.shard_size, settings.max_sample)
-    sample = _unsigned(distinct.select("bits").orderBy(F.xxhash64("bits")).limit(size).toArrow()["bits"])
+    count = distinct.count()
+    size = min(count * _SAMPLE_PER_SHARD // settings.shard_size, settings.max_sample)
+    drawn = distinct.select("bits").where(F.pmod(F.xxhash64("bits"), F.lit(max(count, 1))) < size)
+    sample = _unsigned(drawn.limit(size).toArrow()["bits"])
     leaf_points = min(_SAMPLE_PER_SHARD, settings.shard_size)
     return [ShardTree.fit(sample, half, settings.max_distance, leaf_points) for half in HALVES]
 
