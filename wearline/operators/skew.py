@@ -10,6 +10,7 @@ from wearline.sources.folders import materialize
 
 # Up to this many hot keys are listed in a filter, which reaches the scan. More are kept as a table.
 MAX_LISTED_KEYS = 1_000
+_ITEMS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,9 @@ def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     that their rows stay where they were read, and the evenly spread rest is shuffled.
     """
     most = limit(rows.sparkSession, BROADCAST_ROWS)
-    if facts.count() <= most:
+    # A fact that carries arrays counts as one more narrow row for every few of their items.
+    items = sum((F.size(name) for name, kind in facts.dtypes if kind.startswith("array")), F.lit(0))
+    if (facts.agg(F.sum(1 + F.greatest(items, F.lit(0)) / _ITEMS_PER_ROW)).first()[0] or 0) <= most:
         return rows.join(F.broadcast(facts), key)
     if (hot := hot_keys(rows, key, most)) is None:
         return rows.join(facts, key)
