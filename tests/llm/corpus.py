@@ -4,7 +4,7 @@ import random
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.sources.folders import small_table
@@ -47,7 +47,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
-def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str | Column) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or rows.columns).collect()), key=repr)
 
 

@@ -60,7 +60,7 @@ def test_odd_rows(spark, model):
     predicted = model.predict(table(spark, rows).withColumns({"score": F.lit("extra"), "lang_pred": F.lit(1)}))
     expected = [(i, "und", False) for i in (1, 2, 3)] + [(4, "latin", True)] * 2 + [(None, "greek", True)]
     assert model.languages == ("greek", "latin")
-    assert rows_of(predicted.selectExpr("doc_id", "lang_pred", "score > 0.5 AND score <= 1 AS sure")) == ordered(expected)
+    assert rows_of(predicted, "doc_id", "lang_pred", F.col("score").between(0.5, 1)) == ordered(expected)
     assert model.predict(table(spark, [])).isEmpty()
     untrained = fit_language_identifier(table(spark, []), SMALL)
     assert rows_of(untrained.predict(table(spark, rows[3:4])), "lang_pred", "score") == [("und", 0.0)]

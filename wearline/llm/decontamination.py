@@ -46,7 +46,7 @@ class DecontaminationSettings:
     part_bytes: int = 2**21
 
     def window_sizes(self, item_words: np.ndarray) -> np.ndarray:
-        """Windows are no longer than the shortest copy that can match, so a copy cut at an end is always found."""
+        """Each size leaves room for the words that a matching window may lack, so a copy cut at an end is found."""
         ladder = [min(max(self.shingle_words, 2), MAX_WINDOW)]
         while ladder[-1] < MAX_WINDOW:
             ladder.append(min(max(ladder[-1] + 1, int(ladder[-1] * self.size_step)), MAX_WINDOW))
@@ -102,8 +102,10 @@ class BenchmarkPart:
             placements = Counter()
             for size, items, offsets, index in self._indexes:
                 window, stretch = index.search(prints.of_size(size - 1)[:_WINDOWS_AT_ONCE])
-                found = owners[first + window], items[stretch], first + window - offsets[stretch]
-                placements.update(zip(*(column.tolist() for column in found)))
+                starts = first + window
+                in_one_text = owners[starts] == owners[starts + size - 1]
+                found = np.column_stack([owners[starts], items[stretch], starts - offsets[stretch]])
+                placements.update(map(tuple, found[in_one_text].tolist()))
             yield from (placement for placement, _ in placements.most_common())
 
     def _shingles(self, strings: pa.Array) -> Counter:
@@ -124,8 +126,9 @@ class BenchmarkPart:
                 continue
             if item not in item_shingles:
                 item_shingles[item] = self._shingles(item_strings[slice(*self._words.bounds[item : item + 2])])
-            end = min(start + self._words.counts[item], words.bounds[text + 1])
-            found, wanted = self._shingles(strings[max(start, words.bounds[text]) : end]), item_shingles[item]
+            (first, end), length = words.bounds[text : text + 2], self._words.counts[item]
+            start = max(min(start, end - length), first)
+            found, wanted = self._shingles(strings[start : min(start + length, end)]), item_shingles[item]
             similarity = round(self._weight(found & wanted) / self._weight(found | wanted), 12)
             if similarity >= best[text].get(item, self._settings.min_similarity):
                 best[text][item] = similarity
