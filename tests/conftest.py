@@ -18,6 +18,7 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Dates and hours must come out in UTC whatever the session's zone is.
