@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wearline.arrays import list_rows, positions
 from wearline.llm.sums import BLOCKS, as_blocks, sum_blocks
 from wearline.llm.texts import byte_batches, sum_runs
+from wearline.sources.folders import cached
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def fit_logistic(
     """
     shard_count = math.ceil(examples.count() / settings.shard_rows)
     hashed = examples.withColumn("hash", F.xxhash64("text"))
-    shards = hashed.withColumn("shard", F.pmod("hash", F.lit(max(shard_count, 1)))).groupBy("shard")
+    shards = hashed.withColumn("shard", F.pmod("hash", F.lit(max(shard_count, 1)))).repartition("shard")
     state = np.zeros((2, *shape), dtype=np.float32)
 
     def train(shard: pa.Table) -> pa.Table:
@@ -120,6 +121,8 @@ def fit_logistic(
             _step(local, rows.take(batch), targets[batch], settings)
         return pa.Table.from_batches([as_blocks(local - state)])
 
-    for number in range(settings.passes if shard_count else 0):
-        state += sum_blocks(shards.applyInArrow(train, BLOCKS), state.shape, np.float32) / shard_count
+    with cached(shards):
+        for number in range(settings.passes if shard_count else 0):
+            changes = shards.groupBy("shard").applyInArrow(train, BLOCKS)
+            state += sum_blocks(changes, state.shape, np.float32) / shard_count
     return settings.weights(state)
