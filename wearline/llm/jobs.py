@@ -22,11 +22,24 @@ from wearline.sources.locations import Data, Locations
 
 SOURCE_WEIGHTS = cyclic_weights(1, 2, 3)
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data: Data, table: str = "documents") -> DataFrame:
     return spark.read.parquet(Locations.of(data).path(table))
 
 
+def for_text_work(rows: DataFrame) -> DataFrame:
+    """Share a small table among the cores, and send Python small batches unless the session has chosen their size.
+
+    Spark's default batch of texts takes tens of megabytes on each side of every task. The setting stays on the session,
+    since it is read when a result is computed.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
+    return spread(rows)
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a document's id, written as text, leaves that remainder. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -34,13 +47,13 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 def html_extraction(spark: SparkSession, data: Data) -> DataFrame:
     """The article of every web page, as plain text."""
-    pages = spread(read_corpus_table(spark, data, "pages"))
+    pages = for_text_work(read_corpus_table(spark, data, "pages"))
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
 def source_mixing(spark: SparkSession, data: Data) -> DataFrame:
     """How many words a mix of the corpus's size takes of each document, with sources weighing 1, 2 and 3 in turn."""
-    return plan_mix(spread(read_corpus_table(spark, data)), SOURCE_WEIGHTS)
+    return plan_mix(for_text_work(read_corpus_table(spark, data)), SOURCE_WEIGHTS)
 
 
 def token_counts(
@@ -51,7 +64,7 @@ def token_counts(
     The tokenizer defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counted = count_tokens(spread(read_corpus_table(spark, data)), path)
+    counted = count_tokens(for_text_work(read_corpus_table(spark, data)), path)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context_tokens).alias("over_limit"))
 
 
@@ -63,31 +76,31 @@ def exact_dedup(spark: SparkSession, data: Data, output_dir: str | None = None)
 
 def simhash_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
-    return near_duplicate_groups(spread(read_corpus_table(spark, data))).drop("text_sha256")
+    return near_duplicate_groups(for_text_work(read_corpus_table(spark, data))).drop("text_sha256")
 
 
 def lm_scoring(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's log10 probability under a model trained on the corpus, of which a seventh is held out."""
-    documents, held_out = spread(read_corpus_table(spark, data)), _in_fold(7, 2)
+    documents, held_out = for_text_work(read_corpus_table(spark, data)), _in_fold(7, 2)
     scores = fit_language_model(documents.where(~held_out)).score(documents)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def language_id(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's language, by a classifier trained on the corpus's own labels, of which a third is held out."""
-    documents, held_out = spread(read_corpus_table(spark, data)), _in_fold(3, 1)
+    documents, held_out = for_text_work(read_corpus_table(spark, data)), _in_fold(3, 1)
     predicted = fit_language_identifier(documents.where(~held_out)).predict(documents)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def decontamination(spark: SparkSession, data: Data) -> DataFrame:
     """The benchmark items that each document contains."""
-    return find_contamination(spread(read_corpus_table(spark, data)), read_corpus_table(spark, data, "benchmark"))
+    return find_contamination(for_text_work(read_corpus_table(spark, data)), read_corpus_table(spark, data, "benchmark"))
 
 
 def quality_classifier(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's probability of being good text, learned without labels, and whether it is kept."""
-    documents = spread(read_corpus_table(spark, data))
+    documents = for_text_work(read_corpus_table(spark, data))
     return fit_quality_classifier(documents).classify(documents).select("doc_id", "score", "kept")
 
 
