@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.llm.decontamination import drop_contaminated
 from wearline.llm.exact_duplicates import drop_exact_duplicates
-from wearline.llm.jobs import SOURCE_WEIGHTS, read_corpus_table
+from wearline.llm.jobs import SOURCE_WEIGHTS, for_text_work, read_corpus_table
 from wearline.llm.mixing import mix_sources
 from wearline.llm.near_duplicates import drop_near_duplicates
 from wearline.llm.quality import fit_quality_classifier
-from wearline.operators.skew import spread
 from wearline.session import build_session
 from wearline.sources.folders import job_folder, store
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and wordless texts included. Repeated rows fare alike."""
-    docs = spread(docs)
+    docs = for_text_work(docs)
     return fit_quality_classifier(docs).keep(docs)
 
 
@@ -33,12 +32,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_one_variant(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep one row: that with the smallest id. Wordless texts form one group."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(for_text_work(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text contains an item of the folder's benchmark. Null texts contain none."""
-    return drop_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(for_text_work(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
