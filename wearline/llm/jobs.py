@@ -95,7 +95,8 @@ def language_id(spark: SparkSession, data: Data) -> DataFrame:
 
 def decontamination(spark: SparkSession, data: Data) -> DataFrame:
     """The benchmark items that each document contains."""
-    return find_contamination(for_text_work(read_corpus_table(spark, data)), read_corpus_table(spark, data, "benchmark"))
+    documents = for_text_work(read_corpus_table(spark, data))
+    return find_contamination(documents, read_corpus_table(spark, data, "benchmark"))
 
 
 def quality_classifier(spark: SparkSession, data: Data) -> DataFrame:

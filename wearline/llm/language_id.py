@@ -17,6 +17,7 @@ from wearline.sources.folders import materialize, temporary_tables
 
 UNDETERMINED = "und"
 
+_MAX_WEIGHTS = 2**24
 _CHARS_AT_ONCE = 2**20
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _TEMPERATURES = np.geomspace(1 / 16, 16, 161)
@@ -123,9 +124,11 @@ def best_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
 def fit_language_identifier(
     documents: DataFrame, settings: LanguageIdSettings = LanguageIdSettings()
 ) -> LanguageIdentifier:
-    """Learn from the rows that have both a `text` and a `lang`."""
-    labelled = documents.select("text", "lang").dropna()
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    """Learn from the rows that have both a `text` and a `lang`. A model too large to send to each task is refused."""
+    labelled, most = documents.select("text", "lang").dropna(), _MAX_WEIGHTS >> settings.feature_bits
+    sizes = dict(sorted(labelled.groupBy("lang").count().limit(most + 1).collect()))
+    if len(sizes) > most:
+        raise ValueError(f"More than {most} languages need fewer than {settings.feature_bits} feature_bits.")
     idf = 1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled, settings)))
     model = LanguageIdentifier(settings, tuple(sizes), idf.astype(np.float32))
     if not sizes:

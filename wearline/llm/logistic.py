@@ -58,7 +58,8 @@ class FtrlSettings:
     """Follow-the-regularised-leader with per-feature rates and elastic-net penalties (McMahan et al., 2013).
 
     Examples are dealt by hash into shards of about `shard_rows`. In each of the `passes`, every shard starts from the
-    common state and takes `steps` steps of `batch_rows` examples, and the shards' states are averaged.
+    common state and goes through its examples, `batch_rows` at a time and for at least `steps` steps. The shards'
+    states are then averaged.
     """
 
     rate: float = 0.5
@@ -117,7 +118,8 @@ def fit_logistic(
         targets = list_rows(shard["target"].combine_chunks(), shape[0])
         order = np.random.default_rng([settings.seed, number]).permutation(len(targets))
         local = state.copy()
-        for batch in np.resize(order, (settings.steps, settings.batch_rows)):
+        steps = max(settings.steps, math.ceil(len(order) / settings.batch_rows))
+        for batch in np.resize(order, (steps, settings.batch_rows)):
             _step(local, rows.take(batch), targets[batch], settings)
         return pa.Table.from_batches([as_blocks(local - state)])
 
