@@ -16,7 +16,7 @@ from wearline.operators.metrics import cohort_means
 from wearline.operators.quantiles import exact_percentile
 from wearline.plans.preparation import prepare, read_prepared
 from wearline.plans.scoring import features_for
-from wearline.recipes import EXPANDING, ROLLING
+from wearline.recipes import EXPANDING, ROLLING, WINDOW_ROWS
 from wearline.schema import ROW_KEYS
 from wearline.sources.folders import job_folder, materialize, store
 from wearline.sources.locations import Data
@@ -45,11 +45,15 @@ def _store_scores(scaled: DataFrame, forest: Forest, folder: str) -> DataFrame:
 
 
 def train_anomaly_forest(
-    spark: SparkSession, data: Data, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Fit a forest and its threshold on the whole expanding table, save it to `model`, and score every row."""
     folder = job_folder(spark, output_dir, "train_anomaly_forest")
-    prepare(spark, data, EXPANDING, folder)
+    prepare(spark, data, EXPANDING.with_window(window_rows), folder)
     scaled, scaler = read_prepared(spark, EXPANDING, folder)
     forest = grow_forest(scaled, scaler, settings)
     scores = _store_scores(scaled, forest, folder)
@@ -60,14 +64,18 @@ def train_anomaly_forest(
 
 
 def anomaly_experiment(
-    spark: SparkSession, data: Data, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Fit a forest on early life only, and measure how much stranger it finds late life.
 
     The forest is saved to `model`, and `run` records the settings beside the metrics.
     """
     folder = job_folder(spark, output_dir, "anomaly_experiment")
-    prepare(spark, data, ROLLING, folder)
+    prepare(spark, data, ROLLING.with_window(window_rows), folder)
     scaled, scaler = read_prepared(spark, ROLLING, folder)
     healthy = is_healthy(F.col("cycle"))
     forest = grow_forest(scaled.where(healthy), scaler, settings)
