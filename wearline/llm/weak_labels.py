@@ -94,7 +94,7 @@ LABELLERS = (
     Labeller("shouting", lambda text: text.share(UPPER, LOWER), min_words=2, high=0.5),
     Labeller("no letters", lambda text: text.share(unwanted=LOWER | UPPER | NON_ASCII), min_words=2, high=0.35),
     Labeller("stutter", lambda text: text.share(REPEAT), min_words=3, high=0.3),
-    Labeller("variety", Profile.variety, min_words=4, low=0.65),
+    Labeller("variety", Profile.variety, min_words=4, low=0.78),
     Labeller("one word dominates", Profile.top_word_share, min_words=12, high=0.3),
     Labeller("word length", Profile.word_length, min_words=12, low=2.0, high=14.0, latin_only=True),
     Labeller("stop words", lambda text: text.share(STOP), min_words=30, low=0.04, high=0.8, latin_only=True),
