@@ -193,7 +193,7 @@ def _train(texts: DataFrame, model: LanguageModel, settings: LanguageModelSettin
         batches = materialize(_encode(texts, model.vocabulary).withColumn("batch", batch_number), partition_by="batch")
         for step in range(settings.epochs * settings.steps):
             batch = batches.where(F.col("batch") == step % settings.steps).select("tokens").coalesce(tasks)
-            gradient, met = np.split(_gradient(batch, network).transpose(0, 2, 1), [CLASS_SIZE], axis=2)
+            gradient, met, _ = np.split(_gradient(batch, network), [CLASS_SIZE, CLASS_SIZE + 1], axis=2)
             curvature = curvature + met
             # The gradient's own size in the divisor keeps a step from outrunning the curvature measured before it.
             np.clip(weights - settings.rate * gradient / (curvature + np.abs(gradient) / 2), -bound, bound, out=weights)

@@ -8,7 +8,7 @@ import numpy as np
 from wearline.arrays import positions
 from wearline.llm.word_classes import CLASS_SIZE, WordClasses
 
-_TOKENS_AT_ONCE = 2**13
+_TOKENS_AT_ONCE = 2**15
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _ONES = np.ones(CLASS_SIZE, dtype=np.float32)
 
@@ -59,16 +59,22 @@ class MaxEnt:
         return np.log(probabilities)
 
     def new_gradient(self) -> np.ndarray:
-        """Features by slots by rows. One more slot at the end takes each row's curvature."""
-        return np.zeros((len(self.features), CLASS_SIZE + 1, self.weights.shape[1]), dtype=np.float32)
+        """Shaped as the weights with two more slots, of which the first takes each row's curvature."""
+        return np.zeros((*self.weights.shape[:2], CLASS_SIZE + 2), dtype=np.float32)
 
     def add_gradient(self, gradient: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> None:
-        """Add the gradient of the texts' negative log likelihood, and a bound on its curvature."""
+        """Add the gradient of the texts' negative log likelihood, and a bound on its curvature.
+
+        Scattered additions take most of the time, so slots are added two at once, as complex numbers.
+        """
+        tables, width = gradient.view(np.complex64).reshape(len(gradient), -1), gradient.shape[2] // 2
         for _, rows, slots, odds in self._softmaxes(tokens, lengths):
-            terms = np.empty((CLASS_SIZE + 1, len(slots)), dtype=np.float32)
-            np.divide(odds.T, odds @ _ONES, out=terms[:-1])
-            np.minimum(terms[:-1].max(axis=0), 0.5, out=terms[-1])
-            terms[slots, np.arange(len(slots))] -= 1
-            for table, own_rows in zip(gradient, rows):
-                for sums, term in zip(table, terms):
-                    np.add.at(sums, own_rows, term)
+            odds /= (odds @ _ONES)[:, None]
+            pairs = np.empty((width, len(slots)), dtype=np.complex64)
+            pairs[:-1] = odds.view(np.complex64).T
+            highest = pairs[:-1].view(np.float32).max(axis=0)
+            pairs[-1] = np.minimum(np.maximum(highest[::2], highest[1::2]), 0.5)
+            pairs.view(np.float32)[slots >> 1, 2 * np.arange(len(slots)) + (slots & 1)] -= 1
+            for table, starts in zip(tables, rows * width):
+                for offset, pair in enumerate(pairs):
+                    np.add.at(table[offset:], starts, pair)
