@@ -12,7 +12,8 @@ from wearline.sources.folders import small_table
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for their own working columns.
-CLASHING = "size rate copies count row row_key Group_Key bits root digest file matches words target hash kept".split()
+CLASHING = """size rate seed copies count row row_key Group_Key bits root digest file matches words target hash
+    kept""".split()
 
 _FUNCTION_WORDS = "the of and to a in is that it for".split()
 _SYLLABLES = "ba ko mi ter lun sa vel dor pi nu rast em".split()

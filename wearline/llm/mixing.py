@@ -15,11 +15,17 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has `scale` times the corpus's words, and repeats no source more than `max_repeats` times."""
+    """The mix has `scale` times the corpus's words, and repeats no source more than `max_repeats` times.
+
+    A few long documents can throw a small source far off its target. Each source therefore tries `seed_trials` seeds,
+    from `seed` upwards, and takes the one whose draws come nearest. That shifts the odds of only those documents that
+    are long enough to decide the outcome. With one trial, all draws are independent.
+    """
 
     scale: float = 1.0
     max_repeats: int = 3
     seed: int = 42
+    seed_trials: int = 32
 
 
 def word_count(text: Column | str) -> Column:
@@ -77,22 +83,40 @@ def source_rates(sizes: DataFrame, weighting: Weighting, settings: MixSettings =
     return sources.withColumns({"target": target, "rate": F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))})
 
 
-def _copies(rate: Column, seed: int) -> Column:
+def _copies(rate: Column, seed: Column) -> Column:
     """The whole part of the rate, and one more with the probability of its fraction, drawn by hashing the id."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "doc_id"), 11) / float(2**53)
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
+def _sizes(documents: DataFrame) -> DataFrame:
+    return materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+
+
+def _seeded_rates(sizes: DataFrame, weighting: Weighting, settings: MixSettings) -> DataFrame:
+    """`source_rates`, with the lowest `seed` of those that bring each source nearest to its target."""
+
+    def trial(seed: int) -> Column:
+        taken = F.sum(_copies(F.col("rate"), F.lit(seed)) * F.col("size"))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
+
+    rates = source_rates(sizes, weighting, settings)
+    trials = F.array(*(trial(settings.seed + step) for step in range(settings.seed_trials)))
+    by_source = join_groups(sizes, rates, "source", "source_documents").groupBy(*rates.columns)
+    return materialize(by_source.agg(F.array_min(trials)["seed"].alias("seed")))
+
+
 def plan_mix(documents: DataFrame, weighting: Weighting, settings: MixSettings = MixSettings()) -> DataFrame:
     """What the mix takes of each row of (doc_id, text, source), those left out included.
 
     Returns doc_id, size (its words), source_size, target, taken (words, repeats counted), source, rate and copies.
-    A null text has size 0, and a null source is a source of its own. Repeated rows count each time. Rows with the
-    same id, null included, share their draw, so reruns agree however the table is partitioned. No rows give no rows.
+    A null text has size 0, and a null source is a source of its own. Repeated rows count each time. A source's rows
+    with the same id, null included, share their draw, so reruns agree however the table is partitioned. No rows give
+    no rows.
     """
-    sizes = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
-    rated = join_groups(sizes, source_rates(sizes, weighting, settings), "source", "source_documents")
-    copies = _copies(F.col("rate"), settings.seed)
+    sizes = _sizes(documents)
+    rated = join_groups(sizes, _seeded_rates(sizes, weighting, settings), "source", "source_documents")
+    copies = _copies(F.col("rate"), F.col("seed"))
     taken = (copies * F.col("size")).alias("taken")
     return rated.select("doc_id", "size", "source_size", "target", taken, "source", "rate", copies.alias("copies"))
 
@@ -102,9 +126,9 @@ def mix_sources(documents: DataFrame, weighting: Weighting, settings: MixSetting
 
     `copy_no` counts a row's copies from 1, and replaces any column of that name.
     """
-    rates = source_rates(documents.select("source", word_count("text").alias("size")), weighting, settings)
-    rate, count = free_name(documents, "rate"), free_name(documents, "source_documents")
-    rates = rates.select("source", F.col("rate").alias(rate), F.col("source_documents").alias(count))
-    copies = _copies(F.col(rate), settings.seed)
+    needed = ("rate", "seed", "source_documents")
+    rate, seed, count = names = [free_name(documents, name) for name in needed]
+    rates = _seeded_rates(_sizes(documents), weighting, settings).select("source", *needed).toDF("source", *names)
+    copies = _copies(F.col(rate), F.col(seed))
     numbers = F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int"))))
-    return join_groups(documents, rates, "source", count).withColumn("copy_no", numbers).drop(rate, count)
+    return join_groups(documents, rates, "source", count).withColumn("copy_no", numbers).drop(*names)
