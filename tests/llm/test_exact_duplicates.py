@@ -62,6 +62,16 @@ def test_full_bytes_keep_texts_apart_whose_digests_collide(spark, source, out):
     assert rows_of(index.update().groups(), *VERDICT) == plain_groups(rows)
 
 
+def test_an_old_file_without_a_hit_is_not_opened_again(spark, source, out):
+    index = DuplicateIndex(spark, str(source), out)
+    rows = deliver(source, [(1, "a")]) + deliver(source, [(2, "b")])
+    index.update()
+    # The file is damaged on purpose, so that reading it would fail.
+    (source / "0.parquet").write_bytes(b"no longer a table")
+    rows += deliver(source, [(3, "b")])
+    assert rows_of(index.update().groups(), *VERDICT) == plain_groups(rows)
+
+
 @pytest.mark.usefixtures("tiny_limits", "source")
 def test_odd_rows(spark):
     long_text = prose(1, 200_000)

@@ -21,6 +21,7 @@ from wearline.sources.folders import SharedPath, job_folder, materialize, store,
 _DOCUMENTS = "doc_id long, text string"
 # A batch logs its documents, whose `copies` is null, and the state entries that they changed.
 _LOG = "digest string, doc_id long, file string, row long, copies long"
+_FILE_SLOTS = 2**14
 
 _STATE_ON_DISK = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -36,6 +37,10 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _file_slot(path: str) -> Column:
+    return F.pmod(F.xxhash64(path), F.lit(_FILE_SLOTS))
+
+
 def _located(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "doc_id", "coalesce(text, '') AS text", "_metadata.file_path AS file", "_metadata.row_index AS row"
@@ -117,12 +122,16 @@ class DuplicateIndex:
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/{number}" for number in numbers))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """Add doc_id and text to rows of (digest, file, row). Only the files that they name are opened."""
+        """Add doc_id and text to rows of (digest, file, row).
+
+        A file is opened only if its path falls into the same hash slot as one that they name. The slots bound the
+        list that is gathered, however many files there are.
+        """
         locators = materialize(locators)
-        rows_by_file = dict(locators.groupBy("file").count().collect())
+        rows_by_slot = dict(locators.groupBy(_file_slot("file")).count().collect())
         files = locators.sparkSession.read.schema(_DOCUMENTS).parquet(self.source)
-        texts = _located(files.where(F.col("_metadata.file_path").isin(list(rows_by_file))))
-        return texts.join(broadcast_if_small(locators, sum(rows_by_file.values())), ["file", "row"])
+        texts = _located(files.where(_file_slot("_metadata.file_path").isin(list(rows_by_slot))))
+        return texts.join(broadcast_if_small(locators, sum(rows_by_slot.values())), ["file", "row"])
 
     def _group_by_text(self, arrivals: DataFrame) -> DataFrame:
         texts = self._fetch(arrivals["digest", "file", "row"])
