@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from tests.llm.corpus import numbered, ordered, prose, rows_of, table, with_clashing_columns
 from wearline.llm import jobs
-from wearline.llm.personal_data import DISCOVERED, find_personal_data
+from wearline.llm.personal_data import DISCOVERED, BootstrapSettings, find_personal_data
 
 
 def digits_of(value: str) -> list[int]:
@@ -77,6 +77,15 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert discoveries(spark, texts, extra_seeds=seeds) == {f"PX-100{n}" for n in range(6)}
 
 
+def test_labelled_credentials_are_seeds_that_lead_to_unlabelled_ones(spark):
+    keys = [f"made-up-key-000{n}" for n in range(5)]
+    texts = [f'API_KEY = "{keys[0]}"', f'{{"accessToken": "{keys[1]}"}}', f"password={keys[2]}&next"]
+    texts += [f"Bearer {key}" for key in keys[:4]]
+    texts += [f"Commit {keys[4]}", "password: 123456", "secret: misunderstanding"]
+    assert discoveries(spark, texts) == set(keys[:4])
+    assert discoveries(spark, texts, settings=BootstrapSettings(seed_labels=())) == set()
+
+
 def test_odd_rows(spark):
     runs = " ".join(["7" * 300_000, "x" * 300_000, "a." * 100_000, "+1" + "(" * 100_000, "me@example.org"])
     rows = [(1, None), (2, ""), (3, "😀 a@b.cc"), (3, "😀 a@b.cc"), (None, runs), (5, "é 10.0.0.1 " * 20_000)]
@@ -85,11 +94,14 @@ def test_odd_rows(spark):
     assert find_personal_data(table(spark, [])).isEmpty()
 
 
-def test_the_job_digests_the_well_formed_spans(spark, medium_data):
+def test_the_job_digests_the_well_formed_spans_and_adds_the_credentials(spark, medium_data):
     expected = []
     for row in pq.read_table(f"{medium_data}/documents.parquet").to_pylist():
         spans = plain_spans(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_FORMS)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        spans += [(DISCOVERED, *match.span(1)) for match in re.finditer(r'(?i)token = "(\w+)"', row["text"] or "")]
+        everything = ",".join(":".join(map(str, span)) for span in spans)
+        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), everything))
+    assert any(DISCOVERED in row[-1] for row in expected)
     assert rows_of(jobs.personal_data(spark, medium_data)) == ordered(expected)

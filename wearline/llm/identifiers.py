@@ -4,7 +4,7 @@ The patterns are possessive and begin only at the start of a run. They find what
 linear time and without recursion, so that a megabyte of digits or letters cannot stall or crash a task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wearline.llm.matching import bound
 
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+_TOKEN = r"[\p{L}./+-]*+[0-9_@](?:[./+-]?+[\p{L}\w@])*+"
 
 
 class Form(NamedTuple):
@@ -59,7 +60,17 @@ FORMS = {
 # None is longer than an email address may be.
 CANDIDATE = Form(
     rf"{_PHONE}|(?<![\p{{L}}\w@./+-])"
-    r"(?:[0-9]++(?:[ -][0-9]++)++(?![\p{L}_@]|\.[0-9])|[\p{L}./+-]*+[0-9_@](?:[./+-]?+[\p{L}\w@])*+)",
+    rf"(?:[0-9]++(?:[ -][0-9]++)++(?![\p{{L}}_@]|\.[0-9])|{_TOKEN})",
     "[0-9_@]",
     lambda value: F.length(value).between(5, 254),
 )
+
+
+def assigned_values(text: Column | str, labels: Sequence[str], min_chars: int) -> Column:
+    """The tokens of at least `min_chars` that follow one of the labels, in any case, and a colon or an equals sign.
+
+    Label and token may be quoted, and a space in a label also stands for a hyphen, an underscore or nothing.
+    """
+    spellings = "|".join("[ _-]?".join(rf"\Q{word}\E" for word in label.split()) for label in labels) or "(?!)"
+    pattern = rf"""[:=](?<=(?i:{spellings})["']? ?[:=]) ?["']?({_TOKEN})"""
+    return F.filter(F.regexp_extract_all(text, F.lit(pattern), 1), lambda value: F.length(value) >= min_chars)

@@ -1,8 +1,9 @@
 """Finding personal data by its form, and more of it by the wording around it (after Riloff and Jones, 1999).
 
-Well-formed identifiers are the seeds. The one or two words before or after a string are its patterns, which makes a
-graph of patterns and instances. Patterns whose instances are mostly known identifiers vouch for their other instances,
-and those count towards further patterns. Everything is computed with built-in functions.
+The seeds are well-formed identifiers, and the values that a text assigns to a label such as "password". The one or two
+words before or after a string are its patterns, which makes a graph of patterns and instances. Patterns whose instances
+are mostly known identifiers vouch for their other instances, and those count towards further patterns. Everything is
+computed with built-in functions.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.groups import join_groups
-from wearline.llm.identifiers import CANDIDATE, FORMS, Form
+from wearline.llm.identifiers import CANDIDATE, FORMS, Form, assigned_values
 from wearline.llm.matching import bound, matches
 from wearline.llm.stop_words import STOP_WORDS
 from wearline.operators.skew import broadcast_if_small
@@ -30,12 +31,17 @@ class BootstrapSettings:
     over their number plus one, and must reach `min_confidence`. Seeds have confidence 1, and a new instance gets that
     of its best pattern. A pattern's words must not all be stop words, and must stand next to a possible identifier in
     `min_specificity` of all their occurrences, which rules out wording that stands next to everything.
+
+    A value assigned to one of the `seed_labels` is a seed if it has `min_seed_chars`. Shorter ones, such as 123456,
+    have too many other uses to be marked wherever they occur.
     """
 
     min_support: int = 3
     min_confidence: float = 0.4
     min_specificity: float = 0.1
     iterations: int = 3
+    seed_labels: tuple[str, ...] = ("password", "passwd", "secret", "token", "api key", "access key", "iban")
+    min_seed_chars: int = 12
 
 
 def _words(text: Column) -> Column:
@@ -111,14 +117,17 @@ def find_personal_data(
 
     Spans are in code points with an exclusive end. They are ordered by kind (email, ip, card, phone, identifier), then
     by start. The first four kinds are found by form, and may overlap one another. An identifier is any mention, clear
-    of those, of a value that the patterns discovered or that `extra_seeds` lists in its column `value`.
+    of those, of a value that the patterns discovered or of another seed. `extra_seeds` lists more in a column `value`.
 
     A null or empty text has no spans. Every row gives one row, and copies of a text add no support to a pattern.
     """
     formed = F.concat(*(_mentions(kind, form) for kind, form in FORMS.items())).alias("formed")
     row = F.monotonically_increasing_id().alias("row")
-    found = materialize(documents.select(row, "doc_id", formed, _mentions(None, CANDIDATE).alias("candidates")))
-    seeds = formed_values = found.select(F.explode("formed.value").alias("value"))
+    candidates = _mentions(None, CANDIDATE).alias("candidates")
+    assigned = assigned_values("text", settings.seed_labels, settings.min_seed_chars).alias("assigned")
+    found = materialize(documents.select(row, "doc_id", formed, candidates, assigned))
+    formed_values = found.select(F.explode("formed.value").alias("value"))
+    seeds = formed_values.union(found.select(F.explode("assigned")))
     if extra_seeds is not None:
         seeds = seeds.union(extra_seeds.select("value"))
     known = bootstrap(_pattern_graph(documents, found, settings), seeds, settings)
