@@ -37,3 +37,10 @@ def test_features_are_counted_in_pairs_while_their_joint_histogram_is_small(monk
     question = Question([], on_bins(STUMP)[0], [1, 2], [0, 1, 2, 3, 4], width, [1.0], 1, 1.0, False)
     np.testing.assert_allclose(answer_to(question, *rows)[:-1], plain_histograms(question, *rows), atol=1e-12)
     assert len(calls) == scans
+
+
+@pytest.mark.parametrize("wanted", [[1], [2, 1]])
+def test_weights_applied_to_sums_equal_weights_applied_to_sampled_rows(wanted):
+    rows = made_up_rows(33, 3)
+    question = Question([], on_bins(STUMP)[0], wanted, [0, 2, 3], 33, [1.0, 5.0, 10.0], 2**63 + 12_345, 0.9, False)
+    np.testing.assert_allclose(answer_to(question, *rows)[:-1], plain_histograms(question, *rows), atol=1e-11)
