@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from wearline.models import boosting
 from wearline.models.histograms import NULL_BIT, Question, answers, on_bins
+from wearline.models.scaler import Scaler
+from wearline.models.splitting import BoostingSettings
 from wearline.models.trees import Node
 
 STUMP = [Node(0, 2, True, 1, 2), Node(leaf_value=1.0), Node(leaf_value=-2.0)]
@@ -44,3 +47,12 @@ def test_weights_applied_to_sums_equal_weights_applied_to_sampled_rows(wanted):
     rows = made_up_rows(33, 3)
     question = Question([], on_bins(STUMP)[0], wanted, [0, 2, 3], 33, [1.0, 5.0, 10.0], 2**63 + 12_345, 0.9, False)
     np.testing.assert_allclose(answer_to(question, *rows)[:-1], plain_histograms(question, *rows), atol=1e-11)
+
+
+def test_each_fold_scales_only_its_own_training_rows_to_find_its_edges(spark):
+    weights = "if(id < 3, 1D, 0D) AS first", "if(id < 3, null, 5D) AS second"
+    rows = spark.range(5, numPartitions=1).selectExpr("double(nullif(id, 1)) AS a", "id AS rul", "id AS lot", *weights)
+    scaler = Scaler("made_up", ("a",), np.array([-2.0]), np.array([2.0]))
+    fit = boosting.Fit(scaler, BoostingSettings(1, 1, 1.0), nulls_as_zero=True)
+    blocks = boosting._map_blocks(rows, {"first": fit, "second": fit}, lambda parts: [p[0].tolist() for p in parts])
+    assert blocks.collect() == [[[[0.5, 0.5, 1.0]], [[1.25, 1.5]]]]
