@@ -56,3 +56,18 @@ def test_each_fold_scales_only_its_own_training_rows_to_find_its_edges(spark):
     fit = boosting.Fit(scaler, BoostingSettings(1, 1, 1.0), nulls_as_zero=True)
     blocks = boosting._map_blocks(rows, {"first": fit, "second": fit}, lambda parts: [p[0].tolist() for p in parts])
     assert blocks.collect() == [[[[0.5, 0.5, 1.0]], [[1.25, 1.5]]]]
+
+
+def test_bins_are_checkpointed_once_and_then_only_residuals(spark, monkeypatch):
+    sizes, checkpoint, names = [], boosting.checkpoint, tuple(f"x{place}" for place in range(40))
+
+    def measured(*given):
+        sizes.append((files := checkpoint(*given)).size())
+        return files
+
+    for name, value in {"_REFRESH_PASSES": 2, "_CHECKPOINT_PASSES": 2, "checkpoint": measured}.items():
+        monkeypatch.setattr(boosting, name, value)
+    features = (f"sin(id * {place + 1}) AS {name}" for place, name in enumerate(names))
+    rows = spark.range(5_000, numPartitions=1).selectExpr("id AS line_no", "id % 100 AS rul", *features)
+    boosting.fit_regressor(rows, Scaler.identity_for("made_up", names), BoostingSettings(4, depth=1, rate=0.1))
+    assert len(sizes) == 3 and sizes[0] < 45 * 5_000 and max(sizes[1:]) < 9 * 5_000
