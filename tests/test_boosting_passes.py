@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from wearline.arrays import tree_reduce
 from wearline.models import boosting
 from wearline.models.histograms import NULL_BIT, Question, answers, on_bins
 from wearline.models.scaler import Scaler
@@ -71,3 +72,17 @@ def test_bins_are_checkpointed_once_and_then_only_residuals(spark, monkeypatch):
     rows = spark.range(5_000, numPartitions=1).selectExpr("id AS line_no", "id % 100 AS rul", *features)
     boosting.fit_regressor(rows, Scaler.identity_for("made_up", names), BoostingSettings(4, depth=1, rate=0.1))
     assert len(sizes) == 3 and sizes[0] < 45 * 5_000 and max(sizes[1:]) < 9 * 5_000
+
+
+@pytest.mark.parametrize("tasks", [2, 12, 70])
+def test_at_most_two_partial_sums_are_collected(spark, tasks):
+    collected = []
+
+    def add(total, part):
+        # Tasks append to their own copies of the list.
+        collected.append(part)
+        return total + part
+
+    partials = spark.sparkContext.parallelize([np.full(3, number) for number in range(50)], tasks)
+    assert tree_reduce(partials, add, 0).tolist() == [1_225] * 3
+    assert 1 <= len(collected) <= 2

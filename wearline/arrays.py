@@ -4,6 +4,7 @@ import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from pyspark import RDD
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 
-# How many partial results one task adds up.
-_FAN_IN = 32
+# How many partial results one task adds up, and how many are collected from the cluster at most.
+_FAN_IN, _COLLECTED = 32, 2
 
 
 def matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -80,9 +81,21 @@ def unbatched(arrays: RDD) -> RDD:
 
 
 def tree_reduce(partials: RDD, combine: Callable, neutral: float) -> np.ndarray | float:
-    """Combine fixed-size arrays in levels, so that no single machine receives one from every task."""
-    levels = max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), _FAN_IN)))
-    return partials.treeAggregate(neutral, combine, combine, depth=levels)
+    """Combine fixed-size arrays in levels on the executors, so that what is collected does not grow with the tasks.
+
+    Iterative fits do this hundreds of times, so the shuffle files back to the nearest cached RDD are released at once.
+    """
+
+    def combined(arrays: Iterable) -> list:
+        return [reduce(combine, arrays, neutral)]
+
+    level, count = partials.mapPartitions(combined), partials.getNumPartitions()
+    while count > _COLLECTED:
+        count = math.ceil(count / _FAN_IN)
+        level = level.repartition(count).mapPartitions(combined)
+    (total,) = combined(level.collect())
+    level.cleanShuffleDependencies()
+    return total
 
 
 def tree_sum(partials: RDD) -> np.ndarray | float:
