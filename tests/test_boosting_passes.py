@@ -1,5 +1,7 @@
 """What a pass of boosting counts, stores and collects. All rows are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -86,3 +88,10 @@ def test_at_most_two_partial_sums_are_collected(spark, tasks):
     partials = spark.sparkContext.parallelize([np.full(3, number) for number in range(50)], tasks)
     assert tree_reduce(partials, add, 0).tolist() == [1_225] * 3
     assert 1 <= len(collected) <= 2
+
+
+def test_a_large_fit_gives_every_core_the_same_work(spark):
+    cores = spark.sparkContext.defaultParallelism
+    pieces = [(0, is_held_out) for is_held_out in (False, False, True) for _ in range(2 * cores)]
+    dealt = boosting._dealt(spark.sparkContext.parallelize(pieces, 1), cores * boosting._MAX_TASK_ROWS + 1)
+    assert dealt.values().glom().map(Counter).collect() == [{(0, False): 2, (0, True): 1}] * (2 * cores)
