@@ -95,3 +95,12 @@ def test_a_large_fit_gives_every_core_the_same_work(spark):
     pieces = [(0, is_held_out) for is_held_out in (False, False, True) for _ in range(2 * cores)]
     dealt = boosting._dealt(spark.sparkContext.parallelize(pieces, 1), cores * boosting._MAX_TASK_ROWS + 1)
     assert dealt.values().glom().map(Counter).collect() == [{(0, False): 2, (0, True): 1}] * (2 * cores)
+
+
+@pytest.mark.parametrize("wants_error", [False, True])
+def test_held_out_rows_are_scored_only_when_their_error_is_wanted(wants_error):
+    bins, *_, residuals = rows = made_up_rows(33, 1)
+    question = Question([on_bins(STUMP)], on_bins(STUMP)[0], [1], [0, 1], 33, [1.0], 1, 1.0, wants_error)
+    *histograms, error = answer_to(question, *rows, is_held_out=True)
+    left = residuals - np.where((bins[0] <= 2) | (bins[0] >= NULL_BIT), 1.0, -2.0)
+    assert not any(histograms) and error == pytest.approx(wants_error * np.square(left).sum())
