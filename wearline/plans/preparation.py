@@ -34,7 +34,7 @@ from wearline.operators.skew import broadcast_if_small
 from wearline.recipes import EXPANDING, ROLLING, SEQUENCE_ROWS, WINDOW_ROWS, Recipe
 from wearline.schema import ROW_KEYS, doubles
 from wearline.sources.exports import store_csv
-from wearline.sources.folders import job_folder, store, write
+from wearline.sources.folders import job_folder, store, store_in_order, write
 from wearline.sources.locations import Data
 from wearline.sources.tables import read_table
 
@@ -85,7 +85,7 @@ def read_prepared(spark: SparkSession, recipe: Recipe, folder: str) -> tuple[Dat
 
 def _scaled_segments(spark: SparkSession, data: Data, recipe: Recipe, length: int) -> tuple[DataFrame, Scaler]:
     series = unit_series(read_table(spark, data, "train_readings"), recipe)
-    segments = segment_features(series, recipe, lead_in=length - 1)
+    segments = segment_features(series, recipe, lead_in=length - 1, arrange=shuffled_once)
     scaler = fit_scaler(own_rows(segments), recipe)
     return scale_features(segments, scaler), scaler
 
@@ -95,8 +95,8 @@ def prepare_sequences(
 ) -> tuple[DataFrame, Scaler]:
     """As `prepare`, for sequence models: `features` keeps its segments, and is read back in segment order."""
     segments, scaler = _scaled_segments(spark, data, recipe, length)
-    stored = store(segments.selectExpr(*ROW_KEYS, *recipe.features, "segment", "borrowed"), f"{folder}/features")
-    return in_segment_order(stored, "unit_number", "cycle", "line_no"), scaler
+    rows = segments.selectExpr(*ROW_KEYS, *recipe.features, "segment", "borrowed")
+    return store_in_order(rows, f"{folder}/features"), scaler
 
 
 def audit_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

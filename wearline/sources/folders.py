@@ -16,6 +16,8 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 # Computed features rarely repeat a value. A small dictionary makes Parquet give up on one early.
 _PARQUET_OPTIONS = {"parquet.dictionary.page.size": 32 * 1024}
+# With splits this large, and files this costly to open, a scan has one partition for each file.
+_UNSPLIT = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t")
 
 
 class SharedPath:
@@ -119,6 +121,16 @@ def pinned(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
 
 
+def store_in_order(rows: DataFrame, path: str) -> DataFrame:
+    """As `store`, but each partition is read back whole and in its order, so sorted rows need no second shuffle."""
+    rows.write.options(**_PARQUET_OPTIONS, maxRecordsPerFile=0).parquet(path, mode="overwrite")
+    # Split sizes are session settings. A session of its own keeps them from jobs that run beside this one.
+    spark, reader = rows.sparkSession, rows.sparkSession.newSession()
+    for name, value in (dict(spark.conf.getAll.items() - reader.conf.getAll.items()) | _UNSPLIT).items():
+        reader.conf.set(name, value)
+    return pinned(spark, reader.read.schema(rows.schema).parquet(path))
+
+
 def checkpoint(spark: SparkSession, cached_blocks: RDD) -> SharedPath:
     """Compute an RDD and cut its lineage with a copy in the shared folder. The caller may remove that copy later."""
     if spark.sparkContext.getCheckpointDir() is None:
