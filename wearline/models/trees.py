@@ -39,20 +39,21 @@ def reached_leaves(tree: Sequence[tuple], values: np.ndarray) -> np.ndarray:
     Every split compares a whole column and picks between its children's answers with byte arithmetic,
     which is several times faster in NumPy than following each row down its own path.
     """
-    position_type = np.min_scalar_type(len(tree)).type
-
-    def descend(position: int) -> np.ndarray:
-        feature, threshold, null_left, left, right = tree[position][:5]
-        if feature == LEAF:
-            return position_type(position)
-        # NaN fails either comparison, and so stays on the side meant for nulls.
-        if null_left:
-            staying, leaving, leaves = descend(left), descend(right), values[feature] > threshold
-        else:
-            staying, leaving, leaves = descend(right), descend(left), values[feature] <= threshold
-        return staying ^ ((staying ^ leaving) * leaves.view(np.uint8))
-
-    return np.broadcast_to(descend(0), len(values[0]))
+    return np.broadcast_to(_descend(tree, values, 0, np.min_scalar_type(len(tree)).type), len(values[0]))
+
+
+def _descend(tree: Sequence[tuple], values: np.ndarray, position: int, position_type: type) -> np.ndarray:
+    """Not nested in its caller: a closure that calls itself is a reference cycle, and would keep every batch alive."""
+    feature, threshold, null_left, left, right = tree[position][:5]
+    if feature == LEAF:
+        return position_type(position)
+    left, right = _descend(tree, values, left, position_type), _descend(tree, values, right, position_type)
+    # NaN fails either comparison, and so stays on the side meant for nulls.
+    if null_left:
+        staying, leaving, leaves = left, right, values[feature] > threshold
+    else:
+        staying, leaving, leaves = right, left, values[feature] <= threshold
+    return staying ^ ((staying ^ leaving) * leaves.view(np.uint8))
 
 
 def portable(tree: Tree, outputs: Sequence[float] | None = None) -> tuple[list[tuple], np.ndarray]:
