@@ -6,7 +6,7 @@ import weakref
 import numpy as np
 import pytest
 
-from wearline.models.trees import Node, portable, total_output
+from wearline.models.trees import Node, portable, reached_leaves, total_output
 
 STUMP = [Node(0, 0.5, True, 1, 2), Node(leaf_value=1.0), Node(leaf_value=2.0)]
 
@@ -23,3 +23,11 @@ def test_a_scored_batch_is_freed():
     total = total_output([portable(STUMP)] * 3, values)
     del values
     assert total.tolist() == [3, 6, 3] and batch() is None
+
+
+def test_a_batch_is_freed_after_a_tree_with_more_nodes_than_a_byte_can_number():
+    tree = [Node(0, 0.5, False, 2 * place + 1, 2 * place + 2) for place in range(255)] + [Node()] * 256
+    batch = weakref.ref(values := np.array([[0.0, 1.0, np.nan]]))
+    leaves = reached_leaves(tree, values)
+    del values
+    assert leaves.tolist() == [255, 510, 510] and batch() is None
