@@ -31,3 +31,12 @@ def test_a_batch_is_freed_after_a_tree_with_more_nodes_than_a_byte_can_number():
     leaves = reached_leaves(tree, values)
     del values
     assert leaves.tolist() == [255, 510, 510] and batch() is None
+
+
+def test_many_batches_leave_nothing_for_the_collector():
+    trees = [portable(STUMP)] * 10
+    while gc.collect():
+        pass
+    for _ in range(20):
+        total_output(trees, np.zeros((1, 100)))
+    assert gc.collect() == 0
