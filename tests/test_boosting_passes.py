@@ -7,7 +7,7 @@ import pytest
 
 from wearline.arrays import tree_reduce
 from wearline.models import boosting
-from wearline.models.histograms import NULL_BIT, Question, answers, on_bins
+from wearline.models.histograms import NULL_BIT, Question, after_trees, answers, on_bins
 from wearline.models.scaler import Scaler
 from wearline.models.splitting import BoostingSettings
 from wearline.models.trees import Node
@@ -104,3 +104,17 @@ def test_held_out_rows_are_scored_only_when_their_error_is_wanted(wants_error):
     *histograms, error = answer_to(question, *rows, is_held_out=True)
     left = residuals - np.where((bins[0] <= 2) | (bins[0] >= NULL_BIT), 1.0, -2.0)
     assert not any(histograms) and error == pytest.approx(wants_error * np.square(left).sum())
+
+
+def test_newer_trees_score_only_the_rows_of_the_wanted_leaves(monkeypatch):
+    scored, (bins, kinds, lots, residuals) = [], made_up_rows(33, 1)
+
+    def watched(bins, cached, trees):
+        scored.append(len(cached))
+        return after_trees(bins, cached, trees)
+
+    monkeypatch.setattr("wearline.models.histograms.after_trees", watched)
+    question = Question([on_bins(STUMP)], on_bins(STUMP)[0], [1], [0, 1, 2], 33, [1.0], 1, 1.0, False)
+    found = answer_to(question, bins, kinds, lots, residuals)[:-1]
+    np.testing.assert_allclose(found, plain_histograms(question, bins, kinds, lots, residuals - 1.0), atol=1e-12)
+    assert scored == [np.count_nonzero((bins[0] <= 2) | (bins[0] >= NULL_BIT))]
