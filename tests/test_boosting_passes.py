@@ -118,3 +118,19 @@ def test_newer_trees_score_only_the_rows_of_the_wanted_leaves(monkeypatch):
     found = answer_to(question, bins, kinds, lots, residuals)[:-1]
     np.testing.assert_allclose(found, plain_histograms(question, bins, kinds, lots, residuals - 1.0), atol=1e-12)
     assert scored == [np.count_nonzero((bins[0] <= 2) | (bins[0] >= NULL_BIT))]
+
+
+def test_trainers_on_the_same_rows_store_their_bins_once_and_learn_as_they_would_alone(spark, monkeypatch):
+    sizes, checkpoint, names = [], boosting.checkpoint, tuple(f"x{place}" for place in range(40))
+
+    def measured(*given):
+        sizes.append((files := checkpoint(*given)).size())
+        return files
+
+    monkeypatch.setattr(boosting, "checkpoint", measured)
+    features = (f"sin(id * {place + 1}) AS {name}" for place, name in enumerate(names))
+    rows = spark.range(5_000, numPartitions=1).selectExpr("id AS line_no", "id % 100 AS rul", *features)
+    scaler = Scaler.identity_for("made_up", names)
+    fits = [boosting.Fit(scaler, BoostingSettings(2, 1, 0.1, weighted=weighted)) for weighted in (False, True)]
+    (_, in_company), (alone,) = boosting.fit_regressors(rows, fits), boosting.fit_regressors(rows, fits[1:])
+    assert sizes[0] < 1.1 * sizes[1] and in_company.model.trees == alone.model.trees
