@@ -7,6 +7,7 @@ import pytest
 
 from wearline.arrays import tree_reduce
 from wearline.models import boosting
+from wearline.models.binning import bin_numbers
 from wearline.models.histograms import NULL_BIT, Question, after_trees, answers, on_bins
 from wearline.models.scaler import Scaler
 from wearline.models.splitting import BoostingSettings
@@ -134,3 +135,10 @@ def test_trainers_on_the_same_rows_store_their_bins_once_and_learn_as_they_would
     fits = [boosting.Fit(scaler, BoostingSettings(2, 1, 0.1, weighted=weighted)) for weighted in (False, True)]
     (_, in_company), (alone,) = boosting.fit_regressors(rows, fits), boosting.fit_regressors(rows, fits[1:])
     assert sizes[0] < 1.1 * sizes[1] and in_company.model.trees == alone.model.trees
+
+
+def test_values_get_the_bins_of_a_binary_search_in_one_byte_each():
+    edges = np.repeat(np.arange(63.0), 2)
+    values = np.r_[-np.inf, edges, np.nextafter(edges, np.inf), np.nextafter(edges, -np.inf), np.inf]
+    bins = bin_numbers(values, edges)
+    assert bins.dtype == np.uint8 and bins.tolist() == np.searchsorted(edges, values).tolist()
