@@ -142,3 +142,26 @@ def test_values_get_the_bins_of_a_binary_search_in_one_byte_each():
     values = np.r_[-np.inf, edges, np.nextafter(edges, np.inf), np.nextafter(edges, -np.inf), np.inf]
     bins = bin_numbers(values, edges)
     assert bins.dtype == np.uint8 and bins.tolist() == np.searchsorted(edges, values).tolist()
+
+
+@pytest.mark.parametrize("share", [0.8, 1.0])
+def test_roots_count_only_the_rows_left_out_and_give_the_same_trees(monkeypatch, share):
+    rows, bincount = made_up_rows(33, 3), np.bincount
+
+    def grow():
+        counted = []
+
+        def watched(cells, weights, size):
+            counted.append(len(cells) if weights is None else 0)
+            return bincount(cells, weights, size)
+
+        monkeypatch.setattr(np, "bincount", watched)
+        booster = boosting._Booster(BoostingSettings(20, 1, 0.5, share, 0.8), 5, 0, [1.0, 5.0, 10.0])
+        while not booster.is_done:
+            booster.learn(answer_to(booster.question, *rows))
+        return booster.trees, sum(counted)
+
+    trees, counted = grow()
+    monkeypatch.setattr(boosting, "_LARGE_SAMPLE", np.inf)
+    plain_trees, plainly_counted = grow()
+    assert trees == plain_trees and counted < plainly_counted / 3
