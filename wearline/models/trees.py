@@ -1,7 +1,7 @@
 """Tree ensembles, and columns that score them on batches of rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -94,7 +94,7 @@ class Regressor(Ensemble):
 
     def prediction(self) -> Column:
         """The unclipped prediction."""
-        return self.base + _sum_of_trees(self.scaler, [portable(tree) for tree in self.trees])
+        return self.base + _column(self.scaler, _tree_walker(self.scaler, [portable(tree) for tree in self.trees]))
 
     def contributions(self, groups: Sequence[int]) -> tuple[float, Column]:
         """The expected prediction, and an array of what each group of features adds to it for a row.
@@ -117,15 +117,23 @@ class Regressor(Ensemble):
 class Forest(Ensemble):
     """An isolation forest (Liu, Ting and Zhou, 2008); `base` is the score above which a row is an outlier."""
 
-    def outlier_score(self) -> Column:
-        """A score in (0, 1] that is higher for rows that the trees isolate sooner."""
-        total_path = _sum_of_trees(self.scaler, [portable(tree, _path_lengths(tree)) for tree in self.trees])
+    def path_walker(self) -> Callable[..., pa.Array]:
+        """A task's function from Arrow columns of the scaler's features to each row's path length over all trees."""
+        return _tree_walker(self.scaler, [portable(tree, _path_lengths(tree)) for tree in self.trees])
+
+    def outlier_score(self, total_path: Column | None = None) -> Column:
+        """A score in (0, 1] that is higher for rows that the trees isolate sooner.
+
+        Rows that path_walker has been over already give its result as `total_path`, and need no features.
+        """
+        if total_path is None:
+            total_path = _column(self.scaler, self.path_walker())
         usual_path = average_path_length(self.trees[0][0].n_rows) or 1.0
         return F.pow(2.0, -(total_path / len(self.trees)) / usual_path)
 
-    def decision(self) -> Column:
+    def decision(self, total_path: Column | None = None) -> Column:
         """The threshold minus the score: negative for outliers."""
-        return self.base - self.outlier_score()
+        return self.base - self.outlier_score(total_path)
 
 
 def average_path_length(rows: int) -> float:
@@ -168,9 +176,12 @@ def _path_lengths(tree: Tree) -> list[float]:
     return lengths
 
 
-def _sum_of_trees(scaler: Scaler, trees: Sequence[tuple[list[tuple], np.ndarray]]) -> Column:
-    @F.arrow_udf("double")
+def _tree_walker(scaler: Scaler, trees: Sequence[tuple[list[tuple], np.ndarray]]) -> Callable[..., pa.Array]:
     def sum_of_trees(*features: pa.Array) -> pa.Array:
         return pa.array(total_output(trees, scaler.scale(matrix(features))))
 
-    return sum_of_trees(*scaler.features)
+    return sum_of_trees
+
+
+def _column(scaler: Scaler, walker: Callable[..., pa.Array]) -> Column:
+    return F.arrow_udf(walker, "double")(*scaler.features)

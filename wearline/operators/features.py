@@ -1,6 +1,7 @@
 """Turning readings into the unscaled features of one or several recipes."""
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,20 @@ _EARLIER_SEGMENTS = f"{_SEGMENTS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDI
 Arrange = Callable[..., DataFrame]
 
 
+class Score(NamedTuple):
+    """A double that `function` makes of each row's `inputs`, in the same Python worker that computes the features.
+
+    A column function would start a second worker for every task, and have all features sent through the JVM to it.
+    """
+
+    name: str
+    inputs: tuple[str, ...]
+    function: Callable[..., pa.Array]
+
+    def of(self, features: pa.RecordBatch, keep: list[str]) -> pa.RecordBatch:
+        return features.select(keep).append_column(self.name, self.function(*features.select(self.inputs).columns))
+
+
 def usable_readings(readings: DataFrame, *recipes: Recipe) -> DataFrame:
     """Readings that have a unit and a cycle, with non-finite values as null.
 
@@ -59,13 +74,15 @@ def unit_series(readings: DataFrame, *recipes: Recipe) -> Series:
     return Series.of(usable_readings(readings, *recipes), "unit_number", "cycle", "line_no")
 
 
-def window_features(series: Series, *recipes: Recipe, arrange: Arrange = in_segment_order) -> DataFrame:
-    """Every reading with the recipes' features and its unit's `last_cycle`, in one shuffle."""
-    return own_rows(segment_features(series, *recipes, arrange=arrange))
+def window_features(
+    series: Series, *recipes: Recipe, arrange: Arrange = in_segment_order, score: Score | None = None
+) -> DataFrame:
+    """Every reading with the recipes' features, or else their `score`, and its unit's `last_cycle`, in one shuffle."""
+    return own_rows(segment_features(series, *recipes, arrange=arrange, score=score))
 
 
 def segment_features(
-    series: Series, *recipes: Recipe, lead_in: int = 0, arrange: Arrange = in_segment_order
+    series: Series, *recipes: Recipe, lead_in: int = 0, arrange: Arrange = in_segment_order, score: Score | None = None
 ) -> DataFrame:
     """As window_features, but still in segment order, with correct features on lead_in borrowed rows.
 
@@ -80,7 +97,7 @@ def segment_features(
     keep = [*rows.columns, "last_cycle"]
     if series.long is not None:
         rows = rows.unionByName(_context_rows(series, derived, window, reach), allowMissingColumns=True)
-    return _with_statistics(arrange(rows, "unit_number", *series.order), derived, window, keep)
+    return _with_statistics(arrange(rows, "unit_number", *series.order), derived, window, keep, score)
 
 
 def _sensors_of(derived: Derived) -> list[str]:
@@ -144,8 +161,10 @@ def _first_stds(series: Series, sensors: list[str], window: int) -> DataFrame |
     return rows.groupBy(*segment).agg(*named(firsts))
 
 
-def _with_statistics(segments: DataFrame, derived: Derived, window: int, keep: list[str]) -> DataFrame:
-    """Append the derived features to the `keep` columns of rows in segment order."""
+def _with_statistics(
+    segments: DataFrame, derived: Derived, window: int, keep: list[str], score: Score | None = None
+) -> DataFrame:
+    """Append the derived features to the `keep` columns of rows in segment order. A score replaces all features."""
     blanks = {name: f"nvl({name}, {blank})" if name in segments.columns else blank for name, blank in _CONTEXT.items()}
     segments = with_sql(segments, blanks)
 
@@ -156,8 +175,20 @@ def _with_statistics(segments: DataFrame, derived: Derived, window: int, keep: l
             result = pa.record_batch({name: columns[name] for name in (*keep, *derived)})
             yield result.filter(batch["cycle"].is_valid()) if batch["cycle"].null_count else result
 
-    fields = [segments.schema[name] for name in keep] + [StructField(name, DoubleType()) for name in derived]
-    return segments.mapInArrow(compute, StructType(fields).toNullable())
+    def schema(kept: list[str], added: list[str]) -> StructType:
+        fields = [segments.schema[name] for name in kept] + [StructField(name, DoubleType()) for name in added]
+        return StructType(fields).toNullable()
+
+    if score is None:
+        return segments.mapInArrow(compute, schema(keep, list(derived)))
+    keys = [name for name in keep if name not in CHANNELS]
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (score.of(features, keys) for features in compute(batches))
+
+    # Plans show a step under the name of its function.
+    scored.__name__ = score.function.__name__
+    return segments.mapInArrow(scored, schema(keys, [score.name]))
 
 
 def _life_means(values: np.ndarray, lengths: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
