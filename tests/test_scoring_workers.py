@@ -9,7 +9,9 @@ from tests.comparing import assert_same_rows
 from wearline.models.bundle import SavedModels
 from wearline.models.scaler import Scaler
 from wearline.models.trees import Forest, Node
-from wearline.plans import scoring
+from wearline.operators.labels import with_cohorts
+from wearline.operators.metrics import cohort_means
+from wearline.plans import detection, scoring
 from wearline.recipes import ROLLING
 from wearline.schema import CHANNELS, ROW_KEYS
 from wearline.sources.folders import store
@@ -43,3 +45,11 @@ def test_batch_scoring_takes_one_python_worker_per_task(spark, readings, forest,
     assert python_steps(scores, capsys) == ["MapInArrow"]
     by_column = scoring.features_for(readings, forest).withColumn("outlier_score", forest.outlier_score())
     assert_same_rows(*(rows.select(*ROW_KEYS, "outlier_score") for rows in (scores, by_column)))
+
+
+def test_comparing_cohorts_takes_one_python_worker_per_task(spark, readings, forest, monkeypatch, capsys, out):
+    monkeypatch.setattr(detection, "read_table", lambda *_: readings)
+    means = detection.cohort_separation(spark, out)
+    assert python_steps(means, capsys) == ["MapInArrow"]
+    by_column = with_cohorts(scoring.features_for(readings, forest)).withColumn("decision", forest.decision())
+    assert_same_rows(means, cohort_means(by_column).drop("healthy_flagged"))

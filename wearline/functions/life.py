@@ -1,5 +1,6 @@
 """Rules about remaining useful life (RUL), which is counted in operating cycles."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +47,11 @@ def is_failing(cycle: Column, last_cycle: Column) -> Column:
     return cycle > last_cycle.cast("double") * FAILING_SHARE
 
 
+def in_either_cohort(cycles: np.ndarray, last_cycles: np.ndarray) -> np.ndarray:
+    """Inside a task, which rows are healthy or failing."""
+    return (cycles <= HEALTHY_CYCLES) | (cycles > last_cycles * FAILING_SHARE)
+
+
 def sample_weight(rul: Column) -> Column:
     """Training weight: errors matter most close to failure."""
     return F.when(rul < IMMINENT_FAILURE, 10.0).when(rul < LOW_LIFE, 5.0).otherwise(1.0)

@@ -43,19 +43,24 @@ _EARLIER_SEGMENTS = f"{_SEGMENTS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDI
 
 # How rows get into segment order: in_segment_order, or a function that takes the same arguments.
 Arrange = Callable[..., DataFrame]
+RowPicker = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Score(NamedTuple):
     """A double that `function` makes of each row's `inputs`, in the same Python worker that computes the features.
 
     A column function would start a second worker for every task, and have all features sent through the JVM to it.
+    Given `wanted`, only the rows that it picks by their cycles and last cycles are scored and returned.
     """
 
     name: str
     inputs: tuple[str, ...]
     function: Callable[..., pa.Array]
+    wanted: RowPicker | None = None
 
     def of(self, features: pa.RecordBatch, keep: list[str]) -> pa.RecordBatch:
+        if self.wanted is not None:
+            features = features.filter(self.wanted(features["cycle"].to_numpy(), features["last_cycle"].to_numpy()))
         return features.select(keep).append_column(self.name, self.function(*features.select(self.inputs).columns))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.health import is_anomaly
-from wearline.functions.life import is_healthy
+from wearline.functions.life import in_either_cohort, is_healthy
 from wearline.models.bundle import FOREST_ROLLING, SavedModels, save_bundle
 from wearline.models.forest import ForestSettings, grow_forest
 from wearline.models.scaler import Scaler
@@ -15,7 +15,7 @@ from wearline.operators.labels import with_cohorts, with_last_cycle
 from wearline.operators.metrics import cohort_means
 from wearline.operators.quantiles import exact_percentile
 from wearline.plans.preparation import prepare, read_prepared
-from wearline.plans.scoring import features_for
+from wearline.plans.scoring import features_for, forest_paths
 from wearline.recipes import EXPANDING, ROLLING, WINDOW_ROWS
 from wearline.schema import ROW_KEYS
 from wearline.sources.folders import job_folder, materialize, store
@@ -93,9 +93,9 @@ def anomaly_experiment(
 def cohort_separation(spark: SparkSession, data: Data, model_name: str = FOREST_ROLLING) -> DataFrame:
     """How far apart the saved forest puts early-life and late-life training readings."""
     forest = SavedModels(spark, data).forest(model_name)
-    features = features_for(read_table(spark, data, "train_readings"), forest)
-    members = with_cohorts(features).where("is_healthy OR is_failing")
-    return cohort_means(members.withColumn("decision", forest.decision())).drop("healthy_flagged")
+    readings = read_table(spark, data, "train_readings")
+    members = with_cohorts(features_for(readings, forest, score=forest_paths(forest, in_either_cohort)))
+    return cohort_means(members.withColumn("decision", forest.decision(F.col("total_path")))).drop("healthy_flagged")
 
 
 def recalibrate_forest_threshold(

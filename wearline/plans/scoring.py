@@ -11,6 +11,7 @@ from wearline.models.scaler import scale_features
 from wearline.models.trees import Forest, Regressor
 from wearline.operators.columns import align_features
 from wearline.operators.features import (
+    RowPicker,
     Score,
     final_features,
     history_free_features,
@@ -37,9 +38,9 @@ def features_for(readings: DataFrame, *models: Model, score: Score | None = None
     return window_features(unit_series(readings, *recipes), *recipes, score=score)
 
 
-def forest_paths(forest: Forest) -> Score:
+def forest_paths(forest: Forest, wanted: RowPicker | None = None) -> Score:
     """Each reading's `total_path`, from which the forest's score and decision follow."""
-    return Score("total_path", forest.scaler.features, forest.path_walker())
+    return Score("total_path", forest.scaler.features, forest.path_walker(), wanted)
 
 
 def final_predictions(readings: DataFrame, model: Regressor, tie_break: str = "line_no") -> DataFrame:
