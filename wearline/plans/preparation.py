@@ -74,7 +74,7 @@ def _scaled_training_table(spark: SparkSession, data: Data, recipe: Recipe, fold
 
 def prepare(spark: SparkSession, data: Data, recipe: Recipe, folder: str) -> DataFrame:
     """Write a recipe's scaled training table to `features` in the folder, next to its scaler."""
-    return store(_scaled_training_table(spark, data, recipe, folder), f"{folder}/features")
+    return store(_scaled_training_table(spark, data, recipe, folder), f"{folder}/features", dense=True)
 
 
 def read_prepared(spark: SparkSession, recipe: Recipe, folder: str) -> tuple[DataFrame, Scaler]:
